@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardcast.catalog import job
 from wardcast.clinical import integrity
 from wardcast.sources.export_lines import parse_lines
 from wardcast.sources.schemas import CLINICAL_TABLES, PRIMARY_KEYS, STORED_TABLES
 from wardcast.sources.warehouse import read_table
 
 
+@job
 def primary_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient and encounter ids that the export holds more than once, and if the copies differ."""
     lines = read_table(spark, data_dir, "export_lines")
@@ -15,11 +17,13 @@ def primary_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.repeated_keys({table: parse_lines(lines, table) for table in keyed})
 
 
+@job
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of the nine foreign keys, how many rows and values point nowhere."""
     return integrity.foreign_key_orphans(_stored_tables(spark, data_dir))
 
 
+@job
 def table_counts_and_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per stored table and missing values per column."""
     return integrity.null_counts(_stored_tables(spark, data_dir))

@@ -7,6 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardcast.catalog import job
 from wardcast.clinical.integrity import row_counts
 from wardcast.ml.models import Boosting
 from wardcast.ml.registry import ModelRegistry
@@ -24,6 +25,7 @@ logger = logging.getLogger(__name__)
 STAGES = ("load", "features", "train", "score", "report")
 
 
+@job
 def run_all_stages(
     spark: SparkSession,
     data_dir: str,

@@ -2,48 +2,57 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardcast.catalog import job
 from wardcast.ml import evaluation
 from wardcast.operators.ranking import precision_recall_points, roc_points
 from wardcast.sources.warehouse import read_table, read_tables
 
 
+@job
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """True and false positives and negatives of all stored predicted classes, in one row."""
     tables = read_tables(spark, data_dir, "readmission_predictions", "encounters")
     return evaluation.confusion_summary(*tables)
 
 
+@job
 def stored_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version's exact ROC-AUC, recall and PR-AUC."""
     return evaluation.version_metrics(_scored(spark, data_dir))
 
 
+@job
 def approx_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version's ROC-AUC and PR-AUC from fixed-size summaries, without sorting the scores."""
     return evaluation.approximate_version_metrics(_scored(spark, data_dir))
 
 
+@job
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version's ROC curve, with a point for every different score."""
     return roc_points(_scored(spark, data_dir), ["model_version"])
 
 
+@job
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version's precision-recall curve, with a point for every different score."""
     return precision_recall_points(_scored(spark, data_dir), ["model_version"])
 
 
+@job
 def risk_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tenth of the scores: predicted and observed risk, and the readmissions reached so far."""
     return evaluation.decile_lift(_scored(spark, data_dir))
 
 
+@job
 def subgroup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version's recall, false alarms and ROC-AUC per gender, race and ethnicity."""
     patients = read_table(spark, data_dir, "patients")
     return evaluation.subgroup_metrics(_scored(spark, data_dir), patients)
 
 
+@job
 def bootstrap_roc_auc(
     spark: SparkSession, data_dir: str, resamples: int = 400, confidence: float = 0.95
 ) -> DataFrame:
@@ -51,11 +60,13 @@ def bootstrap_roc_auc(
     return evaluation.roc_auc_intervals(_scored(spark, data_dir), resamples, confidence)
 
 
+@job
 def calibrate_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored score as an observed probability. Class weights make raw scores too high."""
     return evaluation.calibrated_scores(_scored(spark, data_dir))
 
 
+@job
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each version's scores moved from one year to the next: the cue to retrain."""
     return evaluation.yearly_drift(read_table(spark, data_dir, "readmission_predictions"))

@@ -2,55 +2,66 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardcast.catalog import job
 from wardcast.clinical import cohort, diagnoses, prescriptions, utilization, vitals
 from wardcast.sources.warehouse import read_table, read_tables
 
 
+@job
 def encounter_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encounters and total claim cost per encounter class, busiest first."""
     return utilization.encounters_by_class(read_table(spark, data_dir, "encounters"))
 
 
+@job
 def high_cost_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten costliest conditions among those that more than ten patients have."""
     return diagnoses.high_cost_conditions(*read_tables(spark, data_dir, "conditions", "encounters"))
 
 
+@job
 def demographic_stratification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients and their mean lifetime expenses per race and gender."""
     return utilization.patients_by_demographics(read_table(spark, data_dir, "patients"))
 
 
+@job
 def high_utilizers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients with four or more acute visits, most visits first."""
     return utilization.high_utilizers(*read_tables(spark, data_dir, "patients", "encounters"))
 
 
+@job
 def age_at_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old the patient was at each encounter, in whole years."""
     return utilization.ages_at_encounter(*read_tables(spark, data_dir, "encounters", "patients"))
 
 
+@job
 def next_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each acute or urgent-care encounter, when the patient next had one."""
     return cohort.next_admissions(read_table(spark, data_dir, "encounters"))
 
 
+@job
 def readmission_flag_30d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each acute encounter, open or finished, had a return within 30 days."""
     return cohort.readmission_flags(read_table(spark, data_dir, "encounters"))
 
 
+@job
 def prior_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many acute encounters the patient had before each acute encounter."""
     return cohort.prior_visits(read_table(spark, data_dir, "encounters"))
 
 
+@job
 def length_of_stay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days each inpatient stay lasted."""
     return utilization.inpatient_stay_lengths(read_table(spark, data_dir, "encounters"))
 
 
+@job
 def active_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many conditions the patient had when each encounter, of any class, began."""
     encounters, conditions = read_tables(spark, data_dir, "encounters", "conditions")
@@ -58,28 +69,33 @@ def active_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     return burden.select("encounter_id", "active_conditions_count")
 
 
+@job
 def chronic_flags_ever(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each encounter's patient ever has diabetes, hypertension or heart failure."""
     return diagnoses.chronic_flags_ever(*read_tables(spark, data_dir, "encounters", "conditions"))
 
 
+@job
 def avg_systolic_bp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean systolic pressure of each encounter in which it was taken."""
     encounters, observations = read_tables(spark, data_dir, "encounters", "observations")
     return vitals.mean_systolic_pressure(encounters, observations)
 
 
+@job
 def discharge_bmi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest body mass index of each encounter in which it was taken."""
     return vitals.highest_bmi(*read_tables(spark, data_dir, "encounters", "observations"))
 
 
+@job
 def polypharmacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different drugs were prescribed at each encounter of any class."""
     encounters, medications = read_tables(spark, data_dir, "encounters", "medications")
     return prescriptions.medications_of_stays(encounters, medications)
 
 
+@job
 def approx_condition_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sketch-based count of the patients with each diagnosis, per onset year and overall."""
     return diagnoses.estimate_patients_per_code(read_table(spark, data_dir, "conditions"))

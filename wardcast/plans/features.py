@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardcast.catalog import job
 from wardcast.clinical import cohort, diagnoses, matrix, prescriptions, vitals
 from wardcast.session import run_together
 from wardcast.sources.warehouse import Warehouse, read_table, read_tables
@@ -11,29 +12,34 @@ from wardcast.sources.warehouse import Warehouse, read_table, read_tables
 MATRIX_VIEW = "ml_feature_matrix"
 
 
+@job
 def readmission_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each finished acute stay with its earlier visits, length, next admission and label."""
     return cohort.readmission_base(read_table(spark, data_dir, "encounters"))
 
 
+@job
 def active_conditions_acute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conditions and chronic diseases that the patient had when each acute stay began."""
     encounters, conditions = read_tables(spark, data_dir, "encounters", "conditions")
     return diagnoses.burden_at_admission(cohort.acute(encounters), conditions)
 
 
+@job
 def vitals_acute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each acute stay's mean systolic pressure and highest body mass index, null if not taken."""
     encounters, observations = read_tables(spark, data_dir, "encounters", "observations")
     return vitals.vitals_of_stays(cohort.acute(encounters), observations)
 
 
+@job
 def medications_acute(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different drugs were prescribed during each acute stay."""
     encounters, medications = read_tables(spark, data_dir, "encounters", "medications")
     return prescriptions.medications_of_stays(cohort.acute(encounters), medications)
 
 
+@job
 def ml_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models' input: 19 features and the label for each discharge of a known patient."""
     patients, encounters = read_tables(spark, data_dir, "patients", "encounters")
@@ -49,6 +55,7 @@ _MATRIX_PARTS = {
 FEATURE_VIEWS = (*_MATRIX_PARTS, MATRIX_VIEW)
 
 
+@job
 def build_feature_views(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

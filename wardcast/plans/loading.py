@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardcast.catalog import job
 from wardcast.clinical.integrity import rejections, row_counts
 from wardcast.session import run_together
 from wardcast.sources.export_lines import parse_lines
@@ -19,6 +20,7 @@ QUARANTINE = "rejected_lines"
 _WAVES = (("patients",), ("encounters",), ("conditions", "observations", "medications"))
 
 
+@job
 def load_clinical_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -44,6 +46,7 @@ def load_clinical_exports(
     )
 
 
+@job
 def load_patients_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -51,6 +54,7 @@ def load_patients_export(
     return _load_with_parents(spark, data_dir, output_dir, "patients")
 
 
+@job
 def load_encounters_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -58,6 +62,7 @@ def load_encounters_export(
     return _load_with_parents(spark, data_dir, output_dir, "encounters")
 
 
+@job
 def load_observations_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -65,6 +70,7 @@ def load_observations_export(
     return _load_with_parents(spark, data_dir, output_dir, "observations")
 
 
+@job
 def rejected_export_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardcast.catalog import job
 from wardcast.clinical.matrix import feature_matrix
 from wardcast.clinical.risk import PREDICTION_ORDER, usable
 from wardcast.clinical.updates import encounter_changes, matrix_changes
@@ -15,6 +16,7 @@ from wardcast.sources.warehouse import Warehouse, read_table, read_tables
 _KEY = ["encounter_id"]
 
 
+@job
 def merge_encounter_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -25,6 +27,7 @@ def merge_encounter_updates(
     return output.read("encounters")
 
 
+@job
 def refresh_feature_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -47,6 +50,7 @@ def refresh_feature_matrix(
     return matrix.read()
 
 
+@job
 def upsert_current_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

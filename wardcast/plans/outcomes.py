@@ -2,46 +2,55 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardcast.catalog import job
 from wardcast.clinical import diagnoses, episodes, outcomes
 from wardcast.plans.features import ml_feature_matrix
 from wardcast.sources.warehouse import read_table, read_tables
 
 
+@job
 def readmission_rate_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readmission rate of each reason code with six or more acute stays, highest first."""
     return outcomes.rate_by_reason(read_table(spark, data_dir, "encounters"))
 
 
+@job
 def readmission_rate_by_organization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hospital's readmissions against those that its mix of cases would lead one to expect."""
     return outcomes.rate_by_organization(read_table(spark, data_dir, "encounters"))
 
 
+@job
 def readmission_cost_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and cost of readmissions per insurer and year."""
     return outcomes.cost_by_payer(read_table(spark, data_dir, "encounters"))
 
 
+@job
 def readmission_rate_by_comorbidity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmissions, stay length and drugs per mix of chronic diseases, with every subtotal."""
     return outcomes.rate_by_comorbidity(ml_feature_matrix(spark, data_dir))
 
 
+@job
 def readmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run of back-to-back readmissions, with its ends, size and cost."""
     return episodes.readmission_chains(read_table(spark, data_dir, "encounters"))
 
 
+@job
 def merge_overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes of overlapping stays, labelled so that a transfer is not a readmission."""
     return episodes.merged_episodes(read_table(spark, data_dir, "encounters"))
 
 
+@job
 def time_to_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Kaplan-Meier curve of staying out of hospital, over 90 days after discharge."""
     return outcomes.time_to_readmission(*read_tables(spark, data_dir, "encounters", "patients"))
 
 
+@job
 def comorbidity_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The common combinations of two to four diagnoses, and their readmitted patients."""
     return diagnoses.comorbidity_sets(*read_tables(spark, data_dir, "conditions", "encounters"))

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardcast.catalog import job
 from wardcast.clinical.cohort import LABEL
 from wardcast.ml import splits
 from wardcast.ml.features import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
@@ -14,16 +15,19 @@ from wardcast.sources.versions import Versions
 from wardcast.sources.warehouse import Warehouse
 
 
+@job
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each matrix row's fold: exactly a fifth of either label is ``test``, the rest ``train``."""
     return folded_matrix(spark, data_dir, features=())
 
 
+@job
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train rows of each label, and the weight that each model gives them."""
     return splits.class_weights(splits.in_fold(stratified_split(spark, data_dir), "train"))
 
 
+@job
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric features, with gaps filled by the exact median of the train rows."""
     rows = folded_matrix(spark, data_dir, NUMERIC_FEATURES)
@@ -31,6 +35,7 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("encounter_id", *[n.filled().alias(n.name) for n in numbers])
 
 
+@job
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filled numeric features, scaled so that the train rows have mean 0 and variance 1."""
     rows = folded_matrix(spark, data_dir, NUMERIC_FEATURES)
@@ -38,6 +43,7 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("encounter_id", *[n.scaled().alias(n.name) for n in numbers])
 
 
+@job
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categorical features, with gaps filled by the commonest value of the train rows."""
     rows = folded_matrix(spark, data_dir, CATEGORICAL_FEATURES)
@@ -45,12 +51,14 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("encounter_id", *[c.filled().alias(c.name) for c in categories.features])
 
 
+@job
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-hot slot of each row's categories; a value that training never saw has none."""
     rows = folded_matrix(spark, data_dir, CATEGORICAL_FEATURES)
     return Categories.fit(splits.in_fold(rows, "train")).one_hot_rows(rows)
 
 
+@job
 def preprocess_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

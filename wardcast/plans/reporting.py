@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardcast.catalog import job
 from wardcast.clinical import risk
 from wardcast.plans.evaluation import actual_vs_predicted
 from wardcast.session import run_together
@@ -17,43 +18,51 @@ _PREDICTIONS = "readmission_predictions"
 _Report = tuple[Callable[[SparkSession, str], DataFrame], str | None]
 
 
+@job
 def high_risk_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prediction of 0.80 or more with its stay and patient, riskiest first."""
     tables = read_tables(spark, data_dir, _PREDICTIONS, "encounters", "patients")
     return risk.high_risk_roster(*tables)
 
 
+@job
 def risk_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many predictions are high, medium and low risk, and their mean scores."""
     return risk.risk_buckets(read_table(spark, data_dir, _PREDICTIONS))
 
 
+@job
 def monthly_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted risk by month of discharge."""
     return risk.monthly_trend(read_table(spark, data_dir, _PREDICTIONS))
 
 
+@job
 def risk_by_encounter_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted risk by class of encounter."""
     return risk.risk_by_encounter_class(*read_tables(spark, data_dir, _PREDICTIONS, "encounters"))
 
 
+@job
 def risk_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted risk by reason code, for codes with ten or more predictions."""
     return risk.risk_by_reason(*read_tables(spark, data_dir, _PREDICTIONS, "encounters"))
 
 
+@job
 def risk_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted risk by the patient's county."""
     return risk.risk_by_county(*read_tables(spark, data_dir, _PREDICTIONS, "patients"))
 
 
+@job
 def follow_up_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whom each hospital should call first: its 20 riskiest living patients."""
     tables = read_tables(spark, data_dir, _PREDICTIONS, "encounters", "patients")
     return risk.follow_up_worklist(*tables)
 
 
+@job
 def publish_risk_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -66,6 +75,7 @@ def publish_risk_reports(
     return _publish(spark, data_dir, output_dir, reports)
 
 
+@job
 def publish_risk_summaries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

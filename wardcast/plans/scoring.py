@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardcast.catalog import job
 from wardcast.clinical.risk import HIGH_RISK
 from wardcast.ml.models import BOOSTED_TREES, RiskModel
 from wardcast.ml.registry import ModelRegistry, predictions
@@ -14,6 +15,7 @@ from wardcast.sources.scratch import materialize
 from wardcast.sources.warehouse import Warehouse
 
 
+@job
 def score_and_store_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -32,6 +34,7 @@ def score_and_store_predictions(
     return table.read().select(*scored.columns)
 
 
+@job
 def explain_risk_scores(
     spark: SparkSession,
     data_dir: str,

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardcast.catalog import job
 from wardcast.clinical.cohort import TIMELINE_ORDER, acute, readmission_pairs
 from wardcast.functions.times import days_between, utc_date
 from wardcast.operators.keyed import differences, join_summary, last_per_key
@@ -23,6 +24,7 @@ _ALERTS_SCHEMA = (
 )
 
 
+@job
 def stream_daily_admissions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -49,6 +51,7 @@ def stream_daily_admissions(
     return daily.read()
 
 
+@job
 def stream_readmission_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardcast.catalog import job
 from wardcast.clinical.cohort import acute
 from wardcast.clinical.vitals import readings
 from wardcast.functions.times import days_between
@@ -18,6 +19,7 @@ FIRST_DAY_VITALS = "first_day_vitals"
 _SCHEMA = "encounter_id string, systolic_readings long, avg_systolic_bp double, max_bmi double"
 
 
+@job
 def stream_first_day_vitals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:

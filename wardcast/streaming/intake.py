@@ -5,6 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardcast.catalog import job
 from wardcast.plans.maintenance import apply_messages, stored_encounters
 from wardcast.sources.export_lines import parse_lines
 from wardcast.sources.schemas import CLINICAL_TABLES, ENCOUNTERS, EXPORT_LINES, SCHEMAS
@@ -14,6 +15,7 @@ from wardcast.streaming.runner import Pace, append_to, appended, for_each_batch,
 MALFORMED_LINES = "malformed_lines"
 
 
+@job
 def stream_load_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -47,6 +49,7 @@ def stream_load_exports(
     )
 
 
+@job
 def stream_merge_encounters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:

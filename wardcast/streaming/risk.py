@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardcast.catalog import job
 from wardcast.clinical.risk import HIGH_RISK, PREDICTION_ORDER, SCORE, high_risk, with_details
 from wardcast.ml.registry import predictions
 from wardcast.operators.keyed import first_per_key
@@ -17,6 +18,7 @@ from wardcast.streaming.runner import Pace, append_to, appended, for_each_batch,
 LIVE_PREDICTIONS = "live_predictions"
 
 
+@job
 def stream_score_discharges(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -34,6 +36,7 @@ def stream_score_discharges(
     return appended(scored, output, LIVE_PREDICTIONS)
 
 
+@job
 def stream_high_risk_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -57,6 +60,7 @@ def stream_high_risk_alerts(
     return alerts.read()
 
 
+@job
 def stream_rolling_risk(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
