@@ -198,10 +198,10 @@ def _export_lines(random: Random, tables: dict[str, list[dict]]) -> list[dict]:
     lines = [("allergies", "a,b,c")]
     for table, rows in tables.items():
         layout = LAYOUTS[table]
-        column_of = {source: column for column, source in layout.sources.items()}
+        column_at = {position: column for column, position in layout.positions.items()}
         lines += [(table, text) for text in (layout.header, None, "", layout.header, " ")]
         for row in _with_repeats(random, rows):
-            fields = [_field(random, row.get(column_of.get(name))) for name in layout.fields]
+            fields = [_field(random, row.get(column_at.get(n))) for n in range(len(layout.fields))]
             spoilt = random.random() < 0.08 and row is not tables["patients"][0]
             lines.append((table, ",".join(_corrupted(random, fields) if spoilt else fields)))
     return [

@@ -38,16 +38,41 @@ def is_readmission(discharged: Column | str, admitted: Column | str) -> Column:
     return days_between(discharged, admitted) <= READMISSION_DAYS
 
 
+def is_stay() -> Column:
+    """Tells the stays of a timeline from other events that were slotted into it."""
+    return F.isnotnull("encounter_id")
+
+
+def along_timeline(
+    stays: DataFrame, other_events: DataFrame | None = None, **measures: Measure
+) -> DataFrame:
+    """Add measures over each patient's timeline to the stays, with one shuffle and sort.
+
+    ``other_events`` have a ``patient_id`` and a ``start_time``. The measures see them too, ahead of
+    the stays that begin at the same instant. They give no rows.
+    """
+    timeline = fit_timeline(stays)
+    if other_events is None:
+        return timeline.scan(stays, **measures)
+    events = stays.unionByName(other_events, allowMissingColumns=True)
+    return timeline.scan(events, **measures).where(is_stay()).select(*stays.columns, *measures)
+
+
 def with_readmission(
-    stays: DataFrame, timeline: GroupOrder | None = None, **more: Measure
+    stays: DataFrame, other_events: DataFrame | None = None, **more: Measure
 ) -> DataFrame:
     """Add ``prior_visits``, ``next_admission_date``, ``days_to_readmission`` and the label.
 
     The label tests the exact gap while the days are truncated: 30.4 days gives 30 and label 0.
-    Further measures along the timeline are computed in the same pass.
+    Further measures are computed in the same pass; see :func:`along_timeline`.
     """
-    scanned = (timeline or fit_timeline(stays)).scan(
-        stays, prior_visits=rows_before(), next_admission_date=following("start_time"), **more
+    among = None if other_events is None else is_stay()
+    scanned = along_timeline(
+        stays,
+        other_events,
+        prior_visits=rows_before(among),
+        next_admission_date=following("start_time", among),
+        **more,
     )
     return scanned.withColumns(
         {

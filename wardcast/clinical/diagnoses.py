@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.clinical.cohort import LABEL, fit_timeline, readmission_base
+from wardcast.clinical.cohort import LABEL, along_timeline, readmission_base
 from wardcast.functions.numbers import flag, rounded
 from wardcast.functions.text import mentions
 from wardcast.functions.times import utc_midnight
 from wardcast.operators.itemsets import frequent_sets
 from wardcast.operators.keyed import join_summary
-from wardcast.operators.ordered import GroupOrder, running_sum
+from wardcast.operators.ordered import Measure, running_sum
 from wardcast.sources.scratch import materialize
 
 # Each chronic-disease flag, and the term that sets it anywhere in a condition's description.
@@ -51,25 +51,24 @@ def burden_changes(conditions: DataFrame) -> DataFrame:
     )
 
 
-def with_burden(stays: DataFrame, changes: DataFrame, timeline: GroupOrder) -> DataFrame:
-    """Add the number of conditions active at admission, and a flag per chronic disease.
+def burden_measures() -> dict[str, Measure]:
+    """How many conditions, in all and per chronic disease, are active at a point of the timeline.
 
     Joining stays with conditions would pair each stay with each condition of its patient. Instead
-    the daily changes are slotted into the timeline, ahead of the day's stays, and summed up.
+    the :func:`burden_changes` are slotted into the timeline and summed up.
     """
-    events = timeline.sliced(stays.unionByName(changes, allowMissingColumns=True))
-    summed = timeline.scan(events, **{name: running_sum(f"_{name}") for name in BURDEN_COLUMNS})
-    return (
-        summed.where(F.isnotnull("encounter_id"))
-        .withColumns({name: flag(F.col(name) > 0) for name in CHRONIC_DISEASES})
-        .drop(*[f"_{name}" for name in BURDEN_COLUMNS])
-    )
+    return {name: running_sum(f"_{name}") for name in BURDEN_COLUMNS}
+
+
+def with_disease_flags(burdened: DataFrame) -> DataFrame:
+    """Turn the counts of active conditions per chronic disease into flags."""
+    return burdened.withColumns({name: flag(F.col(name) > 0) for name in CHRONIC_DISEASES})
 
 
 def burden_at_admission(stays: DataFrame, conditions: DataFrame) -> DataFrame:
     """One row per stay with its active conditions and chronic-disease flags, 0 where none."""
-    burdened = with_burden(stays, burden_changes(conditions), fit_timeline(stays))
-    return burdened.select("encounter_id", *BURDEN_COLUMNS)
+    burdened = along_timeline(stays, burden_changes(conditions), **burden_measures())
+    return with_disease_flags(burdened).select("encounter_id", *BURDEN_COLUMNS)
 
 
 def chronic_flags_ever(encounters: DataFrame, conditions: DataFrame) -> DataFrame:

@@ -1,60 +1,71 @@
 """Key checks and audits. Parquet enforces no keys, so jobs have to."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.operators.keyed import join_summary
-from wardcast.sources.schemas import PARENTS, PRIMARY_KEYS
+from wardcast.sources.export_lines import records, text_of
+from wardcast.sources.schemas import CLINICAL_TABLES, EXPORT_LINES, PARENTS, PRIMARY_KEYS
 
+_PARENT_TABLES = ("patients", "encounters")
 
-def rejections(parsed: DataFrame, table: str, loaded: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``line_id`` and ``reason`` of each parsed export line that must not be loaded.
+
+def with_rejection_reason(lines: DataFrame, tables: Sequence[str] = CLINICAL_TABLES) -> DataFrame:
+    """The export's records for ``tables``, each with the ``reason`` to refuse it; null if it loads.
 
     The first reason that applies is given: ``malformed``, ``missing_key``, ``duplicate_key`` (an
-    earlier well-formed line has the same key) or ``orphan`` (it points to a row that is not in
-    the ``loaded`` parent table). Only keys are shuffled, never the lines' contents.
+    earlier well-formed line has the same key) or ``orphan`` (it points to a patient or encounter
+    that does not load). Refusing a parent thus refuses the lines that point to it.
     """
-    well_formed = F.col("well_formed")
-    reason = F.when(~well_formed, "malformed")
-    checked = parsed
-
-    if table in PRIMARY_KEYS:
-        key = PRIMARY_KEYS[table]
-        repeated = (
-            parsed.where(well_formed)
-            .groupBy(key)
-            .agg(F.min("line_id").alias("first_line_id"), F.count("*").alias("lines"))
-            .where(F.col("lines") > 1)
+    line_id, table = F.col("line_id"), F.col("target_table")
+    patient_unknown = F.isnotnull("patient_id") & F.isnull("patient_line")
+    patients = (
+        _keyed_records(lines, "patients")
+        .groupBy(F.col("record_id").alias("patient_id"))
+        .agg(F.min(line_id).alias("patient_line"))
+    )
+    first_encounters = (
+        _keyed_records(lines, "encounters")
+        .withColumn("patient_id", text_of("patient_id", ["encounters"]))
+        .groupBy(F.col("record_id").alias("encounter_id"))
+        .agg(
+            F.min(line_id).alias("encounter_line"),
+            F.min_by("patient_id", line_id).alias("patient_id"),
         )
-        checked = join_summary(checked, repeated, key, "left")
-        reason = reason.when(F.isnull(key), "missing_key")
-        reason = reason.when(F.col("line_id") > F.col("first_line_id"), "duplicate_key")
-
-    for parent in PARENTS[table]:
-        key, found = PRIMARY_KEYS[parent], f"in_{parent}"
-        checked = checked.join(loaded[parent].select(key, F.lit(True).alias(found)), key, "left")
-        reason = reason.when(F.isnotnull(key) & F.isnull(found), "orphan")
+    )
+    encounters = join_summary(first_encounters, patients, "patient_id", "left").select(
+        "encounter_id", "encounter_line", (~patient_unknown).alias("encounter_loads")
+    )
 
-    return checked.select("line_id", reason.alias("reason")).where(F.isnotnull("reason"))
+    linked = records(lines, tables).withColumns(
+        {key: text_of(key) for key in ("patient_id", "encounter_id")}
+    )
+    linked = join_summary(linked, patients, "patient_id", "left")
+    linked = join_summary(linked, encounters, "encounter_id", "left")
+
+    is_patient, is_encounter = table == "patients", table == "encounters"
+    encounter_unknown = F.isnotnull("encounter_id") & ~F.col("encounter_loads").eqNullSafe(True)
+    reason = (
+        F.when(~F.col("well_formed"), "malformed")
+        .when(is_patient & F.isnull("patient_id"), "missing_key")
+        .when(is_encounter & F.isnull("encounter_id"), "missing_key")
+        .when(is_patient & (line_id > F.col("patient_line")), "duplicate_key")
+        .when(is_encounter & (line_id > F.col("encounter_line")), "duplicate_key")
+        .when(patient_unknown | encounter_unknown, "orphan")
+    )
+    return linked.select(*EXPORT_LINES.names, reason.alias("reason"))
 
 
-def repeated_keys(parsed: Mapping[str, DataFrame]) -> DataFrame:
+def repeated_keys(lines: DataFrame) -> DataFrame:
     """The keys that several well-formed export lines hold, and in how many different versions."""
-    keyed = [
-        lines.where("well_formed").select(
-            "target_table", F.col(PRIMARY_KEYS[table]).alias("record_id"), "line_id", "line_text"
-        )
-        for table, lines in parsed.items()
-    ]
     return (
-        reduce(DataFrame.unionByName, keyed)
-        .where(F.isnotnull("record_id"))
+        reduce(DataFrame.unionByName, [_keyed_records(lines, table) for table in _PARENT_TABLES])
         .groupBy("target_table", "record_id")
         .agg(
-            F.count("*").alias("line_count"),
+            F.count("record_id").alias("line_count"),
             F.count_distinct("line_text").alias("version_count"),
             F.min("line_id").alias("first_line_id"),
         )
@@ -65,24 +76,32 @@ def repeated_keys(parsed: Mapping[str, DataFrame]) -> DataFrame:
 def foreign_key_orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per foreign key, with the rows and the different values that point nowhere.
 
-    Children are counted per value before they meet their parent, so a frequent value is one row.
+    A parent and all its children are counted per value in one aggregate. That needs no join, and a
+    frequent value is reduced to one row per task before the shuffle.
     """
 
-    def check(child: str, parent: str) -> DataFrame:
+    def check(parent: str) -> DataFrame:
         key = PRIMARY_KEYS[parent]
-        uses = tables[child].where(F.isnotnull(key)).groupBy(key).count()
-        orphaned = F.isnull("found")
-        return uses.join(tables[parent].select(key, F.lit(True).alias("found")), key, "left").agg(
-            F.lit(child).alias("child_table"),
-            F.lit(key).alias("child_column"),
-            F.lit(parent).alias("parent_table"),
-            _total(F.col("count")).alias("checked_rows"),
-            _total(F.when(orphaned, F.col("count"))).alias("orphan_rows"),
-            F.count_if(orphaned).alias("orphan_keys"),
-        )
-
-    checks = [check(child, parent) for child in tables for parent in PARENTS[child]]
-    return reduce(DataFrame.unionByName, checks)
+        children = [name for name in tables if parent in PARENTS[name]]
+        names = [parent, *children]
+        values = [tables[name].select(key, F.lit(name).alias("table")).dropna() for name in names]
+        uses = [F.count_if(F.col("table") == name).alias(name) for name in names]
+        orphaned = F.col(parent) == 0
+        findings = [
+            F.struct(
+                F.lit(child).alias("child_table"),
+                F.lit(key).alias("child_column"),
+                F.lit(parent).alias("parent_table"),
+                _total(F.col(child)).alias("checked_rows"),
+                _total(F.when(orphaned, F.col(child))).alias("orphan_rows"),
+                F.count_if(orphaned & (F.col(child) > 0)).alias("orphan_keys"),
+            )
+            for child in children
+        ]
+        per_value = reduce(DataFrame.unionByName, values).groupBy(key).agg(*uses)
+        return per_value.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+
+    return reduce(DataFrame.unionByName, map(check, _PARENT_TABLES))
 
 
 def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -108,5 +127,11 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def _keyed_records(lines: DataFrame, table: str) -> DataFrame:
+    """The well-formed lines of a table that has a primary key, with that key as ``record_id``."""
+    well_formed = records(lines, [table]).where("well_formed")
+    return well_formed.withColumn("record_id", text_of(PRIMARY_KEYS[table], [table]))
+
+
 def _total(count: Column) -> Column:
     return F.coalesce(F.sum(count), F.lit(0))

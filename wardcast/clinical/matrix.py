@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.clinical.cohort import LABEL, acute, discharges, fit_timeline, with_readmission
-from wardcast.clinical.diagnoses import burden_changes, with_burden
+from wardcast.clinical.cohort import LABEL, acute, discharges, with_readmission
+from wardcast.clinical.diagnoses import burden_changes, burden_measures, with_disease_flags
 from wardcast.clinical.prescriptions import medications_by_encounter, with_medication_count
 from wardcast.clinical.vitals import vitals_by_encounter
 from wardcast.functions.times import age_in_years
 
+# The columns that come from conditions, observations and medications.
+CARE_COLUMNS = (
+    "active_conditions",
+    "has_diabetes",
+    "has_hypertension",
+    "has_heart_failure",
+    "avg_systolic_bp",
+    "discharge_bmi",
+    "unique_medications_prescribed",
+)
+
 MATRIX_COLUMNS = (
     "encounter_id",
     "patient_id",
@@ -27,13 +39,7 @@ MATRIX_COLUMNS = (
     "prior_visits",
     "days_to_readmission",
     "total_claim_cost",
-    "active_conditions",
-    "has_diabetes",
-    "has_hypertension",
-    "has_heart_failure",
-    "avg_systolic_bp",
-    "discharge_bmi",
-    "unique_medications_prescribed",
+    *CARE_COLUMNS,
     "healthcare_expenses",
     "healthcare_coverage",
     LABEL,
@@ -67,24 +73,33 @@ class CareSummaries:
         )
 
 
-def feature_matrix(patients: DataFrame, encounters: DataFrame, care: CareSummaries) -> DataFrame:
-    """Build the matrix. Condition burden and the label share one sort of the timelines."""
-    stays = acute(encounters)
-    timeline = fit_timeline(stays)
-    cohort = discharges(with_readmission(with_burden(stays, care.burden_changes, timeline), timeline))
-    return assemble_matrix(cohort, patients, care.vitals, care.medication_counts)
+def feature_matrix(
+    patients: DataFrame,
+    encounters: DataFrame,
+    care: CareSummaries,
+    columns: Sequence[str] = MATRIX_COLUMNS,
+) -> DataFrame:
+    """Build the matrix. Condition burden and the label share one sort of the timelines.
+
+    ``columns`` may also name ``discharge_date``, which is no feature and so not part of the matrix.
+    """
+    stays = with_readmission(acute(encounters), care.burden_changes, **burden_measures())
+    cohort = discharges(with_disease_flags(stays))
+    return assemble_matrix(cohort, patients, care.vitals, care.medication_counts, columns)
 
 
 def assemble_matrix(
-    cohort: DataFrame, patients: DataFrame, vitals: DataFrame, medication_counts: DataFrame
+    cohort: DataFrame,
+    patients: DataFrame,
+    vitals: DataFrame,
+    medication_counts: DataFrame,
+    columns: Sequence[str] = MATRIX_COLUMNS,
 ) -> DataFrame:
     """Join the labelled cohort, which already has its condition burden, with the other parts."""
     measured = with_demographics(cohort, patients).join(vitals, "encounter_id", "left")
-    return (
-        with_medication_count(measured, medication_counts)
-        .withColumnRenamed("active_conditions_count", "active_conditions")
-        .select(*MATRIX_COLUMNS)
-    )
+    names = {"active_conditions_count": "active_conditions", "stop_time": "discharge_date"}
+    complete = with_medication_count(measured, medication_counts)
+    return complete.withColumnsRenamed(names).select(*columns)
 
 
 def with_demographics(cohort: DataFrame, patients: DataFrame) -> DataFrame:
@@ -94,8 +109,8 @@ def with_demographics(cohort: DataFrame, patients: DataFrame) -> DataFrame:
 
 
 def with_discharge_date(matrix: DataFrame, encounters: DataFrame) -> DataFrame:
-    """Add when each row's stay ended. The date is no feature, so the matrix does not hold it."""
-    dates = encounters.select("encounter_id", F.col("stop_time").alias("discharge_date"))
+    """Add to a stored matrix when each row's stay ended."""
+    dates = acute(encounters).select("encounter_id", F.col("stop_time").alias("discharge_date"))
     return matrix.join(dates, "encounter_id")
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from wardcast.clinical.cohort import (
     LABEL,
     acute,
+    along_timeline,
     discharges,
-    fit_timeline,
     is_readmission,
     readmission_base,
     with_readmission,
@@ -65,10 +65,8 @@ def rate_by_organization(encounters: DataFrame) -> DataFrame:
 
 def cost_by_payer(encounters: DataFrame) -> DataFrame:
     """What the stays that are readmissions cost, per payer and year of admission."""
-    stays = acute(encounters)
     return (
-        fit_timeline(stays)
-        .scan(stays, previous_stop=preceding("stop_time"))
+        along_timeline(acute(encounters), previous_stop=preceding("stop_time"))
         .where(is_readmission("previous_stop", "start_time"))
         .groupBy("payer", utc_year("start_time").alias("admission_year"))
         .agg(

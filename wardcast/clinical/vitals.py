@@ -1,13 +1,15 @@
 """Blood pressure and body mass index, read from free-text observations.
 
-Observations are the largest table and one stay can hold a good part of them, so they are always
-filtered and summed per encounter before they meet another table.
+Observations are the largest table and one stay can hold a good part of them, so they are filtered
+and, where their times do not matter, summed per encounter before they meet another table.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.text import leading_number, mentions
+from wardcast.functions.times import days_between
+from wardcast.operators.keyed import join_summary
 
 # A systolic reading mentions the first text in its description; a BMI reading equals the second.
 SYSTOLIC_TERM = "systolic blood pressure"
@@ -49,6 +51,23 @@ def vitals_of_stays(stays: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
+def first_day_vitals(stays: DataFrame, taken: DataFrame) -> DataFrame:
+    """Sum up the :func:`readings` of each stay's first 24 hours, if it has any."""
+    days_in = days_between("start_time", "observed_at")
+    matched = join_summary(taken, stays.select("encounter_id", "start_time"), "encounter_id", "inner")
+    # Rebalancing frees the join to split a stay with very many readings across tasks.
+    return (
+        matched.where((days_in >= 0) & (days_in < 1))
+        .hint("rebalance")
+        .groupBy("encounter_id")
+        .agg(
+            F.count("systolic").alias("systolic_readings"),
+            F.avg("systolic").alias("avg_systolic_bp"),
+            F.max("bmi").alias("max_bmi"),
+        )
+    )
+
+
 def mean_systolic_pressure(encounters: DataFrame, observations: DataFrame) -> DataFrame:
     """One row per encounter with a systolic reading, even if no reading has a value."""
     mean = F.avg(leading_number("value_text")).alias("avg_systolic_bp")

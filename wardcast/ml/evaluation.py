@@ -12,7 +12,7 @@ from wardcast.ml.splits import SEED
 from wardcast.operators.bootstrap import roc_auc_interval
 from wardcast.operators.isotonic import with_isotonic_fit
 from wardcast.operators.ordered import group_sum, rows_before, scan_groups
-from wardcast.operators.ranking import binned_scores, ranking_metrics
+from wardcast.operators.ranking import MAX_BINS, binned_scores, ranking_metrics
 from wardcast.sources.scratch import materialize
 
 SUBGROUP_ATTRIBUTES = ("gender", "race", "ethnicity")
@@ -67,7 +67,8 @@ def version_metrics(scored: DataFrame) -> DataFrame:
 def approximate_version_metrics(scored: DataFrame) -> DataFrame:
     """ROC-AUC within 0.001 and PR-AUC within 0.02, from a fixed number of bins per version."""
     binned = binned_scores(materialize(scored, "scored"), "model_version")
-    return version_metrics(binned).drop("recall")
+    metrics = ranking_metrics(binned, ["model_version"], threshold=0, most_scores=MAX_BINS)
+    return metrics.select("model_version", "scored_rows", "positives", "roc_auc", "pr_auc")
 
 
 def subgroup_metrics(
@@ -103,7 +104,7 @@ def calibrated_scores(scored: DataFrame) -> DataFrame:
 def decile_lift(scored: DataFrame) -> DataFrame:
     """Predicted against observed risk per tenth of a version's rows; decile 1 is the riskiest."""
     ranked = scan_groups(
-        materialize(scored.drop("patient_id"), "scored").withColumn("descending", -F.col("score")),
+        scored.drop("patient_id").withColumn("descending", -F.col("score")),
         ["model_version"],
         ["descending", "row_id"],
         before=rows_before(),

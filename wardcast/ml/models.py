@@ -26,7 +26,10 @@ LOGISTIC_REGRESSION = "logistic_regression"
 BOOSTED_TREES = "boosted_trees"
 
 _MAX_LOGISTIC_ITERATIONS = 1_000
-_LOGISTIC_TOLERANCE = 1e-10
+# The fit stops once an iteration lowers the loss, summed over all rows, by less than this. A bound
+# on the mean loss would stop a large fit before the coefficients of rare categories have settled.
+_LOSS_TOLERANCE = 1e-5
+_FINEST_TOLERANCE = 1e-12
 
 # The learners run hundreds of short jobs over the same rows. Tiny tasks would be all overhead,
 # and huge ones would not fit the executors' caches.
@@ -116,11 +119,12 @@ class TrainingSet:
     def fit_logistic(self) -> RiskModel:
         """Minimise the class-balanced log loss plus half the squared coefficients."""
         # Spark divides the loss by the total weight, which the balanced weights keep at the size.
+        size = max(self.size, 1)
         learner = LogisticRegression(
-            regParam=1 / max(self.size, 1),
+            regParam=1 / size,
             standardization=False,
             maxIter=_MAX_LOGISTIC_ITERATIONS,
-            tol=_LOGISTIC_TOLERANCE,
+            tol=max(_LOSS_TOLERANCE / size, _FINEST_TOLERANCE),
         )
         return self._fit(learner, "balanced_weight")
 

@@ -57,8 +57,7 @@ def fit_numbers(train: DataFrame) -> list[NumericFeature]:
 
     A column without any value is filled with 0, and a constant column is only centred.
     """
-    values = train.select(*[_finite(name).alias(name) for name in NUMERIC_FEATURES])
-    profiles = profile_columns(values, NUMERIC_FEATURES)
+    profiles = profile_columns(train.select(*[_finite(n).alias(n) for n in NUMERIC_FEATURES]))
     return [NumericFeature.from_profile(name, profile) for name, profile in profiles.items()]
 
 
@@ -96,13 +95,16 @@ class Categories:
             F.count("*").alias("level_count"),
         )
         found = {row.name: CategoricalFeature(**row.asDict()) for row in summaries.collect()}
-        levels = scan_groups(counts, ["feature"], ["category"], hot_index=rows_before()).select(
-            "feature", "category", F.col("hot_index").cast("int")
-        )
-        return cls(
-            [found.get(name, CategoricalFeature(name)) for name in CATEGORICAL_FEATURES],
-            materialize(levels, "levels"),
+        features = [found.get(name, CategoricalFeature(name)) for name in CATEGORICAL_FEATURES]
+        numbered = scan_groups(
+            counts,
+            ["feature"],
+            ["category"],
+            largest_group=max(feature.level_count for feature in features),
+            hot_index=rows_before(),
         )
+        levels = numbered.select("feature", "category", F.col("hot_index").cast("int"))
+        return cls(features, materialize(levels, "levels"))
 
     def one_hot_rows(self, rows: DataFrame) -> DataFrame:
         """One row per encounter and feature, with the slot it sets; null for an unseen value."""

@@ -1,30 +1,43 @@
 """Repeatable splits of the matrix. They follow from ids alone, never from row order."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.clinical.cohort import LABEL
-from wardcast.operators.ordered import group_sum, rows_before, scan_groups
 
 SEED = 42
 TEST_SHARE = 0.2
 
+# Digests of unique ids spread evenly, so this many leading digits make 4,096 equal buckets.
+_BUCKET_DIGITS = 3
+
 
 def held_out(rows: DataFrame, share: float, seed: int) -> Column:
     """A condition that holds for exactly ``share`` of each label's rows, to the nearest row.
 
-    Rows are ordered by the MD5 digest of their id and the seed. Only the ids are ranked, to find
-    the last held-out row of each label; applying the condition then needs no shuffle.
+    Rows are ordered by the MD5 digest of their id and the seed, but they are never sorted. Counting
+    them per bucket of digests shows which bucket holds a label's last held-out row, and only that
+    bucket is ranked. Applying the condition then needs no shuffle.
     """
     digest = F.md5(F.concat("encounter_id", F.lit(f":{seed}")))
-    ranked = scan_groups(
-        rows.select(LABEL, digest.alias("digest"), "encounter_id"),
-        [LABEL],
-        ["digest", "encounter_id"],
-        before=rows_before(),
-        size=group_sum(F.lit(1)),
+    ids = rows.select(LABEL, "encounter_id", F.left(digest, F.lit(_BUCKET_DIGITS)).alias("bucket"))
+
+    buckets = Window.partitionBy(LABEL)
+    in_earlier_buckets = F.sum("count").over(buckets.orderBy("bucket")) - F.col("count")
+    last_buckets = (
+        ids.groupBy(LABEL, "bucket")
+        .count()
+        .withColumn("taken", _held_out_rows(F.sum("count").over(buckets), share) - in_earlier_buckets)
+        .where(F.col("taken").between(1, F.col("count")))
+    )
+    place = F.row_number().over(Window.partitionBy(LABEL, "bucket").orderBy("digest", "encounter_id"))
+    # There is one last bucket, and one last row, per label.
+    last_rows = (
+        ids.join(F.broadcast(last_buckets), [LABEL, "bucket"])
+        .withColumn("digest", digest)
+        .withColumn("place", place)
+        .where(F.col("place") == F.col("taken"))
     )
-    last_rows = ranked.where(F.col("before") + 1 == F.round(F.col("size") * share))
 
     condition = F.lit(False)
     for last in last_rows.collect():
@@ -48,24 +61,28 @@ def patient_fold(folds: int, seed: int = SEED) -> Column:
     return F.pmod(F.xxhash64("patient_id", F.lit(seed)), F.lit(folds)).cast("int")
 
 
-def class_weights(train: DataFrame) -> DataFrame:
-    """Per label: its rows, and the weights that offset the imbalance for each model.
+def class_weights(rows: DataFrame, test_share: float = 0.0) -> DataFrame:
+    """Per label: its train rows, and the weights that offset the imbalance for each model.
 
     ``balanced_weight`` gives both labels half of the total weight. ``boosting_weight`` leaves the
-    negatives at 1 and raises the positives to weigh as much.
+    negatives at 1 and raises the positives to weigh as much. If ``rows`` are yet to be split, give
+    the ``test_share``: the split's sizes are exact, so it need not be carried out.
     """
-    counts = train.agg(
-        F.count_if(F.col(LABEL) == 0).alias("negatives"),
-        F.count_if(F.col(LABEL) == 1).alias("positives"),
-    )
-    rows = F.col("train_rows")
+    sizes = [F.count_if(F.col(LABEL) == label) for label in (0, 1)]
+    train_sizes = F.array(*[size - _held_out_rows(size, test_share) for size in sizes])
+    negatives, positives, own = F.col("sizes")[0], F.col("sizes")[1], F.col("train_rows")
     return (
-        counts.select("*", F.posexplode(F.array("negatives", "positives")).alias(LABEL, "train_rows"))
-        .where(rows > 0)
+        rows.agg(train_sizes.alias("sizes"))
+        .select("sizes", F.posexplode("sizes").alias(LABEL, "train_rows"))
+        .where(own > 0)
         .select(
             LABEL,
-            rows,
-            ((F.col("negatives") + F.col("positives")) / (2 * rows)).alias("balanced_weight"),
-            (F.col("negatives") / rows).alias("boosting_weight"),
+            own,
+            ((negatives + positives) / (2 * own)).alias("balanced_weight"),
+            (negatives / own).alias("boosting_weight"),
         )
     )
+
+
+def _held_out_rows(size: Column, share: float) -> Column:
+    return F.round(size * share).cast("long")

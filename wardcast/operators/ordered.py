@@ -15,10 +15,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from wardcast.functions.numbers import flag
+from wardcast.sources.scratch import materialize
+
 MIN_SLICE_ROWS_SETTING = "spark.wardcast.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 25_000
 
@@ -50,9 +53,9 @@ class Measure:
     combine: Callable[[Column, Column], Column]
 
 
-def rows_before() -> Measure:
-    """How many rows of the group come before this one."""
-    return _folded(F.sum, F.lit(1), _BEFORE, _BEFORE, _add)
+def rows_before(among: Column | None = None) -> Measure:
+    """How many rows of the group come before this one; only those ``among``, if given."""
+    return _folded(F.sum, _only(among, F.lit(1)), _BEFORE, _BEFORE, _add)
 
 
 def running_sum(value: Column | str) -> Measure:
@@ -70,21 +73,32 @@ def max_before(value: Column | str) -> Measure:
     return _folded(F.max, value, _BEFORE, _BEFORE, F.greatest)
 
 
-def following(name: str) -> Measure:
-    """A column's value in the group's next row; null in the last row."""
-    return _neighbour(name, F.lead, F.min_by)
+def following(name: str, among: Column | None = None) -> Measure:
+    """A column's value in the group's next row, or next one ``among``; null if there is none."""
+    return _neighbour(name, among, "lead", F.min_by)
 
 
-def preceding(name: str) -> Measure:
-    """A column's value in the group's previous row; null in the first row."""
-    return _neighbour(name, F.lag, F.max_by)
+def preceding(name: str, among: Column | None = None) -> Measure:
+    """A column's value in the group's previous row. See :func:`following`."""
+    return _neighbour(name, among, "lag", F.max_by)
 
 
 def scan_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    largest_group: int | None = None,
+    **measures: Measure,
 ) -> DataFrame:
-    """Fit a :class:`GroupOrder` to ``rows`` and add the measures to them."""
-    return GroupOrder.fit(rows, keys, order).scan(rows, **measures)
+    """Add the measures to ``rows``, computing them only once however costly they are.
+
+    ``largest_group`` is an upper bound on the rows of a group. If one is known and small, a plain
+    window does the job.
+    """
+    if largest_group is not None and largest_group < 2 * _min_slice_rows(rows.sparkSession):
+        return GroupOrder(tuple(keys), tuple(order)).scan(rows, **measures)
+    stored = materialize(rows, "groups")
+    return GroupOrder.fit(stored, keys, order).scan(stored, **measures)
 
 
 @dataclass(frozen=True)
@@ -92,7 +106,7 @@ class GroupOrder:
     """Groups by ``keys``, sorted ascending by ``order`` with nulls first. Null is a key too.
 
     Attributes:
-        cuts: the keys and order values at which slices begin, each as a JSON object.
+        cuts: the keys and order values at which slices begin, ascending, each as a JSON object.
         cut_groups: hashes of the keys that have cuts, so that other rows skip the search.
     """
 
@@ -105,16 +119,12 @@ class GroupOrder:
     def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> GroupOrder:
         """Find the oversized groups of ``rows`` and choose where to cut them.
 
-        This counts the rows and samples their key and order columns, so costly input should be
-        materialized first. Rows that tie on ``order`` always share a slice.
+        This counts the rows and samples their key and order columns, so they should come straight
+        from a table. Rows that tie on ``order`` always share a slice.
         """
-        conf = rows.sparkSession.conf
-        partitions = int(conf.get("spark.sql.shuffle.partitions"))
-        total = rows.count()
-        slice_rows = max(
-            int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))),
-            total // min(MAX_SLICES, partitions * _SLICES_PER_PARTITION) + 1,
-        )
+        spark, total = rows.sparkSession, rows.count()
+        slices = int(spark.conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
+        slice_rows = max(_min_slice_rows(spark), total // min(slices, MAX_SLICES) + 1)
         if total < 2 * slice_rows:
             return cls(tuple(keys), tuple(order))
 
@@ -124,8 +134,9 @@ class GroupOrder:
             .sample(fraction=stride / slice_rows, seed=0)
             .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
             .where(F.col("_rank") % stride == 0)
+            .orderBy(*keys, *order)
             .select(F.to_json(F.struct(*keys, *order)), F.xxhash64(*keys))
-            .collect()
+            .take(2 * MAX_SLICES)
         )
         return cls(
             tuple(keys),
@@ -138,10 +149,17 @@ class GroupOrder:
         """Tag rows with their slice, so that several scans in a row share one shuffle and sort."""
         if not self.cuts or _SLICE in rows.columns:
             return rows
-        position = rows.select(*self.keys, *self.order)
-        cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), ArrayType(position.schema))
-        number = _count_at_or_below(F.sort_array(cuts), len(self.cuts), F.struct(*position.columns))
-        return rows.withColumn(_SLICE, F.when(self._in_cut_group(), number))
+        place = rows.select(*self.keys, *self.order)
+        searched = rows.withColumns(
+            {"_place": F.when(self._in_cut_group(), F.struct(*place.columns)), _SLICE: F.lit(0)}
+        )
+        # A binary search with one projection per step, which keeps it in generated code. Each step
+        # finds one more bit of the slice's number, and is given only the cuts that it can probe.
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            probed = ",".join(self.cuts[(1 << bit) - 1 :: 2 << bit])
+            cut = F.get(F.from_json(F.lit(f"[{probed}]"), ArrayType(place.schema)), _SLICE)
+            searched = searched.withColumn(_SLICE, 2 * F.col(_SLICE) + flag(F.col("_place") >= cut))
+        return searched.drop("_place")
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure. ``rows`` need not be those that the order was fitted to."""
@@ -167,28 +185,20 @@ class GroupOrder:
         """One row per slice of a cut group: at most two rows per cut."""
         sort_key = F.struct(*self.order)
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        carried = [m.across(F.col(n), slices).alias(f"_across_{n}") for n, m in measures.items()]
         return (
             sliced.where(self._in_cut_group())
             .groupBy(*self.keys, _SLICE)
             .agg(*[m.summary(sort_key).alias(name) for name, m in measures.items()])
-            .select(
-                F.struct(*self.keys, _SLICE).alias("_of"),
-                *[m.across(F.col(name), slices).alias(f"_across_{name}") for name, m in measures.items()],
-            )
+            .select(F.struct(*self.keys, _SLICE).alias("_of"), *carried)
         )
 
     def _in_cut_group(self) -> Column:
         return F.xxhash64(*self.keys).isin(sorted(self.cut_groups))
 
 
-def _count_at_or_below(ascending: Column, length: int, value: Column) -> Column:
-    """Binary search: how many elements of a sorted array are at or below ``value``."""
-    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(length.bit_length()))])
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
-
-    return F.aggregate(steps, F.lit(0), advance)
+def _min_slice_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
 
 
 def _folded(
@@ -207,17 +217,26 @@ def _folded(
 
 
 def _neighbour(
-    name: str, shift: Callable[[Column], Column], nearest_by: Callable[[Column, Column], Column]
+    name: str, among: Column | None, shift: str, nearest_by: Callable[[Column, Column], Column]
 ) -> Measure:
+    def nearest(value: Column, window: WindowSpec) -> Column:
+        # SQL's IGNORE NULLS, for which ``F.lead`` and ``F.lag`` have no argument.
+        ignore_nulls = F.lit(among is not None)
+        return F.call_function(shift, value, F.lit(1), F.lit(None), ignore_nulls).over(window)
+
     # The struct tells "no neighbour in this slice" from "a neighbour whose value is null".
-    boxed = F.struct(F.col(name).alias("value"))
+    boxed = _only(among, F.struct(F.col(name).alias("value")))
     return Measure(
-        within=lambda window: shift(boxed).over(window),
-        summary=lambda sort_key: nearest_by(boxed, sort_key),
-        across=lambda summary, slices: shift(summary).over(slices),
+        within=lambda window: nearest(boxed, window),
+        summary=lambda sort_key: nearest_by(boxed, _only(among, sort_key)),
+        across=nearest,
         combine=lambda own, other: F.coalesce(own, other)["value"],
     )
 
 
+def _only(among: Column | None, value: Column) -> Column:
+    return value if among is None else F.when(among, value)
+
+
 def _add(own: Column, earlier: Column) -> Column:
     return F.coalesce(own, F.lit(0)) + F.coalesce(earlier, F.lit(0))

@@ -1,18 +1,21 @@
-"""Moments and exact medians of numeric columns."""
+"""Moments, exact medians and approximate quantiles of numeric columns."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.operators.ordered import group_sum, running_sum, scan_groups
-from wardcast.sources.scratch import materialize
 
-# The sketch misses a rank by at most a thousandth of the values, so from a thousand values on
-# these two quantiles are sure to enclose the middle ones.
-_SKETCH_ACCURACY = 1_000
-_BRACKET = [0.495, 0.505]
+# In a sample of this size, these quantiles lie more than five standard errors from the median.
+_SAMPLE_VALUES = 20_000
+_BRACKET = [0.48, 0.52]
+_BRACKET_ACCURACY = 1_000
+
+# The sketch misses a rank by at most one in this many values.
+_QUANTILE_ACCURACY = 4_000
 
 
 @dataclass(frozen=True)
@@ -28,53 +31,73 @@ class Profile:
     median: float | None
 
 
-def profile_columns(rows: DataFrame, columns: Sequence[str]) -> dict[str, Profile]:
-    """Profile columns of type double in two passes over ``rows``.
+def profile_columns(rows: DataFrame, sample_values: int = _SAMPLE_VALUES) -> dict[str, Profile]:
+    """Profile each column of ``rows``; they hold finite doubles.
 
-    Spark's exact ``median`` gathers all different values of a column in one task. Here the first
-    pass brackets the middle with a sketch. The second clamps the values to that bracket, which
-    leaves the median as it is and about 1% of the different values to be counted and ranked.
+    Spark's exact ``median`` gathers all different values of a column in one task. Here a sample
+    brackets the middle. Values outside the bracket are only counted, and those inside are ranked.
+    Should a bracket miss its median, that column is ranked whole, so the result is always exact.
     """
-    summaries = rows.agg(*[_summary(name).alias(name) for name in columns]).first()
-    medians = _medians(rows.select(*[_clamped(n, summaries[n]).alias(n) for n in columns]))
+    moments = rows.agg(*[_moments(name).alias(name) for name in rows.columns]).first().asDict()
+    most_values = max(column.present for column in moments.values())
+    if most_values <= sample_values:
+        medians = _medians(rows, most_values)
+    else:
+        medians = _medians(_bracketed(rows, sample_values / most_values), most_values)
+        if missed := [name for name, median in medians.items() if not math.isfinite(median)]:
+            medians |= _medians(rows.select(*missed), most_values)
     return {
-        name: Profile(**summaries[name].moments.asDict(), median=medians.get(name))
-        for name in columns
+        name: Profile(**column.asDict(), median=medians.get(name))
+        for name, column in moments.items()
     }
 
 
-def _summary(name: str) -> Column:
-    moments = F.struct(
+def approximate_quantiles(rows: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """One row per ``column`` and ``percent``: a value whose rank is within 0.025% of it."""
+    # A row of nulls keeps every column in the result, even if there are no rows.
+    padded = rows.unionByName(rows.sparkSession.range(1).select(), allowMissingColumns=True)
+    sketch = F.percentile_approx("value", [p / 100 for p in percents], _QUANTILE_ACCURACY)
+    return (
+        padded.unpivot([], rows.columns, "column", "value")
+        .groupBy("column")
+        .agg(F.count("value").alias("value_count"), sketch.alias("values"))
+        .select("*", F.posexplode(F.lit(list(percents))).alias("place", "percent"))
+        .select("column", "percent", "value_count", F.get("values", "place").alias("quantile_value"))
+    )
+
+
+def _moments(name: str) -> Column:
+    return F.struct(
         F.count(name).alias("present"),
-        F.count_if(F.isnull(name)).alias("missing"),
+        (F.count("*") - F.count(name)).alias("missing"),
         F.min(name).alias("smallest"),
         F.max(name).alias("largest"),
         F.avg(name).alias("mean"),
         F.var_pop(name).alias("variance"),
     )
-    bracket = F.percentile_approx(name, _BRACKET, _SKETCH_ACCURACY)
-    return F.struct(moments.alias("moments"), bracket.alias("bracket"))
 
 
-def _clamped(name: str, summary: Row) -> Column:
-    value = F.col(name)
-    if summary.moments.present < _SKETCH_ACCURACY:
-        return value
-    low, high = summary.bracket
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+def _bracketed(rows: DataFrame, fraction: float) -> DataFrame:
+    """Move the values on either side of each column's likely middle out to infinity."""
+    brackets = rows.sample(fraction=fraction, seed=0).agg(
+        *[F.percentile_approx(name, _BRACKET, _BRACKET_ACCURACY) for name in rows.columns]
+    )
+    moved = {}
+    for name, bracket in zip(rows.columns, brackets.first()):
+        value, (low, high) = F.col(name), bracket or (-math.inf, math.inf)
+        moved[name] = F.when(value < low, -math.inf).when(value > high, math.inf).otherwise(value)
+    return rows.withColumns(moved)
 
 
-def _medians(rows: DataFrame) -> dict[str, float]:
-    counts = materialize(
-        rows.unpivot([], rows.columns, "column", "value")
-        .where(F.isnotnull("value"))
-        .groupBy("column", "value")
-        .agg(F.count("*").alias("copies")),
-        "value-counts",
-    )
+def _medians(rows: DataFrame, most_values: int) -> dict[str, float]:
     ranked = scan_groups(
-        counts, ["column"], ["value"], through=running_sum("copies"), total=group_sum("copies")
+        rows.unpivot([], rows.columns, "column", "value").dropna().groupBy("column", "value").count(),
+        ["column"],
+        ["value"],
+        largest_group=most_values,
+        through=running_sum("count"),
+        total=group_sum("count"),
     )
-    below, through = F.col("through") - F.col("copies"), F.col("through")
+    below, through = F.col("through") - F.col("count"), F.col("through")
     middle = ranked.where(F.col("total").between(2 * below, 2 * through))
     return dict(middle.groupBy("column").agg(F.avg("value")).collect())

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from wardcast.operators.keyed import join_summary
 from wardcast.operators.ordered import group_sum, running_sum, scan_groups
-from wardcast.sources.scratch import materialize
 
 _BIN_EDGES = 2_047
 _EDGE_ACCURACY = 10_000
+MAX_BINS = 2 * _BIN_EDGES + 1
 
 
 def score_counts(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -25,13 +25,15 @@ def score_counts(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def sweep_thresholds(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def sweep_thresholds(
+    counts: DataFrame, keys: Sequence[str], most_scores: int | None = None
+) -> DataFrame:
     """Add to score counts the rows of each label at or above the score, and in the whole group."""
-    descending = materialize(counts, "score-counts").withColumn("_descending", -F.col("score"))
     return scan_groups(
-        descending,
+        counts.withColumn("_descending", -F.col("score")),
         keys,
         ["_descending"],
+        largest_group=most_scores,
         true_positives=running_sum("positives"),
         false_positives=running_sum("negatives"),
         all_positives=group_sum("positives"),
@@ -44,11 +46,14 @@ def pairs_won() -> Column:
     return F.col("negatives") * (F.col("true_positives") - F.col("positives") / 2)
 
 
-def ranking_metrics(scored: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
+def ranking_metrics(
+    scored: DataFrame, keys: Sequence[str], threshold: float, most_scores: int | None = None
+) -> DataFrame:
     """One row per group with its exact ``roc_auc`` and ``pr_auc``, null if it lacks a label.
 
     ``pr_auc`` is the area under straight lines from recall 0 and precision 1. ``recall`` and
     ``false_positive_rate`` are those of flagging every score at or above ``threshold``.
+    ``most_scores`` is a bound on a group's different scores, if one is known.
     """
     positives, negatives = F.col("positives"), F.col("negatives")
     found = F.col("true_positives")
@@ -64,7 +69,7 @@ def ranking_metrics(scored: DataFrame, keys: Sequence[str], threshold: float) ->
     roc_auc = F.sum(pairs_won()) / F.sum(positives) / F.sum(negatives)
     pr_auc = F.sum(positives * mean_precision) / F.sum(positives)
     return (
-        sweep_thresholds(score_counts(scored, keys), keys)
+        sweep_thresholds(score_counts(scored, keys), keys, most_scores)
         .groupBy(*keys)
         .agg(
             F.sum(positives + negatives).alias("scored_rows"),
@@ -105,13 +110,14 @@ def precision_recall_points(scored: DataFrame, keys: Sequence[str]) -> DataFrame
 
 
 def binned_scores(scored: DataFrame, key: str) -> DataFrame:
-    """Replace each score by the number of its bin; a group has at most 4,095 bins.
+    """Replace each score by the number of its bin; a group has at most ``MAX_BINS``.
 
     The edges are quantiles of the group's positives, and a score equal to an edge gets a bin of
     its own. Heavy ties thus stay exact, and any other bin holds under 0.1% of the positives,
     however narrowly the scores are spread. ``scored`` is read twice.
     """
-    shares = F.expr(f"array({','.join(f'{(i + 1) / (_BIN_EDGES + 1)}D' for i in range(_BIN_EDGES))})")
+    steps = ", ".join(f"{step / (_BIN_EDGES + 1)}D" for step in range(1, _BIN_EDGES + 1))
+    shares = F.expr(f"array({steps})")
     edges = (
         scored.where(F.col("label") == 1)
         .groupBy(key)

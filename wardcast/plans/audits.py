@@ -4,17 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.catalog import job
 from wardcast.clinical import integrity
-from wardcast.sources.export_lines import parse_lines
-from wardcast.sources.schemas import CLINICAL_TABLES, PRIMARY_KEYS, STORED_TABLES
+from wardcast.sources.schemas import STORED_TABLES
 from wardcast.sources.warehouse import read_table
 
 
 @job
 def primary_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient and encounter ids that the export holds more than once, and if the copies differ."""
-    lines = read_table(spark, data_dir, "export_lines")
-    keyed = [table for table in CLINICAL_TABLES if table in PRIMARY_KEYS]
-    return integrity.repeated_keys({table: parse_lines(lines, table) for table in keyed})
+    return integrity.repeated_keys(read_table(spark, data_dir, "export_lines"))
 
 
 @job

@@ -1,5 +1,6 @@
 """The feature views: the labelled cohort, its three clinical summaries, and the matrix."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardcast.catalog import job
 from wardcast.clinical import cohort, diagnoses, matrix, prescriptions, vitals
 from wardcast.session import run_together
+from wardcast.sources.schemas import CLINICAL_TABLES, SCHEMAS
 from wardcast.sources.warehouse import Warehouse, read_table, read_tables
 
 MATRIX_VIEW = "ml_feature_matrix"
@@ -52,7 +54,7 @@ _MATRIX_PARTS = {
     "vitals_acute": vitals_acute,
     "medications_acute": medications_acute,
 }
-FEATURE_VIEWS = (*_MATRIX_PARTS, MATRIX_VIEW)
+FEATURE_VIEWS = {**_MATRIX_PARTS, MATRIX_VIEW: ml_feature_matrix}
 
 
 @job
@@ -88,13 +90,40 @@ def care_summaries(spark: SparkSession, data_dir: str) -> matrix.CareSummaries:
     return matrix.CareSummaries.of(*tables)
 
 
-def current_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The matrix stored in ``data_dir`` if there is one, else computed from the tables there."""
+def current_matrix(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = matrix.MATRIX_COLUMNS
+) -> DataFrame:
+    """The matrix stored in ``data_dir`` if there is one, else computed from the tables there.
+
+    Conditions, observations and medications are read only if one of the ``columns`` needs them.
+    """
     stored = Warehouse(spark, data_dir).table(MATRIX_VIEW)
-    return stored.read() if stored.exists() else ml_feature_matrix(spark, data_dir)
+    if stored.exists():
+        return stored.read().select(*columns)
+    if set(columns) & set(matrix.CARE_COLUMNS):
+        return ml_feature_matrix(spark, data_dir).select(*columns)
+    patients = read_table(spark, data_dir, "patients")
+    return matrix.with_demographics(readmission_base(spark, data_dir), patients).select(*columns)
 
 
 def dated_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current matrix with each row's ``discharge_date``."""
-    encounters = read_table(spark, data_dir, "encounters")
-    return matrix.with_discharge_date(current_matrix(spark, data_dir), encounters)
+    patients, encounters = read_tables(spark, data_dir, "patients", "encounters")
+    stored = Warehouse(spark, data_dir).table(MATRIX_VIEW)
+    if stored.exists():
+        return matrix.with_discharge_date(stored.read(), encounters)
+    columns = [*matrix.MATRIX_COLUMNS, "discharge_date"]
+    return matrix.feature_matrix(patients, encounters, care_summaries(spark, data_dir), columns)
+
+
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Make the folder's tables and the five feature views readable by name in ``spark.sql``.
+
+    A view that has not been stored is computed from the tables whenever it is queried.
+    """
+    source = Warehouse(spark, data_dir)
+    present = [name for name in (*SCHEMAS, *FEATURE_VIEWS) if source.has(name)]
+    source.register_views(*present)
+    if set(CLINICAL_TABLES) <= set(present):
+        for name in FEATURE_VIEWS.keys() - present:
+            FEATURE_VIEWS[name](spark, data_dir).createOrReplaceTempView(name)

@@ -1,24 +1,22 @@
 """Loading the CSV export into typed tables whose keys hold."""
 
-from collections.abc import Sequence
-from functools import partial, reduce
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.catalog import job
-from wardcast.clinical.integrity import rejections, row_counts
+from wardcast.clinical.integrity import row_counts, with_rejection_reason
 from wardcast.session import run_together
-from wardcast.sources.export_lines import parse_lines
-from wardcast.sources.schemas import CLINICAL_TABLES, PARENTS, SCHEMAS, STORED_TABLES
+from wardcast.sources.csv_files import read_csv_files
+from wardcast.sources.export_lines import typed_rows
+from wardcast.sources.schemas import CLINICAL_TABLES, PARENTS, STORED_TABLES
 from wardcast.sources.scratch import materialize
 from wardcast.sources.warehouse import Warehouse, read_table
 
 QUARANTINE = "rejected_lines"
 
-# Each wave is checked against the tables that the waves before it loaded.
-_WAVES = (("patients",), ("encounters",), ("conditions", "observations", "medications"))
-
 
 @job
 def load_clinical_exports(
@@ -29,10 +27,7 @@ def load_clinical_exports(
     The predictions table starts empty, because earlier scores belong to the replaced records.
     """
     output = _load(spark, data_dir, output_dir, CLINICAL_TABLES)
-    no_predictions = spark.range(0).select(
-        *[F.lit(None).cast(c.dataType).alias(c.name) for c in SCHEMAS["readmission_predictions"]]
-    )
-    output.table("readmission_predictions").replace(no_predictions)
+    output.table("readmission_predictions").clear()
 
     rejected = output.read(QUARANTINE).groupBy(F.col("target_table").alias("table_name")).count()
     return (
@@ -62,6 +57,14 @@ def load_encounters_export(
     return _load_with_parents(spark, data_dir, output_dir, "encounters")
 
 
+@job
+def load_conditions_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the diagnosis periods, after their patients and encounters."""
+    return _load_with_parents(spark, data_dir, output_dir, "conditions")
+
+
 @job
 def load_observations_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -70,41 +73,56 @@ def load_observations_export(
     return _load_with_parents(spark, data_dir, output_dir, "observations")
 
 
+@job
+def load_medications_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the prescriptions with their costs and fills, after their patients and encounters."""
+    return _load_with_parents(spark, data_dir, output_dir, "medications")
+
+
 @job
 def rejected_export_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the export and list each refused line with its reason, for the source to repair."""
-    return _load(spark, data_dir, output_dir, CLINICAL_TABLES).read(QUARANTINE)
+    """Quarantine each line that a load refuses, with its reason, for the source to repair."""
+    quarantine = Warehouse.for_output(spark, output_dir).table(QUARANTINE)
+    quarantine.replace(_refused(with_rejection_reason(read_table(spark, data_dir, "export_lines"))))
+    return quarantine.read()
+
+
+def import_csv_files(
+    spark: SparkSession,
+    csv_dir: str,
+    output_dir: str,
+    renamed: Mapping[str, str] | None = None,
+    multi_line: bool = False,
+) -> DataFrame:
+    """Store a folder of CSV files as the export of ``output_dir``, and count the lines per file."""
+    export = Warehouse(spark, output_dir).table("export_lines")
+    export.replace(read_csv_files(Warehouse(spark, csv_dir).home, renamed, multi_line))
+    return export.read().groupBy("target_table", "file_name").agg(F.count("*").alias("lines"))
 
 
 def load_tables(lines: DataFrame, output: Warehouse, tables: Sequence[str]) -> None:
     """Replace ``tables``, which must include their parents, and the quarantine of refused lines.
 
-    Lines are parsed once. Refusing a parent row also refuses the rows that point to it.
+    All lines are judged first, so the tables can then be typed and written side by side.
     """
-
-    def parse(table: str) -> DataFrame:
-        typed = parse_lines(lines, table).select("line_id", "well_formed", *SCHEMAS[table].names)
-        return materialize(typed, f"parsed-{table}")
-
-    def store(table: str) -> DataFrame:
-        parents = {parent: output.read(parent) for parent in PARENTS[table]}
-        refused = materialize(rejections(parsed[table], table, parents), f"refused-{table}")
-        accepted = parsed[table].join(refused, "line_id", "anti")
-        output.table(table).replace(accepted.select(*SCHEMAS[table].names))
-        return refused
-
-    parsed = dict(zip(tables, run_together(output.spark, [partial(parse, t) for t in tables])))
-    refusals = []
-    for wave in _WAVES:
-        refusals += run_together(output.spark, [partial(store, t) for t in wave if t in tables])
-    quarantined = lines.join(reduce(DataFrame.unionByName, refusals), "line_id")
-    output.table(QUARANTINE).replace(
-        quarantined.select("line_id", "file_name", "target_table", "reason", "line_text")
+    judged = materialize(with_rejection_reason(lines, tables), "lines", partition_by="target_table")
+    accepted = judged.where(F.isnull("reason"))
+    contents = {table: typed_rows(accepted, table) for table in tables}
+    contents[QUARANTINE] = _refused(judged)
+    run_together(
+        output.spark, [partial(output.table(name).replace, rows) for name, rows in contents.items()]
     )
 
 
+def _refused(judged: DataFrame) -> DataFrame:
+    refused = judged.where(F.isnotnull("reason"))
+    return refused.select("line_id", "file_name", "target_table", "reason", "line_text")
+
+
 def _load(
     spark: SparkSession, data_dir: str, output_dir: str | None, tables: Sequence[str]
 ) -> Warehouse:

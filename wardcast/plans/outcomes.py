@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.catalog import job
 from wardcast.clinical import diagnoses, episodes, outcomes
-from wardcast.plans.features import ml_feature_matrix
+from wardcast.plans.features import current_matrix
 from wardcast.sources.warehouse import read_table, read_tables
 
 
@@ -29,7 +29,7 @@ def readmission_cost_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def readmission_rate_by_comorbidity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmissions, stay length and drugs per mix of chronic diseases, with every subtotal."""
-    return outcomes.rate_by_comorbidity(ml_feature_matrix(spark, data_dir))
+    return outcomes.rate_by_comorbidity(current_matrix(spark, data_dir))
 
 
 @job

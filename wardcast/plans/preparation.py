@@ -9,12 +9,22 @@ from wardcast.clinical.cohort import LABEL
 from wardcast.ml import splits
 from wardcast.ml.features import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 from wardcast.ml.preprocessing import Categories, Preprocessor, fit_numbers
+from wardcast.operators.profiles import approximate_quantiles
 from wardcast.plans.features import current_matrix
 from wardcast.sources.scratch import materialize
 from wardcast.sources.versions import Versions
 from wardcast.sources.warehouse import Warehouse
 
 
+@job
+def approx_feature_quantiles(
+    spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 25, 50, 75, 99)
+) -> DataFrame:
+    """The tails, quartiles and median of each numeric feature, to spot outliers before training."""
+    values = current_matrix(spark, data_dir, NUMERIC_FEATURES)
+    return approximate_quantiles(values, percents).withColumnRenamed("column", "feature")
+
+
 @job
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each matrix row's fold: exactly a fifth of either label is ``test``, the rest ``train``."""
@@ -24,7 +34,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train rows of each label, and the weight that each model gives them."""
-    return splits.class_weights(splits.in_fold(stratified_split(spark, data_dir), "train"))
+    return splits.class_weights(current_matrix(spark, data_dir, [LABEL]), splits.TEST_SHARE)
 
 
 @job
@@ -77,5 +87,5 @@ def folded_matrix(
     spark: SparkSession, data_dir: str, features: Sequence[str] = FEATURES
 ) -> DataFrame:
     """The id, label, chosen features and fold of each matrix row, cheap to read many times."""
-    rows = current_matrix(spark, data_dir).select("encounter_id", LABEL, *features)
+    rows = current_matrix(spark, data_dir, ["encounter_id", LABEL, *features])
     return splits.with_fold(materialize(rows, "matrix"))

@@ -1,21 +1,20 @@
 """The source system's CSV export: its five file layouts and the strict typing of their lines.
 
 Spark's CSV reader repairs what it can: it accepts stray quotes and reads ``1e3`` as an amount.
-A load has to refuse such lines and leave all other text untouched, so lines are split and checked
-with column expressions instead.
+A load has to refuse such lines and leave all other text untouched. So each line is first held
+against one pattern for its whole layout, and only lines that pass are split and cast.
 """
 
 from __future__ import annotations
 
-import operator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, LongType, TimestampType
+from pyspark.sql.types import DataType, DateType, DoubleType, LongType, StringType, TimestampType
 
-from wardcast.sources.schemas import EXPORT_LINES, SCHEMAS
+from wardcast.sources.schemas import CLINICAL_TABLES, SCHEMAS
 
 
 @dataclass(frozen=True)
@@ -31,10 +30,16 @@ class Layout:
         return self.header.split(",")
 
     @property
-    def sources(self) -> dict[str, str]:
+    def positions(self) -> dict[str, int]:
         """For each column of the table, the field it is loaded from. Other fields are dropped."""
-        by_column = {self.renamed.get(name, name.lower()): name for name in self.fields}
-        return {column: by_column[column] for column in SCHEMAS[self.table].names}
+        loaded_as = [self.renamed.get(name, name.lower()) for name in self.fields]
+        return {column: loaded_as.index(column) for column in SCHEMAS[self.table].names}
+
+    @property
+    def types(self) -> list[DataType]:
+        """The type of each field. A dropped field may hold any text."""
+        loaded = {self.positions[column.name]: column.dataType for column in SCHEMAS[self.table]}
+        return [loaded.get(position, StringType()) for position in range(len(self.fields))]
 
 
 _LINKS = {"PATIENT": "patient_id", "ENCOUNTER": "encounter_id"}
@@ -73,60 +78,84 @@ LAYOUTS = {
 
 # The texts that stand for a missing value, and the form that a field of each type must have.
 MISSING_MARKS = ("", "NaN")
-_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
+_LEAP_YEAR = r"\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
+_DAY_OF_ANY_YEAR = (
+    r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+)
+_DAY = rf"(?!0000)(?:\d{{4}}-(?:{_DAY_OF_ANY_YEAR})|(?:{_LEAP_YEAR})-02-29)"
 _FORMS: dict[DataType, str] = {
     DateType(): _DAY,
-    TimestampType(): _DAY + r"T\d\d:\d\d:\d\dZ",
-    LongType(): r"-?\d+",
-    DoubleType(): r"-?\d+(?:\.\d+)?",
+    TimestampType(): _DAY + r"T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\dZ",
+    LongType(): r"-?\d++",
+    DoubleType(): r"-?\d++(?:\.\d++)?",
 }
 
-# One field and its comma, starting where the last match ended. Possessive quantifiers keep the
-# match linear and off the stack for notes of any length.
-_NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
+# A field's text within quotes and without. Possessive quantifiers keep every match linear and off
+# the stack for notes of any length.
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_BARE_TEXT = r'[^",]*+'
+_ANY_FIELD = f'(?>"{_QUOTED_TEXT}"|{_BARE_TEXT})'
+_CAPTURED_FIELD = f'"?+((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?+'
 
 
-def parse_lines(lines: DataFrame, table: str) -> DataFrame:
-    """Type the export lines of one table, in a batch or on a stream.
+def records(lines: DataFrame, tables: Sequence[str] = CLINICAL_TABLES) -> DataFrame:
+    """The lines of ``tables`` that are not null, empty or a header, in a batch or on a stream.
 
-    Null, empty and header lines are ignored. Every other line gives a row with the line's own
-    columns, the table's columns and ``well_formed``. That is false for a wrong number of fields,
-    broken quoting, or a loaded field that is not a value of its type.
+    Adds ``well_formed``, which is false for a wrong number of fields, broken quoting, or a loaded
+    field that is not a value of its type.
     """
-    layout, schema = LAYOUTS[table], SCHEMAS[table]
-    line = F.col("line_text")
-    records = lines.where((F.col("target_table") == table) & ~line.isin("", layout.header))
-
-    fields = F.col("_fields")
-    texts = records.withColumn("_fields", _split_fields(line)).select(
-        *EXPORT_LINES.names,
-        ((F.size(fields) == len(layout.fields)) & (F.array_join(fields, ",") == line)).alias("_whole"),
-        *[
-            _unquoted(F.get(fields, layout.fields.index(source))).alias(f"_{column}")
-            for column, source in layout.sources.items()
-        ],
-    )
-    typed = texts.withColumns({c.name: _typed(F.col(f"_{c.name}"), c.dataType) for c in schema})
-    converted = [
-        F.isnull(f"_{c.name}") | F.isnotnull(c.name) for c in schema if c.dataType in _FORMS
+    header = _by_layout(tables, lambda layout: F.lit(layout.header))
+    kept = lines.where(F.col("target_table").isin(*tables) & ~F.col("line_text").isin("", header))
+    return kept.withColumn("well_formed", _by_layout(tables, _is_well_formed))
+
+
+def text_of(column: str, tables: Sequence[str] = CLINICAL_TABLES) -> Column:
+    """What a well-formed line holds for one column; null if its table has no such column."""
+    having = [table for table in tables if column in SCHEMAS[table].names]
+    return _by_layout(having, lambda layout: _field_at(layout.positions[column]))
+
+
+def typed_rows(lines: DataFrame, table: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``table`` among well-formed lines, after the lines' own columns to ``keep``."""
+    line, positions = F.col("line_text"), LAYOUTS[table].positions
+    unquoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CAPTURED_FIELD + ","), 1)
+    fields = F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+    columns = [
+        _value(F.get("fields", positions[column.name]), column.dataType).alias(column.name)
+        for column in SCHEMAS[table]
     ]
-    well_formed = reduce(operator.and_, converted, F.col("_whole"))
-    return typed.select(*EXPORT_LINES.names, *schema.names, well_formed.alias("well_formed"))
+    own_lines = lines.where(F.col("target_table") == table)
+    return own_lines.withColumn("fields", fields).select(*keep, *columns)
 
 
-def _split_fields(line: Column) -> Column:
-    """The fields with their quotes, up to the first one whose quoting is broken."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+def _by_layout(tables: Sequence[str], expression: Callable[[Layout], Column]) -> Column:
+    cases = [F.when(F.col("target_table") == table, expression(LAYOUTS[table])) for table in tables]
+    return F.coalesce(*cases)
 
 
-def _unquoted(text: Column) -> Column:
-    missing = text.isin(*MISSING_MARKS, *[f'"{mark}"' for mark in MISSING_MARKS])
-    inner = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
-    return F.when(missing, None).when(text.startswith('"'), inner).otherwise(text)
+def _is_well_formed(layout: Layout) -> Column:
+    pattern = ",".join(map(_field_pattern, layout.types))
+    well_formed = F.col("line_text").rlike(rf"\A{pattern}\z")
+    for position, data_type in enumerate(layout.types):
+        if data_type == LongType():
+            digits = _field_at(position)
+            well_formed &= digits.isNull() | digits.try_cast(data_type).isNotNull()
+    return well_formed
 
 
-def _typed(text: Column, data_type: DataType) -> Column:
+def _field_pattern(data_type: DataType) -> str:
     if data_type not in _FORMS:
-        return text
-    return F.when(text.rlike(rf"\A{_FORMS[data_type]}\z"), text.try_cast(data_type))
+        return _ANY_FIELD
+    value = "|".join([_FORMS[data_type], *MISSING_MARKS])
+    return f'(?:{value}|"(?:{value})")'
+
+
+def _field_at(position: int) -> Column:
+    pattern = rf"\A(?:{_ANY_FIELD},){{{position}}}{_CAPTURED_FIELD}"
+    return _value(F.regexp_extract("line_text", pattern, 1), StringType())
+
+
+def _value(text: Column, data_type: DataType) -> Column:
+    if data_type in _FORMS:
+        return F.when(~text.isin(*MISSING_MARKS), text.try_cast(data_type))
+    return F.when(~text.isin(*MISSING_MARKS), F.replace(text, F.lit('""'), F.lit('"')))

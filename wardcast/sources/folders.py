@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -53,12 +55,27 @@ class Location:
         if not file_system.rename(draft, path):
             raise OSError(f"could not create {self.path}")
 
-    def create_temporary_folder(self, prefix: str) -> Location:
+    def create_folder_for_this_run(self, prefix: str) -> Location:
         """Make a new, uniquely named folder in here that is removed when the application ends."""
+        folder = self._create_unique_folder(prefix)
+        file_system, path = folder._open()
+        file_system.deleteOnExit(path)
+        return folder
+
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[Location]:
+        """Make a new, uniquely named folder in here that is removed when the block ends."""
+        folder = self._create_unique_folder(prefix)
+        try:
+            yield folder
+        finally:
+            file_system, path = folder._open()
+            file_system.delete(path, True)
+
+    def _create_unique_folder(self, prefix: str) -> Location:
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
         file_system, path = folder._open()
         file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
         return folder
 
     def _open(self):

@@ -3,6 +3,9 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _roots: dict[tuple[str, str], str] = {}
 _roots_lock = threading.Lock()
+_short_lived: ContextVar[Location | None] = ContextVar("short_lived_scratch", default=None)
 
 
 def scratch_root(spark: SparkSession) -> Location:
@@ -21,24 +25,42 @@ def scratch_root(spark: SparkSession) -> Location:
     owner = (spark.sparkContext.applicationId, shared)
     with _roots_lock:
         if owner not in _roots:
-            _roots[owner] = Location(spark, shared).create_temporary_folder("wardcast").path
+            _roots[owner] = Location(spark, shared).create_folder_for_this_run("wardcast").path
         return Location(spark, _roots[owner])
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """An unused location in the scratch space."""
-    return scratch_root(spark) / f"{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    return (_short_lived.get() or scratch_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Drop the scratch tables that the block makes as soon as it ends. Streams never end a run."""
+    with scratch_root(spark).temporary_folder("step") as folder:
+        before = _short_lived.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived.reset(before)
+
+
+def materialize(
+    rows: DataFrame,
+    purpose: str,
+    partition_by: str | None = None,
+    reader: SparkSession | None = None,
+) -> DataFrame:
     """Compute ``rows`` once into a scratch table, for results that are read several times.
 
     Unlike a cache, the table survives the loss of executors; later readers also get column
-    pruning and a true size for planning their joins.
+    pruning and a true size for planning their joins. ``reader`` is the session to read it in, if
+    not that of the rows.
     """
-    path = scratch_folder(rows.sparkSession, purpose).path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = reader or rows.sparkSession
+    path = scratch_folder(spark, purpose).path
+    rows.write.parquet(path, partitionBy=partition_by)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def enable_checkpoints(spark: SparkSession) -> None:

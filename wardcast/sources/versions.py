@@ -2,8 +2,10 @@
 
 A new version is written to a folder of its own, ``v000007/``, and becomes current only when its
 marker ``v000007.json`` appears. Readers never see half a result, and a stopped run leaves the
-previous version in place. Old versions are not removed; how long to keep them is a matter for
-the storage's retention rules. Each output has one writer at a time.
+previous version in place. Each output has one writer at a time.
+
+Nothing is ever removed here. The current marker lists the folders it builds on; all other older
+folders can be dropped once no reader needs them.
 """
 
 from __future__ import annotations
@@ -76,28 +78,24 @@ class Versions:
 
 
 class StoredTable:
-    """A Parquet table that can be replaced whole or changed by key.
+    """A Parquet table that can be replaced whole, changed by key or appended to.
 
-    A change writes only the changed rows. Reading lays them over the last full copy.
+    A change writes only the changed rows. Reading lays them over the last full copy. A table with
+    a declared ``schema`` reads as empty until it is first written.
     """
 
-    def __init__(self, home: Location):
+    def __init__(self, home: Location, schema: StructType | None = None):
         self._spark = home.spark
         self._versions = Versions(home)
+        self._schema = schema
 
     def exists(self) -> bool:
         return self._versions.exists()
 
-    def created(self, schema: StructType | str) -> StoredTable:
-        """This table, begun without rows if it does not exist yet."""
-        if not self.exists():
-            columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in columns]
-            self.replace(self._spark.range(0).select(*nulls))
-        return self
-
     def read(self) -> DataFrame:
         """The current rows. The DataFrame is not affected by later changes to the table."""
+        if self._schema is not None and not self.exists():
+            return self._no_rows()
         rows = self._rows(self._versions.current())
         if _DELETED in rows.columns:
             rows = rows.where(~F.col(_DELETED).eqNullSafe(True))
@@ -116,6 +114,10 @@ class StoredTable:
                 if written != expected_rows:
                     raise ValueError(f"{folder.path} holds {written} rows, not {expected_rows}")
 
+    def clear(self) -> None:
+        """Replace the table by one with its declared columns and no rows."""
+        self.replace(self._no_rows())
+
     def merge(self, rows: DataFrame, key: Sequence[str], deleted: str | None = None) -> None:
         """Insert or replace ``rows`` by their key, which is unique and never null.
 
@@ -124,33 +126,43 @@ class StoredTable:
         """
         is_deleted: Column = F.col(deleted) if deleted else F.lit(False)
         columns = [name for name in rows.columns if name != deleted]
-        changes = rows.select(*columns, is_deleted.alias(_DELETED))
-        if not self.exists():
-            self.replace(changes)
-            return
+        self._add_change_set(rows.select(*columns, is_deleted.alias(_DELETED)), key=list(key))
 
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a stream's batch to a table without a key, unless it is the last batch over again."""
+        if not self.exists() or self._versions.current().details.get("batch_id") != batch_id:
+            self._add_change_set(rows, batch_id=batch_id)
+
+    def compact(self) -> None:
+        """Fold the change sets into a new full copy, which is cheaper to read."""
         current = self._versions.current()
-        builds_on = [*current.details["builds_on"], current.number]
-        with self._versions.publishing(
-            schema=changes.schema.jsonValue(), builds_on=builds_on, key=list(key)
-        ) as folder:
+        with self._versions.publishing(**current.details | {"builds_on": []}) as folder:
+            self._rows(current).write.parquet(folder.path)
+
+    def _add_change_set(self, changes: DataFrame, **details: Any) -> None:
+        builds_on = []
+        if self.exists():
+            current = self._versions.current()
+            builds_on = [*current.details["builds_on"], current.number]
+        schema = changes.schema.jsonValue()
+        with self._versions.publishing(schema=schema, builds_on=builds_on, **details) as folder:
             changes.withColumn(_CHANGE_SET, F.lit(len(builds_on))).write.parquet(folder.path)
         if len(builds_on) >= MAX_CHANGE_SETS:
             self.compact()
 
-    def compact(self) -> None:
-        """Fold the change sets into a new full copy, which is cheaper to read."""
-        self.replace(self._rows(self._versions.current()))
+    def _no_rows(self) -> DataFrame:
+        blank = self._spark.range(1).select(F.lit(None).cast(self._schema).alias("row"))
+        return blank.select("row.*").limit(0)
 
     def _rows(self, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.details["schema"])
         numbers = [*version.details["builds_on"], version.number]
         full_copy, *change_sets = [self._versions.folder(number).path for number in numbers]
-        rows = self._spark.read.schema(schema).parquet(full_copy)
-        if not change_sets:
-            return rows
+        key = version.details.get("key")
+        if not (key and change_sets):
+            return self._spark.read.schema(schema).parquet(full_copy, *change_sets)
 
-        key = version.details["key"]
+        rows = self._spark.read.schema(schema).parquet(full_copy)
         numbered = StructType([*schema]).add(_CHANGE_SET, "integer")
         changes = self._spark.read.schema(numbered).parquet(*change_sets)
         unchanged = rows.join(changes, key, "left_anti").select(*schema.names)

@@ -6,6 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardcast.sources.folders import Location
 from wardcast.sources.reports import CsvReport
@@ -31,8 +32,9 @@ class Warehouse:
         """The given folder, or else a new one in the session's scratch space."""
         return cls(spark, folder or scratch_folder(spark, "output").path)
 
-    def table(self, name: str) -> StoredTable:
-        return StoredTable(self.home / name)
+    def table(self, name: str, schema: StructType | str | None = None) -> StoredTable:
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return StoredTable(self.home / name, declared or SCHEMAS.get(name))
 
     def delivered(self, name: str) -> Location:
         return self.home / f"{name}.parquet"
@@ -40,6 +42,9 @@ class Warehouse:
     def report(self, name: str) -> CsvReport:
         return CsvReport(self.home / "reports" / name)
 
+    def has(self, name: str) -> bool:
+        return self.table(name).exists() or self.delivered(name).exists()
+
     def read(self, name: str) -> DataFrame:
         """A table's current rows, with exactly its declared columns if it has a declaration."""
         stored = self.table(name)
@@ -56,6 +61,8 @@ class Warehouse:
 
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The files delivered as ``<name>.parquet``, as a stream in order of arrival."""
+        if not self.delivered(name).exists():
+            raise FileNotFoundError(self.delivered(name).path)
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if max_files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)

@@ -1,7 +1,5 @@
 """Live views of acute admissions: daily counts and readmission alerts."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +32,7 @@ def stream_daily_admissions(
     one, the stay moves to the day that the earlier one gives.
     """
     output = Warehouse.for_output(spark, output_dir)
-    daily = output.table("daily_admissions").created(_DAILY_SCHEMA)
+    daily = output.table("daily_admissions", _DAILY_SCHEMA)
     messages = Warehouse(spark, data_dir).stream("encounter_updates", pace.max_files_per_batch)
     reports = acute(messages).where(F.isnotnull("start_time") & ~F.col("voided").eqNullSafe(True))
     admission = F.struct(
@@ -46,8 +44,9 @@ def stream_daily_admissions(
         F.min_by(admission, F.struct("sent_at", "message_id")).alias("first"),
         F.collect_set(utc_date("start_time")).alias("days_named"),
     )
-    recount = partial(_recount_days, output.table("first_admission_reports"), daily)
-    run_streams({"daily_admissions": for_each_batch(admissions, recount)}, output, pace)
+    firsts = output.table("first_admission_reports")
+    writer = for_each_batch(admissions, lambda batch, _: _recount_days(firsts, daily, batch))
+    run_streams({"daily_admissions": writer}, output, pace)
     return daily.read()
 
 
@@ -61,18 +60,18 @@ def stream_readmission_alerts(
     very long timeline into one task.
     """
     output = Warehouse.for_output(spark, output_dir)
-    alerts = output.table("readmission_alerts").created(_ALERTS_SCHEMA)
+    alerts = output.table("readmission_alerts", _ALERTS_SCHEMA)
     encounters = Warehouse(spark, data_dir).stream("encounters", pace.max_files_per_batch)
     stays = acute(encounters).where(F.isnotnull("patient_id"))
     stays = stays.select("encounter_id", "patient_id", "start_time", "stop_time")
-    revise = partial(_revise_alerts, output.table("alert_timelines"), alerts)
-    run_streams({"readmission_alerts": for_each_batch(stays, revise)}, output, pace)
+    timelines = output.table("alert_timelines")
+    writer = for_each_batch(stays, lambda batch, _: _revise_alerts(timelines, alerts, batch))
+    run_streams({"readmission_alerts": writer}, output, pace)
     return alerts.read()
 
 
 def _recount_days(firsts: StoredTable, daily: StoredTable, updated: DataFrame) -> None:
     """Store the updated admissions, then count again each day on which they ever counted."""
-    updated = materialize(updated, "admissions")
     firsts.merge(updated.select("encounter_id", "first.*"), ["encounter_id"])
     days = updated.select(F.explode("days_named").alias("admission_day")).distinct()
     counts = firsts.read().groupBy(*_DAILY_KEY).agg(
@@ -96,5 +95,6 @@ def _from_arrival_on(stays: DataFrame, arrivals: DataFrame) -> DataFrame:
     place = F.struct(*TIMELINE_ORDER)
     earliest = arrivals.groupBy("patient_id").agg(F.min(place).alias("earliest"))
     placed = join_summary(stays, earliest, "patient_id", "inner")
-    just_before = last_per_key(placed.where(place < F.col("earliest")), ["patient_id"], TIMELINE_ORDER)
-    return placed.where(place >= F.col("earliest")).unionByName(just_before).drop("earliest")
+    is_earlier = place < F.col("earliest")
+    just_before = last_per_key(placed.where(is_earlier), ["patient_id"], TIMELINE_ORDER)
+    return placed.where(~is_earlier).unionByName(just_before).drop("earliest")

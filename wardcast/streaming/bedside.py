@@ -7,12 +7,9 @@ from pyspark.sql import functions as F
 
 from wardcast.catalog import job
 from wardcast.clinical.cohort import acute
-from wardcast.clinical.vitals import readings
-from wardcast.functions.times import days_between
-from wardcast.operators.keyed import join_summary
-from wardcast.sources.scratch import materialize
+from wardcast.clinical.vitals import first_day_vitals, readings
 from wardcast.sources.warehouse import Warehouse
-from wardcast.streaming.runner import Pace, run_streams
+from wardcast.streaming.runner import Pace, for_each_batch, run_streams
 
 FIRST_DAY_VITALS = "first_day_vitals"
 
@@ -26,55 +23,28 @@ def stream_first_day_vitals(
     """Keep each acute stay's blood pressure and BMI over its first 24 hours, from two streams.
 
     Either side may come first, by any margin. A stream-to-stream join without a watermark would
-    hold all readings of a stay in one state partition for good. So both sides wait in tables, and
+    hold all readings of a stay in one state partition for good. So both sides wait in a table, and
     each batch sums up again only the stays that it touches.
     """
     source, output = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
-    vitals = output.table(FIRST_DAY_VITALS).created(_SCHEMA)
     stays = acute(source.stream("encounters", pace.max_files_per_batch))
     admissions = stays.select("encounter_id", "start_time").dropna()
     taken = readings(source.stream("observations", pace.max_files_per_batch))
     events = admissions.unionByName(
         taken.dropna(subset=["encounter_id", "observed_at"]), allowMissingColumns=True
     )
-    writer = events.writeStream.foreachBatch(partial(_update_vitals, output))
+    writer = for_each_batch(events, partial(_update_vitals, output))
     run_streams({FIRST_DAY_VITALS: writer}, output, pace)
-    return vitals.read()
+    return output.table(FIRST_DAY_VITALS, _SCHEMA).read()
 
 
-def _update_vitals(output: Warehouse, events: DataFrame, batch_id: int) -> None:
-    admitted, waiting = output.table("admission_times"), output.table("vital_readings")
-    is_admission = F.isnotnull("start_time")
-    summed = materialize(
-        events.groupBy("encounter_id", "start_time", "observed_at").agg(
-            F.count("systolic").alias("systolic_readings"),
-            F.sum("systolic").alias("systolic_sum"),
-            F.max("bmi").alias("max_bmi"),
-        ),
-        "vital-events",
-    )
-    admitted.merge(summed.where(is_admission).select("encounter_id", "start_time"), ["encounter_id"])
-    # With the batch in the key, a replayed batch replaces its own readings and no others.
-    waiting.merge(
-        summed.where(~is_admission).drop("start_time").withColumn("batch_id", F.lit(batch_id).cast("long")),
-        ["encounter_id", "observed_at", "batch_id"],
-    )
-
-    touched = admitted.read().join(summed.select("encounter_id").distinct(), "encounter_id")
-    output.table(FIRST_DAY_VITALS).merge(_first_day(waiting.read(), touched), ["encounter_id"])
+def _update_vitals(output: Warehouse, arrivals: DataFrame, batch_id: int) -> None:
+    events = output.table("admissions_and_readings")
+    events.append(arrivals, batch_id)
 
-
-def _first_day(summed_readings: DataFrame, admissions: DataFrame) -> DataFrame:
-    days_in = days_between("start_time", "observed_at")
-    matched = join_summary(summed_readings, admissions, "encounter_id", "inner")
-    # Rebalancing frees the join to split a stay with very many readings across tasks.
-    return (
-        matched.where((days_in >= 0) & (days_in < 1))
-        .hint("rebalance")
-        .groupBy("encounter_id")
-        .agg(
-            F.sum("systolic_readings").alias("systolic_readings"),
-            F.try_divide(F.sum("systolic_sum"), F.sum("systolic_readings")).alias("avg_systolic_bp"),
-            F.max("max_bmi").alias("max_bmi"),
-        )
-    )
+    is_admission = F.isnotnull("start_time")
+    known = events.read()
+    touched_ids = arrivals.select("encounter_id").distinct()
+    touched = known.where(is_admission).join(touched_ids, "encounter_id", "semi")
+    vitals = first_day_vitals(touched, known.where(~is_admission).drop("start_time"))
+    output.table(FIRST_DAY_VITALS).merge(vitals, ["encounter_id"])

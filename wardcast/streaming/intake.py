@@ -1,13 +1,11 @@
 """Taking in records as they arrive: export lines and encounter messages."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.catalog import job
 from wardcast.plans.maintenance import apply_messages, stored_encounters
-from wardcast.sources.export_lines import parse_lines
+from wardcast.sources.export_lines import records, typed_rows
 from wardcast.sources.schemas import CLINICAL_TABLES, ENCOUNTERS, EXPORT_LINES, SCHEMAS
 from wardcast.sources.warehouse import Warehouse
 from wardcast.streaming.runner import Pace, append_to, appended, for_each_batch, run_streams
@@ -24,17 +22,14 @@ def stream_load_exports(
     Keys are not checked here, because a row's parent may still be on its way.
     """
     output = Warehouse.for_output(spark, output_dir)
-    lines = Warehouse(spark, data_dir).stream("export_lines", pace.max_files_per_batch)
-    parsed = {table: parse_lines(lines, table) for table in CLINICAL_TABLES}
+    lines = records(Warehouse(spark, data_dir).stream("export_lines", pace.max_files_per_batch))
     staged = {
-        table: rows.where("well_formed").select("line_id", "file_name", *SCHEMAS[table].names)
-        for table, rows in parsed.items()
+        table: typed_rows(lines.where("well_formed"), table, keep=["line_id", "file_name"])
+        for table in CLINICAL_TABLES
     }
-    malformed = reduce(
-        DataFrame.unionByName,
-        [rows.where("not well_formed").select(*EXPORT_LINES.names) for rows in parsed.values()],
-    )
-    sinks = {f"staged_{table}": rows for table, rows in staged.items()} | {MALFORMED_LINES: malformed}
+    malformed = lines.where("not well_formed").select(*EXPORT_LINES.names)
+    sinks = {f"staged_{table}": rows for table, rows in staged.items()}
+    sinks[MALFORMED_LINES] = malformed
     run_streams({name: append_to(rows, output, name) for name, rows in sinks.items()}, output, pace)
 
     written = appended(malformed, output, MALFORMED_LINES).select(
@@ -60,7 +55,8 @@ def stream_merge_encounters(
     output = Warehouse.for_output(spark, output_dir)
     table = stored_encounters(data_dir, output)
     messages = Warehouse(spark, data_dir).stream("encounter_updates", pace.max_files_per_batch)
-    run_streams({"encounters": for_each_batch(messages, partial(apply_messages, table))}, output, pace)
+    writer = for_each_batch(messages, lambda batch, _: apply_messages(table, batch))
+    run_streams({"encounters": writer}, output, pace)
 
     current = table.read()
     if "last_message_id" not in current.columns:

@@ -1,22 +1,39 @@
 """Live scoring, and the alerts and trends that follow from arriving predictions."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.catalog import job
-from wardcast.clinical.risk import HIGH_RISK, PREDICTION_ORDER, SCORE, high_risk, with_details
+from wardcast.clinical.risk import (
+    HIGH_RISK,
+    PREDICTION_ORDER,
+    SCORE,
+    high_risk,
+    usable,
+    with_details,
+)
 from wardcast.ml.registry import predictions
 from wardcast.operators.keyed import first_per_key
 from wardcast.plans.features import dated_matrix
 from wardcast.plans.scoring import deployed_model
 from wardcast.sources.scratch import materialize
 from wardcast.sources.warehouse import Warehouse, read_tables
-from wardcast.streaming.runner import Pace, append_to, appended, for_each_batch, run_streams
+from wardcast.streaming.runner import (
+    Pace,
+    append_to,
+    appended,
+    for_each_batch,
+    merge_into,
+    run_streams,
+)
 
 LIVE_PREDICTIONS = "live_predictions"
 
+_ALERTS_SCHEMA = (
+    "encounter_id string, prediction_id long, patient_id string, readmission_risk_score double, "
+    "scored_at timestamp, organization string, encounterclass string, county string"
+)
+
 
 @job
 def stream_score_discharges(
@@ -43,19 +60,23 @@ def stream_high_risk_alerts(
     """Keep one alert per encounter, from its earliest prediction of 0.80 or more."""
     output = Warehouse.for_output(spark, output_dir)
     encounters, patients = read_tables(spark, data_dir, "encounters", "patients")
-    risky = high_risk(_arriving_predictions(spark, data_dir, pace)).where(F.isnotnull("encounter_id"))
+    risky = high_risk(usable(_arriving_predictions(spark, data_dir, pace)))
     earliest = first_per_key(
         risky.select("encounter_id", "prediction_id", "patient_id", SCORE, "scored_at"),
         ["encounter_id"],
         PREDICTION_ORDER,
     )
+    alerts = output.table("high_risk_alerts", _ALERTS_SCHEMA)
 
-    def described(rows: DataFrame) -> DataFrame:
-        detailed = with_details(rows, encounters, patients)
-        return detailed.select(*rows.columns, "organization", "encounterclass", "county")
+    def raise_alerts(batch: DataFrame, _: int) -> None:
+        # Narrowing the tables to the batch first spares a small batch from shuffling them.
+        stays = encounters.join(batch, "encounter_id", "semi")
+        people = patients.join(batch.select("patient_id").distinct(), "patient_id", "semi")
+        detailed = with_details(batch, stays, people.hint("rebalance"))
+        described = detailed.select(*batch.columns, "organization", "encounterclass", "county")
+        alerts.merge(described, ["encounter_id"])
 
-    alerts = output.table("high_risk_alerts").created(described(earliest).schema)
-    writer = for_each_batch(earliest, lambda batch: alerts.merge(described(batch), ["encounter_id"]))
+    writer = for_each_batch(earliest, raise_alerts)
     run_streams({"high_risk_alerts": writer}, output, pace)
     return alerts.read()
 
@@ -78,8 +99,8 @@ def stream_rolling_risk(
             F.avg(SCORE).alias("avg_risk_score"),
         )
     )
-    trend = output.table("rolling_risk").created(periods.schema)
-    writer = for_each_batch(periods, partial(trend.merge, key=["model_version", "period_start"]))
+    trend = output.table("rolling_risk", periods.schema)
+    writer = merge_into(periods, trend, ["model_version", "period_start"])
     run_streams({"rolling_risk": writer}, output, pace)
     return trend.read()
 

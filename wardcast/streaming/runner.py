@@ -1,11 +1,13 @@
 """Starting streaming queries with saved progress, and waiting for them."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from wardcast.sources.scratch import materialize, short_lived_scratch
+from wardcast.sources.versions import StoredTable
 from wardcast.sources.warehouse import Warehouse
 
 _POLL_SECONDS = 1
@@ -25,12 +27,26 @@ class Pace:
     interval: str | None = None
 
 
-def for_each_batch(rows: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
-    """Hand each micro-batch of new or updated rows to ``apply``.
+def for_each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Hand each micro-batch of new or updated rows, and its number, to ``apply``.
 
+    The batch is stored first and read back in the job's own session. It is thus computed once, and
+    its joins are planned by its true size and adaptively, which a stateful stream's session forbids.
     The batch that was under way at a stop is handed over again, so ``apply`` must be idempotent.
     """
-    return rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
+    spark = rows.sparkSession
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(spark):
+            apply(materialize(batch, "batch", reader=spark), batch_id)
+
+    return rows.writeStream.outputMode("update").foreachBatch(process)
+
+
+def merge_into(rows: DataFrame, table: StoredTable, key: Sequence[str]) -> DataStreamWriter:
+    """Upsert each micro-batch of new or updated rows into a table."""
+    writer = rows.writeStream.outputMode("update")
+    return writer.foreachBatch(lambda batch, _: table.merge(batch, key))
 
 
 def append_to(rows: DataFrame, output: Warehouse, name: str) -> DataStreamWriter:
