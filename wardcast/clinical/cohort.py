@@ -23,11 +23,16 @@ LABEL = "target_readmitted_30d"
 TIMELINE_ORDER = ("start_time", "encounter_id")
 
 
-def acute(encounters: DataFrame, classes: Sequence[str] = ACUTE_CLASSES) -> DataFrame:
+def in_classes(encounters: DataFrame, classes: Sequence[str]) -> DataFrame:
     """The encounters whose class is exactly one of ``classes``."""
     return encounters.where(F.col("encounterclass").isin(*classes))
 
 
+def acute(encounters: DataFrame) -> DataFrame:
+    """The inpatient stays and emergency visits."""
+    return in_classes(encounters, ACUTE_CLASSES)
+
+
 def fit_timeline(stays: DataFrame) -> GroupOrder:
     """The order of each patient's stays: by start, unknown starts first, ties by id."""
     return GroupOrder.fit(stays, ["patient_id"], TIMELINE_ORDER)
@@ -115,7 +120,7 @@ def readmission_flags(encounters: DataFrame) -> DataFrame:
 
 def next_admissions(encounters: DataFrame, classes: Sequence[str] = UNPLANNED_CLASSES) -> DataFrame:
     """For each encounter of the given classes, the patient's next one and the days until it."""
-    return with_readmission(acute(encounters, classes)).select(
+    return with_readmission(in_classes(encounters, classes)).select(
         "encounter_id",
         "patient_id",
         F.col("start_time").alias("admission_date"),

@@ -37,6 +37,27 @@ def rate_by_reason(encounters: DataFrame, more_stays_than: int = 5) -> DataFrame
     )
 
 
+def rate_by(labelled: DataFrame, column: str) -> DataFrame:
+    """The discharges, readmissions and their ratio for each value of a column."""
+    return labelled.groupBy(column).agg(
+        F.count("*").alias("discharges"),
+        F.sum(LABEL).alias("readmissions"),
+        F.avg(LABEL).alias("readmission_rate"),
+    )
+
+
+def rate_by_medication(
+    encounters: DataFrame, medications: DataFrame, more_stays_than: int = 5
+) -> DataFrame:
+    """The readmission rate of the discharges at which each common drug was prescribed."""
+    prescribed = medications.select("encounter_id", "code").dropna().distinct()
+    return (
+        rate_by(readmission_base(encounters).join(prescribed, "encounter_id"), "code")
+        .where(F.col("discharges") > more_stays_than)
+        .orderBy(F.desc("readmission_rate"))
+    )
+
+
 def rate_by_organization(encounters: DataFrame) -> DataFrame:
     """Observed against expected readmissions per hospital, and returns to other hospitals.
 

@@ -1,11 +1,14 @@
 """Who uses care, how much, and at what cost."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardcast.clinical.cohort import acute
+from wardcast.clinical.cohort import acute, in_classes
 from wardcast.functions.numbers import rounded
-from wardcast.functions.times import age_in_years, days_between
+from wardcast.functions.times import age_in_years, days_between, utc_date
+from wardcast.operators.ordered import group_sum, rows_before, scan_groups
 
 
 def encounters_by_class(encounters: DataFrame) -> DataFrame:
@@ -58,6 +61,61 @@ def ages_at_encounter(encounters: DataFrame, patients: DataFrame) -> DataFrame:
 
 def inpatient_stay_lengths(encounters: DataFrame) -> DataFrame:
     """Days per inpatient stay: null while it is open, negative if its times are reversed."""
-    return acute(encounters, ["inpatient"]).select(
+    return in_classes(encounters, ["inpatient"]).select(
         "encounter_id", days_between("start_time", "stop_time").alias("length_of_stay_days")
     )
+
+
+def bed_census(encounters: DataFrame) -> DataFrame:
+    """Each hospital's inpatients at the end of every UTC day on which one came or left.
+
+    A stay that was never closed keeps its bed; one with reversed times is left out.
+    """
+    stays = in_classes(encounters, ["inpatient"]).where(
+        F.isnotnull("organization") & (F.col("start_time") <= F.coalesce("stop_time", "start_time"))
+    )
+    ends = F.posexplode(F.array("start_time", "stop_time")).alias("end", "moment")
+    days = (
+        stays.select("organization", ends)
+        .where(F.isnotnull("moment"))
+        .groupBy("organization", utc_date("moment").alias("census_day"))
+        .agg(
+            F.count_if(F.col("end") == 0).alias("admissions"),
+            F.count_if(F.col("end") == 1).alias("discharges"),
+        )
+    )
+    # After the aggregate, even the largest hospital has one row per day.
+    so_far = Window.partitionBy("organization").orderBy("census_day")
+    balance = F.col("admissions") - F.col("discharges")
+    return days.withColumn("occupied_beds", F.sum(balance).over(so_far))
+
+
+def cost_concentration(
+    encounters: DataFrame, percents: Sequence[int] = (1, 5, 10, 20, 50, 100)
+) -> DataFrame:
+    """The acute-care cost of the costliest patients, and its share of that of all billed patients."""
+    spending = (
+        acute(encounters)
+        .dropna(subset=["patient_id", "total_claim_cost"])
+        .groupBy("patient_id")
+        .agg(F.sum("total_claim_cost").alias("spent"))
+    )
+    ranked = scan_groups(
+        spending.withColumns({"cohort": F.lit("acute"), "descending": -F.col("spent")}),
+        ["cohort"],
+        ["descending", "patient_id"],
+        costlier=rows_before(),
+        patients=group_sum(F.lit(1)),
+        all_spent=group_sum("spent"),
+    )
+    return (
+        ranked.withColumn("top_percent", F.explode(F.lit(list(percents))))
+        .where(100 * F.col("costlier") < F.col("top_percent") * F.col("patients"))
+        .groupBy("top_percent")
+        .agg(
+            F.count("*").alias("patient_count"),
+            rounded(F.sum("spent"), 2).alias("total_cost"),
+            F.try_divide(F.sum("spent"), F.max("all_spent")).alias("cost_share"),
+        )
+        .orderBy("top_percent")
+    )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.clinical.cohort import LABEL, readmission_base
@@ -17,7 +17,7 @@ from wardcast.sources.scratch import materialize
 
 SUBGROUP_ATTRIBUTES = ("gender", "race", "ethnicity")
 
-_DRIFT_BINS = 10
+_SCORE_BINS = 10
 _DRIFT_SMOOTHING = 0.5
 
 
@@ -101,6 +101,24 @@ def calibrated_scores(scored: DataFrame) -> DataFrame:
     )
 
 
+def calibration_errors(scored: DataFrame) -> DataFrame:
+    """The Brier score, and the mean gap between predicted and observed risk over ten score bins."""
+    bins = scored.groupBy("model_version", _score_bin("score")).agg(
+        F.count("*").alias("rows"),
+        F.sum("score").alias("predicted"),
+        F.sum("label").alias("observed"),
+        F.sum((F.col("score") - F.col("label")) ** 2).alias("squared_error"),
+    )
+    rows = F.sum("rows")
+    return bins.groupBy("model_version").agg(
+        rows.alias("scored_rows"),
+        (F.sum("predicted") / rows).alias("avg_risk_score"),
+        (F.sum("observed") / rows).alias("observed_rate"),
+        (F.sum("squared_error") / rows).alias("brier_score"),
+        (F.sum(F.abs(F.col("predicted") - F.col("observed"))) / rows).alias("calibration_error"),
+    )
+
+
 def decile_lift(scored: DataFrame) -> DataFrame:
     """Predicted against observed risk per tenth of a version's rows; decile 1 is the riskiest."""
     ranked = scan_groups(
@@ -130,11 +148,11 @@ def decile_lift(scored: DataFrame) -> DataFrame:
 
 def yearly_drift(predictions: DataFrame) -> DataFrame:
     """The population stability index of each year's scores against the calendar year before."""
-    score_bin = F.least(F.floor(F.col(SCORE) * _DRIFT_BINS), F.lit(_DRIFT_BINS - 1))
-    smoothed_total = F.count("*") + _DRIFT_BINS * _DRIFT_SMOOTHING
+    score_bin = _score_bin(SCORE)
+    smoothed_total = F.count("*") + _SCORE_BINS * _DRIFT_SMOOTHING
     shares = [
         (F.count_if(score_bin == number) + _DRIFT_SMOOTHING) / smoothed_total
-        for number in range(_DRIFT_BINS)
+        for number in range(_SCORE_BINS)
     ]
     years = (
         predictions.dropna(subset=[SCORE, "discharge_date"])
@@ -152,3 +170,7 @@ def yearly_drift(predictions: DataFrame) -> DataFrame:
         .withColumn("stability_index", F.aggregate(terms, F.lit(0.0), lambda total, x: total + x))
         .drop("shares", "earlier")
     )
+
+
+def _score_bin(score: str) -> Column:
+    return F.least(F.floor(F.col(score) * _SCORE_BINS), F.lit(_SCORE_BINS - 1))

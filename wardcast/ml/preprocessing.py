@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wardcast.ml.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from wardcast.operators.ordered import rows_before, scan_groups
 from wardcast.operators.profiles import Profile, profile_columns
-from wardcast.session import run_together
+from wardcast.session import run_together, small_table
 from wardcast.sources.folders import Location
 from wardcast.sources.scratch import materialize
 
@@ -72,6 +72,12 @@ class CategoricalFeature:
     def filled(self) -> Column:
         return F.coalesce(self.name, F.lit(self.mode))
 
+    def nominal_level(self) -> Column:
+        """The hot index for Spark's encoder. Unseen values go to an extra level, which it drops."""
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": self.level_count + 1}}
+        level = F.coalesce(f"{self.name}_index", F.lit(self.level_count))
+        return level.alias(f"{self.name}_level", metadata=nominal)
+
 
 @dataclass(frozen=True)
 class Categories:
@@ -173,6 +179,17 @@ class Preprocessor:
             start += width
         return positions
 
+    def slots(self) -> DataFrame:
+        """The ``feature`` at each ``position`` of the vector, and the ``category`` of a one-hot."""
+        levels = self.categories.levels
+        starts = [(name, span.start) for name, span in self.positions.items() if span]
+        return (
+            small_table(levels.sparkSession, starts, "feature string, start int")
+            .join(levels, "feature", "left")
+            .withColumn("position", F.col("start") + F.coalesce("hot_index", F.lit(0)))
+            .select("position", "feature", "category")
+        )
+
     def with_vector_parts(self, rows: DataFrame) -> DataFrame:
         """Add the vector as plain columns: ``numeric_values``, ``hot_positions``, ``vector_size``."""
         positions = self.positions
@@ -187,12 +204,8 @@ class Preprocessor:
     def with_vector(self, rows: DataFrame) -> DataFrame:
         """Add the vector as ``features``, in the form that Spark ML's learners take."""
         scaled = {f"{feature.name}_scaled": feature.scaled() for feature in self.numbers}
-        # Unseen values go to one extra level, which the encoder drops: they set no slot.
         levels = {
-            f"{feature.name}_level": F.coalesce(f"{feature.name}_index", F.lit(feature.level_count)).alias(
-                f"{feature.name}_level",
-                metadata={"ml_attr": {"type": "nominal", "num_vals": feature.level_count + 1}},
-            )
+            f"{feature.name}_level": feature.nominal_level()
             for feature in self.categories.features
             if feature.level_count
         }

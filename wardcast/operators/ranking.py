@@ -109,6 +109,28 @@ def precision_recall_points(scored: DataFrame, keys: Sequence[str]) -> DataFrame
     )
 
 
+def thresholds_for_recall(
+    scored: DataFrame, keys: Sequence[str], percents: Sequence[int]
+) -> DataFrame:
+    """For each wanted recall, the highest threshold that reaches it, and what flagging there takes."""
+    found, wanted = F.col("true_positives"), F.col("target_recall_pct") * F.col("all_positives")
+    flagged = found + F.col("false_positives")
+    return (
+        sweep_thresholds(score_counts(scored, keys), keys)
+        .withColumn("target_recall_pct", F.explode(F.lit(list(percents))))
+        .where((100 * (found - F.col("positives")) < wanted) & (wanted <= 100 * found))
+        .select(
+            *keys,
+            "target_recall_pct",
+            F.col("score").alias("threshold"),
+            flagged.alias("flagged_rows"),
+            (flagged / (F.col("all_positives") + F.col("all_negatives"))).alias("flagged_share"),
+            (found / flagged).alias("precision_rate"),
+            (found / F.col("all_positives")).alias("recall_rate"),
+        )
+    )
+
+
 def binned_scores(scored: DataFrame, key: str) -> DataFrame:
     """Replace each score by the number of its bin; a group has at most ``MAX_BINS``.
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.catalog import job
-from wardcast.clinical import integrity
-from wardcast.sources.schemas import STORED_TABLES
+from wardcast.clinical import integrity, plausibility
+from wardcast.sources.schemas import CLINICAL_TABLES, STORED_TABLES
 from wardcast.sources.warehouse import read_table
 
 
@@ -26,5 +26,12 @@ def table_counts_and_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.null_counts(_stored_tables(spark, data_dir))
 
 
+@job
+def implausible_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records cannot be true, such as a visit before birth or a stop before the start."""
+    tables = {name: read_table(spark, data_dir, name) for name in CLINICAL_TABLES}
+    return plausibility.implausible_records(tables)
+
+
 def _stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in STORED_TABLES}

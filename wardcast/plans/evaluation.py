@@ -1,10 +1,12 @@
 """Monitoring the model versions whose predictions are stored."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.catalog import job
 from wardcast.ml import evaluation
-from wardcast.operators.ranking import precision_recall_points, roc_points
+from wardcast.operators.ranking import precision_recall_points, roc_points, thresholds_for_recall
 from wardcast.sources.warehouse import read_table, read_tables
 
 
@@ -39,6 +41,14 @@ def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return precision_recall_points(_scored(spark, data_dir), ["model_version"])
 
 
+@job
+def operating_thresholds(
+    spark: SparkSession, data_dir: str, recall_percents: Sequence[int] = (50, 70, 80, 90, 95)
+) -> DataFrame:
+    """Where to set each version's threshold to catch a given share of the readmissions."""
+    return thresholds_for_recall(_scored(spark, data_dir), ["model_version"], recall_percents)
+
+
 @job
 def risk_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tenth of the scores: predicted and observed risk, and the readmissions reached so far."""
@@ -60,6 +70,12 @@ def bootstrap_roc_auc(
     return evaluation.roc_auc_intervals(_scored(spark, data_dir), resamples, confidence)
 
 
+@job
+def calibration_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each version's scores are from being probabilities: the cue to calibrate them."""
+    return evaluation.calibration_errors(_scored(spark, data_dir))
+
+
 @job
 def calibrate_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored score as an observed probability. Class weights make raw scores too high."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.catalog import job
-from wardcast.clinical import cohort, diagnoses, prescriptions, utilization, vitals
+from wardcast.clinical import cohort, continuity, diagnoses, prescriptions, utilization, vitals
 from wardcast.sources.warehouse import read_table, read_tables
 
 
@@ -31,6 +31,18 @@ def high_utilizers(spark: SparkSession, data_dir: str) -> DataFrame:
     return utilization.high_utilizers(*read_tables(spark, data_dir, "patients", "encounters"))
 
 
+@job
+def cost_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the cost of acute care goes to the costliest 1%, 5%, ... of the patients."""
+    return utilization.cost_concentration(read_table(spark, data_dir, "encounters"))
+
+
+@job
+def daily_bed_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hospital's inpatient admissions, discharges and occupied beds, day by day."""
+    return utilization.bed_census(read_table(spark, data_dir, "encounters"))
+
+
 @job
 def age_at_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old the patient was at each encounter, in whole years."""
@@ -55,6 +67,12 @@ def prior_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort.prior_visits(read_table(spark, data_dir, "encounters"))
 
 
+@job
+def recent_acute_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patient's acute stays in the month and year, and emergencies in the half year, before."""
+    return continuity.recent_use(read_table(spark, data_dir, "encounters"))
+
+
 @job
 def length_of_stay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days each inpatient stay lasted."""

@@ -85,6 +85,12 @@ def build_feature_views(
     return matrix.label_distribution(stored)
 
 
+@job
+def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many matrix rows were and were not readmitted, without storing anything."""
+    return matrix.label_distribution(current_matrix(spark, data_dir, [cohort.LABEL]))
+
+
 def care_summaries(spark: SparkSession, data_dir: str) -> matrix.CareSummaries:
     tables = read_tables(spark, data_dir, "conditions", "observations", "medications")
     return matrix.CareSummaries.of(*tables)

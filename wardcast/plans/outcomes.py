@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.catalog import job
-from wardcast.clinical import diagnoses, episodes, outcomes
+from wardcast.clinical import continuity, diagnoses, episodes, outcomes
 from wardcast.plans.features import current_matrix
 from wardcast.sources.warehouse import read_table, read_tables
 
@@ -32,6 +32,25 @@ def readmission_rate_by_comorbidity(spark: SparkSession, data_dir: str) -> DataF
     return outcomes.rate_by_comorbidity(current_matrix(spark, data_dir))
 
 
+@job
+def readmission_rate_by_medication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readmission rate of each drug prescribed at six or more discharges, highest first."""
+    return outcomes.rate_by_medication(*read_tables(spark, data_dir, "encounters", "medications"))
+
+
+@job
+def readmission_rate_by_lace_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readmission rate at each value of the bedside LACE index, which a model has to beat."""
+    scored = continuity.lace_points(*read_tables(spark, data_dir, "encounters", "conditions"))
+    return outcomes.rate_by(scored, "lace_points").orderBy("lace_points")
+
+
+@job
+def follow_up_after_discharge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each discharge's first routine visit, and whether it came within 14 days and before a return."""
+    return continuity.first_follow_up(read_table(spark, data_dir, "encounters"))
+
+
 @job
 def readmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run of back-to-back readmissions, with its ends, size and cost."""

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.catalog import job
 from wardcast.clinical.cohort import LABEL
-from wardcast.ml import splits
+from wardcast.ml import screening, splits
 from wardcast.ml.features import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 from wardcast.ml.preprocessing import Categories, Preprocessor, fit_numbers
 from wardcast.operators.profiles import approximate_quantiles
-from wardcast.plans.features import current_matrix
+from wardcast.plans.features import current_matrix, dated_matrix
 from wardcast.sources.scratch import materialize
 from wardcast.sources.versions import Versions
 from wardcast.sources.warehouse import Warehouse
@@ -25,6 +25,18 @@ def approx_feature_quantiles(
     return approximate_quantiles(values, percents).withColumnRenamed("column", "feature")
 
 
+@job
+def feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ROC-AUC of each numeric feature alone, to find useless and leaking ones."""
+    return screening.single_feature_auc(current_matrix(spark, data_dir))
+
+
+@job
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each numeric feature's mean and gaps moved from year to year: why scores drift."""
+    return screening.yearly_feature_shift(dated_matrix(spark, data_dir))
+
+
 @job
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each matrix row's fold: exactly a fifth of either label is ``test``, the rest ``train``."""

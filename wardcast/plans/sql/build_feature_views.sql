@@ -1,2 +1,2 @@
--- uses: ml_feature_matrix
-select target_readmitted_30d, count(*) as row_count from ml_feature_matrix group by all
+-- uses: label_distribution
+from label_distribution

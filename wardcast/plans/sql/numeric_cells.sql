@@ -1,14 +1,8 @@
 -- One row per matrix row and numeric feature, with its filled and its scaled value.
--- uses: folded_matrix
-with cells as (
-    select encounter_id, fold, feature, raw::double as raw
-    from folded_matrix unpivot include nulls (raw for feature in (
-        age, length_of_stay, prior_visits, total_claim_cost, active_conditions, has_diabetes,
-        has_hypertension, has_heart_failure, avg_systolic_bp, discharge_bmi,
-        unique_medications_prescribed, healthcare_expenses, healthcare_coverage
-    ))
+-- uses: numeric_features as cells
+with medians as (
+    select feature, median(raw) filter (fold = 'train') as middle from cells group by all
 ),
-medians as (select feature, median(raw) filter (fold = 'train') as middle from cells group by all),
 complete as (
     select encounter_id, fold, feature, coalesce(raw, middle, 0) as filled
     from cells join medians using (feature)
