@@ -4,20 +4,29 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from wardcast.definitions import sql_definition
+from wardcast.ml.models import Boosting
+from wardcast.session import small_table
+from wardcast.sources.folders import Location
 from wardcast.sources.schemas import SCHEMAS
 
 Rows = Sequence[Mapping[str, Any]]
 
+FEW_TREES = Boosting(rounds=4)
+
 
 def day(number: float) -> datetime:
     """The instant ``number`` days after the start of 2020."""
@@ -36,6 +45,10 @@ def stay(name: str, patient: str | None, start: float | None, stop: float | None
     }
 
 
+def table(spark: SparkSession, schema: str, *rows: Sequence) -> DataFrame:
+    return small_table(spark, rows, schema)
+
+
 def deliver(folder: Path | str, table: str, rows: Rows) -> None:
     """Add one more file to a delivered table. Columns that a row lacks are null."""
     home = Path(folder) / f"{table}.parquet"
@@ -66,6 +79,27 @@ def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stopping(after_writes: int) -> Iterator[None]:
+    """Let the job in the block publish so many versions, then die just before the next one."""
+    publish, attempts = Location.create_json, count()
+
+    def publish_or_die(marker: Location, content: Any) -> None:
+        if next(attempts) >= after_writes:
+            raise OSError("power cut")
+        publish(marker, content)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut"):
+        patch.setattr(Location, "create_json", publish_or_die)
+        yield
+
+
+def pairwise_auc(scores: ArrayLike, labels: ArrayLike) -> float:
+    """ROC-AUC by its definition: the share of pairs that are ranked right, ties counting half."""
+    scores, positive = np.asarray(scores), np.asarray(labels) == 1
+    return (np.sign(scores[positive, None] - scores[~positive]).mean() + 1) / 2
+
+
 def defined_result(name: str, data_dir: str) -> pa.Table:
     """What DuckDB makes of the SQL definition with this name."""
     with duckdb.connect() as database:

@@ -1,12 +1,16 @@
 """Every job that has a plain SQL definition must return what DuckDB makes of it."""
 
+from functools import partial
+
 import pytest
 
-from tests.support import assert_same_rows, defined_result, settings
+from tests.support import FEW_TREES, assert_same_rows, defined_result, settings
 from wardcast.catalog import all_jobs
 from wardcast.definitions import is_defined
 
 JOBS = all_jobs()
+# What this job returns are row counts, on which the number of trees has no bearing.
+JOBS["run_all_stages"] = partial(JOBS["run_all_stages"], boosting=FEW_TREES)
 
 pytestmark = pytest.mark.parametrize("name", [name for name in JOBS if is_defined(name)])
 

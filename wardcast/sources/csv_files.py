@@ -41,14 +41,13 @@ def _lines(
         raise ValueError(f"{files} lacks the columns {absent}")
 
     schema = StructType([StructField(name, StringType()) for name in (*header, _UNREADABLE)])
-    records = folder.spark.read.csv(
-        files, schema, columnNameOfCorruptRecord=_UNREADABLE, **options
-    )
-    # The reader counts a record's fields only if all of them are used, hence the array.
-    texts = records.select(
-        F.col("_metadata.file_name"),
-        _UNREADABLE,
-        F.transform(F.array(*[records[n] for n in range(len(header))]), _quoted).alias("fields"),
+    numbered = [f"field_{position}" for position in range(len(header))]
+    # The reader counts a record's fields only if all of them are used, hence the whole array.
+    texts = (
+        folder.spark.read.csv(files, schema, columnNameOfCorruptRecord=_UNREADABLE, **options)
+        .select("*", "_metadata.file_name")
+        .toDF(*numbered, _UNREADABLE, "file_name")
+        .withColumn("fields", F.transform(F.array(*numbered), _quoted))
     )
     fields = [
         F.get("fields", position_of[name]) if name in loaded else F.lit("")

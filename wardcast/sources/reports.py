@@ -15,6 +15,8 @@ CSV_FORMAT = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX",
 }
+# Unless it is given another mark for null, the reader takes a quoted empty text for one too.
+_EXACT_READING = {"multiLine": True, "mode": "FAILFAST", "nullValue": "\0"}
 
 
 class CsvReport:
@@ -38,5 +40,6 @@ class CsvReport:
 
     def read(self) -> DataFrame:
         current = self._versions.current()
-        reader = self._spark.read.schema(StructType.fromJson(current.details["schema"]))
-        return reader.options(**CSV_FORMAT, multiLine=True, mode="FAILFAST").csv(current.folder.path)
+        schema = StructType.fromJson(current.details["schema"])
+        reader = self._spark.read.options(**CSV_FORMAT, **_EXACT_READING)
+        return reader.csv(current.folder.path, schema)
