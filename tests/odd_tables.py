@@ -3,7 +3,7 @@
 All records, and the deliberately corrupted export lines, are made up for the tests.
 """
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from random import Random
 
 from tests.support import day
@@ -14,6 +14,8 @@ BUSY_PATIENT = "p-unidentified"
 _CLASSES = [*["inpatient", "emergency"] * 5, "urgentcare", "wellness", "Inpatient", "", None]
 _STAY_DAYS = [0, 0.25, 1, 1, 3, 10, 45, -2]
 _GAP_DAYS = [-1, -0.5, 0, 0, 0.5, 7, 30, 30 + 1 / 86_400, 30.4, 31, 90, 91, 200, 200, 400]
+_DAYS_INTO_STAY = [0, 0.5, 0.5, 0.99999, 1, 4, -0.01]
+_COUNTIES = ["Añasco, East", 'The "Lakes"', " Vale", "Vale"]
 _DIAGNOSES = [
     "Diabetes",
     "Prediabetes, watched",
@@ -35,9 +37,13 @@ _MEASURES = [
 ]
 _VALUES = [
     *["120", "97.5", "120/80", " 118", "\t31", "27,5", ">140", "1.3E2", "1e", "+33", "-4", ".5"],
-    *["5.", "1.2.3", "0x1F", "12d", "NaN", "Infinity", "١٢", " 7", "refused", "", None],
+    *["5.", "1.2.3", "0x1F", "12d", "NaN", "Infinity", "١٢", "\u00a07", "refused", "", None],
 ]
 _SCORES = [0.0, 0.1, 0.3, 0.49999, 0.5, 0.7, 0.79999, 0.8, 0.80005, 0.93, 1.0, None]
+_JUNK = [
+    *["", "$120.50", "1e3", " 12", "12.", "+5", "9" * 30, '"open', 'mid"dle', '"closed"x', "a,b"],
+    *["2021-02-30", "2021-3-9", "2021-03-09T24:00:00Z", "2021-03-09 14:05:00"],
+]
 
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:
@@ -58,7 +64,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         return {
             "patient_id": random.choice([visit["patient_id"]] * 9 + [random.choice(people)]),
             "encounter_id": random.choice([visit["encounter_id"]] * 12 + ["e-unknown", None]),
-            "near": (visit["start_time"] or day(0)).timestamp() / 86_400 - day(0).timestamp() / 86_400,
+            "near": ((visit["start_time"] or day(0)) - day(0)) / timedelta(days=1),
         }
 
     tables = {
@@ -69,7 +75,10 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "medications": _with_repeats(random, [_medication(random, **link()) for _ in range(300)]),
     }
     changed = [visit["encounter_id"] for visit in random.sample(encounters, 40)] + visit_ids[:25]
-    messages = [_message(random, n, random.choice(changed), random.choice(people)) for n in range(150)]
+    messages = [
+        _message(random, number, random.choice(changed), random.choice(people))
+        for number in range(150)
+    ]
     return tables | {
         "readmission_predictions": [_prediction(random, n, **link()) for n in range(500)],
         "encounter_updates": _with_repeats(random, messages),
@@ -105,7 +114,7 @@ def _patient(random: Random, name: str) -> dict:
         "gender": random.choice(["F", "M", "F", "M", "f", None]),
         "race": random.choice(["white", "White", "asian ", "", None]),
         "ethnicity": random.choice(["hispanic", "nonhispanic", None]),
-        "county": random.choice(["Añasco, East", 'The "Lakes"', " Vale", "Vale", f"Only {name}", None]),
+        "county": random.choice([*_COUNTIES, f"Only {name}", None]),
         "healthcare_expenses": _amount(random),
         "healthcare_coverage": _amount(random),
     }
@@ -142,7 +151,7 @@ def _encounter(random: Random, name: str, patient: str | None, start: float, sto
 def _condition(random: Random, near: float, **link) -> dict:
     return link | {
         "start_date": _maybe(random, day(near - random.choice([0, 0, 1, 50, -1])).date()),
-        "stop_date": _maybe(random, day(near + random.choice([0, 1, 300, -60])).date(), missing=0.3),
+        "stop_date": _maybe(random, day(near + random.choice([0, 1, 300, -60])).date(), 0.3),
         "code": random.choice(["a", "a", "b", "b", "c", "d", "A", "é", "", None]),
         "description": random.choice(_DIAGNOSES),
     }
@@ -150,7 +159,7 @@ def _condition(random: Random, near: float, **link) -> dict:
 
 def _observation(random: Random, near: float, **link) -> dict:
     return link | {
-        "observed_at": _maybe(random, day(near + random.choice([0, 0.5, 0.5, 0.99999, 1, 4, -0.01]))),
+        "observed_at": _maybe(random, day(near + random.choice(_DAYS_INTO_STAY))),
         "code": "8000",
         "description": random.choice(_MEASURES),
         "value_text": random.choice(_VALUES),
@@ -162,7 +171,7 @@ def _observation(random: Random, near: float, **link) -> dict:
 def _medication(random: Random, near: float, **link) -> dict:
     return link | {
         "start_date": _maybe(random, day(near + random.choice([0, 0, 1, -20])).date()),
-        "stop_date": _maybe(random, day(near + random.choice([0, 3, 90, -30])).date(), missing=0.3),
+        "stop_date": _maybe(random, day(near + random.choice([0, 3, 90, -30])).date(), 0.3),
         "payer": "state",
         "code": random.choice(["m1", "m2", "m3", "M1", "m1 ", "", None]),
         "description": "Tablet, 5 µg",
@@ -205,7 +214,7 @@ def _export_lines(random: Random, tables: dict[str, list[dict]]) -> list[dict]:
             spoilt = random.random() < 0.08 and row is not tables["patients"][0]
             lines.append((table, ",".join(_corrupted(random, fields) if spoilt else fields)))
     return [
-        {"line_id": 3 * n, "file_name": f"{table}_{n % 2}.csv", "target_table": table, "line_text": text}
+        dict(line_id=3 * n, file_name=f"{table}_{n % 2}.csv", target_table=table, line_text=text)
         for n, (table, text) in enumerate(lines)
     ]
 
@@ -222,11 +231,6 @@ def _field(random: Random, value) -> str:
 
 
 def _corrupted(random: Random, fields: list[str]) -> list[str]:
-    junk = [
-        *["", "$120.50", "1e3", " 12", "12.", "+5", "2021-02-30", "2021-3-9", "2021-03-09T24:00:00Z"],
-        *["2021-03-09 14:05:00", '"open', 'mid"dle', '"closed"x', "a,b", "9" * 30],
-    ]
     place = random.randrange(len(fields))
-    return random.choice([fields[:-1], ["", *fields[1:]]] + [
-        [*fields[:place], text, *fields[place + 1 :]] for text in junk
-    ])
+    with_junk = [[*fields[:place], text, *fields[place + 1 :]] for text in _JUNK]
+    return random.choice([fields[:-1], ["", *fields[1:]], *with_junk])

@@ -126,7 +126,8 @@ def by_key(rows: DataFrame, *columns: str) -> dict:
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows, in any order. Doubles may differ by rounding noise."""
-    schema = expected.schema if isinstance(expected, DataFrame) else from_arrow_schema(expected.schema)
+    is_arrow = isinstance(expected, pa.Table)
+    schema = from_arrow_schema(expected.schema) if is_arrow else expected.schema
     assert actual.schema.simpleString() == schema.simpleString()
     ours, theirs = (sorted(tuples(rows), key=_sort_key) for rows in (actual, expected))
     assert len(ours) == len(theirs)

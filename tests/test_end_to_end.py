@@ -2,7 +2,14 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import FEW_TREES, assert_same_rows, defined_result, deliver, stopping, write_tables
+from tests.support import (
+    FEW_TREES,
+    assert_same_rows,
+    defined_result,
+    deliver,
+    stopping,
+    write_tables,
+)
 from wardcast import cli
 from wardcast.catalog import all_jobs
 from wardcast.plans.end_to_end import STAGES, StagedRun, run_all_stages

@@ -45,7 +45,11 @@ def test_a_condition_is_active_on_its_first_day_but_not_on_its_last(spark, tmp_p
 
     data_dir = write_tables(
         tmp_path,
-        encounters=[stay("before", "a", 9.9, 11), stay("first", "a", 10, 11), stay("last", "a", 20, 21)],
+        encounters=[
+            stay("before", "a", 9.9, 11),
+            stay("first", "a", 10, 11),
+            stay("last", "a", 20, 21),
+        ],
         conditions=[
             *[condition("1", "Prediabetes", 10, 20)] * 2,
             condition(None, "HEART FAILURE", 10, None),
@@ -82,10 +86,16 @@ def test_one_chain_can_run_through_many_slices(spark, tmp_path, as_at_scale):
 
 def test_the_dead_leave_the_curve_without_counting_as_returns(spark, tmp_path):
     patients = [{"patient_id": "died", "deathdate": date(2020, 1, 4)}, {"patient_id": "back"}]
-    stays = [stay("1", "died", 0, 1), stay("2", "back", 0, 1), stay("3", "back", 6, 7), stay("4", "x", 0, 99)]
-    curve = outcomes.time_to_readmission(spark, write_tables(tmp_path, patients=patients, encounters=stays))
+    stays = [
+        stay("before death", "died", 0, 1),
+        stay("before return", "back", 0, 1),
+        stay("return", "back", 6, 7),
+        stay("end of the data", "unknown", 0, 99),
+    ]
+    data_dir = write_tables(tmp_path, patients=patients, encounters=stays)
+    curve = outcomes.time_to_readmission(spark, data_dir)
     days = by_key(curve, "days_since_discharge", "at_risk", "returned", "share_not_returned")
-    assert [days[number] for number in (2, 3, 5, 90)] == [(3, 0, 1), (2, 0, 1), (2, 1, 0.5), (1, 0, 0.5)]
+    assert days.items() >= {2: (3, 0, 1), 3: (2, 0, 1), 5: (2, 1, 0.5), 90: (1, 0, 0.5)}.items()
 
 
 @pytest.fixture(scope="module")

@@ -44,7 +44,8 @@ def test_days_and_dates_ignore_the_session_time_zone(spark):
     before_1970 = datetime(1969, 12, 31, 23, 30, tzinfo=UTC)
     around_clock_change = [datetime(2021, 3, number, 1, tzinfo=UTC) for number in (14, 15)]
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        row = table(spark, "old timestamp, a timestamp, b timestamp", [before_1970, *around_clock_change])
+        times = [before_1970, *around_clock_change]
+        row = table(spark, "old timestamp, a timestamp, b timestamp", times)
         found = row.select(utc_date("old"), days_between("a", "b"), utc_midnight(utc_date("a")))
         assert tuples(found) == [(date(1969, 12, 31), 1.0, datetime(2021, 3, 14, tzinfo=UTC))]
 
@@ -52,5 +53,6 @@ def test_days_and_dates_ignore_the_session_time_zone(spark):
 def test_age_is_truncated_toward_zero_and_is_not_the_count_of_birthdays(spark):
     born = date(2001, 1, 1)
     moments = [(2002, 1, 1, 0), (2002, 1, 1, 6), (2000, 6, 1, 0), (1999, 6, 1, 0)]
-    rows = table(spark, "born date, at timestamp", *[[born, datetime(*m, tzinfo=UTC)] for m in moments])
+    pairs = [(born, datetime(*moment, tzinfo=UTC)) for moment in moments]
+    rows = table(spark, "born date, at timestamp", *pairs)
     assert tuples(rows.select(age_in_years("born", "at"))) == [(0,), (1,), (0,), (-1,)]

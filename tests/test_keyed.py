@@ -6,16 +6,16 @@ ORDER = ["time", "id"]
 
 
 def test_the_whole_winning_row_is_kept_even_where_it_is_null(spark):
-    rows = table(spark, SCHEMA, ["a", None, 9, "unknown time"], ["a", 1, 1, "tied"], ["a", 1, 2, None])
+    candidates = [["a", None, 9, "unknown time"], ["a", 1, 1, "tied"], ["a", 1, 2, None]]
+    rows = table(spark, SCHEMA, *candidates)
     assert by_key(first_per_key(rows, ["key"], ORDER), "key", "value") == {"a": "unknown time"}
     assert by_key(last_per_key(rows, ["key"], ORDER), "key", "id", "value") == {"a": (2, None)}
 
 
 def test_only_newer_and_unknown_rows_get_past_the_stored_ones(spark):
     stored = table(spark, SCHEMA, *[[key, 5, 5, "old"] for key in ("newer", "same", "older")])
-    incoming = table(
-        spark, SCHEMA, ["newer", 5, 6, "x"], ["same", 5, 5, "x"], ["older", 4, 9, "x"], ["new", 0, 0, "x"]
-    )
+    orders = {"newer": (5, 6), "same": (5, 5), "older": (4, 9), "new": (0, 0)}
+    incoming = table(spark, SCHEMA, *[[key, *order, "x"] for key, order in orders.items()])
     passed = newer_than_stored(incoming, stored, ["key"], ORDER)
     assert by_key(passed, "key", "id") == {"newer": 6, "new": 0}
 

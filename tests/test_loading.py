@@ -53,8 +53,9 @@ def test_each_line_is_refused_for_the_first_reason_that_applies(spark):
         (("conditions", ",,,,,"), None),
     ]
     ignored = [("patients", None), ("patients", ""), ("patients", LAYOUTS["patients"].header)]
-    judged = with_rejection_reason(export(spark, *[line for line, _ in cases], *ignored, ("x", "y")))
-    assert by_key(judged, "line_id", "reason") == dict(enumerate(reason for _, reason in cases))
+    lines = export(spark, *[line for line, _ in cases], *ignored, ("allergies", "a,b"))
+    checked = with_rejection_reason(lines)
+    assert by_key(checked, "line_id", "reason") == dict(enumerate(reason for _, reason in cases))
 
 
 def test_quoting_and_numbers_must_have_their_exact_form(spark):

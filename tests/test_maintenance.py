@@ -1,6 +1,14 @@
 import pytest
 
-from tests.support import assert_same_rows, by_key, day, defined_result, stay, stopping, write_tables
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    day,
+    defined_result,
+    stay,
+    stopping,
+    write_tables,
+)
 from wardcast.catalog import all_jobs
 from wardcast.clinical.cohort import LABEL
 from wardcast.plans.maintenance import refresh_feature_matrix
@@ -8,9 +16,13 @@ from wardcast.plans.maintenance import refresh_feature_matrix
 
 @pytest.mark.parametrize(
     ("name", "after_writes"),
-    [("merge_encounter_updates", 1), ("upsert_current_predictions", 1), ("refresh_feature_matrix", 3)],
+    [
+        ("merge_encounter_updates", 1),
+        ("upsert_current_predictions", 1),
+        ("refresh_feature_matrix", 3),
+    ],
 )
-def test_a_stopped_job_can_be_repeated_any_number_of_times(spark, odd_dir, tmp_path, name, after_writes):
+def test_a_stopped_job_can_be_repeated_at_will(spark, odd_dir, tmp_path, name, after_writes):
     job, expected = all_jobs()[name], defined_result(name, odd_dir)
     with stopping(after_writes):
         job(spark, odd_dir, str(tmp_path))

@@ -86,7 +86,8 @@ def test_odds_ratios_name_the_right_feature_and_category(sample_dir, baseline):
     _, coefficients = newton_fit(matrix[matrix["fold"] == "train"], matrix)
     del coefficients["intercept", None]
 
-    found = {(name, level): ratio for name, level, _, ratio in tuples(screening.odds_ratios(baseline))}
+    ratios = tuples(screening.odds_ratios(baseline))
+    found = {(name, level): ratio for name, level, _, ratio in ratios}
     assert found == pytest.approx({k: np.exp(beta) for k, beta in coefficients.items()}, rel=0.02)
 
 
@@ -103,7 +104,7 @@ def test_each_fold_is_scored_by_a_baseline_that_never_saw_its_patients(spark, od
 
 
 @pytest.mark.parametrize("name", ["baseline", "boosted"])
-def test_a_saved_model_scores_raw_and_unheard_of_rows_as_before(spark, request, rows, tmp_path, name):
+def test_a_saved_model_scores_even_unheard_of_rows_as_before(spark, request, rows, tmp_path, name):
     model = request.getfixturevalue(name)
     strange = {"county": F.lit("Nowhere"), "age": F.lit(None), "discharge_bmi": F.lit(float("inf"))}
     unheard_of = rows.withColumns(strange).withColumn("encounter_id", F.upper("encounter_id"))
@@ -184,7 +185,8 @@ def test_the_backtest_carries_a_pattern_of_the_past_into_the_latest_year(spark,
 def test_with_one_label_every_score_is_that_label(spark, tmp_path):
     stays = [stay("finished", "a", 0, 1), stay("open", "a", 2, None)]
     data_dir = write_tables(tmp_path, patients=[{"patient_id": "a"}], encounters=stays)
-    assert tuples(training.boosted_trees_scores(spark, data_dir)) == [("finished", "train", 1, 1.0, 1)]
+    scores = training.boosted_trees_scores(spark, data_dir)
+    assert tuples(scores) == [("finished", "train", 1, 1.0, 1)]
     assert by_key(training.temporal_backtest(spark, data_dir), LABEL, "risk_score") == {1: None}
 
 

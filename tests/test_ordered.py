@@ -71,7 +71,8 @@ def test_measures_equal_a_walk_through_each_group(spark, largest_group):
         "rare_before": rows_before(among=rare),
         "next_rare": following("value", among=rare),
     }
-    scanned = scan_groups(table(spark, SCHEMA, *rows), ["key"], ["time", "id"], largest_group, **measures)
+    frame = table(spark, SCHEMA, *rows)
+    scanned = scan_groups(frame, ["key"], ["time", "id"], largest_group, **measures)
     assert by_key(scanned, "id", *measures) == walked(rows)
 
 

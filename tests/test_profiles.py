@@ -25,7 +25,7 @@ def test_medians_are_exact_whatever_the_sample_says(spark, as_at_scale, sample_v
     rows = table(spark, ", ".join(f"{name} double" for name in columns), *zip(*columns.values()))
     profiles = profile_columns(rows, sample_values)
 
-    assert profiles["smooth"].median == pytest.approx(statistics.median(columns["smooth"]), rel=1e-14)
+    assert profiles["smooth"].median == statistics.median(columns["smooth"])
     assert profiles["smooth"].variance == pytest.approx(statistics.pvariance(columns["smooth"]))
     assert profiles["two_halves"].median == 5.0
     assert (profiles["sparse"].median, profiles["sparse"].missing) == (1.0, 1_997)
@@ -53,9 +53,10 @@ def test_approximate_quantiles_are_values_of_about_the_right_rank(spark, request
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_estimated_patients_per_diagnosis_are_close_to_the_true_numbers(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    conditions = read_table(spark, data_dir, "conditions").select("code", "start_date", "patient_id")
+    conditions = read_table(spark, data_dir, "conditions")
+    onsets = conditions.select("code", "start_date", "patient_id").dropna()
     patients = defaultdict(list)
-    for code, start, patient in tuples(conditions.dropna()):
+    for code, start, patient in tuples(onsets):
         patients[code, start.year].append(patient)
         patients[code, None].append(patient)
 

@@ -49,4 +49,5 @@ def test_jobs_that_need_no_vitals_do_not_read_the_observations(plan_of):
 
 
 def test_the_worklist_is_cut_in_every_task_before_the_shuffle(plan_of):
-    assert re.search(r"WindowGroupLimit\n.*\nArguments: .* 20, Partial", plan_of("follow_up_worklist"))
+    plan = plan_of("follow_up_worklist")
+    assert re.search(r"WindowGroupLimit\n.*\nArguments: .* 20, Partial", plan)

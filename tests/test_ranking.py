@@ -46,7 +46,8 @@ def test_roc_auc_counts_pairs_and_agrees_with_sparks_evaluator(spark, as_at_scal
     areas = by_key(evaluation.version_metrics(rows), "model_version", "roc_auc")
 
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
-    assert areas["mixed"] == pytest.approx(evaluator.evaluate(rows.where("model_version = 'mixed'")))
+    mixed = rows.where("model_version = 'mixed'")
+    assert areas["mixed"] == pytest.approx(evaluator.evaluate(mixed))
     assert areas == {"mixed": pytest.approx(pairwise_auc(scores, labels)), "all_negative": None}
 
 
@@ -99,7 +100,8 @@ def test_resamples_draw_each_cluster_once_on_average_and_independently():
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
 def test_the_estimating_jobs_agree_with_the_exact_metrics(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    exact = by_key(jobs.stored_score_metrics(spark, data_dir), "model_version", "positives", "roc_auc")
+    metrics = jobs.stored_score_metrics(spark, data_dir)
+    exact = by_key(metrics, "model_version", "positives", "roc_auc")
 
     estimated = jobs.approx_score_metrics(spark, data_dir)
     assert by_key(estimated, "model_version", "positives", "roc_auc") == {

@@ -57,11 +57,12 @@ def test_scoring_again_replaces_the_predictions(spark, sample_dir, output_dir, p
     scored = folded_matrix(spark, sample_dir).join(stored, "encounter_id", "full").toPandas()
     assert scored[["prediction_id", "scored_at", "discharge_date", LABEL]].notna().all(axis=None)
     assert scored["prediction_id"].is_unique and scored["encounter_id"].is_unique
-    assert (scored["predicted_readmission_class"] == (scored["readmission_risk_score"] >= 0.5)).all()
-    assert pairwise_auc(scored["readmission_risk_score"], scored[LABEL]) > 0.75
+    scores = scored["readmission_risk_score"]
+    assert (scored["predicted_readmission_class"] == (scores >= 0.5)).all()
+    assert pairwise_auc(scores, scored[LABEL]) > 0.75
 
 
-def test_every_high_risk_discharge_gets_its_strongest_factors(spark, sample_dir, output_dir, predictions):
+def test_every_high_risk_gets_its_strongest_factors(spark, sample_dir, output_dir, predictions):
     factors = explain_risk_scores(spark, sample_dir, output_dir).toPandas()
     risky = predictions.where(F.col("readmission_risk_score") >= 0.8)
 
@@ -73,11 +74,14 @@ def test_every_high_risk_discharge_gets_its_strongest_factors(spark, sample_dir,
     assert factors["log_odds_added"].min() > 0 and factors["factor_rank"].max() == 3
 
 
-def test_streamed_discharges_score_once_and_as_in_the_batch(spark, sample_dir, output_dir, predictions, tmp_path):
+def test_streamed_discharges_score_once_and_as_in_the_batch(
+    spark, sample_dir, output_dir, predictions, tmp_path
+):
     for name in CLINICAL_TABLES:
         rows = pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist()
         deliver(tmp_path, name, rows[1::2])
         deliver(tmp_path, name, rows[::2])
+    file_by_file = Pace(max_files_per_batch=1)
     for _ in range(2):
-        streamed = stream_score_discharges(spark, str(tmp_path), output_dir, Pace(max_files_per_batch=1))
+        streamed = stream_score_discharges(spark, str(tmp_path), output_dir, file_by_file)
         assert_same_rows(streamed, predictions)

@@ -5,7 +5,6 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, by_key, day, table, tuples
 from wardcast.sources import versions
@@ -24,7 +23,7 @@ def test_a_failed_or_short_write_leaves_the_previous_table_current(spark, wareho
     stored = warehouse.table("numbers")
     stored.replace(spark.range(3))
     with pytest.raises(PySparkException):
-        stored.replace(spark.range(9).select(F.when(F.col("id") > 7, F.raise_error(F.lit("stop"))).otherwise(1)))
+        stored.replace(spark.range(9).selectExpr("if(id > 7, raise_error('stop'), id) as id"))
     with pytest.raises(ValueError, match="holds 4 rows, not 5"):
         stored.replace(spark.range(4), expected_rows=5)
     assert stored.read().count() == 3
@@ -67,7 +66,8 @@ def test_only_a_declared_table_can_be_read_before_it_is_written(warehouse):
 
 def test_a_report_is_standard_csv_that_reads_back_unchanged(spark, warehouse):
     texts = ['a "b", c', " padded ", "two\nlines", "back\\slash", "Añasco", "", None]
-    rows = table(spark, "n int, text string, at timestamp", *[[n, t, day(n)] for n, t in enumerate(texts)])
+    values = [(number, text, day(number)) for number, text in enumerate(texts)]
+    rows = table(spark, "n int, text string, at timestamp", *values)
     report = warehouse.report("odd")
     report.replace(rows.limit(1))
     report.replace(rows.orderBy("n"))

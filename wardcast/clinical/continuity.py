@@ -70,15 +70,16 @@ def first_follow_up(encounters: DataFrame) -> DataFrame:
     visits are merged into one timeline, so no discharge is paired with all visits of its patient.
     """
     moment, is_discharge = F.col("moment"), F.col("is_discharge")
-    discharged = readmission_base(encounters).select(
-        "encounter_id", "patient_id", F.col("stop_time").alias("moment"), "next_admission_date", LABEL
+    discharged = readmission_base(encounters).withColumn("moment", F.col("stop_time"))
+    visits = in_classes(encounters, ROUTINE_CLASSES).withColumn("moment", F.col("start_time"))
+    merged = (
+        discharged.unionByName(visits, allowMissingColumns=True)
+        .dropna(subset=["patient_id", "moment"])
+        .select("encounter_id", "patient_id", "moment", "next_admission_date", LABEL)
+        .withColumn("is_discharge", F.isnotnull(LABEL))
     )
-    visits = in_classes(encounters, ROUTINE_CLASSES).select(
-        "encounter_id", "patient_id", F.col("start_time").alias("moment")
-    )
-    merged = discharged.unionByName(visits, allowMissingColumns=True)
     timelines = scan_groups(
-        merged.dropna(subset=["patient_id", "moment"]).withColumn("is_discharge", F.isnotnull(LABEL)),
+        merged,
         ["patient_id"],
         ["moment", "is_discharge", "encounter_id"],
         follow_up_date=following("moment", among=~is_discharge),

@@ -73,8 +73,12 @@ def burden_at_admission(stays: DataFrame, conditions: DataFrame) -> DataFrame:
 
 def chronic_flags_ever(encounters: DataFrame, conditions: DataFrame) -> DataFrame:
     """Flag each encounter by its patient's diagnoses at any time, later ones included."""
-    ever = conditions.groupBy("patient_id").agg(
-        *[F.bool_or(mentions("description", t)).alias(n) for n, t in CHRONIC_DISEASES.items()]
+    flags = {name: mentions("description", term) for name, term in CHRONIC_DISEASES.items()}
+    ever = (
+        conditions.withColumns(flags)
+        .where(" or ".join(flags))
+        .groupBy("patient_id")
+        .agg(*[F.bool_or(name).alias(name) for name in flags])
     )
     return join_summary(encounters, ever, "patient_id", "left").select(
         "encounter_id", *[flag(F.col(name)).alias(name) for name in CHRONIC_DISEASES]
@@ -129,7 +133,8 @@ def comorbidity_sets(
 
     A set is listed if ``min_percent`` of all diagnosed patients, and ``min_patients``, hold it.
     """
-    diagnosed = materialize(conditions.select("patient_id", "code").dropna().distinct(), "diagnoses")
+    pairs = conditions.select("patient_id", "code").dropna().distinct()
+    diagnosed = materialize(pairs, "diagnoses")
     patient_total = diagnosed.select("patient_id").distinct().count()
     min_support = max(min_patients, -(-patient_total * min_percent // 100))
 

@@ -18,9 +18,11 @@ def with_rejection_reason(lines: DataFrame, tables: Sequence[str] = CLINICAL_TAB
 
     The first reason that applies is given: ``malformed``, ``missing_key``, ``duplicate_key`` (an
     earlier well-formed line has the same key) or ``orphan`` (it points to a patient or encounter
-    that does not load). Refusing a parent thus refuses the lines that point to it.
+    that does not load). Refusing a parent thus refuses the lines that point to it, and ``tables``
+    must include the parents of each.
     """
     line_id, table = F.col("line_id"), F.col("target_table")
+    lines = lines.where(table.isin(*tables))
     patient_unknown = F.isnotnull("patient_id") & F.isnull("patient_line")
     patients = (
         _keyed_records(lines, "patients")
@@ -108,9 +110,9 @@ def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column, with its table's rows and its own nulls. Each table is read once."""
 
     def audit(name: str, rows: DataFrame) -> DataFrame:
-        nulls = [F.count_if(F.isnull(column)).alias(column) for column in rows.columns]
+        nulls = [f"count(*) - count({column}) as {column}" for column in rows.columns]
         return (
-            rows.agg(F.count("*").alias("row_count"), *nulls)
+            rows.selectExpr("count(*) as row_count", *nulls)
             .unpivot("row_count", rows.columns, "column_name", "null_count")
             .select(F.lit(name).alias("table_name"), "column_name", "row_count", "null_count")
         )

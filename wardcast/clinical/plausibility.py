@@ -14,7 +14,7 @@ from wardcast.functions.times import utc_date
 
 
 def implausible_records(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per table and rule: the rows that have what the rule needs, and those that break it."""
+    """One row per table and rule: how many rows the rule can be applied to, and how many fail."""
     visits = tables["encounters"].select(
         "encounter_id", "start_time", "stop_time", F.col("patient_id").alias("visiting_patient")
     )
@@ -22,7 +22,8 @@ def implausible_records(tables: Mapping[str, DataFrame]) -> DataFrame:
     def with_visit(name: str) -> DataFrame:
         return tables[name].join(visits, "encounter_id", "left")
 
-    admitted, observed, claim = utc_date("start_time"), F.col("observed_at"), F.col("total_claim_cost")
+    admitted, observed = utc_date("start_time"), F.col("observed_at")
+    claim = F.col("total_claim_cost")
     other_patient = F.col("patient_id") != F.col("visiting_patient")
     reversed_period = F.col("stop_date") < F.col("start_date")
     findings = [

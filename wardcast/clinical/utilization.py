@@ -35,7 +35,9 @@ def patients_by_demographics(patients: DataFrame) -> DataFrame:
     )
 
 
-def high_utilizers(patients: DataFrame, encounters: DataFrame, more_visits_than: int = 3) -> DataFrame:
+def high_utilizers(
+    patients: DataFrame, encounters: DataFrame, more_visits_than: int = 3
+) -> DataFrame:
     """Known patients with many acute visits, most visits first."""
     return (
         acute(encounters)
@@ -93,7 +95,7 @@ def bed_census(encounters: DataFrame) -> DataFrame:
 def cost_concentration(
     encounters: DataFrame, percents: Sequence[int] = (1, 5, 10, 20, 50, 100)
 ) -> DataFrame:
-    """The acute-care cost of the costliest patients, and its share of that of all billed patients."""
+    """The acute-care cost of the costliest among the billed patients, and its share of all."""
     spending = (
         acute(encounters)
         .dropna(subset=["patient_id", "total_claim_cost"])

@@ -54,7 +54,8 @@ def vitals_of_stays(stays: DataFrame, observations: DataFrame) -> DataFrame:
 def first_day_vitals(stays: DataFrame, taken: DataFrame) -> DataFrame:
     """Sum up the :func:`readings` of each stay's first 24 hours, if it has any."""
     days_in = days_between("start_time", "observed_at")
-    matched = join_summary(taken, stays.select("encounter_id", "start_time"), "encounter_id", "inner")
+    admissions = stays.select("encounter_id", "start_time")
+    matched = join_summary(taken, admissions, "encounter_id", "inner")
     # Rebalancing frees the join to split a stay with very many readings across tasks.
     return (
         matched.where((days_in >= 0) & (days_in < 1))

@@ -85,14 +85,14 @@ def subgroup_metrics(
 
 
 def roc_auc_intervals(scored: DataFrame, resamples: int, confidence: float) -> DataFrame:
-    """ROC-AUC with a confidence interval. Patients are resampled whole, as their stays are alike."""
+    """ROC-AUC with a confidence interval. Patients are resampled whole: their stays are alike."""
     return roc_auc_interval(
         materialize(scored, "scored"), "model_version", "patient_id", resamples, confidence, SEED
     )
 
 
 def calibrated_scores(scored: DataFrame) -> DataFrame:
-    """Each prediction with the readmission rate observed at its score, keeping the scores' order."""
+    """Each prediction with the readmission rate observed at its score, in the scores' order."""
     return with_isotonic_fit(scored.drop("patient_id"), "model_version", "calibrated_risk").select(
         F.col("row_id").alias("prediction_id"),
         "model_version",
@@ -137,10 +137,11 @@ def decile_lift(scored: DataFrame) -> DataFrame:
     )
     version = Window.partitionBy("model_version")
     all_readmissions = F.sum("readmissions").over(version)
+    base_rate = all_readmissions / F.sum("scored_rows").over(version)
     captured = F.sum("readmissions").over(version.orderBy("decile"))
     return deciles.withColumns(
         {
-            "lift": F.try_divide("observed_rate", all_readmissions / F.sum("scored_rows").over(version)),
+            "lift": F.try_divide("observed_rate", base_rate),
             "captured_share": F.try_divide(captured, all_readmissions),
         }
     )

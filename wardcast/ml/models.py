@@ -90,7 +90,8 @@ class RiskModel:
         if self.classifier is None:
             return rows.withColumn("risk_score", F.lit(self.only_label).cast("double"))
         predicted = self.classifier.transform(self.preprocessor.with_vector(rows))
-        return predicted.select(*rows.columns, vector_to_array("probability")[1].alias("risk_score"))
+        risk = vector_to_array("probability")[1]
+        return predicted.select(*rows.columns, risk.alias("risk_score"))
 
 
 @dataclass(frozen=True)
@@ -141,7 +142,8 @@ class TrainingSet:
 
     def _fit(self, learner: ProbabilisticClassifier, weight_name: str) -> RiskModel:
         if self.vectors is None:
-            return RiskModel(self.preprocessor, None, self.weights[0][LABEL] if self.weights else None)
+            only_label = self.weights[0][LABEL] if self.weights else None
+            return RiskModel(self.preprocessor, None, only_label)
         negative, positive = (label[weight_name] for label in self.weights)
         weighted = self.vectors.withColumn(
             "weight", F.when(F.col(LABEL) == 1, positive).otherwise(negative)

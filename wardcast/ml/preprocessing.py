@@ -154,10 +154,9 @@ class Preprocessor:
     def load(cls, folder: Location) -> Preprocessor:
         fitted = (folder / "features.json").read_json()
         levels = folder.spark.read.schema(_LEVELS_SCHEMA).parquet((folder / "levels").path)
-        return cls(
-            [NumericFeature(**feature) for feature in fitted["numeric"]],
-            Categories([CategoricalFeature(**feature) for feature in fitted["categorical"]], levels),
-        )
+        numbers = [NumericFeature(**feature) for feature in fitted["numeric"]]
+        categorical = [CategoricalFeature(**feature) for feature in fitted["categorical"]]
+        return cls(numbers, Categories(categorical, levels))
 
     def save(self, folder: Location) -> None:
         self.categories.levels.write.parquet((folder / "levels").path)
@@ -191,7 +190,7 @@ class Preprocessor:
         )
 
     def with_vector_parts(self, rows: DataFrame) -> DataFrame:
-        """Add the vector as plain columns: ``numeric_values``, ``hot_positions``, ``vector_size``."""
+        """Add the vector in three parts: ``numeric_values``, ``hot_positions``, ``vector_size``."""
         positions = self.positions
         hot = [F.col(f"{name}_index") + positions[name].start for name in CATEGORICAL_FEATURES]
         return self.categories.with_hot_indexes(rows).select(
@@ -220,5 +219,4 @@ class Preprocessor:
 
 def _finite(name: str) -> Column:
     """The column as a double. A reading typed as ``1e999`` is infinite and counts as missing."""
-    value = F.col(name).cast("double")
-    return F.when(F.abs(value) < math.inf, value)
+    return F.expr(f"case when abs({name}) < double('infinity') then double({name}) end")

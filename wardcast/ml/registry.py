@@ -39,7 +39,8 @@ class ModelRegistry:
 
     def replace(self, models: Mapping[str, RiskModel], metrics: Mapping[str, Any]) -> None:
         with self._versions.publishing() as folder:
-            run_together(folder.spark, [partial(m.save, folder / name) for name, m in models.items()])
+            saves = [partial(model.save, folder / name) for name, model in models.items()]
+            run_together(folder.spark, saves)
             (folder / "metrics.json").create_json(metrics)
 
     def load(self, name: str) -> RiskModel:
@@ -49,7 +50,9 @@ class ModelRegistry:
         return (self._versions.current().folder / "metrics.json").read_json()
 
 
-def predictions(model: RiskModel, dated_matrix: DataFrame, version: str = MODEL_VERSION) -> DataFrame:
+def predictions(
+    model: RiskModel, dated_matrix: DataFrame, version: str = MODEL_VERSION
+) -> DataFrame:
     """Score matrix rows that have their ``discharge_date``, in a batch or on a stream."""
     return model.score(dated_matrix).select(
         "encounter_id",

@@ -23,19 +23,20 @@ def held_out(rows: DataFrame, share: float, seed: int) -> Column:
     ids = rows.select(LABEL, "encounter_id", F.left(digest, F.lit(_BUCKET_DIGITS)).alias("bucket"))
 
     buckets = Window.partitionBy(LABEL)
+    wanted = _held_out_rows(F.sum("count").over(buckets), share)
     in_earlier_buckets = F.sum("count").over(buckets.orderBy("bucket")) - F.col("count")
     last_buckets = (
         ids.groupBy(LABEL, "bucket")
         .count()
-        .withColumn("taken", _held_out_rows(F.sum("count").over(buckets), share) - in_earlier_buckets)
+        .withColumn("taken", wanted - in_earlier_buckets)
         .where(F.col("taken").between(1, F.col("count")))
     )
-    place = F.row_number().over(Window.partitionBy(LABEL, "bucket").orderBy("digest", "encounter_id"))
+    by_digest = Window.partitionBy(LABEL, "bucket").orderBy("digest", "encounter_id")
     # There is one last bucket, and one last row, per label.
     last_rows = (
         ids.join(F.broadcast(last_buckets), [LABEL, "bucket"])
         .withColumn("digest", digest)
-        .withColumn("place", place)
+        .withColumn("place", F.row_number().over(by_digest))
         .where(F.col("place") == F.col("taken"))
     )
 

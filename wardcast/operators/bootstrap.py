@@ -15,6 +15,7 @@ from wardcast.operators.ranking import pairs_won, sweep_thresholds
 # Tasks carry the helpers below with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_SEGMENT_SCHEMA = "resample int, score double, positives long, negatives long, lead double"
 _ORIGINAL = 0
 _LEVELS = 1 << 16
 
@@ -38,12 +39,10 @@ def roc_auc_interval(
                 yield _segments(rows, resamples).assign(**{key: name})
 
     segments = (
-        scored.select(key, "score", "label", "row_id", F.xxhash64(cluster, F.lit(seed)).alias("hash"))
+        scored.withColumn("hash", F.xxhash64(cluster, F.lit(seed)))
+        .select(key, "score", "label", "row_id", "hash")
         .orderBy(key, F.desc("score"), "row_id")
-        .mapInPandas(
-            summarise,
-            f"{key} string, resample int, score double, positives long, negatives long, lead double",
-        )
+        .mapInPandas(summarise, f"{key} string, {_SEGMENT_SCHEMA}")
         .groupBy(key, "resample", "score")
         .agg(*[F.sum(name).alias(name) for name in ("positives", "negatives", "lead")])
     )

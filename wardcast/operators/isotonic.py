@@ -24,9 +24,8 @@ def with_isotonic_fit(scored: DataFrame, key: str, name: str) -> DataFrame:
     step function, so a row's value is the highest step that begins at or before its score.
     """
     scored = materialize(scored, "scored")
-    steps = _steps(scored, key).select(
-        key, "score", (F.col("positives") / (F.col("positives") + F.col("negatives"))).alias("_step")
-    )
+    share = F.col("positives") / (F.col("positives") + F.col("negatives"))
+    steps = _steps(scored, key).select(key, "score", share.alias("_step"))
     order = GroupOrder.fit(scored, [key], ["score", "row_id"])
     merged = scored.unionByName(materialize(steps, "steps"), allowMissingColumns=True)
     fitted = order.scan(merged, **{name: max_before("_step")})

@@ -38,7 +38,7 @@ def profile_columns(rows: DataFrame, sample_values: int = _SAMPLE_VALUES) -> dic
     brackets the middle. Values outside the bracket are only counted, and those inside are ranked.
     Should a bracket miss its median, that column is ranked whole, so the result is always exact.
     """
-    moments = rows.agg(*[_moments(name).alias(name) for name in rows.columns]).first().asDict()
+    moments = rows.agg(*map(_moments, rows.columns)).first().asDict()
     most_values = max(column.present for column in moments.values())
     if most_values <= sample_values:
         medians = _medians(rows, most_values)
@@ -62,18 +62,18 @@ def approximate_quantiles(rows: DataFrame, percents: Sequence[int]) -> DataFrame
         .groupBy("column")
         .agg(F.count("value").alias("value_count"), sketch.alias("values"))
         .select("*", F.posexplode(F.lit(list(percents))).alias("place", "percent"))
-        .select("column", "percent", "value_count", F.get("values", "place").alias("quantile_value"))
+        .withColumn("quantile_value", F.get("values", "place"))
+        .select("column", "percent", "value_count", "quantile_value")
     )
 
 
 def _moments(name: str) -> Column:
-    return F.struct(
-        F.count(name).alias("present"),
-        (F.count("*") - F.count(name)).alias("missing"),
-        F.min(name).alias("smallest"),
-        F.max(name).alias("largest"),
-        F.avg(name).alias("mean"),
-        F.var_pop(name).alias("variance"),
+    return F.expr(
+        f"""struct(
+            count(`{name}`) as present, count(*) - count(`{name}`) as missing,
+            min(`{name}`) as smallest, max(`{name}`) as largest,
+            avg(`{name}`) as mean, var_pop(`{name}`) as variance
+        ) as `{name}`"""
     )
 
 
@@ -90,8 +90,9 @@ def _bracketed(rows: DataFrame, fraction: float) -> DataFrame:
 
 
 def _medians(rows: DataFrame, most_values: int) -> dict[str, float]:
+    values = rows.unpivot([], rows.columns, "column", "value").dropna()
     ranked = scan_groups(
-        rows.unpivot([], rows.columns, "column", "value").dropna().groupBy("column", "value").count(),
+        values.groupBy("column", "value").count(),
         ["column"],
         ["value"],
         largest_group=most_values,

@@ -1,7 +1,7 @@
 """How well scores rank a binary label: ROC and precision-recall curves and their areas.
 
 Every function takes rows with a non-null ``score``, a ``label`` of 0 or 1, and the ``keys`` that
-say which rows are judged together. Scores are never binned unless the name says so.
+say which rows are ranked together. Scores are never binned unless the name says so.
 """
 
 from collections.abc import Sequence
@@ -112,7 +112,7 @@ def precision_recall_points(scored: DataFrame, keys: Sequence[str]) -> DataFrame
 def thresholds_for_recall(
     scored: DataFrame, keys: Sequence[str], percents: Sequence[int]
 ) -> DataFrame:
-    """For each wanted recall, the highest threshold that reaches it, and what flagging there takes."""
+    """For each wanted recall, the highest threshold that reaches it, and how much it flags."""
     found, wanted = F.col("true_positives"), F.col("target_recall_pct") * F.col("all_positives")
     flagged = found + F.col("false_positives")
     return (

@@ -107,19 +107,20 @@ def import_csv_files(
 def load_tables(lines: DataFrame, output: Warehouse, tables: Sequence[str]) -> None:
     """Replace ``tables``, which must include their parents, and the quarantine of refused lines.
 
-    All lines are judged first, so the tables can then be typed and written side by side.
+    All lines are checked first, so the tables can then be typed and written side by side.
     """
-    judged = materialize(with_rejection_reason(lines, tables), "lines", partition_by="target_table")
-    accepted = judged.where(F.isnull("reason"))
+    checked = with_rejection_reason(lines, tables)
+    checked = materialize(checked, "checked-lines", partition_by="target_table")
+    accepted = checked.where(F.isnull("reason"))
     contents = {table: typed_rows(accepted, table) for table in tables}
-    contents[QUARANTINE] = _refused(judged)
+    contents[QUARANTINE] = _refused(checked)
     run_together(
         output.spark, [partial(output.table(name).replace, rows) for name, rows in contents.items()]
     )
 
 
-def _refused(judged: DataFrame) -> DataFrame:
-    refused = judged.where(F.isnotnull("reason"))
+def _refused(checked: DataFrame) -> DataFrame:
+    refused = checked.where(F.isnotnull("reason"))
     return refused.select("line_id", "file_name", "target_table", "reason", "line_text")
 
 

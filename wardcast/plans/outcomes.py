@@ -47,7 +47,7 @@ def readmission_rate_by_lace_points(spark: SparkSession, data_dir: str) -> DataF
 
 @job
 def follow_up_after_discharge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each discharge's first routine visit, and whether it came within 14 days and before a return."""
+    """Each discharge's first routine visit, and if it came within 14 days and before a return."""
     return continuity.first_follow_up(read_table(spark, data_dir, "encounters"))
 
 

@@ -6,7 +6,8 @@ with binned as (
     from scored_outcomes
 )
 select
-    model_version, count(*) as scored_rows, avg(score) as avg_risk_score, avg(label) as observed_rate,
-    avg((score - label) ** 2) as brier_score, avg(abs(excess)) as calibration_error
+    model_version, count(*) as scored_rows, avg(score) as avg_risk_score,
+    avg(label) as observed_rate, avg((score - label) ** 2) as brier_score,
+    avg(abs(excess)) as calibration_error
 from binned
 group by all

@@ -1,6 +1,8 @@
 -- uses: readmission_base
 with recursive diagnoses as (
-    select distinct patient_id, code from conditions where patient_id is not null and code is not null
+    select distinct patient_id, code
+    from conditions
+    where patient_id is not null and code is not null
 ),
 held(patient_id, codes) as (
     select patient_id, [code] from diagnoses

@@ -37,7 +37,8 @@ select
                 and try_cast(field as date) is not null and field >= '0001'
             when 't' then try_cast(field[:10] as date) is not null and field >= '0001'
                 and regexp_full_match(field, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\dZ')
-            when 'i' then regexp_full_match(field, '-?\d+') and try_cast(field as bigint) is not null
+            when 'i' then regexp_full_match(field, '-?\d+')
+                and try_cast(field as bigint) is not null
             when 'f' then regexp_full_match(field, '-?\d+(\.\d+)?')
             else true
         end

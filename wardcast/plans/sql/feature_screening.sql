@@ -9,6 +9,7 @@ with ranked as (
 )
 select
     feature, count(*) as value_count,
-    (avg(mean_rank) filter (label = 1) - (sum(label) + 1) / 2) / nullif(sum(1 - label), 0) as roc_auc
+    (avg(mean_rank) filter (label = 1) - (sum(label) + 1) / 2) / nullif(sum(1 - label), 0)
+        as roc_auc
 from ranked
 group by feature

@@ -6,7 +6,8 @@ with latest as (
     join (select encounter_id, readmission_risk_score from upsert_current_predictions)
         using (encounter_id)
     where stop_time is not null and deathdate is null
-    qualify row_number() over (partition by patient_id order by stop_time desc, encounter_id desc) = 1
+    qualify
+        row_number() over (partition by patient_id order by stop_time desc, encounter_id desc) = 1
 )
 select
     organization,

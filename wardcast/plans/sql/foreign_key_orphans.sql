@@ -12,8 +12,8 @@ with pointers as (
 ),
 checked as (
     select
-        child_table, 'patient_id' as child_column, 'patients' as parent_table, patient_id as pointer,
-        patient_id in (select patient_id from patients) as found
+        child_table, 'patient_id' as child_column, 'patients' as parent_table,
+        patient_id as pointer, patient_id in (select patient_id from patients) as found
     from pointers
     union all
     select

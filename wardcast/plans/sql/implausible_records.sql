@@ -1,5 +1,5 @@
 with visits as (select encounter_id, patient_id as visitor, start_time, stop_time from encounters),
-verdicts(table_name, rule, broken) as (
+findings(table_name, rule, broken) as (
     select 'patients', 'death_before_birth', list(deathdate < birthdate) from patients
     union all
     select
@@ -35,5 +35,5 @@ verdicts(table_name, rule, broken) as (
 )
 select
     table_name, rule, coalesce(list_count(broken), 0) as checked_rows,
-    coalesce(len([verdict for verdict in broken if verdict]), 0) as failing_rows
-from verdicts
+    coalesce(len([finding for finding in broken if finding]), 0) as failing_rows
+from findings

@@ -9,5 +9,6 @@ select
     count(*) filter (this.admitted - other.admitted <= 180 and other.encounterclass = 'emergency')
         as emergency_visits_180d
 from admissions as this
-left join admissions as other on other.patient_id = this.patient_id and other.admitted < this.admitted
+left join admissions as other
+    on other.patient_id = this.patient_id and other.admitted < this.admitted
 group by all

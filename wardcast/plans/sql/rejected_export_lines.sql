@@ -1,4 +1,4 @@
--- uses: export_verdicts
+-- uses: checked_records
 select line_id, file_name, target_table, reason, line_text
-from export_verdicts
+from checked_records
 where reason is not null

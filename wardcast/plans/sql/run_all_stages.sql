@@ -12,4 +12,5 @@ select
     'monthly_risk_summary', 'report',
     count(distinct date_trunc('month', stop_time at time zone 'UTC'))
 from matrix
-union all select 'encounter_class_risk_summary', 'report', count(distinct encounterclass) from matrix
+union all
+select 'encounter_class_risk_summary', 'report', count(distinct encounterclass) from matrix

@@ -104,7 +104,7 @@ def records(lines: DataFrame, tables: Sequence[str] = CLINICAL_TABLES) -> DataFr
     Adds ``well_formed``, which is false for a wrong number of fields, broken quoting, or a loaded
     field that is not a value of its type.
     """
-    header = _by_layout(tables, lambda layout: F.lit(layout.header))
+    header = _by_layout(tables, lambda layout: repr(layout.header))
     kept = lines.where(F.col("target_table").isin(*tables) & ~F.col("line_text").isin("", header))
     return kept.withColumn("well_formed", _by_layout(tables, _is_well_formed))
 
@@ -121,26 +121,26 @@ def typed_rows(lines: DataFrame, table: str, keep: Sequence[str] = ()) -> DataFr
     unquoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CAPTURED_FIELD + ","), 1)
     fields = F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
     columns = [
-        _value(F.get("fields", positions[column.name]), column.dataType).alias(column.name)
+        f"{_value(f'get(fields, {positions[column.name]})', column.dataType)} as {column.name}"
         for column in SCHEMAS[table]
     ]
     own_lines = lines.where(F.col("target_table") == table)
-    return own_lines.withColumn("fields", fields).select(*keep, *columns)
+    return own_lines.withColumn("fields", fields).selectExpr(*keep, *columns)
 
 
-def _by_layout(tables: Sequence[str], expression: Callable[[Layout], Column]) -> Column:
-    cases = [F.when(F.col("target_table") == table, expression(LAYOUTS[table])) for table in tables]
-    return F.coalesce(*cases)
+def _by_layout(tables: Sequence[str], sql: Callable[[Layout], str]) -> Column:
+    """Each line's value of the SQL expression for its own layout."""
+    cases = " ".join(f"when '{table}' then {sql(LAYOUTS[table])}" for table in tables)
+    return F.expr(f"case target_table {cases} end")
 
 
-def _is_well_formed(layout: Layout) -> Column:
+def _is_well_formed(layout: Layout) -> str:
     pattern = ",".join(map(_field_pattern, layout.types))
-    well_formed = F.col("line_text").rlike(rf"\A{pattern}\z")
+    checks = [rf"line_text rlike r'\A{pattern}\z'"]
     for position, data_type in enumerate(layout.types):
         if data_type == LongType():
-            digits = _field_at(position)
-            well_formed &= digits.isNull() | digits.try_cast(data_type).isNotNull()
-    return well_formed
+            checks.append(f"try_cast(nvl({_field_at(position)}, '0') as bigint) is not null")
+    return " and ".join(checks)
 
 
 def _field_pattern(data_type: DataType) -> str:
@@ -150,12 +150,15 @@ def _field_pattern(data_type: DataType) -> str:
     return f'(?:{value}|"(?:{value})")'
 
 
-def _field_at(position: int) -> Column:
+def _field_at(position: int) -> str:
     pattern = rf"\A(?:{_ANY_FIELD},){{{position}}}{_CAPTURED_FIELD}"
-    return _value(F.regexp_extract("line_text", pattern, 1), StringType())
+    return _value(f"regexp_extract(line_text, r'{pattern}')", StringType())
 
 
-def _value(text: Column, data_type: DataType) -> Column:
+def _value(text: str, data_type: DataType) -> str:
+    """From SQL for a field without its outer quotes to SQL for its value."""
     if data_type in _FORMS:
-        return F.when(~text.isin(*MISSING_MARKS), text.try_cast(data_type))
-    return F.when(~text.isin(*MISSING_MARKS), F.replace(text, F.lit('""'), F.lit('"')))
+        value = f"try_cast({text} as {data_type.simpleString()})"
+    else:
+        value = f"""replace({text}, '""', '"')"""
+    return f"case when {text} not in {MISSING_MARKS} then {value} end"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardcast.catalog import job
 from wardcast.plans.maintenance import apply_messages, stored_encounters
 from wardcast.sources.export_lines import records, typed_rows
-from wardcast.sources.schemas import CLINICAL_TABLES, ENCOUNTERS, EXPORT_LINES, SCHEMAS
+from wardcast.sources.schemas import CLINICAL_TABLES, ENCOUNTERS, EXPORT_LINES
 from wardcast.sources.warehouse import Warehouse
 from wardcast.streaming.runner import Pace, append_to, appended, for_each_batch, run_streams
 

@@ -31,7 +31,7 @@ def for_each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None]) ->
     """Hand each micro-batch of new or updated rows, and its number, to ``apply``.
 
     The batch is stored first and read back in the job's own session. It is thus computed once, and
-    its joins are planned by its true size and adaptively, which a stateful stream's session forbids.
+    its joins are planned by its true size and adaptively, which a stateful stream does not allow.
     The batch that was under way at a stop is handed over again, so ``apply`` must be idempotent.
     """
     spark = rows.sparkSession
