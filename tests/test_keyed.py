@@ -1,5 +1,13 @@
-from tests.support import by_key, table
-from wardcast.operators.keyed import differences, first_per_key, last_per_key, newer_than_stored
+from pyspark.sql import functions as F
+
+from tests.support import by_key, settings, table
+from wardcast.operators.keyed import (
+    differences,
+    first_per_key,
+    last_per_key,
+    newer_than_stored,
+    splittable_join,
+)
 
 SCHEMA = "key string, time int, id int, value string"
 ORDER = ["time", "id"]
@@ -26,3 +34,23 @@ def test_differences_lists_added_changed_and_removed_keys(spark):
     new = table(spark, schema, ["kept", None], ["changed", None], ["added", None])
     found = by_key(differences(old, new, ["key"]), "key", "removed")
     assert found == {"changed": False, "added": False, "gone": True}
+
+
+def test_a_frequent_key_is_split_even_between_two_aggregates_by_it(spark, as_at_scale, capsys):
+    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, id, 1) as key", "id")
+    small_limits = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    }
+
+    def is_split(join) -> bool:
+        joined = join(rows, rows.groupBy("key").count(), "key", "inner")
+        summed = joined.groupBy("key").agg(F.sum("count").alias("square"), F.max("id"))
+        with settings(spark, small_limits):
+            frequent = summed.where("square > 1")
+            assert frequent.collect() == [(1, 40_000**2, 59_999)]
+        frequent.explain()
+        return "skew=true" in capsys.readouterr().out
+
+    assert is_split(splittable_join)
+    assert not is_split(lambda left, *others: left.join(*others))

@@ -49,6 +49,19 @@ def test_merges_insert_replace_delete_and_restore(spark, warehouse, monkeypatch,
     assert by_key(snapshot, "key", "value") == dict.fromkeys("abcd", 1)
 
 
+def test_large_changes_are_folded_in_at_once_and_small_ones_are_not(spark, warehouse, monkeypatch):
+    def folders_read() -> int:
+        return len({Path(file).parent for file in stored.read().inputFiles()})
+
+    monkeypatch.setattr(versions, "LARGE_CHANGE_BYTES", 0)
+    stored = warehouse.table("numbers")
+    stored.replace(spark.range(100_000))
+    stored.merge(spark.range(10), ["id"])
+    assert folders_read() == 2
+    stored.merge(spark.range(90_000, 110_000), ["id"])
+    assert (folders_read(), stored.read().count()) == (1, 110_000)
+
+
 def test_a_replayed_batch_is_appended_once_even_after_compaction(spark, warehouse):
     stored = warehouse.table("log")
     for batch_id in (0, 0, 1):

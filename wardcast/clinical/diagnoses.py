@@ -8,7 +8,7 @@ from wardcast.functions.numbers import flag, rounded
 from wardcast.functions.text import mentions
 from wardcast.functions.times import utc_midnight
 from wardcast.operators.itemsets import frequent_sets
-from wardcast.operators.keyed import join_summary
+from wardcast.operators.keyed import splittable_join
 from wardcast.operators.ordered import Measure, running_sum
 from wardcast.sources.scratch import materialize
 
@@ -80,7 +80,7 @@ def chronic_flags_ever(encounters: DataFrame, conditions: DataFrame) -> DataFram
         .groupBy("patient_id")
         .agg(*[F.bool_or(name).alias(name) for name in flags])
     )
-    return join_summary(encounters, ever, "patient_id", "left").select(
+    return splittable_join(encounters, ever, "patient_id", "left").select(
         "encounter_id", *[flag(F.col(name)).alias(name) for name in CHRONIC_DISEASES]
     )
 
@@ -141,7 +141,7 @@ def comorbidity_sets(
     common_codes = diagnosed.groupBy("code").count().where(F.col("count") >= min_support)
     readmitted = readmission_base(encounters).groupBy("patient_id").agg(F.max(LABEL).alias(LABEL))
     baskets = (
-        join_summary(diagnosed, common_codes, "code", "left_semi")
+        splittable_join(diagnosed, common_codes, "code", "left_semi")
         .groupBy("patient_id")
         .agg(F.sort_array(F.collect_list("code")).alias("items"))
         .where(F.size("items") > 1)

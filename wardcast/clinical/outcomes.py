@@ -100,12 +100,21 @@ def cost_by_payer(encounters: DataFrame) -> DataFrame:
 
 def rate_by_comorbidity(matrix: DataFrame) -> DataFrame:
     """Outcomes for every combination of the chronic diseases; a null flag means either value."""
-    return matrix.cube(*CHRONIC_DISEASES).agg(
-        F.count("*").alias("discharges"),
+    # The cube copies each row eight times, so a patient's like discharges are added up first.
+    per_patient = matrix.groupBy("patient_id", *CHRONIC_DISEASES).agg(
+        F.count("*").alias("stays"),
+        F.sum(LABEL).alias("readmissions"),
+        F.count("length_of_stay").alias("timed_stays"),
+        F.sum("length_of_stay").alias("days"),
+        F.sum("unique_medications_prescribed").alias("medications"),
+    )
+    stays = F.sum("stays")
+    return per_patient.cube(*CHRONIC_DISEASES).agg(
+        stays.alias("discharges"),
         F.count_distinct("patient_id").alias("patient_count"),
-        F.avg(LABEL).alias("readmission_rate"),
-        F.avg("length_of_stay").alias("avg_length_of_stay"),
-        F.avg("unique_medications_prescribed").alias("avg_medications"),
+        (F.sum("readmissions") / stays).alias("readmission_rate"),
+        F.try_divide(F.sum("days"), F.sum("timed_stays")).alias("avg_length_of_stay"),
+        (F.sum("medications") / stays).alias("avg_medications"),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.numbers import flag, rounded
 from wardcast.functions.times import utc_date
-from wardcast.operators.keyed import last_per_key
+from wardcast.operators.keyed import last_per_key, splittable_join
 
 # Scores from which a discharge is high risk, and from which a readmission is predicted.
 HIGH_RISK = 0.80
@@ -41,7 +41,8 @@ def with_details(predictions: DataFrame, encounters: DataFrame, patients: DataFr
     """Add what a care team needs to know of the stay and the patient; null where unknown."""
     stay = encounters.select("encounter_id", "organization", "encounterclass", "reasoncode")
     person = patients.select("patient_id", "gender", "race", "county")
-    return predictions.join(stay, "encounter_id", "left").join(person, "patient_id", "left")
+    with_stay = predictions.join(stay, "encounter_id", "left")
+    return splittable_join(with_stay, person, "patient_id", "left")
 
 
 def high_risk_roster(
@@ -77,43 +78,44 @@ def risk_buckets(
         .otherwise("Low Risk")
     )
     return (
-        predictions.groupBy(bucket.alias("risk_bucket"))
-        .agg(F.count("*").alias("encounter_count"), _mean_score())
+        _summary(_totals(predictions, bucket.alias("risk_bucket")), "risk_bucket")
+        .select("risk_bucket", F.col("total_encounters").alias("encounter_count"), "avg_risk_score")
         .orderBy(F.desc("avg_risk_score"))
     )
 
 
 def monthly_trend(predictions: DataFrame) -> DataFrame:
     """The risk summary per UTC month of discharge, oldest first."""
-    month = F.date_format(utc_date("discharge_date"), "yyyy-MM").alias("discharge_month")
-    dated = predictions.where(F.isnotnull("discharge_date"))
-    return _summary(dated, month).drop("predicted_readmissions").orderBy("discharge_month")
+    month = F.trunc(utc_date("discharge_date"), "month").alias("discharge_month")
+    months = _totals(predictions.where(F.isnotnull("discharge_date")), month)
+    return (
+        _summary(months, "discharge_month")
+        .withColumn("discharge_month", F.date_format("discharge_month", "yyyy-MM"))
+        .drop("predicted_readmissions")
+        .orderBy("discharge_month")
+    )
 
 
 def risk_by_encounter_class(predictions: DataFrame, encounters: DataFrame) -> DataFrame:
     """The risk summary and the predicted readmissions per encounter class, riskiest first."""
-    classed = predictions.join(encounters.select("encounter_id", "encounterclass"), "encounter_id")
-    return _summary(classed, F.col("encounterclass")).orderBy(F.desc("avg_risk_score"))
+    return _summary_by(predictions, "encounter_id", encounters, "encounterclass")
 
 
 def risk_by_reason(
     predictions: DataFrame, encounters: DataFrame, min_predictions: int = 10
 ) -> DataFrame:
     """The risk summary per reason code that has enough predictions, riskiest first."""
-    reasons = encounters.select("encounter_id", "reasoncode").where(F.isnotnull("reasoncode"))
+    with_reason = encounters.where(F.isnotnull("reasoncode"))
     return (
-        _summary(predictions.join(reasons, "encounter_id"), F.col("reasoncode"))
+        _summary_by(predictions, "encounter_id", with_reason, "reasoncode")
         .where(F.col("total_encounters") >= min_predictions)
         .drop("predicted_readmissions")
-        .orderBy(F.desc("avg_risk_score"))
     )
 
 
 def risk_by_county(predictions: DataFrame, patients: DataFrame) -> DataFrame:
     """The risk summary per county of the patient, riskiest first."""
-    located = predictions.join(patients.select("patient_id", "county"), "patient_id")
-    summary = _summary(located, F.col("county")).drop("predicted_readmissions")
-    return summary.orderBy(F.desc("avg_risk_score"))
+    return _summary_by(predictions, "patient_id", patients, "county").drop("predicted_readmissions")
 
 
 def follow_up_worklist(
@@ -146,14 +148,35 @@ def follow_up_worklist(
     )
 
 
-def _summary(predictions: DataFrame, group: Column) -> DataFrame:
+def _totals(predictions: DataFrame, group: Column | str) -> DataFrame:
     return predictions.groupBy(group).agg(
-        F.count("*").alias("total_encounters"),
-        _mean_score(),
-        F.sum(PREDICTED_CLASS).alias("predicted_readmissions"),
-        rounded(F.avg(PREDICTED_CLASS), _SHOWN_DIGITS).alias("predicted_readmit_rate"),
+        F.count("*").alias("predictions"),
+        F.count(SCORE).alias("scores"),
+        F.sum(SCORE).alias("score_sum"),
+        F.count(PREDICTED_CLASS).alias("classes"),
+        F.sum(PREDICTED_CLASS).alias("class_sum"),
     )
 
 
-def _mean_score() -> Column:
-    return rounded(F.avg(SCORE), _SHOWN_DIGITS).alias("avg_risk_score")
+def _summary(totals: DataFrame, group: str) -> DataFrame:
+    def shown_mean(total: str, count: str) -> Column:
+        return rounded(F.try_divide(total, count), _SHOWN_DIGITS)
+
+    return totals.select(
+        group,
+        F.col("predictions").alias("total_encounters"),
+        shown_mean("score_sum", "scores").alias("avg_risk_score"),
+        F.col("class_sum").alias("predicted_readmissions"),
+        shown_mean("class_sum", "classes").alias("predicted_readmit_rate"),
+    )
+
+
+def _summary_by(predictions: DataFrame, key: str, owners: DataFrame, attribute: str) -> DataFrame:
+    """The summary per attribute of the patients or encounters that own the predictions.
+
+    Predictions are added up per owner before the join, so a frequent owner is one row in it.
+    """
+    per_owner = _totals(predictions, key)
+    sums = [F.sum(name).alias(name) for name in per_owner.columns if name != key]
+    totals = per_owner.join(owners.select(key, attribute), key).groupBy(attribute).agg(*sums)
+    return _summary(totals, attribute).orderBy(F.desc("avg_risk_score"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.text import leading_number, mentions
 from wardcast.functions.times import days_between
-from wardcast.operators.keyed import join_summary
+from wardcast.operators.keyed import splittable_join
 
 # A systolic reading mentions the first text in its description; a BMI reading equals the second.
 SYSTOLIC_TERM = "systolic blood pressure"
@@ -55,11 +55,9 @@ def first_day_vitals(stays: DataFrame, taken: DataFrame) -> DataFrame:
     """Sum up the :func:`readings` of each stay's first 24 hours, if it has any."""
     days_in = days_between("start_time", "observed_at")
     admissions = stays.select("encounter_id", "start_time")
-    matched = join_summary(taken, admissions, "encounter_id", "inner")
-    # Rebalancing frees the join to split a stay with very many readings across tasks.
+    matched = splittable_join(taken, admissions, "encounter_id", "inner")
     return (
         matched.where((days_in >= 0) & (days_in < 1))
-        .hint("rebalance")
         .groupBy("encounter_id")
         .agg(
             F.count("systolic").alias("systolic_readings"),

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.operators.keyed import join_summary
+from wardcast.operators.keyed import splittable_join
 from wardcast.sources.scratch import materialize
 
 
@@ -33,7 +33,7 @@ def frequent_sets(
         extensions = frequent.groupBy(F.slice("members", 1, size - 1).alias("members")).agg(
             F.collect_list(F.element_at("members", size)).alias("_extensions")
         )
-        extendable = join_summary(held, extensions, "members", "inner")
+        extendable = splittable_join(held, extensions, "members", "inner")
         held = _grow(
             extendable.withColumn("items", F.array_intersect("items", "_extensions"))
         ).drop("_extensions")

@@ -45,14 +45,15 @@ def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame
     )
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str) -> DataFrame:
-    """Join rows, where one key may be very frequent, with an aggregate grouped by that key.
+def splittable_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    """Join rows in which one key may be very frequent, next to an aggregate by that same key.
 
-    Adaptive execution splits a skewed join only when both sides come straight from a shuffle. An
-    aggregate is already partitioned by its key and would be joined in place, leaving the frequent
-    key in one task. Rebalancing the aggregate, the smaller side, makes the join splittable.
+    Adaptive execution splits a skewed join only if it has its partitioning to itself. An aggregate
+    before or after the join would share it, leaving the frequent key in one task. Joining on the
+    key's hash as well changes no result, but makes the partitioning the join's own.
     """
-    return rows.join(summary.hint("rebalance"), key, how)
+    left, right = (side.withColumn("_hash", F.hash(key)) for side in (rows, lookup))
+    return left.join(right, ["_hash", key], how).drop("_hash")
 
 
 def _pick(

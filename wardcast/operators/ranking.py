@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.operators.keyed import join_summary
+from wardcast.operators.keyed import splittable_join
 from wardcast.operators.ordered import group_sum, running_sum, scan_groups
+from wardcast.sources.scratch import materialize
 
-_BIN_EDGES = 2_047
-_EDGE_ACCURACY = 10_000
+_BIN_EDGES = 1_023
+_EDGE_ACCURACY = 4_000
 MAX_BINS = 2 * _BIN_EDGES + 1
 
 
@@ -135,7 +136,7 @@ def binned_scores(scored: DataFrame, key: str) -> DataFrame:
     """Replace each score by the number of its bin; a group has at most ``MAX_BINS``.
 
     The edges are quantiles of the group's positives, and a score equal to an edge gets a bin of
-    its own. Heavy ties thus stay exact, and any other bin holds under 0.1% of the positives,
+    its own. Heavy ties thus stay exact, and any other bin holds under 0.2% of the positives,
     however narrowly the scores are spread. ``scored`` is read twice.
     """
     steps = ", ".join(f"{step / (_BIN_EDGES + 1)}D" for step in range(1, _BIN_EDGES + 1))
@@ -146,7 +147,9 @@ def binned_scores(scored: DataFrame, key: str) -> DataFrame:
         .agg(F.percentile_approx("score", shares, _EDGE_ACCURACY).alias("_edges"))
     )
     score, passed = F.col("score"), F.col("_passed")
-    searched = join_summary(scored, edges, key, "left").withColumn("_passed", F.lit(0))
+    # Once stored, the edges have a known size, by which Spark decides whether to broadcast them.
+    searched = splittable_join(scored, materialize(edges, "edges"), key, "left")
+    searched = searched.withColumn("_passed", F.lit(0))
     # A binary search unrolled into projections stays in generated code and never copies the edges.
     for bit in reversed(range(_BIN_EDGES.bit_length())):
         further = passed + (1 << bit)

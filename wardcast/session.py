@@ -21,6 +21,8 @@ def start_session(name: str = "wardcast") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Beyond 2,000 partitions Spark averages block sizes, which would hide a skewed join.
+        .config("spark.shuffle.accurateBlockSkewedFactor", "5")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )

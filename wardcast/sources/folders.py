@@ -31,7 +31,17 @@ class Location:
         file_system, path = self._open()
         if not file_system.exists(path):
             return []
-        return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+        # The paths come over as one text, "{a,b}", since a call to the JVM for each is slow.
+        apache = self.spark._jvm.org.apache
+        entries = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+        listing = apache.commons.lang3.ArrayUtils.toString(entries)
+        separator = f",{file_system.makeQualified(path).toString()}/"
+        return sorted(f",{listing[1:-1]}".split(separator)[1:])
+
+    def size(self) -> int:
+        """The bytes of all files in this folder."""
+        file_system, path = self._open()
+        return file_system.getContentSummary(path).getLength()
 
     def read_json(self) -> Any:
         file_system, path = self._open()

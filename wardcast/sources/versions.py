@@ -23,8 +23,12 @@ from pyspark.sql.types import StructType
 from wardcast.operators.keyed import last_per_key
 from wardcast.sources.folders import Location
 
-# A table is rewritten whole once this many change sets lie on top of its last full copy.
+# A table is rewritten whole once this many change sets lie on top of its last full copy. Keyed
+# changes cost every read a join, so they are folded in sooner if they are large both in bytes and
+# as a share of that copy.
 MAX_CHANGE_SETS = 64
+LARGE_CHANGE_BYTES = 64 << 20
+LARGE_CHANGE_SHARE = 0.05
 
 _VERSION_ENTRY = re.compile(r"v(\d+)(\.json)?")
 _DELETED = "_deleted"
@@ -147,17 +151,26 @@ class StoredTable:
         schema = changes.schema.jsonValue()
         with self._versions.publishing(schema=schema, builds_on=builds_on, **details) as folder:
             changes.withColumn(_CHANGE_SET, F.lit(len(builds_on))).write.parquet(folder.path)
-        if len(builds_on) >= MAX_CHANGE_SETS:
+        if builds_on and self._is_due_for_compaction(self._versions.current()):
             self.compact()
 
+    def _is_due_for_compaction(self, version: Version) -> bool:
+        full_copy, *change_sets = self._folders(version)
+        if len(change_sets) >= MAX_CHANGE_SETS:
+            return True
+        changed = sum(folder.size() for folder in change_sets) if "key" in version.details else 0
+        return changed > LARGE_CHANGE_BYTES and changed > LARGE_CHANGE_SHARE * full_copy.size()
+
+    def _folders(self, version: Version) -> list[Location]:
+        return [*map(self._versions.folder, version.details["builds_on"]), version.folder]
+
     def _no_rows(self) -> DataFrame:
         blank = self._spark.range(1).select(F.lit(None).cast(self._schema).alias("row"))
         return blank.select("row.*").limit(0)
 
     def _rows(self, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.details["schema"])
-        numbers = [*version.details["builds_on"], version.number]
-        full_copy, *change_sets = [self._versions.folder(number).path for number in numbers]
+        full_copy, *change_sets = [folder.path for folder in self._folders(version)]
         key = version.details.get("key")
         if not (key and change_sets):
             return self._spark.read.schema(schema).parquet(full_copy, *change_sets)

@@ -72,7 +72,7 @@ def stream_high_risk_alerts(
         # Narrowing the tables to the batch first spares a small batch from shuffling them.
         stays = encounters.join(batch, "encounter_id", "semi")
         people = patients.join(batch.select("patient_id").distinct(), "patient_id", "semi")
-        detailed = with_details(batch, stays, people.hint("rebalance"))
+        detailed = with_details(batch, stays, people)
         described = detailed.select(*batch.columns, "organization", "encounterclass", "county")
         alerts.merge(described, ["encounter_id"])
 
