@@ -49,12 +49,13 @@ def table(spark: SparkSession, schema: str, *rows: Sequence) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
-def deliver(folder: Path | str, table: str, rows: Rows) -> None:
+def deliver(folder: Path | str, table: str, rows: Rows) -> Path:
     """Add one more file to a delivered table. Columns that a row lacks are null."""
     home = Path(folder) / f"{table}.parquet"
     home.mkdir(parents=True, exist_ok=True)
-    content = pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[table]))
-    pq.write_table(content, home / f"part-{len(list(home.iterdir())):05d}.parquet")
+    file = home / f"part-{len(list(home.iterdir())):05d}.parquet"
+    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[table])), file)
+    return file
 
 
 def write_tables(folder: Path, **tables: Rows) -> str:

@@ -5,13 +5,15 @@ from tests.support import (
     by_key,
     day,
     defined_result,
+    deliver,
     stay,
     stopping,
     write_tables,
 )
 from wardcast.catalog import all_jobs
 from wardcast.clinical.cohort import LABEL
-from wardcast.plans.maintenance import refresh_feature_matrix
+from wardcast.plans.features import current_matrix
+from wardcast.plans.maintenance import merge_encounter_updates, refresh_feature_matrix
 
 
 @pytest.mark.parametrize(
@@ -48,3 +50,14 @@ def test_moving_a_stay_rewrites_its_old_and_new_neighbours_and_nothing_else(spar
     assert by_key(matrix, "encounter_id", LABEL) == {"a1": 0, "moved": 0, "b0": 0, "b1": 1, "c1": 0}
     written = spark.read.parquet(str(tmp_path / "out" / "ml_feature_matrix" / "v000002"))
     assert by_key(written, "encounter_id", "prior_visits") == {"a1": 0, "b1": 1, "moved": 2}
+
+
+def test_the_matrix_catches_up_with_messages_that_another_job_merged(spark, tmp_path):
+    stays = [stay("finished", "a", 0, 1), stay("open", "a", 5, None)]
+    folder = write_tables(tmp_path, patients=[{"patient_id": "a"}], encounters=stays)
+    assert by_key(refresh_feature_matrix(spark, folder, folder), "patient_id", LABEL) == {"a": 1}
+
+    deliver(folder, "encounter_updates", [stay("open", "b", 5, None, message_id=1, sent_at=day(9))])
+    merge_encounter_updates(spark, folder, folder)
+    assert by_key(current_matrix(spark, folder), "patient_id", LABEL) == {"a": 0}
+    assert by_key(refresh_feature_matrix(spark, folder, folder), "patient_id", LABEL) == {"a": 0}

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import assert_same_rows, by_key, day, table, tuples
-from wardcast.sources import versions
+from wardcast.sources import tables
 from wardcast.sources.scratch import SHARED_FOLDER_SETTING, materialize, short_lived_scratch
 from wardcast.sources.warehouse import Warehouse
 
@@ -34,7 +34,7 @@ def test_a_failed_or_short_write_leaves_the_previous_table_current(spark, wareho
 
 @pytest.mark.parametrize("max_change_sets", [1, 64], ids=["compacted", "layered"])
 def test_merges_insert_replace_delete_and_restore(spark, warehouse, monkeypatch, max_change_sets):
-    monkeypatch.setattr(versions, "MAX_CHANGE_SETS", max_change_sets)
+    monkeypatch.setattr(tables, "MAX_CHANGE_SETS", max_change_sets)
     stored = warehouse.table("values")
     stored.replace(table(spark, "key string, value int", ["a", 1], ["b", 1], ["c", 1], ["d", 1]))
     snapshot = stored.read()
@@ -49,24 +49,38 @@ def test_merges_insert_replace_delete_and_restore(spark, warehouse, monkeypatch,
     assert by_key(snapshot, "key", "value") == dict.fromkeys("abcd", 1)
 
 
-def test_large_changes_are_folded_in_at_once_and_small_ones_are_not(spark, warehouse, monkeypatch):
-    def folders_read() -> int:
+def test_large_changes_are_folded_in_and_small_ones_are_not(spark, warehouse, monkeypatch):
+    def folders_after_merging(rows) -> int:
+        stored.merge(rows, ["id"])
+        stored.compact_if_due()
         return len({Path(file).parent for file in stored.read().inputFiles()})
 
-    monkeypatch.setattr(versions, "LARGE_CHANGE_BYTES", 0)
+    monkeypatch.setattr(tables, "LARGE_CHANGE_BYTES", 0)
     stored = warehouse.table("numbers")
     stored.replace(spark.range(100_000))
-    stored.merge(spark.range(10), ["id"])
-    assert folders_read() == 2
-    stored.merge(spark.range(90_000, 110_000), ["id"])
-    assert (folders_read(), stored.read().count()) == (1, 110_000)
+    assert folders_after_merging(spark.range(10, numPartitions=1)) == 2
+    assert folders_after_merging(spark.range(90_000, 110_000)) == 1
+    assert (stored.read().count(), stored.revision()) == (110_000, 3)
 
 
-def test_a_replayed_batch_is_appended_once_even_after_compaction(spark, warehouse):
+def test_history_reaches_back_to_the_last_full_copy(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 2)
+    stored = warehouse.table("values")
+    stored.replace(table(spark, "key string, value int", ["a", 1], ["b", 1], ["c", 1]))
+    for revision, key in enumerate("abac", start=2):
+        stored.merge(table(spark, "key string, value int", [key, revision]), ["key"])
+
+    assert sorted(tuples(stored.history_since(4).select("key", "value"))) == [("c", 1), ("c", 5)]
+    assert stored.history_since(3).count() == 4
+    assert stored.history_since(2) is None
+
+
+def test_a_replayed_batch_is_appended_once_even_after_compaction(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 1)
     stored = warehouse.table("log")
     for batch_id in (0, 0, 1):
         stored.append(spark.range(2), batch_id)
-    stored.compact()
+    stored.compact_if_due()
     stored.append(spark.range(2), batch_id=1)
     assert sorted(tuples(stored.read())) == [(0,), (0,), (1,), (1,)]
 

@@ -1,5 +1,6 @@
 """A stream's result must not depend on batching, arrival order, restarts or replays."""
 
+import os
 from random import Random
 
 import pytest
@@ -25,6 +26,7 @@ from wardcast.streaming.runner import Pace
 STREAMS = [
     ("stream_load_exports", ["export_lines"], None),
     ("stream_merge_encounters", ["encounter_updates"], 0),
+    ("stream_refresh_feature_matrix", ["encounter_updates"], 1),
     ("stream_daily_admissions", ["encounter_updates"], 1),
     ("stream_readmission_alerts", ["encounters"], 1),
     ("stream_first_day_vitals", ["encounters", "observations"], 1),
@@ -85,6 +87,15 @@ def test_an_older_message_neither_restores_a_void_nor_is_ignored_as_first_report
     assert tuples(daily) == [(day(1).date(), "inpatient", 1, 0)]
 
 
+def test_a_file_that_arrives_with_an_old_date_is_read_too(spark, tmp_path):
+    for number, name in enumerate(["on time", "held up for years"]):
+        message = stay(name, "a", 0, None, message_id=number, sent_at=day(0))
+        file = deliver(tmp_path, "encounter_updates", [message])
+        os.utime(file, (0, day(-1_000 * number).timestamp()))
+        daily = stream_daily_admissions(spark, str(tmp_path), str(tmp_path))
+    assert by_key(daily, "encounterclass", "admissions") == {"inpatient": 2}
+
+
 def test_a_stream_over_a_missing_table_fails_instead_of_reporting_nothing(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         stream_daily_admissions(spark, str(tmp_path))

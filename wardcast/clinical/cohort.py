@@ -22,6 +22,17 @@ READMISSION_DAYS = 30
 LABEL = "target_readmitted_30d"
 TIMELINE_ORDER = ("start_time", "encounter_id")
 
+# The columns of an encounter that the cohort keeps.
+STAY_COLUMNS = (
+    "encounter_id",
+    "patient_id",
+    "start_time",
+    "stop_time",
+    "encounterclass",
+    "reasoncode",
+    "total_claim_cost",
+)
+
 
 def in_classes(encounters: DataFrame, classes: Sequence[str]) -> DataFrame:
     """The encounters whose class is exactly one of ``classes``."""
@@ -96,13 +107,7 @@ def discharges(labelled_stays: DataFrame) -> DataFrame:
 def readmission_base(encounters: DataFrame) -> DataFrame:
     """The labelled cohort: one row per finished acute encounter."""
     return discharges(with_readmission(acute(encounters))).select(
-        "encounter_id",
-        "patient_id",
-        "start_time",
-        "stop_time",
-        "encounterclass",
-        "reasoncode",
-        "total_claim_cost",
+        *STAY_COLUMNS,
         "prior_visits",
         "next_admission_date",
         "length_of_stay",

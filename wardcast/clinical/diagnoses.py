@@ -140,6 +140,7 @@ def comorbidity_sets(
 
     common_codes = diagnosed.groupBy("code").count().where(F.col("count") >= min_support)
     readmitted = readmission_base(encounters).groupBy("patient_id").agg(F.max(LABEL).alias(LABEL))
+    # A basket holds only common codes, of which there are few, however many the patient has.
     baskets = (
         splittable_join(diagnosed, common_codes, "code", "left_semi")
         .groupBy("patient_id")

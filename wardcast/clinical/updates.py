@@ -7,7 +7,7 @@ id, so messages may be resent, reordered and split into batches freely.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.clinical.cohort import acute
+from wardcast.clinical.cohort import STAY_COLUMNS, acute
 from wardcast.clinical.matrix import CareSummaries, feature_matrix
 from wardcast.operators.keyed import differences, last_per_key, newer_than_stored
 from wardcast.sources.schemas import ENCOUNTERS
@@ -37,23 +37,18 @@ def encounter_changes(messages: DataFrame, known: DataFrame) -> DataFrame:
 def matrix_changes(
     matrix: DataFrame,
     encounters: DataFrame,
-    changes: DataFrame,
+    history: DataFrame,
     patients: DataFrame,
     care: CareSummaries,
 ) -> DataFrame:
-    """The rows to upsert in ``matrix``, or marked ``removed``, once ``changes`` reach encounters.
+    """The rows to upsert in ``matrix``, or marked ``removed``, for it to match ``encounters``.
 
-    A changed stay can alter the label and visit count of its neighbours, so the timelines of the
-    patients it belonged to before and after are rebuilt. No other patient is looked at.
+    ``history`` has the old and the new rows of the encounters that have changed. A changed stay can
+    alter the label and visit count of its neighbours, so the timelines of the patients it belonged
+    to before and after are rebuilt. No other patient is looked at.
     """
-    replaced = encounters.join(changes, "encounter_id", "semi")
-    kept = encounters.join(changes, "encounter_id", "anti")
-    arrived = changes.where(~F.col("voided")).select(*ENCOUNTERS.names)
-    affected = materialize(
-        acute(replaced.unionByName(arrived)).select("patient_id").distinct(), "affected-patients"
-    )
-    stays = materialize(
-        acute(kept.unionByName(arrived)).join(affected, "patient_id", "semi"), "affected-stays"
-    )
+    affected = materialize(acute(history).select("patient_id").distinct(), "affected-patients")
+    stays = acute(encounters).join(affected, "patient_id", "semi").select(*STAY_COLUMNS)
+    stays = materialize(stays, "affected-stays")
     rebuilt = feature_matrix(patients, stays, care.limited_to(stays))
     return differences(matrix.join(affected, "patient_id", "semi"), rebuilt, ["encounter_id"])

@@ -10,7 +10,8 @@ _LEADING_NUMBER = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
 
 def mentions(text: Column | str, term: str) -> Column:
     """Whether ``term`` occurs anywhere in the text, ignoring the case of ASCII letters only."""
-    return F.rlike(text, F.lit("(?i)" + re.escape(term)))
+    # The length is known without decoding the text, and spares most rows the search.
+    return (F.octet_length(text) >= len(term)) & F.rlike(text, F.lit("(?i)" + re.escape(term)))
 
 
 def leading_number(text: Column | str) -> Column:

@@ -129,6 +129,7 @@ class GroupOrder:
             return cls(tuple(keys), tuple(order))
 
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
+        # The limit is twice the most that can be expected. Fewer cuts only mean larger slices.
         cuts = (
             rows.select(*keys, *order)
             .sample(fraction=stride / slice_rows, seed=0)

@@ -74,8 +74,10 @@ def build_feature_views(
 
     base, burden, measured, drugs = run_together(spark, [partial(store, n) for n in _MATRIX_PARTS])
     patients = read_table(spark, data_dir, "patients")
+    in_place = output.home == Warehouse(spark, data_dir).home
     output.table(MATRIX_VIEW).replace(
-        matrix.assemble_matrix(base.join(burden, "encounter_id"), patients, measured, drugs)
+        matrix.assemble_matrix(base.join(burden, "encounter_id"), patients, measured, drugs),
+        encounters_revision=output.table("encounters").revision() if in_place else 0,
     )
 
     output.register_views(*FEATURE_VIEWS)
@@ -99,13 +101,12 @@ def care_summaries(spark: SparkSession, data_dir: str) -> matrix.CareSummaries:
 def current_matrix(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = matrix.MATRIX_COLUMNS
 ) -> DataFrame:
-    """The matrix stored in ``data_dir`` if there is one, else computed from the tables there.
+    """The matrix stored in ``data_dir`` if it is up to date, else computed from the tables.
 
     Conditions, observations and medications are read only if one of the ``columns`` needs them.
     """
-    stored = Warehouse(spark, data_dir).table(MATRIX_VIEW)
-    if stored.exists():
-        return stored.read().select(*columns)
+    if _has_current_matrix(spark, data_dir):
+        return read_table(spark, data_dir, MATRIX_VIEW).select(*columns)
     if set(columns) & set(matrix.CARE_COLUMNS):
         return ml_feature_matrix(spark, data_dir).select(*columns)
     patients = read_table(spark, data_dir, "patients")
@@ -115,9 +116,8 @@ def current_matrix(
 def dated_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current matrix with each row's ``discharge_date``."""
     patients, encounters = read_tables(spark, data_dir, "patients", "encounters")
-    stored = Warehouse(spark, data_dir).table(MATRIX_VIEW)
-    if stored.exists():
-        return matrix.with_discharge_date(stored.read(), encounters)
+    if _has_current_matrix(spark, data_dir):
+        return matrix.with_discharge_date(read_table(spark, data_dir, MATRIX_VIEW), encounters)
     columns = [*matrix.MATRIX_COLUMNS, "discharge_date"]
     return matrix.feature_matrix(patients, encounters, care_summaries(spark, data_dir), columns)
 
@@ -133,3 +133,10 @@ def register_views(spark: SparkSession, data_dir: str) -> None:
     if set(CLINICAL_TABLES) <= set(present):
         for name in FEATURE_VIEWS.keys() - present:
             FEATURE_VIEWS[name](spark, data_dir).createOrReplaceTempView(name)
+
+
+def _has_current_matrix(spark: SparkSession, data_dir: str) -> bool:
+    """Whether a matrix is stored, and the encounters stored beside it have not changed since."""
+    source = Warehouse(spark, data_dir)
+    stored, encounters = source.table(MATRIX_VIEW), source.table("encounters")
+    return stored.note("encounters_revision") == encounters.revision()

@@ -9,9 +9,8 @@ from wardcast.clinical.risk import PREDICTION_ORDER, usable
 from wardcast.clinical.updates import encounter_changes, matrix_changes
 from wardcast.operators.keyed import last_per_key, newer_than_stored
 from wardcast.plans.features import MATRIX_VIEW, care_summaries
-from wardcast.sources.scratch import materialize
-from wardcast.sources.versions import StoredTable
-from wardcast.sources.warehouse import Warehouse, read_table, read_tables
+from wardcast.sources.tables import StoredTable
+from wardcast.sources.warehouse import Warehouse, read_table
 
 _KEY = ["encounter_id"]
 
@@ -24,6 +23,7 @@ def merge_encounter_updates(
     output = Warehouse.for_output(spark, output_dir)
     table = stored_encounters(data_dir, output)
     apply_messages(table, read_table(spark, data_dir, "encounter_updates"))
+    table.compact_if_due()
     return output.read("encounters")
 
 
@@ -33,20 +33,16 @@ def refresh_feature_matrix(
 ) -> DataFrame:
     """Apply the update messages to the stored encounters and to the stored matrix alike.
 
-    Only rows that change are written. The matrix goes first: until the encounters record the
-    messages as applied, a repeated run finds the same patients to rebuild.
+    Only the matrix rows that change are written. Messages that another job has merged into the
+    stored encounters in the meantime are caught up with too.
     """
     output = Warehouse.for_output(spark, output_dir)
     encounters, matrix = stored_encounters(data_dir, output), output.table(MATRIX_VIEW)
-    patients, messages = read_tables(spark, data_dir, "patients", "encounter_updates")
-    care = care_summaries(spark, data_dir)
-    before = output.read("encounters")
-    if not matrix.exists():
-        matrix.replace(feature_matrix(patients, before, care))
-
-    changes = materialize(encounter_changes(messages, encounters.read_with_deleted()), "changes")
-    matrix.merge(matrix_changes(matrix.read(), before, changes, patients, care), _KEY, "removed")
-    encounters.merge(changes, _KEY, deleted="voided")
+    catch_up_matrix(data_dir, output)
+    apply_messages(encounters, read_table(spark, data_dir, "encounter_updates"))
+    catch_up_matrix(data_dir, output)
+    encounters.compact_if_due()
+    matrix.compact_if_due()
     return matrix.read()
 
 
@@ -63,6 +59,7 @@ def upsert_current_predictions(
     in_newest_run = F.col("scored_at") == predictions.agg(F.max("scored_at")).scalar()
     apply_prediction_load(table, predictions.where(in_newest_run))
     apply_prediction_load(table, predictions.where(~in_newest_run))
+    table.compact_if_due()
     return table.read()
 
 
@@ -80,6 +77,27 @@ def apply_messages(encounters: StoredTable, messages: DataFrame) -> None:
     encounters.merge(changes, _KEY, deleted="voided")
 
 
+def catch_up_matrix(data_dir: str, output: Warehouse) -> None:
+    """Make the stored matrix match the stored encounters; the other tables are in ``data_dir``.
+
+    The matrix notes which revision of the encounters it matches. It is built whole only the first
+    time, and when the encounters no longer tell what has changed since, as after a new load.
+    """
+    encounters, matrix = output.table("encounters"), output.table(MATRIX_VIEW)
+    revision, matched = encounters.revision(), matrix.note("encounters_revision") or 0
+    if matched == revision:
+        return
+
+    patients, current = read_table(output.spark, data_dir, "patients"), output.read("encounters")
+    care = care_summaries(output.spark, data_dir)
+    history = encounters.history_since(matched)
+    if history is None:
+        matrix.replace(feature_matrix(patients, current, care), encounters_revision=revision)
+    else:
+        changes = matrix_changes(matrix.read(), current, history, patients, care)
+        matrix.merge(changes, _KEY, deleted="removed", encounters_revision=revision)
+
+
 def apply_prediction_load(current: StoredTable, load: DataFrame) -> None:
     """Store each encounter's newest prediction of a load, unless a newer one is stored already."""
     incoming = usable(load).select(*_KEY, *[name for name in load.columns if name not in _KEY])

@@ -12,7 +12,8 @@ from wardcast.sources.folders import Location
 from wardcast.sources.reports import CsvReport
 from wardcast.sources.schemas import SCHEMAS
 from wardcast.sources.scratch import scratch_folder
-from wardcast.sources.versions import StoredTable, Versions
+from wardcast.sources.tables import StoredTable
+from wardcast.sources.versions import Versions
 
 
 class Warehouse:
@@ -25,7 +26,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.home = Location(spark, str(folder))
+        self.home = Location(spark, str(folder).rstrip("/"))
 
     @classmethod
     def for_output(cls, spark: SparkSession, folder: str | None) -> Warehouse:
@@ -63,7 +64,8 @@ class Warehouse:
         """The files delivered as ``<name>.parquet``, as a stream in order of arrival."""
         if not self.delivered(name).exists():
             raise FileNotFoundError(self.delivered(name).path)
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # By default the source skips a file whose date is a week older than the newest one's.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if max_files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         # The file source insists on a folder unless the path is a pattern, hence the braces.

@@ -8,7 +8,7 @@ from wardcast.clinical.cohort import TIMELINE_ORDER, acute, readmission_pairs
 from wardcast.functions.times import days_between, utc_date
 from wardcast.operators.keyed import differences, last_per_key, splittable_join
 from wardcast.sources.scratch import materialize
-from wardcast.sources.versions import StoredTable
+from wardcast.sources.tables import StoredTable
 from wardcast.sources.warehouse import Warehouse
 from wardcast.streaming.runner import Pace, for_each_batch, run_streams
 
@@ -42,6 +42,7 @@ def stream_daily_admissions(
     )
     admissions = reports.groupBy("encounter_id").agg(
         F.min_by(admission, F.struct("sent_at", "message_id")).alias("first"),
+        # However many messages a stay has, the calendar bounds the days that they name.
         F.collect_set(utc_date("start_time")).alias("days_named"),
     )
     firsts = output.table("first_admission_reports")

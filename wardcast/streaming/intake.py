@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.catalog import job
-from wardcast.plans.maintenance import apply_messages, stored_encounters
+from wardcast.plans.features import MATRIX_VIEW
+from wardcast.plans.maintenance import apply_messages, catch_up_matrix, stored_encounters
 from wardcast.sources.export_lines import records, typed_rows
 from wardcast.sources.schemas import CLINICAL_TABLES, ENCOUNTERS, EXPORT_LINES
 from wardcast.sources.warehouse import Warehouse
@@ -62,3 +63,25 @@ def stream_merge_encounters(
     if "last_message_id" not in current.columns:
         current = current.withColumn("last_message_id", F.lit(None).cast("long"))
     return current.select(*ENCOUNTERS.names, "last_message_id")
+
+
+@job
+def stream_refresh_feature_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Keep both the stored encounters and the stored matrix current from arriving messages.
+
+    It takes the place of :func:`stream_merge_encounters`, since a table has one writer at a time.
+    Each batch scans the clinical tables for its patients, so an hourly pace suits it.
+    """
+    output = Warehouse.for_output(spark, output_dir)
+    encounters = stored_encounters(data_dir, output)
+    catch_up_matrix(data_dir, output)
+
+    def refresh(batch: DataFrame, _: int) -> None:
+        apply_messages(encounters, batch)
+        catch_up_matrix(data_dir, output)
+
+    messages = Warehouse(spark, data_dir).stream("encounter_updates", pace.max_files_per_batch)
+    run_streams({MATRIX_VIEW: for_each_batch(messages, refresh)}, output, pace)
+    return output.read(MATRIX_VIEW)

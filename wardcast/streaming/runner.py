@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardcast.sources.scratch import materialize, short_lived_scratch
-from wardcast.sources.versions import StoredTable
+from wardcast.sources.tables import StoredTable
 from wardcast.sources.warehouse import Warehouse
 
 _POLL_SECONDS = 1
