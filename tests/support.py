@@ -54,8 +54,10 @@ def deliver(folder: Path | str, table: str, rows: Rows) -> Path:
     home = Path(folder) / f"{table}.parquet"
     home.mkdir(parents=True, exist_ok=True)
     file = home / f"part-{len(list(home.iterdir())):05d}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[table])), file)
-    return file
+    # Spark ignores names that start with a dot, so a running stream never sees half a file.
+    draft = home / ".draft"
+    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[table])), draft)
+    return draft.rename(file)
 
 
 def write_tables(folder: Path, **tables: Rows) -> str:

@@ -83,7 +83,7 @@ def test_the_interval_is_close_to_that_of_drawing_patients_one_by_one(spark, as_
     # A patient's three rows are alike, so resampling rows instead would give a narrower interval.
     scores, labels = (np.repeat(values, 3) for values in noisy_scores(200, seed=4))
     rows = scored_rows(spark, mixed=(scores, labels), all_negative=(scores[:9], np.zeros(9)))
-    [(_, area, lower, upper)] = tuples(evaluation.roc_auc_intervals(rows, 400, confidence=0.95))
+    [(_, area, lower, upper)] = tuples(evaluation.roc_auc_intervals(rows, 401, confidence=0.95))
 
     draws = 3 * np.random.default_rng(5).integers(200, size=(3_000, 200))
     bounds = np.percentile([pairwise_auc(scores[d], labels[d]) for d in draws], [2.5, 97.5])
@@ -91,10 +91,12 @@ def test_the_interval_is_close_to_that_of_drawing_patients_one_by_one(spark, as_
     assert [lower, upper] == pytest.approx(bounds, abs=0.12 * np.ptp(bounds))
 
 
-def test_resamples_draw_each_cluster_once_on_average_and_independently():
-    draws = poisson_draws(np.arange(-10_000, 10_000), resamples=10)
-    assert draws.mean(axis=0) == pytest.approx(np.ones(10), abs=0.04)
-    assert np.cov(draws.T) == pytest.approx(np.eye(10), abs=0.06)
+def test_resamples_are_uncorrelated_and_give_every_cluster_the_same_counts():
+    hashes = np.random.default_rng(6).integers(-(2**63), 2**63, size=20_000)
+    draws = poisson_draws(hashes, resamples=401)
+    assert draws.mean(axis=0) == pytest.approx(np.ones(401), abs=0.04)
+    assert np.abs(np.cov(draws.T) - np.eye(401)).max() < 0.06
+    assert (np.sort(draws) == np.sort(draws[0])).all()
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])

@@ -1,13 +1,27 @@
 """Training with the default settings once, and everything that uses the saved models."""
 
 import json
+import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, by_key, deliver, pairwise_auc, tuples
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    day,
+    deliver,
+    pairwise_auc,
+    stay,
+    stopping,
+    tuples,
+    write_tables,
+)
 from wardcast.clinical.cohort import LABEL
 from wardcast.ml.registry import ModelRegistry
 from wardcast.plans.preparation import folded_matrix
@@ -81,7 +95,28 @@ def test_streamed_discharges_score_once_and_as_in_the_batch(
         rows = pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist()
         deliver(tmp_path, name, rows[1::2])
         deliver(tmp_path, name, rows[::2])
-    file_by_file = Pace(max_files_per_batch=1)
-    for _ in range(2):
-        streamed = stream_score_discharges(spark, str(tmp_path), output_dir, file_by_file)
-        assert_same_rows(streamed, predictions)
+    run = partial(stream_score_discharges, spark, str(tmp_path), output_dir)
+
+    with stopping(after_writes=1):
+        run(Pace(max_files_per_batch=1))
+    assert_same_rows(run(Pace(max_files_per_batch=1)), predictions)
+
+
+def test_a_running_stream_scores_a_discharge_that_came_after_its_start(
+    spark, output_dir, summary, tmp_path
+):
+    shutil.copytree(Path(output_dir) / "models", tmp_path / "models")
+    folder = write_tables(tmp_path, patients=[{"patient_id": "a"}])
+    with ThreadPoolExecutor(1) as background:
+        live = Pace(interval="1 second")
+        running = background.submit(stream_score_discharges, spark, folder, folder, live)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                deliver(folder, "encounters", [stay("new", "a", 0, 1)])
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert by_key(running.result(), "encounter_id", "discharge_date") == {"new": day(1)}

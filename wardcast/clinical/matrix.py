@@ -8,11 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.clinical.cohort import LABEL, acute, discharges, with_readmission
+from wardcast.clinical.cohort import LABEL, STAY_COLUMNS, acute, discharges, with_readmission
 from wardcast.clinical.diagnoses import burden_changes, burden_measures, with_disease_flags
 from wardcast.clinical.prescriptions import medications_by_encounter, with_medication_count
 from wardcast.clinical.vitals import vitals_by_encounter
 from wardcast.functions.times import age_in_years
+from wardcast.sources.scratch import materialize
 
 # The columns that come from conditions, observations and medications.
 CARE_COLUMNS = (
@@ -44,6 +45,8 @@ MATRIX_COLUMNS = (
     "healthcare_coverage",
     LABEL,
 )
+# The date is no feature, but predictions carry it.
+DATED_COLUMNS = (*MATRIX_COLUMNS, "discharge_date")
 
 
 @dataclass(frozen=True)
@@ -79,15 +82,25 @@ def feature_matrix(
     care: CareSummaries,
     columns: Sequence[str] = MATRIX_COLUMNS,
 ) -> DataFrame:
-    """Build the matrix. Condition burden and the label share one sort of the timelines.
-
-    ``columns`` may also name ``discharge_date``, which is no feature and so not part of the matrix.
-    """
+    """Build the matrix. Condition burden and the label share one sort of the timelines."""
     stays = with_readmission(acute(encounters), care.burden_changes, **burden_measures())
     cohort = discharges(with_disease_flags(stays))
     return assemble_matrix(cohort, patients, care.vitals, care.medication_counts, columns)
 
 
+def matrix_of_patients(
+    chosen: DataFrame,
+    patients: DataFrame,
+    encounters: DataFrame,
+    care: CareSummaries,
+    columns: Sequence[str] = MATRIX_COLUMNS,
+) -> DataFrame:
+    """The matrix rows of the ``chosen`` patient ids, built from their records alone."""
+    stays = acute(encounters).join(chosen, "patient_id", "semi").select(*STAY_COLUMNS)
+    stays = materialize(stays, "chosen-stays")
+    return feature_matrix(patients, stays, care.limited_to(stays), columns)
+
+
 def assemble_matrix(
     cohort: DataFrame,
     patients: DataFrame,

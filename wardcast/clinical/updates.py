@@ -7,8 +7,8 @@ id, so messages may be resent, reordered and split into batches freely.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.clinical.cohort import STAY_COLUMNS, acute
-from wardcast.clinical.matrix import CareSummaries, feature_matrix
+from wardcast.clinical.cohort import acute
+from wardcast.clinical.matrix import CareSummaries, matrix_of_patients
 from wardcast.operators.keyed import differences, last_per_key, newer_than_stored
 from wardcast.sources.schemas import ENCOUNTERS
 from wardcast.sources.scratch import materialize
@@ -48,7 +48,5 @@ def matrix_changes(
     to before and after are rebuilt. No other patient is looked at.
     """
     affected = materialize(acute(history).select("patient_id").distinct(), "affected-patients")
-    stays = acute(encounters).join(affected, "patient_id", "semi").select(*STAY_COLUMNS)
-    stays = materialize(stays, "affected-stays")
-    rebuilt = feature_matrix(patients, stays, care.limited_to(stays))
+    rebuilt = matrix_of_patients(affected, patients, encounters, care)
     return differences(matrix.join(affected, "patient_id", "semi"), rebuilt, ["encounter_id"])

@@ -17,7 +17,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SEGMENT_SCHEMA = "resample int, score double, positives long, negatives long, lead double"
 _ORIGINAL = 0
-_LEVELS = 1 << 16
 
 
 def roc_auc_interval(
@@ -67,17 +66,20 @@ def roc_auc_interval(
 
 
 def poisson_draws(hashes: np.ndarray, resamples: int) -> np.ndarray:
-    """How often each resample draws the cluster with each hash: Poisson counts with mean 1."""
-    # SplitMix64 gives four 16-bit uniform numbers per step.
-    steps = np.arange(1, math.ceil(resamples / 4) + 1, dtype=np.uint64)
-    bits = hashes.astype(np.uint64)[:, None] + steps * np.uint64(0x9E3779B97F4A7C15)
-    bits = (bits ^ (bits >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    bits = (bits ^ (bits >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    uniform = (bits ^ (bits >> np.uint64(31))).view(np.uint16)[:, :resamples]
+    """How often each resample draws the cluster with each hash: Poisson counts with mean 1.
 
+    The draws are balanced. Every cluster goes once through the same quantiles of the distribution,
+    from a start and in strides that its hash picks. A dominant cluster thus cannot sway the
+    interval by a few lucky draws. A prime number of resamples offers the most strides.
+    """
+    steps = np.arange(resamples)
     cumulative = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
-    count_at = np.searchsorted(cumulative, (np.arange(_LEVELS) + 0.5) / _LEVELS)
-    return count_at.astype(np.int8)[uniform]
+    counts = np.searchsorted(cumulative, (steps + 0.5) / resamples).astype(np.int8)
+
+    strides = steps[np.gcd(steps, resamples) == 1]
+    choice, start = np.divmod(hashes, resamples)
+    walks = (np.outer(strides, steps) % resamples).astype(np.int32)
+    return np.tile(counts, 2)[walks[choice % len(strides)] + start.astype(np.int32)[:, None]]
 
 
 def _segments(rows: pd.DataFrame, resamples: int) -> pd.DataFrame:

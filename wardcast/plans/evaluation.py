@@ -64,7 +64,7 @@ def subgroup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def bootstrap_roc_auc(
-    spark: SparkSession, data_dir: str, resamples: int = 400, confidence: float = 0.95
+    spark: SparkSession, data_dir: str, resamples: int = 401, confidence: float = 0.95
 ) -> DataFrame:
     """Each version's ROC-AUC with a confidence interval from resampling its patients."""
     return evaluation.roc_auc_intervals(_scored(spark, data_dir), resamples, confidence)

@@ -66,19 +66,18 @@ def build_feature_views(
     The views are stored as tables, so that training and scoring do not scan the observations again.
     They are also registered for ``spark.sql`` in this session.
     """
-    output = Warehouse.for_output(spark, output_dir)
+    source, output = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
+    # A matrix is kept in step only with encounters that are stored in the same folder.
+    revision = source.table("encounters").revision() if source.home == output.home else 0
 
     def store(name: str) -> DataFrame:
         output.table(name).replace(_MATRIX_PARTS[name](spark, data_dir))
         return output.read(name)
 
     base, burden, measured, drugs = run_together(spark, [partial(store, n) for n in _MATRIX_PARTS])
-    patients = read_table(spark, data_dir, "patients")
-    in_place = output.home == Warehouse(spark, data_dir).home
-    output.table(MATRIX_VIEW).replace(
-        matrix.assemble_matrix(base.join(burden, "encounter_id"), patients, measured, drugs),
-        encounters_revision=output.table("encounters").revision() if in_place else 0,
-    )
+    stays = base.join(burden, "encounter_id")
+    assembled = matrix.assemble_matrix(stays, source.read("patients"), measured, drugs)
+    output.table(MATRIX_VIEW).replace(assembled, encounters_revision=revision)
 
     output.register_views(*FEATURE_VIEWS)
     stored = output.read(MATRIX_VIEW)
@@ -118,14 +117,14 @@ def dated_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     patients, encounters = read_tables(spark, data_dir, "patients", "encounters")
     if _has_current_matrix(spark, data_dir):
         return matrix.with_discharge_date(read_table(spark, data_dir, MATRIX_VIEW), encounters)
-    columns = [*matrix.MATRIX_COLUMNS, "discharge_date"]
-    return matrix.feature_matrix(patients, encounters, care_summaries(spark, data_dir), columns)
+    care = care_summaries(spark, data_dir)
+    return matrix.feature_matrix(patients, encounters, care, matrix.DATED_COLUMNS)
 
 
 def register_views(spark: SparkSession, data_dir: str) -> None:
     """Make the folder's tables and the five feature views readable by name in ``spark.sql``.
 
-    A view that has not been stored is computed from the tables whenever it is queried.
+    A stored view shows its last build. Any other is computed from the tables when it is queried.
     """
     source = Warehouse(spark, data_dir)
     present = [name for name in (*SCHEMAS, *FEATURE_VIEWS) if source.has(name)]

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.catalog import job
+from wardcast.clinical.cohort import acute
+from wardcast.clinical.matrix import DATED_COLUMNS, matrix_of_patients
 from wardcast.clinical.risk import (
     HIGH_RISK,
     PREDICTION_ORDER,
@@ -14,21 +16,18 @@ from wardcast.clinical.risk import (
 )
 from wardcast.ml.registry import predictions
 from wardcast.operators.keyed import first_per_key
-from wardcast.plans.features import dated_matrix
+from wardcast.plans.features import care_summaries
 from wardcast.plans.scoring import deployed_model
 from wardcast.sources.scratch import materialize
 from wardcast.sources.warehouse import Warehouse, read_tables
-from wardcast.streaming.runner import (
-    Pace,
-    append_to,
-    appended,
-    for_each_batch,
-    merge_into,
-    run_streams,
-)
+from wardcast.streaming.runner import Pace, for_each_batch, merge_into, run_streams
 
 LIVE_PREDICTIONS = "live_predictions"
 
+_PREDICTIONS_SCHEMA = (
+    "encounter_id string, patient_id string, discharge_date timestamp, "
+    "predicted_readmission_class int, readmission_risk_score double, model_version string"
+)
 _ALERTS_SCHEMA = (
     "encounter_id string, prediction_id long, patient_id string, readmission_risk_score double, "
     "scored_at timestamp, organization string, encounterclass string, county string"
@@ -41,16 +40,23 @@ def stream_score_discharges(
 ) -> DataFrame:
     """Score arriving discharges with the saved trees and append the predictions.
 
-    The features come from the tables as they stand when the job starts; an encounter without a
-    matrix row is skipped.
+    Each batch builds the features of its own patients from the tables as they stand by then. An
+    encounter without a matrix row is skipped.
     """
-    output = Warehouse.for_output(spark, output_dir)
+    source, output = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
     model = deployed_model(spark, data_dir, output_dir)
-    features = materialize(dated_matrix(spark, data_dir), "matrix")
-    arrivals = Warehouse(spark, data_dir).stream("encounters", pace.max_files_per_batch)
-    scored = predictions(model, arrivals.select("encounter_id").join(features, "encounter_id"))
-    run_streams({LIVE_PREDICTIONS: append_to(scored, output, LIVE_PREDICTIONS)}, output, pace)
-    return appended(scored, output, LIVE_PREDICTIONS)
+    scored = output.table(LIVE_PREDICTIONS, _PREDICTIONS_SCHEMA)
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        chosen = materialize(batch.select("patient_id").distinct(), "arriving-patients")
+        tables = source.read("patients"), source.read("encounters"), care_summaries(spark, data_dir)
+        rows = matrix_of_patients(chosen, *tables, DATED_COLUMNS)
+        scored.append(predictions(model, rows.join(batch, "encounter_id", "semi")), batch_id)
+
+    stays = acute(source.stream("encounters", pace.max_files_per_batch))
+    finished = stays.dropna(subset=["patient_id", "stop_time"]).select("encounter_id", "patient_id")
+    run_streams({LIVE_PREDICTIONS: for_each_batch(finished, score)}, output, pace)
+    return scored.read()
 
 
 @job
@@ -59,7 +65,6 @@ def stream_high_risk_alerts(
 ) -> DataFrame:
     """Keep one alert per encounter, from its earliest prediction of 0.80 or more."""
     output = Warehouse.for_output(spark, output_dir)
-    encounters, patients = read_tables(spark, data_dir, "encounters", "patients")
     risky = high_risk(usable(_arriving_predictions(spark, data_dir, pace)))
     earliest = first_per_key(
         risky.select("encounter_id", "prediction_id", "patient_id", SCORE, "scored_at"),
@@ -69,6 +74,7 @@ def stream_high_risk_alerts(
     alerts = output.table("high_risk_alerts", _ALERTS_SCHEMA)
 
     def raise_alerts(batch: DataFrame, _: int) -> None:
+        encounters, patients = read_tables(spark, data_dir, "encounters", "patients")
         # Narrowing the tables to the batch first spares a small batch from shuffling them.
         stays = encounters.join(batch, "encounter_id", "semi")
         people = patients.join(batch.select("patient_id").distinct(), "patient_id", "semi")
