@@ -5,8 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import odd_tables
-from tests.support import settings, write_tables
-from wardcast.operators.ordered import MIN_SLICE_ROWS_SETTING
+from tests.support import AS_AT_SCALE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -48,12 +47,5 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_at_scale(spark):
-    """Treat small tables like huge ones: slice groups, shuffle every join, keep all partitions."""
-    large = {
-        MIN_SLICE_ROWS_SETTING: 12,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-        "spark.sql.execution.arrow.maxRecordsPerBatch": 16,
-    }
-    with settings(spark, large):
+    with settings(spark, AS_AT_SCALE):
         yield

@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from wardcast.definitions import sql_definition
 from wardcast.ml.models import Boosting
+from wardcast.operators.ordered import MIN_SLICE_ROWS_SETTING
 from wardcast.session import small_table
 from wardcast.sources.folders import Location
 from wardcast.sources.schemas import SCHEMAS
@@ -27,6 +28,14 @@ Rows = Sequence[Mapping[str, Any]]
 
 FEW_TREES = Boosting(rounds=4)
 
+# Treat small tables like huge ones: slice groups, shuffle every join, keep all partitions.
+AS_AT_SCALE = {
+    MIN_SLICE_ROWS_SETTING: 12,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 16,
+}
+
 
 def day(number: float) -> datetime:
     """The instant ``number`` days after the start of 2020."""

@@ -1,10 +1,11 @@
 """Every job that has a plain SQL definition must return what DuckDB makes of it."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
 
-from tests.support import FEW_TREES, assert_same_rows, defined_result, settings
+from tests.support import AS_AT_SCALE, FEW_TREES, assert_same_rows, defined_result, settings
 from wardcast.catalog import all_jobs
 from wardcast.definitions import is_defined
 
@@ -12,17 +13,32 @@ JOBS = all_jobs()
 # What this job returns are row counts, on which the number of trees has no bearing.
 JOBS["run_all_stages"] = partial(JOBS["run_all_stages"], boosting=FEW_TREES)
 
-pytestmark = pytest.mark.parametrize("name", [name for name in JOBS if is_defined(name)])
+# The fixture that gives each set of tables, and the settings that the jobs run under.
+TABLES = {
+    "sample_dir": {},
+    "odd_dir": AS_AT_SCALE | {"spark.sql.session.timeZone": "America/St_Johns"},
+    "empty_dir": {},
+}
 
 
-def test_sample_tables(spark, sample_dir, name):
-    assert_same_rows(JOBS[name](spark, sample_dir), defined_result(name, sample_dir))
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run a few at a time because small jobs leave most cores idle."""
+    folders = {tables: request.getfixturevalue(tables) for tables in TABLES}
 
+    def compare(tables: str, name: str) -> None:
+        session, data_dir = spark.newSession(), folders[tables]
+        with settings(session, TABLES[tables]):
+            assert_same_rows(JOBS[name](session, data_dir), defined_result(name, data_dir))
 
-def test_odd_rows_in_sliced_groups_and_another_time_zone(spark, odd_dir, as_at_scale, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
-        assert_same_rows(JOBS[name](spark, odd_dir), defined_result(name, odd_dir))
+    selected = [test.callspec.params for test in request.session.items if test.path == request.path]
+    cases = [(case["tables"], case["name"]) for case in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-def test_empty_tables(spark, empty_dir, name):
-    assert_same_rows(JOBS[name](spark, empty_dir), defined_result(name, empty_dir))
+@pytest.mark.parametrize("name", [name for name in JOBS if is_defined(name)])
+@pytest.mark.parametrize("tables", TABLES)
+def test_job_matches_its_definition(comparisons, tables, name):
+    comparisons[tables, name].result()
