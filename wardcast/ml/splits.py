@@ -12,45 +12,30 @@ TEST_SHARE = 0.2
 _BUCKET_DIGITS = 3
 
 
-def held_out(rows: DataFrame, share: float, seed: int) -> Column:
-    """A condition that holds for exactly ``share`` of each label's rows, to the nearest row.
+def with_bucket(rows: DataFrame, seed: int = SEED) -> DataFrame:
+    """Add the bucket that :func:`with_fold` goes by. Rows stored with it need no digests later."""
+    if _bucket_name(seed) in rows.columns:
+        return rows
+    return rows.withColumn(_bucket_name(seed), F.left(_digest(seed), F.lit(_BUCKET_DIGITS)))
 
-    Rows are ordered by the MD5 digest of their id and the seed, but they are never sorted. Counting
-    them per bucket of digests shows which bucket holds a label's last held-out row, and only that
-    bucket is ranked. Applying the condition then needs no shuffle.
-    """
-    digest = F.md5(F.concat("encounter_id", F.lit(f":{seed}")))
-    ids = rows.select(LABEL, "encounter_id", F.left(digest, F.lit(_BUCKET_DIGITS)).alias("bucket"))
-
-    buckets = Window.partitionBy(LABEL)
-    wanted = _held_out_rows(F.sum("count").over(buckets), share)
-    in_earlier_buckets = F.sum("count").over(buckets.orderBy("bucket")) - F.col("count")
-    last_buckets = (
-        ids.groupBy(LABEL, "bucket")
-        .count()
-        .withColumn("taken", wanted - in_earlier_buckets)
-        .where(F.col("taken").between(1, F.col("count")))
-    )
-    by_digest = Window.partitionBy(LABEL, "bucket").orderBy("digest", "encounter_id")
-    # There is one last bucket, and one last row, per label.
-    last_rows = (
-        ids.join(F.broadcast(last_buckets), [LABEL, "bucket"])
-        .withColumn("digest", digest)
-        .withColumn("place", F.row_number().over(by_digest))
-        .where(F.col("place") == F.col("taken"))
-    )
 
-    condition = F.lit(False)
-    for last in last_rows.collect():
-        boundary = F.struct(F.lit(last.digest), F.lit(last.encounter_id))
-        condition |= (F.col(LABEL) == last[LABEL]) & (F.struct(digest, "encounter_id") <= boundary)
-    return condition
+def with_fold(matrix: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+    """Add ``fold``: ``'test'`` for that share of each label, to the nearest row, else ``'train'``.
 
+    The test rows are the first by the MD5 digest of their id and the seed, but the rows are never
+    sorted. Only each label's last test row is looked up; the others are compared with it in place.
+    """
+    rows, bucket = with_bucket(matrix, seed), F.col(_bucket_name(seed))
+    place = F.struct(_digest(seed).alias("digest"), "encounter_id")
+    ids = rows.select(LABEL, bucket.alias("bucket"), "encounter_id")
 
-def with_fold(matrix: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """Add ``fold``, ``'train'`` or ``'test'``, keeping each label's share in both."""
-    in_test = held_out(matrix, test_share, seed)
-    return matrix.withColumn("fold", F.when(in_test, "test").otherwise("train"))
+    in_test = F.lit(False)
+    for last in _last_test_rows(ids, place, test_share).collect():
+        within_bucket = place <= F.struct(*map(F.lit, last.place))
+        reached = F.when(bucket == last.bucket, within_bucket).otherwise(bucket < last.bucket)
+        in_test |= (F.col(LABEL) == last[LABEL]) & reached
+    fold = F.when(in_test, "test").otherwise("train")
+    return rows.withColumn("fold", fold).drop(_bucket_name(seed))
 
 
 def in_fold(rows: DataFrame, fold: str) -> DataFrame:
@@ -85,5 +70,33 @@ def class_weights(rows: DataFrame, test_share: float = 0.0) -> DataFrame:
     )
 
 
+def _last_test_rows(rows: DataFrame, place: Column, share: float) -> DataFrame:
+    """At most one row per label. Counts per bucket say where it is; only that bucket is ranked."""
+    buckets = Window.partitionBy(LABEL)
+    wanted = _held_out_rows(F.sum("count").over(buckets), share)
+    in_earlier_buckets = F.sum("count").over(buckets.orderBy("bucket")) - F.col("count")
+    last_bucket_per_label = (
+        rows.groupBy(LABEL, "bucket")
+        .count()
+        .withColumn("taken", wanted - in_earlier_buckets)
+        .where(F.col("taken").between(1, F.col("count")))
+    )
+    by_place = Window.partitionBy(LABEL, "bucket").orderBy("place")
+    return (
+        rows.join(F.broadcast(last_bucket_per_label), [LABEL, "bucket"])
+        .withColumn("place", place)
+        .withColumn("rank", F.row_number().over(by_place))
+        .where(F.col("rank") == F.col("taken"))
+    )
+
+
+def _digest(seed: int) -> Column:
+    return F.md5(F.concat("encounter_id", F.lit(f":{seed}")))
+
+
+def _bucket_name(seed: int) -> str:
+    return f"bucket_of_seed_{seed}"
+
+
 def _held_out_rows(size: Column, share: float) -> Column:
     return F.round(size * share).cast("long")

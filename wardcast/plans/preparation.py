@@ -100,4 +100,4 @@ def folded_matrix(
 ) -> DataFrame:
     """The id, label, chosen features and fold of each matrix row, cheap to read many times."""
     rows = current_matrix(spark, data_dir, ["encounter_id", LABEL, *features])
-    return splits.with_fold(materialize(rows, "matrix"))
+    return splits.with_fold(materialize(splits.with_bucket(rows), "matrix"))

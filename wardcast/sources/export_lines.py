@@ -151,14 +151,19 @@ def _field_pattern(data_type: DataType) -> str:
 
 
 def _field_at(position: int) -> str:
-    pattern = rf"\A(?:{_ANY_FIELD},){{{position}}}{_CAPTURED_FIELD}"
-    return _value(f"regexp_extract(line_text, r'{pattern}')", StringType())
+    """SQL for one field's text. The pattern skips a missing value, so one search is enough."""
+    marks = "|".join(MISSING_MARKS)
+    is_present = rf'(?!(?:{marks}|"(?:{marks})")(?:,|\z))'
+    pattern = rf"\A(?:{_ANY_FIELD},){{{position}}}{is_present}{_CAPTURED_FIELD}"
+    return _converted(f"get(regexp_extract_all(line_text, r'{pattern}'), 0)", StringType())
 
 
 def _value(text: str, data_type: DataType) -> str:
     """From SQL for a field without its outer quotes to SQL for its value."""
+    return f"case when {text} not in {MISSING_MARKS} then {_converted(text, data_type)} end"
+
+
+def _converted(text: str, data_type: DataType) -> str:
     if data_type in _FORMS:
-        value = f"try_cast({text} as {data_type.simpleString()})"
-    else:
-        value = f"""replace({text}, '""', '"')"""
-    return f"case when {text} not in {MISSING_MARKS} then {value} end"
+        return f"try_cast({text} as {data_type.simpleString()})"
+    return f"""replace({text}, '""', '"')"""
