@@ -61,6 +61,13 @@ def test_the_command_line_runs_a_job_and_saves_its_result(spark, odd_dir, tmp_pa
     assert_same_rows(saved, defined_result(name, odd_dir))
 
 
+def test_the_command_line_passes_parameters_to_a_job(spark, odd_dir, capsys):
+    parameter = ["--set", "recall_percents", "[85]"]
+    cli.main(["run", "operating_thresholds", "--input", odd_dir, *parameter])
+    shown = capsys.readouterr().out
+    assert "|85 " in shown and "|95 " not in shown
+
+
 def test_the_command_line_answers_sql_over_tables_and_views(spark, odd_dir, tmp_path):
     statement = "select m.* from ml_feature_matrix m join encounters using (encounter_id)"
     saving = ["--output", str(tmp_path), "--save", "table", "--name", "answer"]

@@ -206,3 +206,16 @@ def test_every_patient_is_in_the_segment_with_the_nearest_mean(spark, request, t
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == segments).all()
     assert distances.min(axis=1).sum() <= 0.7 * (points**2).sum()
+
+
+def test_four_different_points_fill_four_segments_however_uneven(spark, tmp_path):
+    stay_counts = {f"p{n}": 1 for n in range(300)} | {"two": 2, "three": 3, "forty": 40}
+    stays = [
+        stay(f"{name} {n}", name, 100 * n, 100 * n + 1)
+        for name, count in stay_counts.items()
+        for n in range(count)
+    ]
+    patients = [{"patient_id": name} for name in stay_counts]
+    data_dir = write_tables(tmp_path, patients=patients, encounters=stays)
+    found = training.patient_segments(spark, data_dir).select("acute_stays", "segment").distinct()
+    assert sorted(by_key(found, "acute_stays", "segment").values()) == [0, 1, 2, 3]

@@ -4,8 +4,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import by_key, table
+from tests.support import by_key, settings, table
 from wardcast.operators.ordered import (
+    MAX_SLICES,
     GroupOrder,
     following,
     group_sum,
@@ -84,6 +85,16 @@ def test_a_dominant_group_is_cut_into_small_slices_even_where_its_times_tie(spar
     assert sizes.where(F.col("key").startswith("cold")).count() <= 65
 
 
+def test_the_most_slices_there_can_be_still_give_exact_ranks(spark):
+    rows = spark.range(250_000).selectExpr("'hot' as key", "lpad(id, 36, '0') as name", "id")
+    with settings(spark, {"spark.sql.shuffle.partitions": 20_000}):
+        order = GroupOrder.fit(rows, ["key"], ["name"])
+    assert MAX_SLICES / 2 < len(order.cuts) <= MAX_SLICES
+
+    scanned = order.scan(rows, before=rows_before(), next=following("id"))
+    assert scanned.where("before = id and next = id + 1").count() == 249_999
+
+
 def test_the_smaller_groups_of_even_data_are_not_cut(spark):
     rows = spark.range(2_000).select((F.col("id") % 500).alias("key"), "id")
     assert GroupOrder.fit(rows, ["key"], ["id"]).cuts == ()

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from itertools import groupby
@@ -18,6 +19,9 @@ from wardcast.streaming.runner import Pace
 
 _Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
+# An option that takes two values and can be repeated.
+_PAIRS = {"nargs": 2, "action": "append", "default": []}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -56,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = add("run", _run_job)
     run.add_argument("name", choices=all_jobs(), metavar="job")
+    run.add_argument("--set", metavar=("NAME", "JSON"), help="give a job's parameter", **_PAIRS)
     run.add_argument("--every", help="keep a stream running, with a batch every so often")
     run.add_argument("--max-files-per-batch", type=int, help="bound a stream's micro-batches")
 
@@ -66,7 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--name", help="the name to save the result under")
 
     csv_import = add("import-csv", _import_csv, stores=True)
-    csv_import.add_argument("--rename", nargs=2, action="append", default=[], metavar="FIELD")
+    csv_import.add_argument("--rename", metavar=("OLD", "NEW"), help="map a header", **_PAIRS)
     csv_import.add_argument("--multi-line", action="store_true", help="allow line breaks in quotes")
     return parser
 
@@ -86,7 +91,8 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         "pace": Pace(options.max_files_per_batch, options.every),
     }
     taken = offered.keys() & inspect.signature(job).parameters.keys()
-    return job(spark, options.input, **{name: offered[name] for name in taken})
+    given = {name: json.loads(value) for name, value in options.set}
+    return job(spark, options.input, **{name: offered[name] for name in taken}, **given)
 
 
 def _run_stage(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

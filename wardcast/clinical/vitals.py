@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.text import leading_number, mentions
-from wardcast.functions.times import days_between
-from wardcast.operators.keyed import splittable_join
+from wardcast.functions.times import days_between, utc_date
 
 # A systolic reading mentions the first text in its description; a BMI reading equals the second.
 SYSTOLIC_TERM = "systolic blood pressure"
@@ -52,10 +51,16 @@ def vitals_of_stays(stays: DataFrame, observations: DataFrame) -> DataFrame:
 
 
 def first_day_vitals(stays: DataFrame, taken: DataFrame) -> DataFrame:
-    """Sum up the :func:`readings` of each stay's first 24 hours, if it has any."""
-    days_in = days_between("start_time", "observed_at")
-    admissions = stays.select("encounter_id", "start_time")
-    matched = splittable_join(taken, admissions, "encounter_id", "inner")
+    """Sum up the :func:`readings` of each stay's first 24 hours, if it has any.
+
+    Those hours touch at most two calendar days. Joining on the day as well spreads the readings of
+    a very long stay over many tasks.
+    """
+    admitted, days_in = utc_date("start_time"), days_between("start_time", "observed_at")
+    first_days = F.explode(F.array(admitted, F.date_add(admitted, 1))).alias("day")
+    matched = taken.withColumn("day", utc_date("observed_at")).join(
+        stays.select("encounter_id", "start_time", first_days), ["encounter_id", "day"]
+    )
     return (
         matched.where((days_in >= 0) & (days_in < 1))
         .groupBy("encounter_id")
