@@ -8,7 +8,7 @@ from wardcast.functions.numbers import flag, rounded
 from wardcast.functions.text import mentions
 from wardcast.functions.times import utc_midnight
 from wardcast.operators.itemsets import frequent_sets
-from wardcast.operators.keyed import splittable_join
+from wardcast.operators.joins import salted_join, splittable_join
 from wardcast.operators.ordered import Measure, running_sum
 from wardcast.sources.scratch import materialize
 
@@ -80,7 +80,7 @@ def chronic_flags_ever(encounters: DataFrame, conditions: DataFrame) -> DataFram
         .groupBy("patient_id")
         .agg(*[F.bool_or(name).alias(name) for name in flags])
     )
-    return splittable_join(encounters, ever, "patient_id", "left").select(
+    return salted_join(encounters, ever, "patient_id", "left", spread_by=["encounter_id"]).select(
         "encounter_id", *[flag(F.col(name)).alias(name) for name in CHRONIC_DISEASES]
     )
 
@@ -89,8 +89,9 @@ def high_cost_conditions(
     conditions: DataFrame, encounters: DataFrame, more_patients_than: int = 10, top: int = 10
 ) -> DataFrame:
     """The common conditions with the highest cost; each condition row adds its encounter's bill."""
+    bills = encounters.select("encounter_id", "total_claim_cost")
     return (
-        conditions.join(encounters.select("encounter_id", "total_claim_cost"), "encounter_id")
+        salted_join(conditions, bills, "encounter_id", "inner", spread_by=["start_date", "code"])
         .groupBy(F.col("description").alias("condition_name"))
         .agg(
             F.count_distinct("patient_id").alias("patient_count"),

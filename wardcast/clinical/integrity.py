@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.operators.keyed import splittable_join
+from wardcast.operators.joins import FrequentKeys
 from wardcast.sources.export_lines import records, text_of
 from wardcast.sources.schemas import CLINICAL_TABLES, EXPORT_LINES, PARENTS, PRIMARY_KEYS
 
@@ -38,15 +38,15 @@ def with_rejection_reason(lines: DataFrame, tables: Sequence[str] = CLINICAL_TAB
             F.min_by("patient_id", line_id).alias("patient_id"),
         )
     )
-    encounters = splittable_join(first_encounters, patients, "patient_id", "left").select(
-        "encounter_id", "encounter_line", (~patient_unknown).alias("encounter_loads")
-    )
 
-    linked = records(lines, tables).withColumns(
-        {key: text_of(key) for key in ("patient_id", "encounter_id")}
-    )
-    linked = splittable_join(linked, patients, "patient_id", "left")
-    linked = splittable_join(linked, encounters, "encounter_id", "left")
+    keys = ("patient_id", "encounter_id")
+    linked = records(lines, tables).withColumns({key: text_of(key) for key in keys})
+    frequent = FrequentKeys.find(linked, *keys)
+    encounters = frequent.join(
+        first_encounters, patients, "patient_id", "left", spread_by=["encounter_line"]
+    ).select("encounter_id", "encounter_line", (~patient_unknown).alias("encounter_loads"))
+    linked = frequent.join(linked, patients, "patient_id", "left", spread_by=["line_id"])
+    linked = frequent.join(linked, encounters, "encounter_id", "left", spread_by=["line_id"])
 
     is_patient, is_encounter = table == "patients", table == "encounters"
     encounter_unknown = F.isnotnull("encounter_id") & ~F.col("encounter_loads").eqNullSafe(True)

@@ -8,11 +8,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.clinical.cohort import LABEL, STAY_COLUMNS, acute, discharges, with_readmission
+from wardcast.clinical.cohort import (
+    LABEL,
+    STAY_COLUMNS,
+    acute,
+    discharges,
+    readmission_base,
+    with_readmission,
+)
 from wardcast.clinical.diagnoses import burden_changes, burden_measures, with_disease_flags
 from wardcast.clinical.prescriptions import medications_by_encounter, with_medication_count
 from wardcast.clinical.vitals import vitals_by_encounter
 from wardcast.functions.times import age_in_years
+from wardcast.operators.joins import FrequentKeys, salted_join
 from wardcast.sources.scratch import materialize
 
 # The columns that come from conditions, observations and medications.
@@ -83,9 +91,10 @@ def feature_matrix(
     columns: Sequence[str] = MATRIX_COLUMNS,
 ) -> DataFrame:
     """Build the matrix. Condition burden and the label share one sort of the timelines."""
-    stays = with_readmission(acute(encounters), care.burden_changes, **burden_measures())
-    cohort = discharges(with_disease_flags(stays))
-    return assemble_matrix(cohort, patients, care.vitals, care.medication_counts, columns)
+    stays = acute(encounters)
+    labelled = with_readmission(stays, care.burden_changes, **burden_measures())
+    cohort = with_demographics(discharges(with_disease_flags(labelled)), patients, stays)
+    return assemble_matrix(cohort, care.vitals, care.medication_counts, columns)
 
 
 def matrix_of_patients(
@@ -96,31 +105,43 @@ def matrix_of_patients(
     columns: Sequence[str] = MATRIX_COLUMNS,
 ) -> DataFrame:
     """The matrix rows of the ``chosen`` patient ids, built from their records alone."""
-    stays = acute(encounters).join(chosen, "patient_id", "semi").select(*STAY_COLUMNS)
-    stays = materialize(stays, "chosen-stays")
+    stays = materialize(of_patients(acute(encounters), chosen).select(*STAY_COLUMNS), "stays")
     return feature_matrix(patients, stays, care.limited_to(stays), columns)
 
 
+def of_patients(stays: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The stays, or matrix rows, that belong to the ``chosen`` patient ids."""
+    return salted_join(stays, chosen, "patient_id", "semi", spread_by=["encounter_id"])
+
+
 def assemble_matrix(
     cohort: DataFrame,
-    patients: DataFrame,
     vitals: DataFrame,
     medication_counts: DataFrame,
     columns: Sequence[str] = MATRIX_COLUMNS,
 ) -> DataFrame:
-    """Join the labelled cohort, which already has its condition burden, with the other parts."""
-    measured = with_demographics(cohort, patients).join(vitals, "encounter_id", "left")
+    """Join the labelled cohort, which has its burden and demographics, with the other parts."""
+    measured = cohort.join(vitals, "encounter_id", "left")
     names = {"active_conditions_count": "active_conditions", "stop_time": "discharge_date"}
     complete = with_medication_count(measured, medication_counts)
     return complete.withColumnsRenamed(names).select(*columns)
 
 
-def with_demographics(cohort: DataFrame, patients: DataFrame) -> DataFrame:
-    """Keep the stays of known patients, adding the patient's columns and age at admission."""
-    known = cohort.join(patients, "patient_id")
+def with_demographics(cohort: DataFrame, patients: DataFrame, stays: DataFrame) -> DataFrame:
+    """Keep the stays of known patients, adding the patient's columns and age at admission.
+
+    Frequent patients are looked for in the ``stays`` behind the cohort, which cost less to read.
+    """
+    frequent = FrequentKeys.find(stays, "patient_id")
+    known = frequent.join(cohort, patients, "patient_id", "inner", spread_by=["encounter_id"])
     return known.withColumn("age", age_in_years("birthdate", "start_time"))
 
 
+def known_discharges(encounters: DataFrame, patients: DataFrame) -> DataFrame:
+    """The rows of the matrix without its care columns: the cohort with its demographics."""
+    return with_demographics(readmission_base(encounters), patients, acute(encounters))
+
+
 def with_discharge_date(matrix: DataFrame, encounters: DataFrame) -> DataFrame:
     """Add to a stored matrix when each row's stay ended."""
     dates = acute(encounters).select("encounter_id", F.col("stop_time").alias("discharge_date"))

@@ -13,6 +13,7 @@ from wardcast.clinical.cohort import (
     with_readmission,
 )
 from wardcast.clinical.diagnoses import CHRONIC_DISEASES
+from wardcast.clinical.matrix import known_discharges
 from wardcast.functions.numbers import rounded
 from wardcast.functions.times import days_between, utc_midnight, utc_year
 from wardcast.operators.ordered import following, preceding
@@ -130,8 +131,7 @@ def time_to_readmission(
     last_day = F.coalesce("days_to_readmission", followed_days.cast("int"))
     day = "days_since_discharge"
     exits = (
-        readmission_base(encounters)
-        .join(patients, "patient_id")
+        known_discharges(encounters, patients)
         .withColumn(day, F.least(F.greatest(last_day, F.lit(0)), F.lit(horizon_days + 1)))
         .groupBy("encounterclass", day)
         .agg(F.count("*").alias("left"), F.count("next_admission_date").alias("returned"))

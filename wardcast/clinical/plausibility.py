@@ -11,16 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.times import utc_date
+from wardcast.operators.joins import salted_join
 
 
 def implausible_records(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table and rule: how many rows the rule can be applied to, and how many fail."""
-    visits = tables["encounters"].select(
+    patients, encounters = tables["patients"], tables["encounters"]
+    visits = encounters.select(
         "encounter_id", "start_time", "stop_time", F.col("patient_id").alias("visiting_patient")
     )
 
-    def with_visit(name: str) -> DataFrame:
-        return tables[name].join(visits, "encounter_id", "left")
+    def with_visit(name: str, when: str) -> DataFrame:
+        return salted_join(tables[name], visits, "encounter_id", "left", spread_by=[when, "code"])
 
     admitted, observed = utc_date("start_time"), F.col("observed_at")
     claim = F.col("total_claim_cost")
@@ -29,12 +31,12 @@ def implausible_records(tables: Mapping[str, DataFrame]) -> DataFrame:
     findings = [
         _count_breaches(
             "patients",
-            tables["patients"],
+            patients,
             death_before_birth=F.col("deathdate") < F.col("birthdate"),
         ),
         _count_breaches(
             "encounters",
-            tables["encounters"].join(tables["patients"], "patient_id", "left"),
+            salted_join(encounters, patients, "patient_id", "left", spread_by=["encounter_id"]),
             stop_before_start=F.col("stop_time") < F.col("start_time"),
             before_birth=admitted < F.col("birthdate"),
             after_death=admitted > F.col("deathdate"),
@@ -43,7 +45,7 @@ def implausible_records(tables: Mapping[str, DataFrame]) -> DataFrame:
         ),
         _count_breaches(
             "observations",
-            with_visit("observations"),
+            with_visit("observations", "observed_at"),
             before_admission=observed < F.col("start_time"),
             after_discharge=observed > F.col("stop_time"),
             visit_of_other_patient=other_patient,
@@ -51,7 +53,7 @@ def implausible_records(tables: Mapping[str, DataFrame]) -> DataFrame:
         *[
             _count_breaches(
                 name,
-                with_visit(name),
+                with_visit(name, "start_date"),
                 stop_before_start=reversed_period,
                 visit_of_other_patient=other_patient,
             )

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.numbers import flag, rounded
 from wardcast.functions.times import utc_date
-from wardcast.operators.keyed import last_per_key, splittable_join
+from wardcast.operators.joins import FrequentKeys
+from wardcast.operators.keyed import last_per_key
 
 # Scores from which a discharge is high risk, and from which a readmission is predicted.
 HIGH_RISK = 0.80
@@ -41,8 +42,9 @@ def with_details(predictions: DataFrame, encounters: DataFrame, patients: DataFr
     """Add what a care team needs to know of the stay and the patient; null where unknown."""
     stay = encounters.select("encounter_id", "organization", "encounterclass", "reasoncode")
     person = patients.select("patient_id", "gender", "race", "county")
-    with_stay = predictions.join(stay, "encounter_id", "left")
-    return splittable_join(with_stay, person, "patient_id", "left")
+    frequent = FrequentKeys.find(predictions, "encounter_id", "patient_id")
+    with_stay = frequent.join(predictions, stay, "encounter_id", "left", ["prediction_id"])
+    return frequent.join(with_stay, person, "patient_id", "left", ["prediction_id"])
 
 
 def high_risk_roster(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.clinical.cohort import acute
-from wardcast.clinical.matrix import CareSummaries, matrix_of_patients
+from wardcast.clinical.matrix import CareSummaries, matrix_of_patients, of_patients
 from wardcast.operators.keyed import differences, last_per_key, newer_than_stored
 from wardcast.sources.schemas import ENCOUNTERS
 from wardcast.sources.scratch import materialize
@@ -49,4 +49,4 @@ def matrix_changes(
     """
     affected = materialize(acute(history).select("patient_id").distinct(), "affected-patients")
     rebuilt = matrix_of_patients(affected, patients, encounters, care)
-    return differences(matrix.join(affected, "patient_id", "semi"), rebuilt, ["encounter_id"])
+    return differences(of_patients(matrix, affected), rebuilt, ["encounter_id"])

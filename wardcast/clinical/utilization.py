@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardcast.clinical.cohort import acute, in_classes
 from wardcast.functions.numbers import rounded
 from wardcast.functions.times import age_in_years, days_between, utc_date
+from wardcast.operators.joins import salted_join
 from wardcast.operators.ordered import group_sum, rows_before, scan_groups
 
 
@@ -52,7 +53,8 @@ def high_utilizers(
 
 def ages_at_encounter(encounters: DataFrame, patients: DataFrame) -> DataFrame:
     """The age of the patient at each encounter of a known patient."""
-    return encounters.join(patients, "patient_id").select(
+    known = salted_join(encounters, patients, "patient_id", "inner", spread_by=["encounter_id"])
+    return known.select(
         "encounter_id",
         "patient_id",
         F.col("start_time").alias("encounter_date"),

@@ -11,6 +11,7 @@ from wardcast.functions.times import utc_year
 from wardcast.ml.splits import SEED
 from wardcast.operators.bootstrap import roc_auc_interval
 from wardcast.operators.isotonic import with_isotonic_fit
+from wardcast.operators.joins import FrequentKeys, salted_join
 from wardcast.operators.ordered import group_sum, rows_before, scan_groups
 from wardcast.operators.ranking import MAX_BINS, binned_scores, ranking_metrics
 from wardcast.sources.scratch import materialize
@@ -24,7 +25,7 @@ _DRIFT_SMOOTHING = 0.5
 def with_outcome(predictions: DataFrame, encounters: DataFrame) -> DataFrame:
     """The predictions for finished acute stays, each with the stay's true ``label``."""
     outcomes = readmission_base(encounters).select("encounter_id", F.col(LABEL).alias("label"))
-    return predictions.join(outcomes, "encounter_id")
+    return salted_join(predictions, outcomes, "encounter_id", "inner", spread_by=["prediction_id"])
 
 
 def scored_outcomes(predictions: DataFrame, encounters: DataFrame) -> DataFrame:
@@ -72,11 +73,17 @@ def approximate_version_metrics(scored: DataFrame) -> DataFrame:
 
 
 def subgroup_metrics(
-    scored: DataFrame, patients: DataFrame, attributes: Sequence[str] = SUBGROUP_ATTRIBUTES
+    predictions: DataFrame,
+    encounters: DataFrame,
+    patients: DataFrame,
+    attributes: Sequence[str] = SUBGROUP_ATTRIBUTES,
 ) -> DataFrame:
     """Recall, false-positive rate and ROC-AUC for each value of each patient attribute."""
     keys = ["model_version", "attribute", "subgroup"]
-    per_attribute = scored.join(patients, "patient_id").unpivot(
+    described = FrequentKeys.find(predictions, "patient_id").join(
+        scored_outcomes(predictions, encounters), patients, "patient_id", "inner", ["row_id"]
+    )
+    per_attribute = described.unpivot(
         ["model_version", "score", "label"], list(attributes), "attribute", "subgroup"
     )
     return ranking_metrics(per_attribute, keys, DECISION_THRESHOLD).select(

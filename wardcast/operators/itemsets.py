@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.operators.keyed import splittable_join
+from wardcast.operators.joins import splittable_join
 from wardcast.sources.scratch import materialize
 
 

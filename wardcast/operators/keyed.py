@@ -1,4 +1,4 @@
-"""Choosing one row per key, and looking rows up by key."""
+"""Choosing one row per key, and comparing rows by key."""
 
 from collections.abc import Callable, Sequence
 
@@ -45,17 +45,6 @@ def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame
     )
 
 
-def splittable_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
-    """Join rows in which one key may be very frequent, next to an aggregate by that same key.
-
-    Adaptive execution splits a skewed join only if it has its partitioning to itself. An aggregate
-    before or after the join would share it, leaving the frequent key in one task. Joining on the
-    key's hash as well changes no result, but makes the partitioning the join's own.
-    """
-    left, right = (side.withColumn("_hash", F.hash(key)) for side in (rows, lookup))
-    return left.join(right, ["_hash", key], how).drop("_hash")
-
-
 def _pick(
     rows: DataFrame,
     key: Sequence[str],

@@ -95,7 +95,7 @@ def scan_groups(
     ``largest_group`` is an upper bound on the rows of a group. If one is known and small, a plain
     window does the job.
     """
-    if largest_group is not None and largest_group < 2 * _min_slice_rows(rows.sparkSession):
+    if largest_group is not None and largest_group < 2 * min_slice_rows(rows.sparkSession):
         return GroupOrder(tuple(keys), tuple(order)).scan(rows, **measures)
     stored = materialize(rows, "groups")
     return GroupOrder.fit(stored, keys, order).scan(stored, **measures)
@@ -124,7 +124,7 @@ class GroupOrder:
         """
         spark, total = rows.sparkSession, rows.count()
         slices = int(spark.conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
-        slice_rows = max(_min_slice_rows(spark), total // min(slices, MAX_SLICES) + 1)
+        slice_rows = max(min_slice_rows(spark), total // min(slices, MAX_SLICES) + 1)
         if total < 2 * slice_rows:
             return cls(tuple(keys), tuple(order))
 
@@ -198,7 +198,8 @@ class GroupOrder:
         return F.xxhash64(*self.keys).isin(sorted(self.cut_groups))
 
 
-def _min_slice_rows(spark: SparkSession) -> int:
+def min_slice_rows(spark: SparkSession) -> int:
+    """A key with fewer than twice this many rows is never worth splitting across tasks."""
     return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.operators.keyed import splittable_join
+from wardcast.operators.joins import splittable_join
 from wardcast.operators.ordered import group_sum, running_sum, scan_groups
 from wardcast.sources.scratch import materialize
 

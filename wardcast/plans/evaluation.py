@@ -58,8 +58,8 @@ def risk_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def subgroup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version's recall, false alarms and ROC-AUC per gender, race and ethnicity."""
-    patients = read_table(spark, data_dir, "patients")
-    return evaluation.subgroup_metrics(_scored(spark, data_dir), patients)
+    tables = read_tables(spark, data_dir, "readmission_predictions", "encounters", "patients")
+    return evaluation.subgroup_metrics(*tables)
 
 
 @job

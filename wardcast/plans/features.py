@@ -75,8 +75,8 @@ def build_feature_views(
         return output.read(name)
 
     base, burden, measured, drugs = run_together(spark, [partial(store, n) for n in _MATRIX_PARTS])
-    stays = base.join(burden, "encounter_id")
-    assembled = matrix.assemble_matrix(stays, source.read("patients"), measured, drugs)
+    known = matrix.with_demographics(base, source.read("patients"), stays=base)
+    assembled = matrix.assemble_matrix(known.join(burden, "encounter_id"), measured, drugs)
     output.table(MATRIX_VIEW).replace(assembled, encounters_revision=revision)
 
     output.register_views(*FEATURE_VIEWS)
@@ -108,8 +108,8 @@ def current_matrix(
         return read_table(spark, data_dir, MATRIX_VIEW).select(*columns)
     if set(columns) & set(matrix.CARE_COLUMNS):
         return ml_feature_matrix(spark, data_dir).select(*columns)
-    patients = read_table(spark, data_dir, "patients")
-    return matrix.with_demographics(readmission_base(spark, data_dir), patients).select(*columns)
+    tables = read_tables(spark, data_dir, "encounters", "patients")
+    return matrix.known_discharges(*tables).select(*columns)
 
 
 def dated_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from wardcast.catalog import job
 from wardcast.clinical.cohort import TIMELINE_ORDER, acute, readmission_pairs
 from wardcast.functions.times import days_between, utc_date
-from wardcast.operators.keyed import differences, last_per_key, splittable_join
+from wardcast.operators.joins import splittable_join
+from wardcast.operators.keyed import differences, last_per_key
 from wardcast.sources.scratch import materialize
 from wardcast.sources.tables import StoredTable
 from wardcast.sources.warehouse import Warehouse
