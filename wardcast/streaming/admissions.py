@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardcast.catalog import job
 from wardcast.clinical.cohort import TIMELINE_ORDER, acute, readmission_pairs
 from wardcast.functions.times import days_between, utc_date
-from wardcast.operators.joins import splittable_join
+from wardcast.operators.joins import salted_join
 from wardcast.operators.keyed import differences, last_per_key
 from wardcast.sources.scratch import materialize
 from wardcast.sources.tables import StoredTable
@@ -96,7 +96,7 @@ def _from_arrival_on(stays: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Each arriving patient's timeline, starting with the stay before their earliest arrival."""
     place = F.struct(*TIMELINE_ORDER)
     earliest = arrivals.groupBy("patient_id").agg(F.min(place).alias("earliest"))
-    placed = splittable_join(stays, earliest, "patient_id", "inner")
+    placed = salted_join(stays, earliest, "patient_id", "inner", spread_by=["encounter_id"])
     is_earlier = place < F.col("earliest")
     just_before = last_per_key(placed.where(is_earlier), ["patient_id"], TIMELINE_ORDER)
     return placed.where(~is_earlier).unionByName(just_before).drop("earliest")
