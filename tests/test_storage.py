@@ -85,6 +85,15 @@ def test_a_replayed_batch_is_appended_once_even_after_compaction(spark, warehous
     assert sorted(tuples(stored.read())) == [(0,), (0,), (1,), (1,)]
 
 
+def test_a_table_is_found_however_its_folder_is_spelt(spark, tmp_path):
+    folder = tmp_path / "ward 3, Añasco"
+    spellings = [str(folder), f"file://{folder}/", f"{folder}/../{folder.name}"]
+    for written, spelling in enumerate(spellings, start=1):
+        stored = Warehouse(spark, spelling).table("log")
+        stored.append(spark.range(1), batch_id=written)
+        assert stored.read().count() == written
+
+
 def test_only_a_declared_table_can_be_read_before_it_is_written(warehouse):
     assert warehouse.table("alerts", "key string").read().isEmpty()
     with pytest.raises(FileNotFoundError):

@@ -86,7 +86,7 @@ class RiskModel:
             PipelineModel([self.classifier]).save((folder / "classifier").path)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``risk_score``, the probability of a readmission, to a batch or a stream."""
+        """Add ``risk_score``, the probability of a readmission."""
         if self.classifier is None:
             return rows.withColumn("risk_score", F.lit(self.only_label).cast("double"))
         predicted = self.classifier.transform(self.preprocessor.with_vector(rows))

@@ -53,7 +53,7 @@ class ModelRegistry:
 def predictions(
     model: RiskModel, dated_matrix: DataFrame, version: str = MODEL_VERSION
 ) -> DataFrame:
-    """Score matrix rows that have their ``discharge_date``, in a batch or on a stream."""
+    """Score matrix rows that have their ``discharge_date``."""
     return model.score(dated_matrix).select(
         "encounter_id",
         "patient_id",

@@ -29,14 +29,14 @@ class Location:
     def names(self) -> list[str]:
         """The sorted names directly inside this folder; none if the folder is absent."""
         file_system, path = self._open()
-        if not file_system.exists(path):
+        entries = file_system.listStatus(path) if file_system.exists(path) else []
+        if len(entries) == 0:
             return []
         # The paths come over as one text, "{a,b}", since a call to the JVM for each is slow.
         apache = self.spark._jvm.org.apache
-        entries = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
-        listing = apache.commons.lang3.ArrayUtils.toString(entries)
-        separator = f",{file_system.makeQualified(path).toString()}/"
-        return sorted(f",{listing[1:-1]}".split(separator)[1:])
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:])
 
     def size(self) -> int:
         """The bytes of all files in this folder."""
