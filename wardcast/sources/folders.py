@@ -26,6 +26,11 @@ class Location:
         file_system, path = self._open()
         return file_system.exists(path)
 
+    def uri(self) -> str:
+        """The full address, with the scheme and working folder that Spark would assume."""
+        file_system, path = self._open()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The sorted names directly inside this folder; none if the folder is absent."""
         file_system, path = self._open()
@@ -52,14 +57,17 @@ class Location:
             stream.close()
 
     def create_json(self, content: Any) -> None:
-        """Create a JSON file that appears whole or not at all. The file must not exist yet."""
+        self.create(json.dumps(content, indent=4).encode())
+
+    def create(self, content: bytes) -> None:
+        """Create a file that appears whole or not at all. The file must not exist yet."""
         file_system, path = self._open()
         if file_system.exists(path):
             raise FileExistsError(self.path)
         draft = path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = file_system.create(draft, False)
         try:
-            stream.write(json.dumps(content, indent=4).encode())
+            stream.write(content)
         finally:
             stream.close()
         if not file_system.rename(draft, path):
