@@ -76,7 +76,8 @@ def pack_pieces(
     ship_package(spark)
     row = F.col("row")
     wrapped = settle(pieces.select(F.struct("*").alias("row")), "pieces")
-    order = [row["length"].desc(), *[row[name] for name in order_by], F.xxhash64(row)]
+    ties = [*(row[name] for name in order_by), F.xxhash64(row.cast("string"))]
+    order = [row["length"].desc(), *ties]
     ranked, counts = _range_sort(wrapped.withColumn("size", row["length"]), order, capacity)
     range_rows = max(range_rows, -(-int(counts.sum()) // MAX_RANGES))
     shortest = int(np.argmax(counts > 0))

@@ -4,6 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.llm.byte_bpe import bpe_decode, bpe_encode
+from wardcast.llm.jaccard_join import JaccardJoin
+from wardcast.llm.language import train_language_model
+from wardcast.llm.main_text import main_text
+from wardcast.llm.ngram_counts import train_kneser_ney
 from wardcast.llm.packing import cut_pieces, pack_pieces
 from wardcast.llm.repetition import RepetitionRules
 from wardcast.llm.token_ids import vocabulary_file
@@ -33,6 +37,22 @@ def stored_token_ids(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def language_model_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Score every document with a trigram model of nine tenths of them."""
+    docs, held_out = read_corpus(spark, data_dir), _is_held_out(folds=10, fold=0)
+    model = train_kneser_ney(docs.where(~held_out), output_dir or scratch_folder(spark, "lm").path)
+    scores = F.col("scores")
+    return docs.select("doc_id", model.scores("text").alias("scores")).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        *_fields(scores, "n_tokens", "n_known"),
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        *_fields(scores, "base_score", "score", "perplexity"),
+    )
+
+
 def unigram_token_counts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -90,5 +110,29 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = read_corpus(spark, data_dir, "pages")
+    articles = pages.select("page_id", "url", main_text("html").alias("text"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of copies and near copies, and how many documents it is linked to."""
+    return JaccardJoin(read_corpus(spark, data_dir)).classes()
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that a third of them were kept from."""
+    docs, held_out = read_corpus(spark, data_dir), _is_held_out(folds=3, fold=1)
+    found = train_language_model(docs.where(~held_out)).predict("text")
+    return docs.select("doc_id", held_out.alias("held_out"), *_fields(found, "lang_pred", "score"))
+
+
+def _is_held_out(folds: int, fold: int) -> Column:
+    """Whether the id's checksum puts the document in this fold. One without an id is held out."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(True))
+
+
 def _fields(struct: Column, *names: str) -> list[Column]:
     return [struct[name].alias(name) for name in names]

@@ -63,14 +63,19 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]
         yield texts[part]
 
 
-def over_texts(text: Column | str, kernel: Callable[[pa.Array], pa.Array], result: str) -> Column:
+def over_texts(
+    text: Column | str,
+    kernel: Callable[[pa.Array], pa.Array],
+    result: str,
+    slice_bytes: int = SLICE_BYTES,
+) -> Column:
     """The column of type ``result`` that ``kernel`` makes of slices of whole texts."""
     ship_package(SparkSession.active())
 
     @F.arrow_udf(result)
     def apply_to_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(kernel, text_slices(batch))
+            yield from map(kernel, text_slices(batch, slice_bytes))
 
     return apply_to_texts(whole_text(text))
 
