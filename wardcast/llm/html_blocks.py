@@ -60,6 +60,7 @@ _MODIFIER = re.compile(r"(?<!\S)(has|with|without|no|tag|category)[-_]\S*")
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _CUT_OFF_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
+_LINES_OF_A_COLUMN = 3
 
 
 class Label(IntEnum):
@@ -88,6 +89,7 @@ class Element:
     # The characters outside links in all its blocks, and whether a headline or article is in it.
     plain_chars: int = 0
     holds_anchor: bool = False
+    lines: int = 0
 
 
 @dataclass(slots=True)
@@ -164,10 +166,17 @@ class _BlockReader(HTMLParser):
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             block = Block(text, max(len(text) - self._link_chars, 0), self._open[-1].block)
-            block.element.plain_chars += block.plain_chars
             self.blocks.append(block)
+            self._count(block.element, block.plain_chars)
         self._parts, self._link_chars = [], 0
 
+    def _count(self, element: Element, plain_chars: int) -> None:
+        """A nameless box with several lines of its own is a column, not one paragraph of many."""
+        element.plain_chars += plain_chars
+        element.lines += 1
+        if element.is_anonymous and element.lines == _LINES_OF_A_COLUMN:
+            element.path = self._paths.setdefault((element,), len(self._paths) + 1)
+
     def _enter(self, tag: str, attributes: dict[str, str]) -> None:
         parent, role = self._open[-1], attributes.get("role")
         names = _MODIFIER.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")

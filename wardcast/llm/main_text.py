@@ -111,7 +111,8 @@ def _smooth(blocks: list[Block], paths: dict[int, tuple[float, float]]) -> list[
         own, plain_share = paths[element.path]
         borrowed = best[container]
         outer = container.parent and container.parent.container
-        if element is not container and outer in first and first[outer] < place < last[outer]:
+        is_prose = element is not container or element.tag == "td"
+        if is_prose and outer in first and first[outer] < place < last[outer]:
             borrowed = max(borrowed, best[outer])
         borrowed *= plain_share
         if element.tag == "h1" and (element.in_article or plain_share):
