@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, unpacked
-from tests.support import AS_AT_SCALE, settings, table, tuples
+from tests.support import AS_AT_SCALE, table, tuples
 from wardcast.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from wardcast.llm.token_ids import vocabulary_file
+from wardcast.session import settings
 
 
 def pieces_of(spark, lengths) -> DataFrame:
