@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows
 from wardcast.operators.joins import FrequentKeys, salted_join, splittable_join
+from wardcast.session import settings
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi"])

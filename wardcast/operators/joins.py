@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.operators.ordered import min_slice_rows
+from wardcast.operators.samples import sampled_once
 
 # Any key beyond the most frequent so many holds under 0.4% of the rows, and is joined unsalted.
 MAX_SALTED_KEYS = 256
@@ -27,7 +28,11 @@ class FrequentKeys:
     @classmethod
     def find(cls, rows: DataFrame, *keys: str) -> FrequentKeys:
         """Sample the key columns of ``rows``, which should come straight from a table."""
-        frequent_rows = 2 * min_slice_rows(rows.sparkSession)
+        question = (keys, 2 * min_slice_rows(rows.sparkSession))
+        return sampled_once(rows.select(*keys), question, lambda: cls._sample(rows, *question))
+
+    @classmethod
+    def _sample(cls, rows: DataFrame, keys: Sequence[str], frequent_rows: int) -> FrequentKeys:
         needed = min(_SAMPLES_OF_A_FREQUENT_KEY, frequent_rows)
         counts = (
             rows.sample(fraction=needed / frequent_rows, seed=0)

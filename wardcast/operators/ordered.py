@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from wardcast.functions.numbers import flag
+from wardcast.operators.samples import sampled_once
 from wardcast.sources.scratch import materialize
 
 MIN_SLICE_ROWS_SETTING = "spark.wardcast.minSliceRows"
@@ -55,7 +56,12 @@ class Measure:
 
 def rows_before(among: Column | None = None) -> Measure:
     """How many rows of the group come before this one; only those ``among``, if given."""
-    return _folded(F.sum, _only(among, F.lit(1)), _BEFORE, _BEFORE, _add)
+    return sum_before(_only(among, F.lit(1)))
+
+
+def sum_before(value: Column | str) -> Measure:
+    """The sum over the group's rows before this one; 0 if all are null."""
+    return _folded(F.sum, value, _BEFORE, _BEFORE, _add)
 
 
 def running_sum(value: Column | str) -> Measure:
@@ -122,11 +128,19 @@ class GroupOrder:
         This counts the rows and samples their key and order columns, so they should come straight
         from a table. Rows that tie on ``order`` always share a slice.
         """
-        spark, total = rows.sparkSession, rows.count()
+        spark = rows.sparkSession
         slices = int(spark.conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
-        slice_rows = max(min_slice_rows(spark), total // min(slices, MAX_SLICES) + 1)
+        question = (tuple(keys), tuple(order), min(slices, MAX_SLICES), min_slice_rows(spark))
+        return sampled_once(rows.select(*keys, *order), question, lambda: cls._cut(rows, *question))
+
+    @classmethod
+    def _cut(
+        cls, rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], slices: int, least: int
+    ) -> GroupOrder:
+        total = rows.count()
+        slice_rows = max(least, total // slices + 1)
         if total < 2 * slice_rows:
-            return cls(tuple(keys), tuple(order))
+            return cls(keys, order)
 
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
         # The limit is twice the most that can be expected. Fewer cuts only mean larger slices.
@@ -140,8 +154,8 @@ class GroupOrder:
             .take(2 * MAX_SLICES)
         )
         return cls(
-            tuple(keys),
-            tuple(order),
+            keys,
+            order,
             cuts=tuple(cut for cut, _ in cuts),
             cut_groups=frozenset(group for _, group in cuts),
         )
