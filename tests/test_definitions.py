@@ -1,13 +1,15 @@
 """Every job that has a plain SQL definition must return what DuckDB makes of it."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from functools import partial
 
 import pytest
 
-from tests.support import AS_AT_SCALE, FEW_TREES, assert_same_rows, defined_result, settings
+from tests.support import AS_AT_SCALE, FEW_TREES, assert_same_rows, defined_result
 from wardcast.catalog import all_jobs
 from wardcast.definitions import is_defined
+from wardcast.session import settings
 
 JOBS = all_jobs()
 # What this job returns are row counts, on which the number of trees has no bearing.
@@ -24,7 +26,10 @@ TABLES = {
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
     """The selected comparisons, run a few at a time because small jobs leave most cores idle."""
-    folders = {tables: request.getfixturevalue(tables) for tables in TABLES}
+    folders = {}
+    for tables in TABLES:
+        with suppress(pytest.skip.Exception):
+            folders[tables] = request.getfixturevalue(tables)
 
     def compare(tables: str, name: str) -> None:
         session, data_dir = spark.newSession(), folders[tables]
@@ -32,7 +37,7 @@ def comparisons(request, spark):
             assert_same_rows(JOBS[name](session, data_dir), defined_result(name, data_dir))
 
     selected = [test.callspec.params for test in request.session.items if test.path == request.path]
-    cases = [(case["tables"], case["name"]) for case in selected]
+    cases = [(case["tables"], case["name"]) for case in selected if case["tables"] in folders]
     pool = ThreadPoolExecutor(4)
     yield {case: pool.submit(compare, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
@@ -40,5 +45,6 @@ def comparisons(request, spark):
 
 @pytest.mark.parametrize("name", [name for name in JOBS if is_defined(name)])
 @pytest.mark.parametrize("tables", TABLES)
-def test_job_matches_its_definition(comparisons, tables, name):
+def test_job_matches_its_definition(request, comparisons, tables, name):
+    request.getfixturevalue(tables)
     comparisons[tables, name].result()
