@@ -10,13 +10,14 @@ from wardcast.clinical.cohort import (
     along_timeline,
     discharges,
     in_classes,
+    is_stay,
     readmission_base,
     with_readmission,
 )
-from wardcast.clinical.diagnoses import burden_changes, burden_measures, with_disease_flags
+from wardcast.clinical.diagnoses import daily_changes
 from wardcast.functions.numbers import flag
-from wardcast.functions.times import days_between, utc_date, utc_midnight
-from wardcast.operators.ordered import Measure, following, running_sum, scan_groups
+from wardcast.functions.times import MICROS_PER_DAY, days_between
+from wardcast.operators.ordered import Measure, following, running_sum, scan_groups, sum_before
 
 # Each count of recent use: how many days it looks back, and the classes that it counts.
 LOOKBACKS = {
@@ -30,36 +31,67 @@ ROUTINE_CLASSES = ("ambulatory", "outpatient", "wellness", "home", "virtual")
 FOLLOW_UP_DAYS = 14
 
 # The LACE index (van Walraven et al., CMAJ 2010): points from a length of stay in days on, for an
-# emergency admission, per chronic disease, and at most for recent emergency visits.
+# emergency admission, and at most for recent emergency visits.
 _STAY_POINTS = {1: 1, 2: 2, 3: 3, 4: 4, 7: 5, 14: 7}
 _EMERGENCY_POINTS = 3
-_DISEASE_POINTS = {"has_diabetes": 1, "has_heart_failure": 2}
 _MAX_VISIT_POINTS = 4
+# Its Charlson comorbidities: for each, the weight of every form and the words that describe it.
+# Only a disease's gravest form counts, and weights that add up to 4 or more earn 5 points.
+_COMORBIDITIES = {
+    "infarction": {1: "myocardial infarction|heart attack"},
+    "brain_vessels": {1: "cerebrovascular|stroke|transient isch"},
+    "limb_vessels": {1: "peripheral (vascular|arter)"},
+    "diabetes": {1: "diabetes", 2: "diabetic|diabetes( mellitus)? with |due to .*diabetes"},
+    "heart_failure": {2: "heart failure"},
+    "lungs": {2: "chronic obstructive|copd|emphysema|chronic bronchitis|asthma"},
+    "liver_or_kidneys": {
+        2: "cirrhosis|chronic (hepatitis|liver|kidney|renal)",
+        4: "(liver|hepatic|kidney|renal) failure|end.stage (liver|kidney|renal)|portal hypertension",
+    },
+    "cancer": {2: "cancer|carcinoma|malignan|lymphoma|leuka?emia", 6: "metasta"},
+    "dementia": {3: "dementia|alzheimer"},
+    "connective_tissue": {3: "connective tissue|lupus|rheumatoid|scleroderma"},
+    "aids": {4: "acquired immun"},
+}
+_HIGH_COMORBIDITY, _HIGH_COMORBIDITY_POINTS = 4, 5
 
 
 def recent_use(encounters: DataFrame) -> DataFrame:
-    """For each acute stay, the patient's stays that began in the UTC days before its own."""
+    """For each acute stay, the patient's earlier ones that began at most so many days before it.
+
+    Days have 24 hours, and of stays that begin at the same instant the smaller id is the earlier.
+    """
     stays = acute(encounters)
-    counted = along_timeline(stays, _use_changes(stays), **_use_measures())
+    counted = along_timeline(stays, _expiries(stays), **_use_measures())
     return counted.select("encounter_id", "patient_id", *LOOKBACKS)
 
 
 def lace_points(encounters: DataFrame, conditions: DataFrame) -> DataFrame:
     """Each discharge's label and LACE index, the score that a ward can add up without a model.
 
-    Of the index's comorbidities, only those for which there is a chronic-disease flag are counted.
+    Comorbidities are read from the descriptions of the conditions that are active at admission.
     """
+    forms = {
+        f"{disease}_{weight}": F.col("description").rlike(f"(?i)(^|[^a-z])({words})")
+        for disease, described in _COMORBIDITIES.items()
+        for weight, words in described.items()
+    }
     stays = acute(encounters)
-    events = _use_changes(stays).unionByName(burden_changes(conditions), allowMissingColumns=True)
-    labelled = with_readmission(stays, events, **_use_measures(), **burden_measures())
+    events = _expiries(stays).unionByName(daily_changes(conditions, forms), allowMissingColumns=True)
+    active = {form: running_sum(f"_{form}") for form in forms}
+    cohort = discharges(with_readmission(stays, events, **_use_measures(), **active))
+
+    charlson = sum(
+        F.greatest(F.lit(0), *[weight * flag(F.col(f"{disease}_{weight}") > 0) for weight in weights])
+        for disease, weights in _COMORBIDITIES.items()
+    )
     length = F.col("length_of_stay")
     points = (
         F.greatest(*[flag(length >= days) * earned for days, earned in _STAY_POINTS.items()])
         + flag(F.col("encounterclass") == "emergency") * _EMERGENCY_POINTS
-        + sum(F.col(disease) * earned for disease, earned in _DISEASE_POINTS.items())
+        + F.when(charlson >= _HIGH_COMORBIDITY, _HIGH_COMORBIDITY_POINTS).otherwise(charlson)
         + F.least("emergency_visits_180d", F.lit(_MAX_VISIT_POINTS)).cast("int")
     )
-    cohort = discharges(with_disease_flags(labelled))
     return cohort.select("encounter_id", points.alias("lace_points"), LABEL)
 
 
@@ -68,13 +100,14 @@ def first_follow_up(encounters: DataFrame) -> DataFrame:
 
     It is ``followed_up`` if that visit came in time and before the next acute stay. Discharges and
     visits are merged into one timeline, so no discharge is paired with all visits of its patient.
+    A discharge without a patient has no visit.
     """
     moment, is_discharge = F.col("moment"), F.col("is_discharge")
     discharged = readmission_base(encounters).withColumn("moment", F.col("stop_time"))
     visits = in_classes(encounters, ROUTINE_CLASSES).withColumn("moment", F.col("start_time"))
     merged = (
-        discharged.unionByName(visits, allowMissingColumns=True)
-        .dropna(subset=["patient_id", "moment"])
+        visits.dropna(subset=["patient_id", "moment"])
+        .unionByName(discharged, allowMissingColumns=True)
         .select("encounter_id", "patient_id", "moment", "next_admission_date", LABEL)
         .withColumn("is_discharge", F.isnotnull(LABEL))
     )
@@ -97,26 +130,24 @@ def first_follow_up(encounters: DataFrame) -> DataFrame:
     )
 
 
-def _use_changes(stays: DataFrame) -> DataFrame:
-    """A stay enters its patient's counts the day after it begins, and leaves each in due course."""
-
-    def change(days_later: int, **steps: int) -> Column:
-        counts = [
-            (flag(F.col("encounterclass").isin(*classes)) * steps.get(name, 0)).alias(name)
-            for name, (_, classes) in LOOKBACKS.items()
-        ]
-        return F.struct(F.date_add("admitted", days_later).alias("day"), *counts)
-
-    entering = change(1, **dict.fromkeys(LOOKBACKS, 1))
-    leaving = [change(1 + days, **{name: -1}) for name, (days, _) in LOOKBACKS.items()]
-    return (
-        stays.dropna(subset=["patient_id", "start_time"])
-        .withColumn("admitted", utc_date("start_time"))
-        .select("patient_id", F.inline(F.array(entering, *leaving)))
-        .groupBy("patient_id", utc_midnight("day").alias("start_time"))
-        .agg(*[F.sum(name).alias(f"_{name}") for name in LOOKBACKS])
-    )
+def _counts_towards(name: str) -> Column:
+    is_placed = F.isnotnull("patient_id") & F.isnotnull("start_time")
+    return flag(is_placed & F.col("encounterclass").isin(*LOOKBACKS[name][1]))
+
+
+def _expiries(stays: DataFrame) -> DataFrame:
+    """For each stay and each count that it is in, the first instant at which it no longer is."""
+
+    def expiry(name: str) -> Column:
+        instant = F.unix_micros("start_time") + LOOKBACKS[name][0] * MICROS_PER_DAY + 1
+        event = F.struct(F.timestamp_micros(instant).alias("start_time"), F.lit(name).alias("leaves"))
+        return F.when(_counts_towards(name) == 1, event)
+
+    return stays.select("patient_id", F.inline(F.array(*map(expiry, LOOKBACKS)))).dropna()
 
 
 def _use_measures() -> dict[str, Measure]:
-    return {name: running_sum(f"_{name}") for name in LOOKBACKS}
+    def step(name: str) -> Column:
+        return F.when(is_stay(), _counts_towards(name)).when(F.col("leaves") == name, -1)
+
+    return {name: sum_before(step(name)) for name in LOOKBACKS}

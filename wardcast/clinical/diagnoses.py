@@ -1,6 +1,8 @@
 """What patients have been diagnosed with: burden at admission, chronic disease, comorbidity."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.clinical.cohort import LABEL, along_timeline, readmission_base
@@ -26,10 +28,15 @@ _SKETCH_BITS = 13
 
 
 def burden_changes(conditions: DataFrame) -> DataFrame:
-    """By how much each patient's active conditions change at the start of each day.
+    """The :func:`daily_changes` of the burden. Only rows with a code count; any can set a flag."""
+    kinds = {name: mentions("description", term) for name, term in CHRONIC_DISEASES.items()}
+    return daily_changes(conditions, {"active_conditions_count": F.isnotnull("code"), **kinds})
+
+
+def daily_changes(conditions: DataFrame, kinds: Mapping[str, Column]) -> DataFrame:
+    """As ``_<kind>``, by how much a patient's active conditions change at the start of each day.
 
-    A condition is active from its start date up to, but not on, its stop date. Only rows with a
-    code are counted, while any row can set a flag.
+    A condition is active from its start date up to, but not on, its stop date.
     """
     lasting = conditions.dropna(subset=["patient_id", "start_date"]).where(
         F.isnull("stop_date") | (F.col("stop_date") > F.col("start_date"))
@@ -38,16 +45,12 @@ def burden_changes(conditions: DataFrame) -> DataFrame:
         F.struct(F.col("start_date").alias("day"), F.lit(1).alias("step")),
         F.struct(F.col("stop_date").alias("day"), F.lit(-1).alias("step")),
     )
-    weights = {
-        "active_conditions_count": flag(F.isnotnull("code")),
-        **{name: flag(mentions("description", term)) for name, term in CHRONIC_DISEASES.items()},
-    }
     return (
-        lasting.withColumns(weights)
-        .select("patient_id", *BURDEN_COLUMNS, F.inline(ends))
+        lasting.withColumns({name: flag(is_of_kind) for name, is_of_kind in kinds.items()})
+        .select("patient_id", *kinds, F.inline(ends))
         .where(F.isnotnull("day"))
         .groupBy("patient_id", utc_midnight("day").alias("start_time"))
-        .agg(*[F.sum(F.col(name) * F.col("step")).alias(f"_{name}") for name in BURDEN_COLUMNS])
+        .agg(*[F.sum(F.col(name) * F.col("step")).alias(f"_{name}") for name in kinds])
     )
 
 

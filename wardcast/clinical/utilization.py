@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.clinical.cohort import acute, in_classes
-from wardcast.functions.numbers import rounded
+from wardcast.functions.numbers import flag, rounded
 from wardcast.functions.times import age_in_years, days_between, utc_date
 from wardcast.operators.joins import salted_join
 from wardcast.operators.ordered import group_sum, rows_before, scan_groups
@@ -71,27 +71,46 @@ def inpatient_stay_lengths(encounters: DataFrame) -> DataFrame:
 
 
 def bed_census(encounters: DataFrame) -> DataFrame:
-    """Each hospital's inpatients at the end of every UTC day on which one came or left.
+    """Each hospital's inpatients at the end of every UTC day, from its first movement to its last.
 
-    A stay that was never closed keeps its bed; one with reversed times is left out.
+    ``occupied_beds`` counts the stays that were discharged later. Stays that were never closed may
+    or may not still hold a bed, so ``open_stays`` counts them apart. A stay with reversed times is
+    left out.
     """
     stays = in_classes(encounters, ["inpatient"]).where(
         F.isnotnull("organization") & (F.col("start_time") <= F.coalesce("stop_time", "start_time"))
     )
     ends = F.posexplode(F.array("start_time", "stop_time")).alias("end", "moment")
-    days = (
-        stays.select("organization", ends)
+    movements = (
+        stays.select("organization", "stop_time", ends)
         .where(F.isnotnull("moment"))
-        .groupBy("organization", utc_date("moment").alias("census_day"))
+        .groupBy("organization", utc_date("moment").alias("day"))
         .agg(
             F.count_if(F.col("end") == 0).alias("admissions"),
             F.count_if(F.col("end") == 1).alias("discharges"),
+            F.count_if(F.isnull("stop_time")).alias("opened"),
         )
     )
     # After the aggregate, even the largest hospital has one row per day.
-    so_far = Window.partitionBy("organization").orderBy("census_day")
-    balance = F.col("admissions") - F.col("discharges")
-    return days.withColumn("occupied_beds", F.sum(balance).over(so_far))
+    so_far, day = Window.partitionBy("organization").orderBy("day"), F.unix_date("day")
+    balance = F.col("admissions") - F.col("opened") - F.col("discharges")
+    levels = {
+        "occupied_beds": F.sum(balance).over(so_far),
+        "open_stays": F.sum("opened").over(so_far),
+        "quiet_days": F.coalesce(F.lead(day).over(so_far) - day - 1, F.lit(0)),
+    }
+    days_on = F.col("days_on")
+    return (
+        movements.withColumns(levels)
+        .withColumn("days_on", F.explode(F.sequence(F.lit(0), "quiet_days")))
+        .select(
+            "organization",
+            F.date_add("day", days_on).alias("census_day"),
+            *[(F.col(name) * flag(days_on == 0)).alias(name) for name in ("admissions", "discharges")],
+            "occupied_beds",
+            "open_stays",
+        )
+    )
 
 
 def cost_concentration(

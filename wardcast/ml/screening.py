@@ -10,18 +10,20 @@ from wardcast.ml.models import RiskModel
 from wardcast.operators.ranking import ranking_metrics
 from wardcast.session import small_table
 
+_MEAN_DIGITS = 9
+
 
 def single_feature_auc(matrix: DataFrame) -> DataFrame:
     """The ROC-AUC that each feature reaches alone, over the rows that have it.
 
     Near 0.5 a feature says nothing by itself; near 0 or 1 it probably leaks the label.
     """
-    values = matrix.withColumnRenamed(LABEL, "label").unpivot(
+    # Equal mean pressures must tie, whatever the order in which their readings were added up.
+    settled = matrix.withColumn("avg_systolic_bp", F.round("avg_systolic_bp", _MEAN_DIGITS))
+    values = settled.withColumnRenamed(LABEL, "label").unpivot(
         "label", list(NUMERIC_FEATURES), "feature", "score"
     )
-    # Single precision lets means tie that differ only by the order in which they were added up.
-    present = values.dropna().withColumn("score", F.col("score").cast("float"))
-    metrics = ranking_metrics(present, ["feature"], threshold=0)
+    metrics = ranking_metrics(values.dropna(), ["feature"], threshold=0)
     return metrics.select("feature", F.col("scored_rows").alias("value_count"), "roc_auc")
 
 

@@ -6,13 +6,20 @@ with stays as (
     where encounterclass = 'inpatient' and organization is not null
         and start_time <= coalesce(stop_time, start_time)
 ),
-days as (select distinct organization, unnest([admitted, discharged]) as census_day from stays)
+periods as (
+    select organization, min(admitted) as first_day, max(coalesce(discharged, admitted)) as last_day
+    from stays
+    group by organization
+),
+days as (
+    select organization, first_day + unnest(range(last_day - first_day + 1))::int as census_day
+    from periods
+)
 select
     organization, census_day,
     count(*) filter (admitted = census_day) as admissions,
     count(*) filter (discharged = census_day) as discharges,
-    count(*) filter (admitted <= census_day and census_day < coalesce(discharged, 'infinity'))
-        as occupied_beds
+    count(*) filter (admitted <= census_day and census_day < discharged) as occupied_beds,
+    count(*) filter (admitted <= census_day and discharged is null) as open_stays
 from days join stays using (organization)
-where census_day is not null
 group by all

@@ -5,7 +5,9 @@ with ranked as (
         (rank() over rising + count(*) over rising) / 2 as mean_rank
     from numeric_features
     where raw is not null
-    window rising as (partition by feature order by raw::float)
+    window rising as (
+        partition by feature order by if(feature = 'avg_systolic_bp', round(raw, 9), raw)
+    )
 )
 select
     feature, count(*) as value_count,

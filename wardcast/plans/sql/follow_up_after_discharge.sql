@@ -8,7 +8,6 @@ matched as (
     select *, (epoch(follow_up_date) - epoch(stop_time)) / 86400 as waited
     from readmission_base
     asof left join visits on visitor = patient_id and stop_time < follow_up_date
-    where patient_id is not null
 )
 select
     encounter_id, patient_id, stop_time as discharge_date, follow_up_date,

@@ -1,4 +1,4 @@
--- uses: readmission_base, active_conditions_acute, recent_acute_use
+-- uses: readmission_base, charlson_weights, recent_acute_use
 select
     (
         case
@@ -8,12 +8,12 @@ select
             else 0
         end
         + if(encounterclass = 'emergency', 3, 0)
-        + has_diabetes + 2 * has_heart_failure
+        + if(charlson >= 4, 5, coalesce(charlson, 0))
         + least(emergency_visits_180d, 4)
     )::int as lace_points,
     count(*) as discharges, sum(target_readmitted_30d)::bigint as readmissions,
     avg(target_readmitted_30d) as readmission_rate
 from readmission_base
-join active_conditions_acute using (encounter_id)
+left join charlson_weights using (encounter_id)
 join recent_acute_use using (encounter_id)
 group by all

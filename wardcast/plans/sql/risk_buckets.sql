@@ -1,7 +1,9 @@
 select
-    ['Low Risk', 'Medium Risk', 'High Risk'][
-        1 + len([limit_ for limit_ in [0.5, 0.8] if readmission_risk_score >= limit_])
-    ] as risk_bucket,
+    case
+        when readmission_risk_score >= 0.8 then 'High Risk'
+        when readmission_risk_score >= 0.5 then 'Medium Risk'
+        else 'Low Risk'
+    end as risk_bucket,
     count(*) as encounter_count,
     round(avg(readmission_risk_score)::decimal(38, 12), 4)::double as avg_risk_score
 from readmission_predictions
