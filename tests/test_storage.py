@@ -1,4 +1,6 @@
 import csv
+import os
+import shutil
 import tempfile
 from pathlib import Path
 from urllib.parse import urlparse
@@ -6,9 +8,12 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import assert_same_rows, by_key, day, table, tuples
+from tests.support import assert_same_rows, by_key, day, deliver, table, tuples
+from wardcast.session import settings
 from wardcast.sources import tables
+from wardcast.sources.lookups import Lookup
 from wardcast.sources.scratch import SHARED_FOLDER_SETTING, materialize, short_lived_scratch
+from wardcast.sources.versions import DEFAULT_KEPT_VERSIONS, KEPT_VERSIONS_SETTING
 from wardcast.sources.warehouse import Warehouse
 
 CHANGES = "key string, value int, gone boolean"
@@ -85,6 +90,66 @@ def test_a_replayed_batch_is_appended_once_even_after_compaction(spark, warehous
     assert sorted(tuples(stored.read())) == [(0,), (0,), (1,), (1,)]
 
 
+def stored_bytes(folder: Path) -> int:
+    return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
+
+
+def test_many_small_batches_leave_few_files_and_never_rewrite_a_large_base(spark, warehouse, tmp_path):
+    def rows(first: int, count: int, batch: int):
+        return spark.range(first, first + count, 1, 1).selectExpr("id", f"xxhash64(id, {batch}) as x")
+
+    stored, home = warehouse.table("numbers"), tmp_path / "numbers"
+    stored.replace(rows(0, 100_000, 0))
+    base = stored_bytes(home)
+    for batch in range(1, 201):
+        stored.merge(rows(batch % 2 * 1_000, 1_000, batch), ["id"])
+        assert stored_bytes(home) < 1.5 * base
+        assert len(list(home.glob("v*.json"))) <= tables.MAX_CHANGE_SETS + DEFAULT_KEPT_VERSIONS
+    assert (home / "v000001").exists()
+    expected = rows(0, 1_000, 200).union(rows(1_000, 1_000, 199)).union(rows(2_000, 98_000, 0))
+    assert_same_rows(stored.read(), expected)
+
+
+def test_only_versions_of_this_run_expire_and_the_others_are_listed(spark, tmp_path):
+    Warehouse(spark, str(tmp_path / "first")).table("numbers").replace(spark.range(1))
+    folder = shutil.copytree(tmp_path / "first", tmp_path / "inherited")
+    warehouse = Warehouse(spark, str(folder))
+    with settings(spark, {KEPT_VERSIONS_SETTING: 2}):
+        for count in range(4):
+            warehouse.table("numbers").replace(spark.range(count))
+    left = sorted(path.stem for path in folder.glob("numbers/v*.json"))
+    assert left == ["v000001", "v000004", "v000005"]
+    assert {Path(found.path).stem for found in warehouse.unused()} == set(left[:2])
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, warehouse):
+    stored, wanted = warehouse.table("numbers", bucket_by=["id"]), spark.range(5, 8)
+    with settings(spark, {tables.BUCKET_BYTES_SETTING: 4_000}):
+        stored.replace(spark.range(20_000).selectExpr("id", "id as value"))
+        changes = table(spark, "id long, value long, gone boolean", [5, 0, False], [6, 0, True])
+        stored.merge(changes, ["id"], deleted="gone")
+    near = stored.near(wanted)
+    assert by_key(near.join(wanted, "id"), "id", "value") == {5: 0, 7: 7}
+    assert near.count() < 2_500 and stored.read().count() == 19_999
+    assert stored.history_since(1).count() == 4
+
+
+def test_a_lookup_copy_appends_new_files_and_is_rebuilt_after_other_changes(warehouse, tmp_path):
+    def copied() -> tuple[list, int]:
+        copy = Lookup("patients", "patient_id", lambda rows: rows).up_to_date(warehouse, warehouse, "x")
+        layers = {Path(file).parent for file in copy.read().inputFiles()}
+        return sorted(by_key(copy.read(), "patient_id", "county")), len(layers)
+
+    first = deliver(tmp_path, "patients", [{"patient_id": "a"}])
+    assert copied() == copied() == (["a"], 1)
+    deliver(tmp_path, "patients", [{"patient_id": "b"}])
+    assert copied() == (["a", "b"], 2)
+    os.utime(deliver(tmp_path, "patients", [{"patient_id": "backdated"}]), (0, 0))
+    assert copied() == (["a", "b", "backdated"], 1)
+    first.unlink()
+    assert copied() == (["b", "backdated"], 1)
+
+
 def test_a_table_is_found_however_its_folder_is_spelt(spark, tmp_path):
     folder = tmp_path / "ward 3, Añasco"
     spellings = [str(folder), f"file://{folder}/", f"{folder}/../{folder.name}"]
@@ -117,6 +182,14 @@ def test_a_report_is_standard_csv_that_reads_back_unchanged(spark, warehouse):
     assert lines[0]["at"] == "2020-01-01T00:00:00Z"
 
 
+def test_other_programs_find_the_current_report_at_a_fixed_path(spark, warehouse, tmp_path):
+    for count in (9, 3):
+        warehouse.report("ids").replace(spark.range(count).orderBy("id", ascending=False), True)
+    [listed] = (tmp_path / "reports" / "ids.manifest").read_text().split()
+    for file in (tmp_path / "reports" / "ids.csv", Path(urlparse(listed).path)):
+        assert file.read_text() == "id\n2\n1\n0\n"
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_short_lived_ones_go(spark):
     def file_of(rows) -> Path:
         return Path(urlparse(rows.inputFiles()[0]).path)

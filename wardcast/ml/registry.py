@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from functools import partial
 from typing import Any
@@ -38,16 +39,17 @@ class ModelRegistry:
         return self._versions.exists()
 
     def replace(self, models: Mapping[str, RiskModel], metrics: Mapping[str, Any]) -> None:
-        with self._versions.publishing() as folder:
+        """Make the models current, and show their metrics in ``models/metrics.json``."""
+        with self._versions.publishing(metrics=metrics) as folder:
             saves = [partial(model.save, folder / name) for name, model in models.items()]
             run_together(folder.spark, saves)
-            (folder / "metrics.json").create_json(metrics)
+        (self._versions.home / "metrics.json").write(json.dumps(metrics, indent=4).encode())
 
     def load(self, name: str) -> RiskModel:
         return RiskModel.load(self._versions.current().folder / name)
 
     def metrics(self) -> dict[str, dict[str, float | None]]:
-        return (self._versions.current().folder / "metrics.json").read_json()
+        return self._versions.current().details["metrics"]
 
 
 def predictions(

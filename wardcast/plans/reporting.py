@@ -97,7 +97,7 @@ def _publish(
     def write_and_measure(name: str) -> DataFrame:
         compute, covered = reports[name]
         report = output.report(name)
-        report.replace(compute(spark, data_dir))
+        report.replace(compute(spark, data_dir), is_summary=covered is not None)
         return report.read().agg(
             F.lit(name).alias("report"),
             F.count("*").alias("data_rows"),

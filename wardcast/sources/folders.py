@@ -1,10 +1,10 @@
-"""Folders on any file system that Spark can reach, for listings and small JSON files."""
+"""Folders on any file system that Spark can reach, for listings and small files."""
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -26,6 +26,10 @@ class Location:
         file_system, path = self._open()
         return file_system.exists(path)
 
+    def is_folder(self) -> bool:
+        file_system, path = self._open()
+        return file_system.isDirectory(path)
+
     def uri(self) -> str:
         """The full address, with the scheme and working folder that Spark would assume."""
         file_system, path = self._open()
@@ -48,31 +52,46 @@ class Location:
         file_system, path = self._open()
         return file_system.getContentSummary(path).getLength()
 
-    def read_json(self) -> Any:
+    def read(self) -> bytes:
         file_system, path = self._open()
         stream = file_system.open(path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_json(self, content: Any) -> None:
-        self.create(json.dumps(content, indent=4).encode())
+    def read_json(self) -> Any:
+        return json.loads(self.read())
 
-    def create(self, content: bytes) -> None:
-        """Create a file that appears whole or not at all. The file must not exist yet."""
+    def write(self, content: bytes) -> None:
+        """Give a small file this content, whether or not it has had another."""
         file_system, path = self._open()
-        if file_system.exists(path):
-            raise FileExistsError(self.path)
-        draft = path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = file_system.create(draft, False)
+        stream = file_system.create(path, True)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if not file_system.rename(draft, path):
+
+    def create(self, content: bytes) -> None:
+        """Create a file that appears whole or not at all. The file must not exist yet."""
+        file_system, path = self._open()
+        if file_system.exists(path):
+            raise FileExistsError(self.path)
+        suffix = f".{uuid.uuid4().hex}.draft"
+        Location(self.spark, self.path + suffix).write(content)
+        if not file_system.rename(path.suffix(suffix), path):
             raise OSError(f"could not create {self.path}")
 
+    def create_json(self, content: Any) -> None:
+        self.create(json.dumps(content, indent=4).encode())
+
+    def claim(self) -> Callable[[], None]:
+        """Take a name that is not in use. Returns the means to remove what this run puts there."""
+        file_system, path = self._open()
+        if file_system.exists(path):
+            raise FileExistsError(self.path)
+        return lambda: file_system.delete(path, True)
+
     def create_folder_for_this_run(self, prefix: str) -> Location:
         """Make a new, uniquely named folder in here that is removed when the application ends."""
         folder = self._create_unique_folder(prefix)

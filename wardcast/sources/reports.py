@@ -23,16 +23,24 @@ class CsvReport:
     """A report that each run replaces.
 
     A large report is written in parallel as several files, each with the header. If the rows are
-    sorted, the files in name order hold them in that order.
+    sorted, the files in name order hold them in that order. For other programs, the file
+    ``<name>.manifest`` beside the report's folder always lists the current files, one a line.
     """
 
     def __init__(self, home: Location):
         self._spark = home.spark
         self._versions = Versions(home)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, is_summary: bool = False) -> None:
+        """A summary, whose size does not follow the data's, is also the one file ``<name>.csv``."""
         with self._versions.publishing(schema=rows.schema.jsonValue()) as folder:
-            rows.write.options(**CSV_FORMAT).csv(folder.path)
+            (rows.coalesce(1) if is_summary else rows).write.options(**CSV_FORMAT).csv(folder.path)
+        home, uri = self._versions.home.path, folder.uri()
+        names = [name for name in folder.names() if name.endswith(".csv")]
+        listing = "".join(f"{uri}/{name}\n" for name in names)
+        Location(self._spark, f"{home}.manifest").write(listing.encode())
+        if is_summary:
+            Location(self._spark, f"{home}.csv").write((folder / names[0]).read())
 
     def folder(self) -> str:
         """Where the current files are."""

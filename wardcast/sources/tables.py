@@ -1,10 +1,11 @@
 """Parquet tables that jobs replace and update, without ever exposing half a change."""
 
+import uuid
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,28 +13,51 @@ from wardcast.operators.keyed import last_per_key
 from wardcast.sources.folders import Location
 from wardcast.sources.versions import Version, Versions
 
-# A table is due to be rewritten once this many change sets lie on top of its last full copy. Keyed
-# changes cost every read a join, so they are folded in sooner if they are large both in bytes and
-# as a share of that copy.
-MAX_CHANGE_SETS = 64
+BUCKET_BYTES_SETTING = "spark.wardcast.bucketBytes"
+DEFAULT_BUCKET_BYTES = 32 << 20
+MAX_BUCKETS = 1 << 16
+
+# Once so many change sets lie on a table's oldest layer, the newest are merged with each other.
+# Keyed changes cost every read a join, so all are folded in once they are large both in bytes and
+# as a share of that layer.
+MAX_CHANGE_SETS = 24
 LARGE_CHANGE_BYTES = 64 << 20
-LARGE_CHANGE_SHARE = 0.05
+LARGE_CHANGE_SHARE = 0.1
 
 _DELETED = "_deleted"
 _CHANGE_SET = "_change_set"
+_BUCKET = "_bucket"
+
+
+@dataclass(frozen=True)
+class _Layer:
+    """The files of one version, which hold the writes from ``revision`` on."""
+
+    version: int
+    revision: int
+    bucket_by: list[str]
+    buckets: int
+    size: int
 
 
 class StoredTable:
     """A table that can be replaced whole, changed by key or appended to.
 
-    A change writes only the changed rows. Reading lays them over the last full copy. A table with
-    a declared ``schema`` reads as empty until it is first written.
+    A change writes only the changed rows, as a layer that reading lays over the older ones. A layer
+    is rewritten only when those above it have grown to a good part of its size. A table with a
+    declared ``schema`` reads as empty until it is first written.
+
+    Large layers are partitioned by a hash of the ``bucket_by`` columns, which must never change for
+    a key. :meth:`near` then costs what is looked up, however large the table is.
     """
 
-    def __init__(self, home: Location, schema: StructType | None = None):
+    def __init__(
+        self, home: Location, schema: StructType | None = None, bucket_by: Sequence[str] = ()
+    ):
         self._spark = home.spark
         self._versions = Versions(home)
         self._schema = schema
+        self._bucket_by = list(bucket_by)
 
     def exists(self) -> bool:
         return self._versions.exists()
@@ -47,43 +71,45 @@ class StoredTable:
         return self.note("revision") or 0
 
     def read(self) -> DataFrame:
-        """The current rows. The DataFrame is not affected by later changes to the table."""
-        if self._schema is not None and not self.exists():
-            return self._no_rows()
-        rows = self._rows(self._versions.current())
-        if _DELETED in rows.columns:
-            rows = rows.where(~F.col(_DELETED).eqNullSafe(True))
-        return rows.drop(_DELETED)
+        """The current rows. The DataFrame is not affected by the next few changes to the table."""
+        return self.near(None)
 
     def read_with_deleted(self) -> DataFrame:
         """The current rows, plus the rows that deleted a key, to tell late changes from new."""
-        return self._rows(self._versions.current()).drop(_DELETED)
+        return self.near(None, with_deleted=True)
+
+    def near(self, keys: DataFrame | None, with_deleted: bool = False) -> DataFrame:
+        """All current rows that match one of ``keys`` in the bucket columns, and some others."""
+        if self._schema is not None and not self.exists():
+            return self._scan(self._schema, [])
+        current = self._versions.current()
+        rows = self._rows(current, self._folders(_layers(current), keys))
+        if _DELETED in rows.columns and not with_deleted:
+            rows = rows.where(~F.col(_DELETED).eqNullSafe(True))
+        return rows.drop(_DELETED)
 
     def history_since(self, revision: int) -> DataFrame | None:
         """The old and new rows of all keys merged after an earlier revision.
 
-        None if the table has been replaced or compacted after any of those merges.
+        None if the table has since been replaced, or compacted across that revision.
         """
         current = self._versions.current()
-        folders, merges = self._folders(current), current.details["revision"] - revision
-        if not 0 < merges < len(folders):
+        layers, schema = _layers(current), _schema(current)
+        newer = [layer for layer in layers[1:] if layer.revision > revision]
+        if not newer or newer[0].revision != revision + 1:
             return None
-        schema = StructType.fromJson(current.details["schema"])
-        merged = self._scan(schema, folders[-merges:])
-        return self._scan(schema, folders).join(merged, current.details["key"], "semi")
+        merged = self._scan(schema, self._folders(newer))
+        known = self._scan(schema, self._folders(layers, merged))
+        return known.join(merged, current.details["key"], "semi")
 
     def replace(self, rows: DataFrame, expected_rows: int | None = None, **notes: Any) -> None:
         """Replace all rows, unless the number written differs from ``expected_rows``."""
-        with self._next_revision(rows, builds_on=[], **notes) as folder:
-            rows.write.parquet(folder.path)
-            if expected_rows is not None:
-                written = self._scan(rows.schema, [folder]).count()
-                if written != expected_rows:
-                    raise ValueError(f"{folder.path} holds {written} rows, not {expected_rows}")
+        details = self._next_revision(rows.schema, notes)
+        self._write(rows, [], details, details["revision"], expected_rows=expected_rows)
 
     def clear(self) -> None:
         """Replace the table by one with its declared columns and no rows."""
-        self.replace(self._no_rows())
+        self.replace(self._scan(self._schema, []))
 
     def merge(
         self, rows: DataFrame, key: Sequence[str], deleted: str | None = None, **notes: Any
@@ -91,61 +117,122 @@ class StoredTable:
         """Insert or replace ``rows`` by their key, which is unique and never null.
 
         ``deleted`` names a boolean column of ``rows``; where it is true the key is removed.
-        Columns that the table lacks so far are added, and are null in its other rows.
+        A column that only the table or only ``rows`` has is null in the other.
         """
         is_deleted = F.col(deleted) if deleted else F.lit(False)
         columns = [name for name in rows.columns if name != deleted]
-        changes = rows.select(*columns, is_deleted.alias(_DELETED))
-        self._add_change_set(changes, key=list(key), **notes)
+        self._add(rows.select(*columns, is_deleted.alias(_DELETED)), {"key": list(key), **notes})
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a stream's batch to a table without a key, unless it is the last batch over again."""
+    def append(self, rows: DataFrame, batch_id: int, **notes: Any) -> None:
+        """Add a batch to a table without a key, unless it is the last batch over again."""
         if self.note("batch_id") != batch_id:
-            self._add_change_set(rows, batch_id=batch_id)
+            self._add(rows, {"batch_id": batch_id, **notes})
 
     def compact_if_due(self) -> None:
-        """Fold the change sets into a new full copy if they have grown costly to read."""
+        """Rewrite the newest layers as one if they have grown costly to read."""
         if not self.exists():
             return
         current = self._versions.current()
-        full_copy, *change_sets = self._folders(current)
-        changed = sum(folder.size() for folder in change_sets) if "key" in current.details else 0
-        is_large = changed > LARGE_CHANGE_BYTES and changed > LARGE_CHANGE_SHARE * full_copy.size()
-        if is_large or len(change_sets) >= MAX_CHANGE_SETS:
-            with self._versions.publishing(**current.details | {"builds_on": []}) as folder:
-                self._rows(current).write.parquet(folder.path)
-
-    def _add_change_set(self, changes: DataFrame, **notes: Any) -> None:
-        builds_on = []
+        layers = _layers(current)
+        first = self._first_to_rewrite(layers, is_keyed="key" in current.details)
+        if rewritten := layers[first:]:
+            rows = self._rows(current, self._folders(rewritten))
+            size = sum(layer.size for layer in rewritten)
+            self._write(rows, layers[:first], current.details, rewritten[0].revision, size)
+
+    def _first_to_rewrite(self, layers: list[_Layer], is_keyed: bool) -> int:
+        sizes = [layer.size for layer in layers]
+        if is_keyed and sum(sizes[1:]) > max(LARGE_CHANGE_BYTES, LARGE_CHANGE_SHARE * sizes[0]):
+            return 0
+        first = len(layers)
+        if len(layers) > MAX_CHANGE_SETS:
+            first -= 2
+            while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+                first -= 1
+        unsplit = (n for n, layer in enumerate(layers) if layer.buckets == 1 < self._buckets(sizes[n]))
+        return min(first, next(unsplit, first))
+
+    def _buckets(self, size: int) -> int:
+        """A power of two, so that a bucket of a large layer lies in one bucket of a smaller one."""
+        target = int(self._spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+        return min(1 << (size // target).bit_length(), MAX_BUCKETS) if self._bucket_by else 1
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._bucket_by), F.lit(buckets))
+
+    def _add(self, changes: DataFrame, notes: dict[str, Any]) -> None:
+        below, fields = [], {}
         if self.exists():
             self.compact_if_due()
             current = self._versions.current()
-            builds_on = [*current.details["builds_on"], current.number]
-        with self._next_revision(changes, builds_on=builds_on, **notes) as folder:
-            changes.withColumn(_CHANGE_SET, F.lit(len(builds_on))).write.parquet(folder.path)
-
-    def _next_revision(self, rows: DataFrame, **details: Any) -> AbstractContextManager[Location]:
-        schema, revision = rows.schema.jsonValue(), self.revision() + 1
-        return self._versions.publishing(schema=schema, revision=revision, **details)
-
-    def _rows(self, version: Version) -> DataFrame:
-        schema, key = StructType.fromJson(version.details["schema"]), version.details.get("key")
-        full_copy, *change_sets = self._folders(version)
-        if not (key and change_sets):
-            return self._scan(schema, [full_copy, *change_sets])
-
-        changes = self._scan(StructType([*schema]).add(_CHANGE_SET, "integer"), change_sets)
-        unchanged = self._scan(schema, [full_copy]).join(changes, key, "anti").select(*schema.names)
-        if len(change_sets) > 1:
+            below, fields = _layers(current), {field.name: field for field in _schema(current)}
+        fields |= {field.name: field for field in changes.schema}
+        details = self._next_revision(StructType([*fields.values()]), notes)
+        self._write(changes, below, details, details["revision"])
+
+    def _next_revision(self, schema: StructType, notes: dict[str, Any]) -> dict[str, Any]:
+        identity = {"revision": self.revision() + 1, "fingerprint": uuid.uuid4().hex}
+        return {"schema": schema.jsonValue(), **identity, **notes}
+
+    def _write(
+        self,
+        rows: DataFrame,
+        below: list[_Layer],
+        details: dict[str, Any],
+        revision: int,
+        known_size: int = 0,
+        expected_rows: int | None = None,
+    ) -> None:
+        buckets = self._buckets(known_size)
+        layer = {"revision": revision, "bucket_by": self._bucket_by, "buckets": buckets}
+        layout = {"below": list(map(asdict, below)), "builds_on": [one.version for one in below]}
+        stored = rows.withColumn(_CHANGE_SET, F.lit(len(below))) if below else rows
+        if buckets > 1:
+            stored = stored.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET)
+        with self._versions.publishing(**details | layout | {"layer": layer}) as folder:
+            stored.write.parquet(folder.path, partitionBy=_BUCKET if buckets > 1 else None)
+            layer["size"] = folder.size()
+            if expected_rows is not None:
+                written = self._scan(rows.schema, [[folder]]).count()
+                if written != expected_rows:
+                    raise ValueError(f"{folder.path} holds {written} rows, not {expected_rows}")
+
+    def _folders(self, layers: list[_Layer], keys: DataFrame | None = None) -> list[list[Location]]:
+        """For each layer its folder, or only those of its buckets in which ``keys`` can lie."""
+        split = [layer for layer in layers if layer.buckets > 1 and layer.bucket_by == self._bucket_by]
+        folders = {layer.version: [self._versions.folder(layer.version)] for layer in layers}
+        if split and keys is not None:
+            finest = self._bucket(max(layer.buckets for layer in split))
+            touched = [bucket for (bucket,) in keys.select(finest).distinct().collect()]
+            for layer in split:
+                [whole] = folders[layer.version]
+                wanted = {f"{_BUCKET}={bucket % layer.buckets}" for bucket in touched}
+                folders[layer.version] = [whole / name for name in whole.names() if name in wanted]
+        return list(folders.values())
+
+    def _rows(self, version: Version, folders: list[list[Location]]) -> DataFrame:
+        schema, key = _schema(version), version.details.get("key")
+        oldest, *newer = folders
+        if not (key and newer):
+            return self._scan(schema, folders)
+
+        changes = self._scan(StructType([*schema]).add(_CHANGE_SET, "integer"), newer)
+        unchanged = self._scan(schema, [oldest]).join(changes, key, "anti").select(*schema.names)
+        if len(newer) > 1:
             changes = last_per_key(changes, key, [_CHANGE_SET])
         return unchanged.unionByName(changes.drop(_CHANGE_SET))
 
-    def _folders(self, version: Version) -> list[Location]:
-        return [*map(self._versions.folder, version.details["builds_on"]), version.folder]
+    def _scan(self, schema: StructType, folders: list[list[Location]]) -> DataFrame:
+        if paths := [folder.path for of_layer in folders for folder in of_layer]:
+            return self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        blank = self._spark.range(1).select(F.lit(None).cast(schema).alias("row"))
+        return blank.select("row.*").limit(0)
+
 
-    def _scan(self, schema: StructType, folders: Sequence[Location]) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(*[folder.path for folder in folders])
+def _layers(version: Version) -> list[_Layer]:
+    below = [_Layer(**layer) for layer in version.details["below"]]
+    return [*below, _Layer(version.number, **version.details["layer"])]
 
-    def _no_rows(self) -> DataFrame:
-        blank = self._spark.range(1).select(F.lit(None).cast(self._schema).alias("row"))
-        return blank.select("row.*").limit(0)
+
+def _schema(version: Version) -> StructType:
+    return StructType.fromJson(version.details["schema"])

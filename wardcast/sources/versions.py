@@ -4,23 +4,37 @@ A new version is written to a folder of its own, ``v000007/``, and becomes curre
 marker ``v000007.json`` appears. Readers never see half a result, and a stopped run leaves the
 previous version in place. Each output has one writer at a time.
 
-Nothing is ever removed here. The current marker lists the folders it builds on; all other older
-folders can be dropped once no reader needs them.
+A run removes the versions that it wrote itself, once none of the latest few builds on them; those
+few leave readers time to finish. It never removes what an earlier run wrote, but can list it.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
 from wardcast.sources.folders import Location
 
+KEPT_VERSIONS_SETTING = "spark.wardcast.keptVersions"
+DEFAULT_KEPT_VERSIONS = 4
+
 _VERSION_ENTRY = re.compile(r"v(\d+)(\.json)?")
 
 
+@dataclass(frozen=True)
+class _OwnVersion:
+    needs: frozenset[int]
+    removals: Sequence[Callable[[], None]]
+
+
+# What this process has published and not yet removed, by application and output.
+_own_versions: dict[tuple[str, str], dict[int, _OwnVersion]] = defaultdict(dict)
+
+
 @dataclass(frozen=True)
 class Version:
     number: int
@@ -48,17 +62,44 @@ class Versions:
         return self.home / f"v{number:06d}"
 
     @contextmanager
-    def publishing(self, **details: Any) -> Iterator[Location]:
-        """Yield an unused folder, and make it the current version if the block succeeds."""
+    def publishing(self, builds_on: Sequence[int] = (), **details: Any) -> Iterator[Location]:
+        """Yield an unused folder, and make it the current version if the block succeeds.
+
+        ``builds_on`` are the earlier versions whose files the new one needs.
+        """
         number = max(self._numbers(published_only=False), default=0) + 1
-        yield self.folder(number)
-        self._marker(number).create_json(details)
+        marker, folder = self._marker(number), self.folder(number)
+        version = _OwnVersion(frozenset([*builds_on, number]), [marker.claim(), folder.claim()])
+        yield folder
+        marker.create_json({"builds_on": list(builds_on), **details})
+        self._expire_after(number, version)
 
     def record(self, **details: Any) -> None:
         """Publish a version that has no files, only details."""
         with self.publishing(**details):
             pass
 
+    def unused(self) -> list[Location]:
+        """The markers and folders of older versions that the current one does not build on."""
+        current = self.current()
+        entries = filter(None, map(_VERSION_ENTRY.fullmatch, self.home.names()))
+        older = [entry for entry in entries if int(entry[1]) < current.number]
+        return [self.home / e[0] for e in older if int(e[1]) not in current.details["builds_on"]]
+
+    def _expire_after(self, number: int, version: _OwnVersion) -> None:
+        spark = self.home.spark
+        own = _own_versions[spark.sparkContext.applicationId, self.home.uri()]
+        if number <= max(own, default=0):
+            # The numbers have begun anew, so the folder is no longer the one written to before.
+            own.clear()
+        own[number] = version
+        # Never fewer than two, since a change may be computed from a version while it is compacted.
+        kept = max(int(spark.conf.get(KEPT_VERSIONS_SETTING, str(DEFAULT_KEPT_VERSIONS))), 2)
+        needed = frozenset().union(*(own[latest].needs for latest in sorted(own)[-kept:]))
+        for expired in own.keys() - needed:
+            for remove in own.pop(expired).removals:
+                remove()
+
     def _marker(self, number: int) -> Location:
         return self.home / f"v{number:06d}.json"
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +18,17 @@ from wardcast.sources.scratch import scratch_folder
 from wardcast.sources.tables import StoredTable
 from wardcast.sources.versions import Versions
 
+# The folders that hold further versioned outputs.
+_GROUPS = ("reports", "progress", "lookups")
+
+
+@dataclass(frozen=True)
+class TableState:
+    """Changes when a table is written or its files change. Delivered files have a latest time."""
+
+    fingerprint: str
+    newest_file: int | None = None
+
 
 class Warehouse:
     """The input or output folder of a job.
@@ -33,9 +47,11 @@ class Warehouse:
         """The given folder, or else a new one in the session's scratch space."""
         return cls(spark, folder or scratch_folder(spark, "output").path)
 
-    def table(self, name: str, schema: StructType | str | None = None) -> StoredTable:
+    def table(
+        self, name: str, schema: StructType | str | None = None, bucket_by: Sequence[str] = ()
+    ) -> StoredTable:
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return StoredTable(self.home / name, declared or SCHEMAS.get(name))
+        return StoredTable(self.home / name, declared or SCHEMAS.get(name), bucket_by)
 
     def delivered(self, name: str) -> Location:
         return self.home / f"{name}.parquet"
@@ -46,15 +62,33 @@ class Warehouse:
     def has(self, name: str) -> bool:
         return self.table(name).exists() or self.delivered(name).exists()
 
-    def read(self, name: str) -> DataFrame:
-        """A table's current rows, with exactly its declared columns if it has a declaration."""
+    def read(self, name: str, as_of: TableState | None = None) -> DataFrame:
+        """A table's current rows, with exactly its declared columns if it has a declaration.
+
+        Files that were delivered after the state ``as_of`` are left out.
+        """
         stored = self.table(name)
         if name not in SCHEMAS:
             return stored.read()
         if stored.exists():
             return stored.read().select(*SCHEMAS[name].names)
+        rows = self.read_delivered(name)
+        return rows if as_of is None else rows.where(_file_time() <= as_of.newest_file)
+
+    def read_delivered(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.delivered(name).path)
 
+    def delivered_since(
+        self, name: str, fingerprint: str | None, newest_file: int | None, now: TableState
+    ) -> DataFrame | None:
+        """The rows added after an earlier state; None unless new files are the only change."""
+        if newest_file is None or now.newest_file is None:
+            return None
+        earlier = list_files(self.delivered(name)).where(F.col("time") <= newest_file)
+        if state_of_files(earlier).first().fingerprint != fingerprint:
+            return None
+        return self.read_delivered(name).where(_file_time().between(newest_file + 1, now.newest_file))
+
     def register_views(self, *names: str) -> None:
         """Make tables readable by name in ``spark.sql``. Fails if one of them does not exist."""
         for name in names:
@@ -71,17 +105,66 @@ class Warehouse:
         # The file source insists on a folder unless the path is a pattern, hence the braces.
         return reader.parquet((self.home / f"{{{name}.parquet}}").path)
 
+    def states(self, *names: str) -> dict[str, TableState]:
+        stored = {name: self.table(name).note("fingerprint") for name in names}
+        states = {name: TableState(fingerprint) for name, fingerprint in stored.items()}
+        listings = [
+            state_of_files(list_files(self.delivered(name))).withColumn("name", F.lit(name))
+            for name in names
+            if stored[name] is None
+        ]
+        for *state, name in reduce(DataFrame.union, listings).collect() if listings else []:
+            states[name] = TableState(*state)
+        return states
+
     def fingerprint(self, *names: str) -> str:
-        """A digest that changes when one of the tables is stored anew or its files change."""
-        stored = {name: Versions(self.home / name) for name in names}
-        stored = {name: versions for name, versions in stored.items() if versions.exists()}
-        state = [versions.current().folder.path for versions in stored.values()]
-        delivered = [self.delivered(name).path for name in names if name not in stored]
-        if delivered:
-            # Without the content column, this source lists the files and opens none.
-            files = self.spark.read.load(delivered, "binaryFile", recursiveFileLookup=True)
-            state += files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-        return hashlib.sha256(repr(state).encode()).hexdigest()
+        """A digest that changes when one of the tables is written or its files change."""
+        return hashlib.sha256(repr(self.states(*names)).encode()).hexdigest()
+
+    def origins(self, *names: str) -> dict[str, list[str]]:
+        """Where the tables are and in what state, to be noted with what is derived from them."""
+        return {name: [self.home.uri(), now.fingerprint] for name, now in self.states(*names).items()}
+
+    def is_up_to_date(self, name: str) -> bool:
+        """Whether a table with noted ``origins`` is stored, and none of those has changed since.
+
+        This folder's own tables take the place of the origins. One that is gone has not changed.
+        """
+        origins = self.table(name).note("origins") or {}
+        homes = {table: self.home.path if self.has(table) else at for table, (at, _) in origins.items()}
+        for home in set(homes.values()):
+            source = Warehouse(self.spark, home)
+            states = source.states(*[t for t in homes if homes[t] == home and source.has(t)])
+            if any(state.fingerprint != origins[table][1] for table, state in states.items()):
+                return False
+        return bool(origins)
+
+    def unused(self) -> list[Location]:
+        """What earlier runs have left here that no current table, model or report needs."""
+
+        def search(home: Location, is_group: bool) -> list[Location]:
+            if Versions(home).exists():
+                return Versions(home).unused()
+            inner = home.names() if is_group and home.is_folder() else []
+            return [found for name in inner for found in search(home / name, True)]
+
+        names = [name for name in self.home.names() if not name.endswith(".parquet")]
+        return [found for name in names for found in search(self.home / name, name in _GROUPS)]
+
+
+def list_files(files: Location) -> DataFrame:
+    """The ``path``, ``length`` and ``time`` of the files at a path or pattern. None is opened."""
+    listed = files.spark.read.load(files.path, "binaryFile", recursiveFileLookup=True)
+    return listed.select("path", "length", F.unix_micros("modificationTime").alias("time"))
+
+
+def state_of_files(files: DataFrame) -> DataFrame:
+    digest = F.coalesce(F.bit_xor(F.xxhash64("path", "length", "time")), F.lit(0))
+    return files.agg(F.hex(digest).alias("fingerprint"), F.max("time").alias("newest_file"))
+
+
+def _file_time() -> Column:
+    return F.unix_micros("_metadata.file_modification_time")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
