@@ -19,9 +19,9 @@ from wardcast.plans.maintenance import merge_encounter_updates, refresh_feature_
 @pytest.mark.parametrize(
     ("name", "after_writes"),
     [
-        ("merge_encounter_updates", 1),
+        ("merge_encounter_updates", 2),
         ("upsert_current_predictions", 1),
-        ("refresh_feature_matrix", 3),
+        ("refresh_feature_matrix", 9),
     ],
 )
 def test_a_stopped_job_can_be_repeated_at_will(spark, odd_dir, tmp_path, name, after_writes):

@@ -4,6 +4,7 @@ import os
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.odd_tables import odd_tables
 from tests.support import (
@@ -18,18 +19,20 @@ from tests.support import (
     write_tables,
 )
 from wardcast.catalog import all_jobs
+from wardcast.session import settings
+from wardcast.sources.tables import BUCKET_BYTES_SETTING, StoredTable
 from wardcast.streaming.admissions import stream_daily_admissions, stream_readmission_alerts
 from wardcast.streaming.intake import stream_merge_encounters
 from wardcast.streaming.runner import Pace
 
 # Each job, the tables that it streams, and how many writes of a batch come before its last.
 STREAMS = [
-    ("stream_load_exports", ["export_lines"], None),
+    ("stream_load_exports", ["export_lines"], 5),
     ("stream_merge_encounters", ["encounter_updates"], 0),
-    ("stream_refresh_feature_matrix", ["encounter_updates"], 1),
+    ("stream_refresh_feature_matrix", ["encounter_updates"], 2),
     ("stream_daily_admissions", ["encounter_updates"], 1),
     ("stream_readmission_alerts", ["encounters"], 1),
-    ("stream_first_day_vitals", ["encounters", "observations"], 1),
+    ("stream_first_day_vitals", ["encounters", "observations"], 2),
     ("stream_high_risk_alerts", ["readmission_predictions"], 0),
     ("stream_rolling_risk", ["readmission_predictions"], 0),
 ]
@@ -50,10 +53,44 @@ def test_shuffled_batches_with_a_restart_and_a_crash(spark, tmp_path, name, stre
     for table in streamed:
         deliver(data_dir, table, tables[table][1::3])
         deliver(data_dir, table, tables[table][2::3])
-    if after_writes is not None:
-        with stopping(after_writes):
-            run()
-    assert_same_rows(run(), defined_result(name, data_dir))
+    with stopping(after_writes):
+        run()
+    with settings(spark, {BUCKET_BYTES_SETTING: 3_000}):
+        assert_same_rows(run(), defined_result(name, data_dir))
+
+
+@pytest.mark.parametrize(("name", "streamed"), [stream[:2] for stream in STREAMS[1:-1]])
+def test_a_batch_of_one_row_reads_only_its_own_buckets(spark, tmp_path, monkeypatch, name, streamed):
+    def records(number: int) -> dict[str, dict]:
+        ids = {"encounter_id": f"e{number}", "patient_id": f"p{number}"}
+        visit, reading = stay(*ids.values(), 0, 1), {"description": "Body Mass Index", "value_text": "9"}
+        return {
+            "patients": ids,
+            "encounters": visit,
+            "encounter_updates": visit | {"message_id": number, "sent_at": day(2)},
+            "observations": ids | reading | {"observed_at": day(0.5)},
+            "readmission_predictions": ids | {"prediction_id": number, "readmission_risk_score": 1},
+        }
+
+    def arrives(number: int) -> DataFrame:
+        for table in streamed:
+            deliver(data_dir, table, [records(number)[table]])
+        return all_jobs()[name](spark, data_dir, str(tmp_path / "out"))
+
+    def spy(table, layers, keys=None):
+        folders = choose_folders(table, layers, keys)
+        if spark.streams.active:
+            reads.extend(found for layer, found in zip(layers, folders) if layer.buckets > 1)
+        return folders
+
+    history = {table: [records(n)[table] for n in range(4, 3_000)] for table in records(0)}
+    data_dir, reads, choose_folders = write_tables(tmp_path, **history), [], StoredTable._folders
+    with settings(spark, {BUCKET_BYTES_SETTING: 12_000}):
+        arrives(1), arrives(2)
+        monkeypatch.setattr(StoredTable, "_folders", spy)
+        assert_same_rows(arrives(3), defined_result(name, data_dir))
+    assert reads and all(len(found) <= 2 for found in reads)
+    assert all("_bucket=" in folder.path for found in reads for folder in found)
 
 
 def test_a_late_stay_between_two_others_corrects_the_alert(spark, tmp_path):

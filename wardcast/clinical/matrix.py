@@ -8,20 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.clinical.cohort import (
-    LABEL,
-    STAY_COLUMNS,
-    acute,
-    discharges,
-    readmission_base,
-    with_readmission,
-)
+from wardcast.clinical.cohort import LABEL, acute, discharges, readmission_base, with_readmission
 from wardcast.clinical.diagnoses import burden_changes, burden_measures, with_disease_flags
 from wardcast.clinical.prescriptions import medications_by_encounter, with_medication_count
 from wardcast.clinical.vitals import vitals_by_encounter
 from wardcast.functions.times import age_in_years
 from wardcast.operators.joins import FrequentKeys, salted_join
-from wardcast.sources.scratch import materialize
 
 # The columns that come from conditions, observations and medications.
 CARE_COLUMNS = (
@@ -97,18 +89,6 @@ def feature_matrix(
     return assemble_matrix(cohort, care.vitals, care.medication_counts, columns)
 
 
-def matrix_of_patients(
-    chosen: DataFrame,
-    patients: DataFrame,
-    encounters: DataFrame,
-    care: CareSummaries,
-    columns: Sequence[str] = MATRIX_COLUMNS,
-) -> DataFrame:
-    """The matrix rows of the ``chosen`` patient ids, built from their records alone."""
-    stays = materialize(of_patients(acute(encounters), chosen).select(*STAY_COLUMNS), "stays")
-    return feature_matrix(patients, stays, care.limited_to(stays), columns)
-
-
 def of_patients(stays: DataFrame, chosen: DataFrame) -> DataFrame:
     """The stays, or matrix rows, that belong to the ``chosen`` patient ids."""
     return salted_join(stays, chosen, "patient_id", "semi", spread_by=["encounter_id"])

@@ -19,6 +19,7 @@ DECISION_THRESHOLD = 0.50
 SCORE = "readmission_risk_score"
 PREDICTED_CLASS = "predicted_readmission_class"
 PREDICTION_ORDER = ("scored_at", "prediction_id")
+STAY_DETAILS = ("encounter_id", "organization", "encounterclass", "reasoncode")
 
 _SHOWN_DIGITS = 4
 
@@ -40,7 +41,7 @@ def usable(predictions: DataFrame) -> DataFrame:
 
 def with_details(predictions: DataFrame, encounters: DataFrame, patients: DataFrame) -> DataFrame:
     """Add what a care team needs to know of the stay and the patient; null where unknown."""
-    stay = encounters.select("encounter_id", "organization", "encounterclass", "reasoncode")
+    stay = encounters.select(*STAY_DETAILS)
     person = patients.select("patient_id", "gender", "race", "county")
     frequent = FrequentKeys.find(predictions, "encounter_id", "patient_id")
     with_stay = frequent.join(predictions, stay, "encounter_id", "left", ["prediction_id"])

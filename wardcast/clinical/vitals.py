@@ -43,6 +43,18 @@ def vitals_by_encounter(observations: DataFrame) -> DataFrame:
     )
 
 
+def vital_totals(observations: DataFrame) -> DataFrame:
+    """Per encounter id, sums from which :func:`vitals_from_totals` gets the vitals."""
+    systolic = F.sum("systolic").alias("sum"), F.count("systolic").alias("count")
+    return readings(observations).groupBy("encounter_id").agg(*systolic, F.max("bmi").alias("bmi"))
+
+
+def vitals_from_totals(totals: DataFrame) -> DataFrame:
+    """The :func:`vitals_by_encounter` of observations whose totals were taken in several parts."""
+    mean = F.try_divide(F.sum("sum"), F.sum("count")).alias("avg_systolic_bp")
+    return totals.groupBy("encounter_id").agg(mean, F.max("bmi").alias("discharge_bmi"))
+
+
 def vitals_of_stays(stays: DataFrame, observations: DataFrame) -> DataFrame:
     """One row per stay with both vitals, null where it has no reading."""
     return stays.select("encounter_id").join(
@@ -50,17 +62,21 @@ def vitals_of_stays(stays: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
+def first_days(stays: DataFrame) -> DataFrame:
+    """Each stay with each calendar ``day`` that its first 24 hours can touch."""
+    admitted = utc_date("start_time")
+    day = F.explode(F.array(admitted, F.date_add(admitted, 1))).alias("day")
+    return stays.select("encounter_id", "start_time", day)
+
+
 def first_day_vitals(stays: DataFrame, taken: DataFrame) -> DataFrame:
     """Sum up the :func:`readings` of each stay's first 24 hours, if it has any.
 
-    Those hours touch at most two calendar days. Joining on the day as well spreads the readings of
-    a very long stay over many tasks.
+    ``taken`` also has each reading's ``day``. Joining on that as well spreads the readings of a
+    very long stay over many tasks.
     """
-    admitted, days_in = utc_date("start_time"), days_between("start_time", "observed_at")
-    first_days = F.explode(F.array(admitted, F.date_add(admitted, 1))).alias("day")
-    matched = taken.withColumn("day", utc_date("observed_at")).join(
-        stays.select("encounter_id", "start_time", first_days), ["encounter_id", "day"]
-    )
+    matched = taken.join(first_days(stays), ["encounter_id", "day"])
+    days_in = days_between("start_time", "observed_at")
     return (
         matched.where((days_in >= 0) & (days_in < 1))
         .groupBy("encounter_id")

@@ -9,6 +9,7 @@ from wardcast.catalog import job
 from wardcast.clinical import cohort, diagnoses, matrix, prescriptions, vitals
 from wardcast.session import run_together
 from wardcast.sources.schemas import CLINICAL_TABLES, SCHEMAS
+from wardcast.sources.scratch import materialize
 from wardcast.sources.warehouse import Warehouse, read_table, read_tables
 
 MATRIX_VIEW = "ml_feature_matrix"
@@ -67,17 +68,18 @@ def build_feature_views(
     They are also registered for ``spark.sql`` in this session.
     """
     source, output = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
+    origins = source.origins(*CLINICAL_TABLES)
     # A matrix is kept in step only with encounters that are stored in the same folder.
     revision = source.table("encounters").revision() if source.home == output.home else 0
 
     def store(name: str) -> DataFrame:
-        output.table(name).replace(_MATRIX_PARTS[name](spark, data_dir))
+        output.table(name).replace(_MATRIX_PARTS[name](spark, data_dir), origins=origins)
         return output.read(name)
 
     base, burden, measured, drugs = run_together(spark, [partial(store, n) for n in _MATRIX_PARTS])
     known = matrix.with_demographics(base, source.read("patients"), stays=base)
     assembled = matrix.assemble_matrix(known.join(burden, "encounter_id"), measured, drugs)
-    output.table(MATRIX_VIEW).replace(assembled, encounters_revision=revision)
+    output.table(MATRIX_VIEW).replace(assembled, origins=origins, encounters_revision=revision)
 
     output.register_views(*FEATURE_VIEWS)
     stored = output.read(MATRIX_VIEW)
@@ -104,7 +106,7 @@ def current_matrix(
 
     Conditions, observations and medications are read only if one of the ``columns`` needs them.
     """
-    if _has_current_matrix(spark, data_dir):
+    if Warehouse(spark, data_dir).is_up_to_date(MATRIX_VIEW):
         return read_table(spark, data_dir, MATRIX_VIEW).select(*columns)
     if set(columns) & set(matrix.CARE_COLUMNS):
         return ml_feature_matrix(spark, data_dir).select(*columns)
@@ -113,29 +115,23 @@ def current_matrix(
 
 
 def dated_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current matrix with each row's ``discharge_date``."""
+    """The current matrix with each row's ``discharge_date``, cheap to read more than once."""
     patients, encounters = read_tables(spark, data_dir, "patients", "encounters")
-    if _has_current_matrix(spark, data_dir):
+    if Warehouse(spark, data_dir).is_up_to_date(MATRIX_VIEW):
         return matrix.with_discharge_date(read_table(spark, data_dir, MATRIX_VIEW), encounters)
     care = care_summaries(spark, data_dir)
-    return matrix.feature_matrix(patients, encounters, care, matrix.DATED_COLUMNS)
+    dated = matrix.feature_matrix(patients, encounters, care, matrix.DATED_COLUMNS)
+    return materialize(dated, "matrix")
 
 
 def register_views(spark: SparkSession, data_dir: str) -> None:
     """Make the folder's tables and the five feature views readable by name in ``spark.sql``.
 
-    A stored view shows its last build. Any other is computed from the tables when it is queried.
+    A stored view is used while it is up to date. Any other is computed when it is queried.
     """
     source = Warehouse(spark, data_dir)
-    present = [name for name in (*SCHEMAS, *FEATURE_VIEWS) if source.has(name)]
+    present = [*filter(source.has, SCHEMAS), *filter(source.is_up_to_date, FEATURE_VIEWS)]
     source.register_views(*present)
     if set(CLINICAL_TABLES) <= set(present):
         for name in FEATURE_VIEWS.keys() - present:
             FEATURE_VIEWS[name](spark, data_dir).createOrReplaceTempView(name)
-
-
-def _has_current_matrix(spark: SparkSession, data_dir: str) -> bool:
-    """Whether a matrix is stored, and the encounters stored beside it have not changed since."""
-    source = Warehouse(spark, data_dir)
-    stored, encounters = source.table(MATRIX_VIEW), source.table("encounters")
-    return stored.note("encounters_revision") == encounters.revision()

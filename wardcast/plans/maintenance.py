@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.catalog import job
-from wardcast.clinical.matrix import feature_matrix
+from wardcast.clinical.cohort import acute
+from wardcast.clinical.matrix import of_patients
 from wardcast.clinical.risk import PREDICTION_ORDER, usable
-from wardcast.clinical.updates import encounter_changes, matrix_changes
-from wardcast.operators.keyed import last_per_key, newer_than_stored
-from wardcast.plans.features import MATRIX_VIEW, care_summaries
+from wardcast.clinical.updates import encounter_changes
+from wardcast.operators.keyed import differences, last_per_key, newer_than_stored
+from wardcast.plans.features import MATRIX_VIEW
+from wardcast.plans.records import RECORD_TABLES, PatientRecords
+from wardcast.sources.scratch import materialize, short_lived_scratch
 from wardcast.sources.tables import StoredTable
-from wardcast.sources.warehouse import Warehouse, read_table
+from wardcast.sources.versions import Versions
+from wardcast.sources.warehouse import Warehouse, list_files, read_table, state_of_files
 
 _KEY = ["encounter_id"]
 
@@ -37,7 +41,7 @@ def refresh_feature_matrix(
     stored encounters in the meantime are caught up with too.
     """
     output = Warehouse.for_output(spark, output_dir)
-    encounters, matrix = stored_encounters(data_dir, output), output.table(MATRIX_VIEW)
+    encounters, matrix = stored_encounters(data_dir, output), _by_encounter(output, MATRIX_VIEW)
     catch_up_matrix(data_dir, output)
     apply_messages(encounters, read_table(spark, data_dir, "encounter_updates"))
     catch_up_matrix(data_dir, output)
@@ -54,7 +58,7 @@ def upsert_current_predictions(
 
     The newest scoring run goes in first, so that its scores are usable while the backlog loads.
     """
-    table = Warehouse.for_output(spark, output_dir).table("current_predictions")
+    table = _by_encounter(Warehouse.for_output(spark, output_dir), "current_predictions")
     predictions = read_table(spark, data_dir, "readmission_predictions")
     in_newest_run = F.col("scored_at") == predictions.agg(F.max("scored_at")).scalar()
     apply_prediction_load(table, predictions.where(in_newest_run))
@@ -64,44 +68,94 @@ def upsert_current_predictions(
 
 
 def stored_encounters(data_dir: str, output: Warehouse) -> StoredTable:
-    """The output's encounters table, begun as a copy of the one in ``data_dir`` on first use."""
-    table = output.table("encounters")
-    if not table.exists():
-        table.replace(read_table(output.spark, data_dir, "encounters"))
+    """The output's encounters table, begun as a copy of the one in ``data_dir`` on first use.
+
+    Such a copy also takes in the new encounters of files that are delivered there later.
+    """
+    source, table = Warehouse(output.spark, data_dir), _by_encounter(output, "encounters")
+    copied = Versions(output.home / "progress" / "delivered_encounters")
+    if not table.exists() and source.table("encounters").exists():
+        table.replace(source.read("encounters"))
+    elif not table.exists() or (copied.exists() and source.delivered("encounters").exists()):
+        files = state_of_files(list_files(source.delivered("encounters"))).first().fingerprint
+        rows = source.read_delivered("encounters")
+        if not table.exists():
+            copied.record(files=files)
+            table.replace(rows)
+        elif files != copied.current().details["files"]:
+            table.merge(rows.join(table.read_with_deleted(), _KEY, "anti"), _KEY)
+            copied.record(files=files)
     return table
 
 
 def apply_messages(encounters: StoredTable, messages: DataFrame) -> None:
     """Insert, replace and delete stored encounters as the newest message for each one says."""
-    changes = encounter_changes(messages, encounters.read_with_deleted())
+    changes = encounter_changes(messages, encounters.near(messages, with_deleted=True))
     encounters.merge(changes, _KEY, deleted="voided")
 
 
 def catch_up_matrix(data_dir: str, output: Warehouse) -> None:
-    """Make the stored matrix match the stored encounters; the other tables are in ``data_dir``.
+    """Make the stored matrix match the stored encounters, and the other tables in ``data_dir``.
 
-    The matrix notes which revision of the encounters it matches. It is built whole only the first
-    time, and when the encounters no longer tell what has changed since, as after a new load.
+    If only encounters were merged since, only their patients' rows are built again. The matrix is
+    built whole the first time, after a new load, and when one of the other tables has changed.
     """
-    encounters, matrix = output.table("encounters"), output.table(MATRIX_VIEW)
-    revision, matched = encounters.revision(), matrix.note("encounters_revision") or 0
-    if matched == revision:
+    source = Warehouse(output.spark, data_dir)
+    encounters, matrix = _by_encounter(output, "encounters"), _by_encounter(output, MATRIX_VIEW)
+    origins = source.origins(*RECORD_TABLES) | output.origins("encounters")
+    if origins == (noted := matrix.note("origins")):
         return
 
-    patients, current = read_table(output.spark, data_dir, "patients"), output.read("encounters")
-    care = care_summaries(output.spark, data_dir)
-    history = encounters.history_since(matched)
-    if history is None:
-        matrix.replace(feature_matrix(patients, current, care), encounters_revision=revision)
-    else:
-        changes = matrix_changes(matrix.read(), current, history, patients, care)
-        matrix.merge(changes, _KEY, deleted="removed", encounters_revision=revision)
+    records, history = PatientRecords(source, output, MATRIX_VIEW), None
+    if noted and all(origins[name] == noted[name] for name in RECORD_TABLES):
+        history = encounters.history_since(matrix.note("encounters_revision"))
+    notes = {"origins": origins, "encounters_revision": encounters.revision()}
+    with short_lived_scratch(output.spark):
+        if history is None:
+            matrix.replace(records.matrix(output.read("encounters")), **notes)
+        else:
+            matrix.merge(_matrix_changes(output, history, records), _KEY, "removed", **notes)
+
+
+def _matrix_changes(output: Warehouse, history: DataFrame, records: PatientRecords) -> DataFrame:
+    """The matrix rows to upsert, or marked ``removed``, given changed encounters' old and new rows.
+
+    A changed stay can alter the label and visit count of its neighbours, so the timelines of the
+    patients it belonged to before and after are rebuilt. No other patient is looked at.
+    """
+    changed = materialize(_stay_ids(history), "changed-stays")
+    affected = materialize(changed.select("patient_id").distinct(), "affected-patients")
+    listed = of_patients(_stays_by_patient(output).near(affected), affected).unionByName(changed)
+    stays, rows = (_by_encounter(output, name).near(listed) for name in ("encounters", MATRIX_VIEW))
+    return differences(of_patients(rows, affected), records.matrix_of(affected, stays), _KEY)
+
+
+def _stays_by_patient(output: Warehouse) -> StoredTable:
+    """The ids of all acute stays that each patient has, and maybe of some that they once had."""
+    encounters = _by_encounter(output, "encounters")
+    index = output.table(f"lookups/{MATRIX_VIEW}/stay_ids", bucket_by=["patient_id"])
+    revision, indexed = encounters.revision(), index.note("batch_id") or 0
+    if (history := encounters.history_since(indexed)) is not None:
+        index.append(_stay_ids(history).distinct(), batch_id=revision)
+    elif indexed != revision:
+        index.replace(_stay_ids(encounters.read()), batch_id=revision)
+    index.compact_if_due()
+    return index
+
+
+def _stay_ids(encounters: DataFrame) -> DataFrame:
+    return acute(encounters).select("patient_id", "encounter_id")
+
+
+def _by_encounter(output: Warehouse, name: str) -> StoredTable:
+    return output.table(name, bucket_by=_KEY)
 
 
 def apply_prediction_load(current: StoredTable, load: DataFrame) -> None:
     """Store each encounter's newest prediction of a load, unless a newer one is stored already."""
     incoming = usable(load).select(*_KEY, *[name for name in load.columns if name not in _KEY])
     if current.exists():
-        current.merge(newer_than_stored(incoming, current.read(), _KEY, PREDICTION_ORDER), _KEY)
+        stored = current.near(incoming)
+        current.merge(newer_than_stored(incoming, stored, _KEY, PREDICTION_ORDER), _KEY)
     else:
         current.merge(last_per_key(incoming, _KEY, PREDICTION_ORDER), _KEY)

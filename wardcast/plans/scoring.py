@@ -11,7 +11,6 @@ from wardcast.ml.trees import risk_factors
 from wardcast.plans.features import current_matrix, dated_matrix
 from wardcast.plans.training import train_readmission_models
 from wardcast.sources.schemas import READMISSION_PREDICTIONS
-from wardcast.sources.scratch import materialize
 from wardcast.sources.warehouse import Warehouse
 
 
@@ -24,7 +23,7 @@ def score_and_store_predictions(
     The new table becomes current only if it has one row per matrix row.
     """
     model = deployed_model(spark, data_dir, output_dir)
-    matrix = materialize(dated_matrix(spark, data_dir), "matrix")
+    matrix = dated_matrix(spark, data_dir)
     scored = predictions(model, matrix)
     stamped = scored.withColumns(
         {"prediction_id": F.monotonically_increasing_id() + 1, "scored_at": F.current_timestamp()}

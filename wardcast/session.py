@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 Result = TypeVar("Result")
 
 _MAX_CONCURRENT_JOBS = 8
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_session(name: str = "wardcast") -> SparkSession:
@@ -24,6 +25,9 @@ def start_session(name: str = "wardcast") -> SparkSession:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         # Beyond 2,000 partitions Spark averages block sizes, which would hide a skewed join.
         .config("spark.shuffle.accurateBlockSkewedFactor", "5")
+        # Streams keep state for every encounter, which must not have to fit in the heap.
+        .config("spark.sql.streaming.stateStore.providerClass", _ROCKS_DB)
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )

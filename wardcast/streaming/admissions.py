@@ -1,17 +1,20 @@
 """Live views of acute admissions: daily counts and readmission alerts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.catalog import job
 from wardcast.clinical.cohort import TIMELINE_ORDER, acute, readmission_pairs
+from wardcast.functions.numbers import flag
 from wardcast.functions.times import days_between, utc_date
 from wardcast.operators.joins import salted_join
 from wardcast.operators.keyed import differences, last_per_key
 from wardcast.sources.scratch import materialize
 from wardcast.sources.tables import StoredTable
 from wardcast.sources.warehouse import Warehouse
-from wardcast.streaming.runner import Pace, for_each_batch, run_streams
+from wardcast.streaming.runner import Pace, for_each_batch, run_stream
 
 LATE_AFTER_DAYS = 1
 
@@ -41,14 +44,11 @@ def stream_daily_admissions(
         "encounterclass",
         (days_between("start_time", "sent_at") > LATE_AFTER_DAYS).alias("late"),
     )
-    admissions = reports.groupBy("encounter_id").agg(
-        F.min_by(admission, F.struct("sent_at", "message_id")).alias("first"),
-        # However many messages a stay has, the calendar bounds the days that they name.
-        F.collect_set(utc_date("start_time")).alias("days_named"),
-    )
-    firsts = output.table("first_admission_reports")
-    writer = for_each_batch(admissions, lambda batch, _: _recount_days(firsts, daily, batch))
-    run_streams({"daily_admissions": writer}, output, pace)
+    first = F.min_by(admission, F.struct("sent_at", "message_id")).alias("first")
+    admissions = reports.groupBy("encounter_id").agg(first).select("encounter_id", "first.*")
+    firsts = output.table("first_admission_reports", admissions.schema, bucket_by=["encounter_id"])
+    writer = for_each_batch(admissions, partial(_move_counts, firsts, daily))
+    run_stream("daily_admissions", writer, output, pace)
     return daily.read()
 
 
@@ -62,33 +62,48 @@ def stream_readmission_alerts(
     very long timeline into one task.
     """
     output = Warehouse.for_output(spark, output_dir)
-    alerts = output.table("readmission_alerts", _ALERTS_SCHEMA)
+    alerts = output.table("readmission_alerts", _ALERTS_SCHEMA, bucket_by=["patient_id"])
     encounters = Warehouse(spark, data_dir).stream("encounters", pace.max_files_per_batch)
     stays = acute(encounters).where(F.isnotnull("patient_id"))
     stays = stays.select("encounter_id", "patient_id", "start_time", "stop_time")
-    timelines = output.table("alert_timelines")
+    timelines = output.table("alert_timelines", bucket_by=["patient_id"])
     writer = for_each_batch(stays, lambda batch, _: _revise_alerts(timelines, alerts, batch))
-    run_streams({"readmission_alerts": writer}, output, pace)
+    run_stream("readmission_alerts", writer, output, pace)
     return alerts.read()
 
 
-def _recount_days(firsts: StoredTable, daily: StoredTable, updated: DataFrame) -> None:
-    """Store the updated admissions, then count again each day on which they ever counted."""
-    firsts.merge(updated.select("encounter_id", "first.*"), ["encounter_id"])
-    days = updated.select(F.explode("days_named").alias("admission_day")).distinct()
-    counts = firsts.read().groupBy(*_DAILY_KEY).agg(
-        F.count("*").alias("admissions"), F.count_if("late").alias("reported_late")
-    )
-    before, after = (rows.join(days, "admission_day", "semi") for rows in (daily.read(), counts))
-    daily.merge(differences(before, after, _DAILY_KEY), _DAILY_KEY, deleted="removed")
+def _move_counts(firsts: StoredTable, daily: StoredTable, updated: DataFrame, batch_id: int) -> None:
+    """Count the updated admissions on their new days, and no longer on their old ones.
+
+    The old days are forgotten last, so a batch that is handed over again can still be finished.
+    """
+
+    def steps(reports: DataFrame, step: int) -> DataFrame:
+        late = (step * flag(F.col("late"))).alias("reported_late")
+        return reports.select(*_DAILY_KEY, F.lit(step).alias("admissions"), late)
+
+    if daily.note("batch_id") != batch_id:
+        outdated = firsts.near(updated).join(updated, "encounter_id", "semi")
+        moves = steps(updated, 1).unionByName(steps(outdated, -1))
+        counts = (
+            daily.read()
+            .join(moves.select(*_DAILY_KEY).distinct(), _DAILY_KEY, "semi")
+            .unionByName(moves)
+            .groupBy(*_DAILY_KEY)
+            .agg(*[F.sum(name).alias(name) for name in ("admissions", "reported_late")])
+            .withColumn("removed", F.col("admissions") == 0)
+        )
+        daily.merge(counts, _DAILY_KEY, deleted="removed", batch_id=batch_id)
+    firsts.merge(updated, ["encounter_id"])
 
 
 def _revise_alerts(timelines: StoredTable, alerts: StoredTable, arrivals: DataFrame) -> None:
     """Add the arrivals to the timelines, and redo the alerts that they can have changed."""
     timelines.merge(arrivals, ["encounter_id"])
-    affected = materialize(_from_arrival_on(timelines.read(), arrivals), "affected-stays")
+    affected = materialize(_from_arrival_on(timelines.near(arrivals), arrivals), "affected-stays")
     key = ["index_encounter_id"]
-    before = alerts.read().join(affected.select(F.col("encounter_id").alias(*key)), key, "semi")
+    indexes = affected.select(F.col("encounter_id").alias(*key))
+    before = alerts.near(arrivals).join(indexes, key, "semi")
     alerts.merge(differences(before, readmission_pairs(affected), key), key, deleted="removed")
 
 

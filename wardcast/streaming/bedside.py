@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from wardcast.catalog import job
 from wardcast.clinical.cohort import acute
-from wardcast.clinical.vitals import first_day_vitals, readings
+from wardcast.clinical.vitals import first_day_vitals, first_days, readings
+from wardcast.functions.times import utc_date
 from wardcast.sources.warehouse import Warehouse
-from wardcast.streaming.runner import Pace, for_each_batch, run_streams
+from wardcast.streaming.runner import Pace, for_each_batch, run_stream
 
 FIRST_DAY_VITALS = "first_day_vitals"
 
@@ -24,7 +25,7 @@ def stream_first_day_vitals(
 
     Either side may come first, by any margin. A stream-to-stream join without a watermark would
     hold all readings of a stay in one state partition for good. So both sides wait in a table, and
-    each batch sums up again only the stays that it touches.
+    each batch looks up and sums up again only the first two days of the stays that it touches.
     """
     source, output = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
     stays = acute(source.stream("encounters", pace.max_files_per_batch))
@@ -34,17 +35,19 @@ def stream_first_day_vitals(
         taken.dropna(subset=["encounter_id", "observed_at"]), allowMissingColumns=True
     )
     writer = for_each_batch(events, partial(_update_vitals, output))
-    run_streams({FIRST_DAY_VITALS: writer}, output, pace)
+    run_stream(FIRST_DAY_VITALS, writer, output, pace)
     return output.table(FIRST_DAY_VITALS, _SCHEMA).read()
 
 
 def _update_vitals(output: Warehouse, arrivals: DataFrame, batch_id: int) -> None:
-    events = output.table("admissions_and_readings")
-    events.append(arrivals, batch_id)
-
+    admissions = output.table("bedside_admissions", bucket_by=["encounter_id"])
+    taken = output.table("bedside_readings", bucket_by=["encounter_id", "day"])
     is_admission = F.isnotnull("start_time")
-    known = events.read()
+    admissions.append(arrivals.where(is_admission).select("encounter_id", "start_time"), batch_id)
+    new_readings = arrivals.where(~is_admission).drop("start_time")
+    taken.append(new_readings.withColumn("day", utc_date("observed_at")), batch_id)
+
     touched_ids = arrivals.select("encounter_id").distinct()
-    touched = known.where(is_admission).join(touched_ids, "encounter_id", "semi")
-    vitals = first_day_vitals(touched, known.where(~is_admission).drop("start_time"))
+    touched = admissions.near(arrivals).join(touched_ids, "encounter_id", "semi")
+    vitals = first_day_vitals(touched, taken.near(first_days(touched)))
     output.table(FIRST_DAY_VITALS).merge(vitals, ["encounter_id"])

@@ -1,15 +1,18 @@
 """Taking in records as they arrive: export lines and encounter messages."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.catalog import job
 from wardcast.plans.features import MATRIX_VIEW
 from wardcast.plans.maintenance import apply_messages, catch_up_matrix, stored_encounters
+from wardcast.session import run_together
 from wardcast.sources.export_lines import records, typed_rows
 from wardcast.sources.schemas import CLINICAL_TABLES, ENCOUNTERS, EXPORT_LINES
 from wardcast.sources.warehouse import Warehouse
-from wardcast.streaming.runner import Pace, append_to, appended, for_each_batch, run_streams
+from wardcast.streaming.runner import Pace, for_each_batch, run_stream
 
 MALFORMED_LINES = "malformed_lines"
 
@@ -24,21 +27,17 @@ def stream_load_exports(
     """
     output = Warehouse.for_output(spark, output_dir)
     lines = records(Warehouse(spark, data_dir).stream("export_lines", pace.max_files_per_batch))
-    staged = {
-        table: typed_rows(lines.where("well_formed"), table, keep=["line_id", "file_name"])
-        for table in CLINICAL_TABLES
-    }
-    malformed = lines.where("not well_formed").select(*EXPORT_LINES.names)
-    sinks = {f"staged_{table}": rows for table, rows in staged.items()}
-    sinks[MALFORMED_LINES] = malformed
-    run_streams({name: append_to(rows, output, name) for name, rows in sinks.items()}, output, pace)
-
-    written = appended(malformed, output, MALFORMED_LINES).select(
-        "target_table", "file_name", F.lit(False).alias("staged")
-    )
-    for table, rows in staged.items():
-        stored = appended(rows, output, f"staged_{table}")
-        written = written.union(stored.select(F.lit(table), "file_name", F.lit(True)))
+
+    def stage(batch: DataFrame, batch_id: int) -> None:
+        parts = _staged_parts(batch).items()
+        run_together(spark, [partial(output.table(n).append, rows, batch_id) for n, rows in parts])
+
+    run_stream("staging", for_each_batch(lines, stage, partition_by="target_table"), output, pace)
+
+    stored = {n: output.table(n, rows.schema).read() for n, rows in _staged_parts(lines).items()}
+    written = stored[MALFORMED_LINES].select("target_table", "file_name", F.lit(False).alias("staged"))
+    for table in CLINICAL_TABLES:
+        written = written.union(stored[f"staged_{table}"].select(F.lit(table), "file_name", F.lit(True)))
     return written.groupBy("target_table", "file_name").agg(
         F.count_if("staged").alias("staged_rows"),
         F.count_if(~F.col("staged")).alias("malformed_rows"),
@@ -57,7 +56,7 @@ def stream_merge_encounters(
     table = stored_encounters(data_dir, output)
     messages = Warehouse(spark, data_dir).stream("encounter_updates", pace.max_files_per_batch)
     writer = for_each_batch(messages, lambda batch, _: apply_messages(table, batch))
-    run_streams({"encounters": writer}, output, pace)
+    run_stream("encounters", writer, output, pace)
 
     current = table.read()
     if "last_message_id" not in current.columns:
@@ -72,7 +71,7 @@ def stream_refresh_feature_matrix(
     """Keep both the stored encounters and the stored matrix current from arriving messages.
 
     It takes the place of :func:`stream_merge_encounters`, since a table has one writer at a time.
-    Each batch scans the clinical tables for its patients, so an hourly pace suits it.
+    A batch looks up only its own patients, unless one of the other four tables has changed.
     """
     output = Warehouse.for_output(spark, output_dir)
     encounters = stored_encounters(data_dir, output)
@@ -83,5 +82,12 @@ def stream_refresh_feature_matrix(
         catch_up_matrix(data_dir, output)
 
     messages = Warehouse(spark, data_dir).stream("encounter_updates", pace.max_files_per_batch)
-    run_streams({MATRIX_VIEW: for_each_batch(messages, refresh)}, output, pace)
+    run_stream(MATRIX_VIEW, for_each_batch(messages, refresh), output, pace)
     return output.read(MATRIX_VIEW)
+
+
+def _staged_parts(lines: DataFrame) -> dict[str, DataFrame]:
+    """The rows that checked lines add to each staging table and to the malformed lines."""
+    sound, keep = lines.where("well_formed"), ["line_id", "file_name"]
+    parts = {f"staged_{table}": typed_rows(sound, table, keep) for table in CLINICAL_TABLES}
+    return parts | {MALFORMED_LINES: lines.where("not well_formed").select(*EXPORT_LINES.names)}

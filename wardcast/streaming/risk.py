@@ -4,26 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.catalog import job
-from wardcast.clinical.cohort import acute
-from wardcast.clinical.matrix import DATED_COLUMNS, matrix_of_patients
+from wardcast.clinical.cohort import STAY_COLUMNS, acute
+from wardcast.clinical.matrix import DATED_COLUMNS
 from wardcast.clinical.risk import (
     HIGH_RISK,
     PREDICTION_ORDER,
     SCORE,
+    STAY_DETAILS,
     high_risk,
     usable,
     with_details,
 )
 from wardcast.ml.registry import predictions
 from wardcast.operators.keyed import first_per_key
-from wardcast.plans.features import care_summaries
+from wardcast.plans.records import PATIENTS, PatientRecords
 from wardcast.plans.scoring import deployed_model
+from wardcast.sources.lookups import Lookup
 from wardcast.sources.scratch import materialize
-from wardcast.sources.warehouse import Warehouse, read_tables
-from wardcast.streaming.runner import Pace, for_each_batch, merge_into, run_streams
+from wardcast.sources.warehouse import Warehouse
+from wardcast.streaming.runner import Pace, for_each_batch, merge_into, run_stream
 
 LIVE_PREDICTIONS = "live_predictions"
 
+_TIMELINES = Lookup("encounters", "patient_id", lambda rows: acute(rows).select(*STAY_COLUMNS))
+_STAYS = Lookup("encounters", "encounter_id", lambda rows: rows.select(*STAY_DETAILS))
+
 _PREDICTIONS_SCHEMA = (
     "encounter_id string, patient_id string, discharge_date timestamp, "
     "predicted_readmission_class int, readmission_risk_score double, model_version string"
@@ -49,13 +54,14 @@ def stream_score_discharges(
 
     def score(batch: DataFrame, batch_id: int) -> None:
         chosen = materialize(batch.select("patient_id").distinct(), "arriving-patients")
-        tables = source.read("patients"), source.read("encounters"), care_summaries(spark, data_dir)
-        rows = matrix_of_patients(chosen, *tables, DATED_COLUMNS)
+        stays = _TIMELINES.up_to_date(source, output, LIVE_PREDICTIONS).near(chosen)
+        records = PatientRecords(source, output, LIVE_PREDICTIONS)
+        rows = records.matrix_of(chosen, stays, DATED_COLUMNS)
         scored.append(predictions(model, rows.join(batch, "encounter_id", "semi")), batch_id)
 
     stays = acute(source.stream("encounters", pace.max_files_per_batch))
     finished = stays.dropna(subset=["patient_id", "stop_time"]).select("encounter_id", "patient_id")
-    run_streams({LIVE_PREDICTIONS: for_each_batch(finished, score)}, output, pace)
+    run_stream(LIVE_PREDICTIONS, for_each_batch(finished, score), output, pace)
     return scored.read()
 
 
@@ -64,7 +70,7 @@ def stream_high_risk_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep one alert per encounter, from its earliest prediction of 0.80 or more."""
-    output = Warehouse.for_output(spark, output_dir)
+    source, output = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
     risky = high_risk(usable(_arriving_predictions(spark, data_dir, pace)))
     earliest = first_per_key(
         risky.select("encounter_id", "prediction_id", "patient_id", SCORE, "scored_at"),
@@ -74,8 +80,11 @@ def stream_high_risk_alerts(
     alerts = output.table("high_risk_alerts", _ALERTS_SCHEMA)
 
     def raise_alerts(batch: DataFrame, _: int) -> None:
-        encounters, patients = read_tables(spark, data_dir, "encounters", "patients")
-        # Narrowing the tables to the batch first spares a small batch from shuffling them.
+        encounters, patients = (
+            lookup.up_to_date(source, output, "high_risk_alerts").near(batch)
+            for lookup in (_STAYS, PATIENTS)
+        )
+        # Narrowing the buckets to the batch first spares a small batch from shuffling them.
         stays = encounters.join(batch, "encounter_id", "semi")
         people = patients.join(batch.select("patient_id").distinct(), "patient_id", "semi")
         detailed = with_details(batch, stays, people)
@@ -83,7 +92,7 @@ def stream_high_risk_alerts(
         alerts.merge(described, ["encounter_id"])
 
     writer = for_each_batch(earliest, raise_alerts)
-    run_streams({"high_risk_alerts": writer}, output, pace)
+    run_stream("high_risk_alerts", writer, output, pace)
     return alerts.read()
 
 
@@ -107,7 +116,7 @@ def stream_rolling_risk(
     )
     trend = output.table("rolling_risk", periods.schema)
     writer = merge_into(periods, trend, ["model_version", "period_start"])
-    run_streams({"rolling_risk": writer}, output, pace)
+    run_stream("rolling_risk", writer, output, pace)
     return trend.read()
 
 

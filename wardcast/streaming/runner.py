@@ -1,6 +1,6 @@
 """Starting streaming queries with saved progress, and waiting for them."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,8 +10,6 @@ from wardcast.sources.scratch import materialize, short_lived_scratch
 from wardcast.sources.tables import StoredTable
 from wardcast.sources.warehouse import Warehouse
 
-_POLL_SECONDS = 1
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -27,7 +25,9 @@ class Pace:
     interval: str | None = None
 
 
-def for_each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def for_each_batch(
+    rows: DataFrame, apply: Callable[[DataFrame, int], None], partition_by: str | None = None
+) -> DataStreamWriter:
     """Hand each micro-batch of new or updated rows, and its number, to ``apply``.
 
     The batch is stored first and read back in the job's own session. It is thus computed once, and
@@ -38,7 +38,7 @@ def for_each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None]) ->
 
     def process(batch: DataFrame, batch_id: int) -> None:
         with short_lived_scratch(spark):
-            apply(materialize(batch, "batch", reader=spark), batch_id)
+            apply(materialize(batch, "batch", partition_by, reader=spark), batch_id)
 
     return rows.writeStream.outputMode("update").foreachBatch(process)
 
@@ -49,27 +49,12 @@ def merge_into(rows: DataFrame, table: StoredTable, key: Sequence[str]) -> DataS
     return writer.foreachBatch(lambda batch, _: table.merge(batch, key))
 
 
-def append_to(rows: DataFrame, output: Warehouse, name: str) -> DataStreamWriter:
-    """Append to ``<name>.parquet`` through Spark's file sink, which commits each batch once."""
-    return rows.writeStream.format("parquet").option("path", output.delivered(name).path)
-
-
-def appended(rows: DataFrame, output: Warehouse, name: str) -> DataFrame:
-    """Everything that :func:`append_to` has committed of a stream."""
-    return output.spark.read.schema(rows.schema).parquet(output.delivered(name).path)
-
-
-def run_streams(writers: Mapping[str, DataStreamWriter], output: Warehouse, pace: Pace) -> None:
-    """Run queries side by side, each saving its progress under its name. One failure stops all."""
+def run_stream(name: str, writer: DataStreamWriter, output: Warehouse, pace: Pace) -> None:
+    """Run a query to its end, saving its progress under ``name``."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    queries = []
+    progress = output.home / "checkpoints" / name
+    query = writer.trigger(**trigger).start(checkpointLocation=progress.path)
     try:
-        for name, writer in writers.items():
-            progress = output.home / "checkpoints" / name
-            queries.append(writer.trigger(**trigger).start(checkpointLocation=progress.path))
-        waiting = queries
-        while waiting:
-            waiting = [query for query in waiting if not query.awaitTermination(_POLL_SECONDS)]
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
