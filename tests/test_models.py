@@ -14,12 +14,13 @@ from tests.support import (
     write_tables,
 )
 from wardcast.clinical.cohort import LABEL
-from wardcast.ml import screening, trees
+from wardcast.ml import models, preprocessing, screening, segments, trees
 from wardcast.ml.features import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 from wardcast.ml.models import Boosting, RiskModel, TrainingSet
 from wardcast.ml.splits import in_fold
 from wardcast.plans import training
-from wardcast.plans.preparation import folded_matrix
+from wardcast.plans.preparation import folded_matrix, one_hot_encode
+from wardcast.plans.scoring import explain_risk_scores
 from wardcast.sources.folders import Location
 
 
@@ -160,6 +161,28 @@ def test_the_one_feature_that_decides_the_label_gets_all_the_importance(spark, t
     assert ranking == [("total_claim_cost", 1.0, 1), *[(name, 0.0, rank) for rank, name in others]]
 
 
+def test_an_explanation_names_the_one_feature_that_decides_the_label(spark, tmp_path):
+    data_dir = write_tables(tmp_path, **stays_that_return_if_costly(80))
+    training.train_readmission_models(spark, data_dir, data_dir, FEW_TREES)
+    factors = by_key(explain_risk_scores(spark, data_dir, data_dir), "encounter_id", "feature")
+    assert factors == {f"p0-{number}": "total_claim_cost" for number in range(1, 80, 2)}
+
+
+def test_a_fit_that_runs_out_of_iterations_fails(spark, odd_dir, training_set, monkeypatch):
+    monkeypatch.setattr(models, "_MAX_LOGISTIC_ITERATIONS", 2)
+    with pytest.raises(models.NotConverged):
+        training_set.fit_logistic()
+    monkeypatch.setattr(segments, "_MAX_ITERATIONS", 1)
+    monkeypatch.setattr(segments, "_MAX_STARTS", 1)
+    with pytest.raises(models.NotConverged):
+        training.patient_segments(spark, odd_dir)
+
+
+def test_levels_too_large_to_broadcast_give_the_same_slots(spark, odd_dir, as_at_scale, monkeypatch):
+    monkeypatch.setattr(preprocessing, "MAX_BROADCAST_LEVEL_BYTES", 0)
+    assert_same_rows(one_hot_encode(spark, odd_dir), defined_result("one_hot_encode", odd_dir))
+
+
 def test_tuning_prefers_the_smallest_of_equally_good_models(spark, tmp_path):
     data_dir = write_tables(tmp_path, **stays_that_return_if_costly(80))
     found = tuples(training.tune_boosted_trees(spark, data_dir, depths=(3, 2), rounds=(2, 1)))

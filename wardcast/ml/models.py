@@ -32,16 +32,25 @@ _LOSS_TOLERANCE = 1e-5
 _FINEST_TOLERANCE = 1e-12
 
 # The learners run hundreds of short jobs over the same rows. Tiny tasks would be all overhead,
-# and huge ones would not fit the executors' caches.
+# and huge ones would not fit the executors' caches. So tasks are first added, then made to grow.
 _MIN_ROWS_PER_TASK = 3_000
 _MAX_ROWS_PER_TASK = 500_000
+_TASKS_BEFORE_GROWING = 32
+
+
+class NotConverged(RuntimeError):
+    """An iterative fit used up its iterations, so its model cannot be trusted."""
 
 
 def arranged_for_training(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """Checkpoint ``size`` rows in an order that their unique key fixes, so that fits repeat."""
+    """Checkpoint ``size`` rows in a layout that follows from their unique key alone.
+
+    Spark's learners draw samples partition by partition. With this layout a seed gives the same
+    model on any cluster.
+    """
     spark = rows.sparkSession
     tasks = max(
-        min(math.ceil(size / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism),
+        min(math.ceil(size / _MIN_ROWS_PER_TASK), _TASKS_BEFORE_GROWING),
         math.ceil(size / _MAX_ROWS_PER_TASK),
     )
     enable_checkpoints(spark)
@@ -87,11 +96,15 @@ class RiskModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``risk_score``, the probability of a readmission."""
+        vectors = rows if self.classifier is None else self.preprocessor.with_vector(rows)
+        return self.score_vectors(vectors, "risk_score").drop("features")
+
+    def score_vectors(self, vectors: DataFrame, name: str) -> DataFrame:
+        """Add the probability under ``name`` to rows that have their ``features`` already."""
         if self.classifier is None:
-            return rows.withColumn("risk_score", F.lit(self.only_label).cast("double"))
-        predicted = self.classifier.transform(self.preprocessor.with_vector(rows))
+            return vectors.withColumn(name, F.lit(self.only_label).cast("double"))
         risk = vector_to_array("probability")[1]
-        return predicted.select(*rows.columns, risk.alias("risk_score"))
+        return self.classifier.transform(vectors).select(*vectors.columns, risk.alias(name))
 
 
 @dataclass(frozen=True)
@@ -127,7 +140,10 @@ class TrainingSet:
             maxIter=_MAX_LOGISTIC_ITERATIONS,
             tol=max(_LOSS_TOLERANCE / size, _FINEST_TOLERANCE),
         )
-        return self._fit(learner, "balanced_weight")
+        model = self._fit(learner, "balanced_weight")
+        if model.classifier and model.classifier.summary.totalIterations >= learner.getMaxIter():
+            raise NotConverged(f"the logistic fit took all {learner.getMaxIter()} iterations")
+        return model
 
     def fit_boosted_trees(self, settings: Boosting = Boosting()) -> RiskModel:
         """Boost trees on the log loss, with the positives weighing as much as the negatives."""

@@ -16,13 +16,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.ml.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from wardcast.operators.joins import FrequentKeys
 from wardcast.operators.ordered import rows_before, scan_groups
 from wardcast.operators.profiles import Profile, profile_columns
 from wardcast.session import run_together, small_table
 from wardcast.sources.folders import Location
 from wardcast.sources.scratch import materialize
 
+MAX_BROADCAST_LEVEL_BYTES = 16 << 20
+
 _LEVELS_SCHEMA = "feature string, category string, hot_index int"
+# What a level takes in a broadcast besides its text.
+_ROW_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -63,11 +68,12 @@ def fit_numbers(train: DataFrame) -> list[NumericFeature]:
 
 @dataclass(frozen=True)
 class CategoricalFeature:
-    """How one categorical column is filled, and how many one-hot slots it has."""
+    """How one categorical column is filled, and how many one-hot slots it has, of what size."""
 
     name: str
     mode: str | None = None
     level_count: int = 0
+    level_bytes: int = 0
 
     def filled(self) -> Column:
         return F.coalesce(self.name, F.lit(self.mode))
@@ -99,6 +105,7 @@ class Categories:
         summaries = counts.groupBy(F.col("feature").alias("name")).agg(
             F.min_by("category", F.struct(-F.col("count"), "category")).alias("mode"),
             F.count("*").alias("level_count"),
+            F.sum(F.octet_length("category") + _ROW_BYTES).alias("level_bytes"),
         )
         found = {row.name: CategoricalFeature(**row.asDict()) for row in summaries.collect()}
         features = [found.get(name, CategoricalFeature(name)) for name in CATEGORICAL_FEATURES]
@@ -118,24 +125,31 @@ class Categories:
             F.struct(
                 F.lit(feature.name).alias("feature"),
                 feature.filled().alias("category"),
+                F.col(f"{feature.name}_index").alias("hot_index"),
                 F.lit(feature.level_count).alias("level_count"),
             )
             for feature in self.features
         ]
-        return (
-            rows.select("encounter_id", F.inline(F.array(*cells)))
-            .join(self.levels, ["feature", "category"], "left")
-            .select("encounter_id", "feature", "category", "hot_index", "level_count")
-        )
+        return self.with_hot_indexes(rows).select("encounter_id", F.inline(F.array(*cells)))
 
     def with_hot_indexes(self, rows: DataFrame) -> DataFrame:
-        """Add ``<feature>_index``, the slot that each feature sets; null for an unseen value."""
+        """Add ``<feature>_index``, the slot that each feature sets; null for an unseen value.
+
+        A few values hold most rows, so a feature's levels are broadcast if they are known to be
+        small. Otherwise its frequent values are salted.
+        """
+        indexed = rows
         for feature in self.features:
             levels = self.levels.where(F.col("feature") == feature.name).select(
                 F.col("category").alias("_level"), F.col("hot_index").alias(f"{feature.name}_index")
             )
-            rows = rows.join(levels, feature.filled() == F.col("_level"), "left").drop("_level")
-        return rows
+            indexed = indexed.withColumn("_level", feature.filled())
+            if feature.level_bytes <= MAX_BROADCAST_LEVEL_BYTES:
+                indexed = indexed.join(F.broadcast(levels), "_level", "left")
+            else:
+                frequent = FrequentKeys.find(rows.select(feature.filled().alias("_level")), "_level")
+                indexed = frequent.join(indexed, levels, "_level", "left", ["encounter_id"])
+        return indexed.drop("_level")
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.clinical.cohort import LABEL
-from wardcast.ml.models import arranged_for_training
+from wardcast.ml.models import NotConverged, arranged_for_training
 from wardcast.ml.splits import SEED
 from wardcast.sources.scratch import materialize
 
@@ -41,7 +41,7 @@ def patient_segments(matrix: DataFrame, segments: int) -> DataFrame:
 
     located = usage.withColumn("features", array_to_vector(F.array(*_standardised(usage, axes))))
     points = arranged_for_training(located, "patient_id", usage.count())
-    # A start can end with an empty cluster; the next seed then gets its turn.
+    # A start can fail to settle, or end with an empty cluster; the next seed then gets its turn.
     for start in range(_MAX_STARTS):
         model = KMeans(
             k=possible,
@@ -50,9 +50,10 @@ def patient_segments(matrix: DataFrame, segments: int) -> DataFrame:
             maxIter=_MAX_ITERATIONS,
             predictionCol="segment",
         ).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == possible:
-            break
-    return model.transform(points).drop("features")
+        filled = sum(size > 0 for size in model.summary.clusterSizes)
+        if filled == possible and model.summary.numIter < _MAX_ITERATIONS:
+            return model.transform(points).drop("features")
+    raise NotConverged(f"none of {_MAX_STARTS} starts of k-means settled on {possible} segments")
 
 
 def _standardised(rows: DataFrame, axes: list[Column]) -> list[Column]:
