@@ -1,5 +1,7 @@
+import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
@@ -12,6 +14,7 @@ from tests.support import (
 )
 from wardcast import cli
 from wardcast.catalog import all_jobs
+from wardcast.ml.registry import ModelRegistry
 from wardcast.plans.end_to_end import STAGES, StagedRun, run_all_stages
 from wardcast.sources.warehouse import Warehouse
 
@@ -49,6 +52,27 @@ def test_a_new_export_file_makes_the_load_due_again(spark, tmp_path):
     assert not run.is_finished("load")
 
 
+def test_csv_files_go_all_the_way_and_other_boosting_trains_anew(spark, sample_dir, tmp_path):
+    lines = pq.read_table(f"{sample_dir}/export_lines.parquet").to_pandas().dropna()
+    whole = lines[lines["line_text"].str.count('"') % 2 == 0].sort_values("line_id")
+    for name, texts in whole.groupby("target_table")["line_text"]:
+        (tmp_path / f"{name}.csv").write_text("\n".join(texts))
+    output = tmp_path / "out"
+
+    def trees_after(*command: str, rounds: int) -> int:
+        boosting = ["--set", "boosting", json.dumps({"rounds": rounds})]
+        cli.main([*command, "--input", str(tmp_path), "--output", str(output), *boosting])
+        model = ModelRegistry(Warehouse(spark, str(output)).home).load("boosted_trees")
+        return len(model.classifier.trees)
+
+    assert trees_after("run", "run_all_stages", rounds=2) == 2
+    assert trees_after("stage", "train", rounds=1) == 1
+    assert trees_after("run", "run_all_stages", rounds=3) == 3
+    assert [published(output, name) for name in ("patients", "models")] == [1, 3]
+    assert (output / "models" / "metrics.json").exists()
+    assert (output / "reports" / "monthly_risk_summary.csv").exists()
+
+
 def test_the_command_line_lists_every_job(capsys):
     cli.main(["list"])
     assert all_jobs().keys() <= set(capsys.readouterr().out.split())

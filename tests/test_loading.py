@@ -8,7 +8,15 @@ import pytest
 from tests.support import assert_same_rows, by_key, table, tuples, write_tables
 from wardcast.clinical.integrity import with_rejection_reason
 from wardcast.plans.audits import foreign_key_orphans
-from wardcast.plans.loading import QUARANTINE, import_csv_files, load_clinical_exports
+from wardcast.plans.loading import (
+    QUARANTINE,
+    import_csv_files,
+    load_clinical_exports,
+    load_conditions_export,
+    load_patients_export,
+)
+from wardcast.session import settings
+from wardcast.sources.csv_files import read_csv_files
 from wardcast.sources.export_lines import LAYOUTS, records, typed_rows
 from wardcast.sources.schemas import EXPORT_LINES
 from wardcast.sources.warehouse import Warehouse
@@ -103,6 +111,19 @@ def test_a_load_leaves_its_input_and_foreign_files_alone(spark, tmp_path):
     assert before < set(tmp_path.rglob("*"))
 
 
+def test_loading_one_table_keeps_the_others_quarantine_and_keys(spark, odd_dir, tmp_path):
+    stored = Warehouse(spark, str(tmp_path / "out"))
+    load_clinical_exports(spark, odd_dir, stored.home.path)
+    quarantine, conditions = stored.read(QUARANTINE).toArrow(), stored.read("conditions").count()
+    load_patients_export(spark, odd_dir, stored.home.path)
+    assert_same_rows(stored.read(QUARANTINE), quarantine)
+
+    load_patients_export(spark, write_tables(tmp_path / "no patients"), stored.home.path)
+    assert foreign_key_orphans(spark, stored.home.path).where("orphan_rows > 0").isEmpty()
+    set_aside = stored.read(QUARANTINE).where("line_id is null and target_table = 'conditions'")
+    assert 0 < set_aside.count() == conditions - stored.read("conditions").count()
+
+
 @pytest.fixture
 def csv_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("csv")
@@ -136,3 +157,35 @@ def test_a_csv_file_without_a_needed_column_is_refused(spark, csv_dir, tmp_path)
     (csv_dir / "conditions.csv").write_text("START,STOP,PATIENT,ENCOUNTER,CODE\n")
     with pytest.raises(ValueError, match="DESCRIPTION"):
         import_csv_files(spark, str(csv_dir), str(tmp_path))
+
+
+def write_csv(file, *lines: tuple[str, str]) -> None:
+    file.write_text("\n".join([LAYOUTS[lines[0][0]].header, *(text for _, text in lines), ""]))
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_lines_are_numbered_by_file_name_and_place_whatever_the_sizes(spark, csv_dir, multi_line):
+    names = [f"p{number}" for number in range(300)]
+    write_csv(csv_dir / "patients_1.csv", *map(patient, names[:3]))
+    write_csv(csv_dir / "patients_2.csv", *map(patient, names[3:]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4_000}):
+        lines = read_csv_files(Warehouse(spark, str(csv_dir)).home, multi_line=multi_line)
+    ids = lines.selectExpr("line_id", "split(line_text, ',')[0] as name")
+    assert by_key(ids, "line_id", "name") == dict(enumerate(names))
+
+
+def test_a_quoted_line_break_loads_whole_or_not_at_all(spark, csv_dir, tmp_path):
+    write_csv(csv_dir / "conditions.csv", ("conditions", ',,,,1,"Chronic\nheart failure"'))
+    loaded = load_conditions_export(spark, str(csv_dir))
+    assert tuples(loaded.select("description")) == [("Chronic\nheart failure",)]
+
+    import_csv_files(spark, str(csv_dir), str(tmp_path), multi_line=False)
+    assert load_conditions_export(spark, str(tmp_path), str(tmp_path)).isEmpty()
+    assert Warehouse(spark, str(tmp_path)).read(QUARANTINE).count() == 2
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_files_of_one_table_must_agree_on_their_header(spark, csv_dir, multi_line):
+    (csv_dir / "conditions_2.csv").write_text("STOP,START,PATIENT,ENCOUNTER,CODE,DESCRIPTION\n")
+    with pytest.raises(Exception, match="(?i)conditions.*csv"):
+        read_csv_files(Warehouse(spark, str(csv_dir)).home, multi_line=multi_line)

@@ -6,14 +6,16 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from itertools import groupby
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.catalog import all_jobs
+from wardcast.ml.models import Boosting
 from wardcast.plans.end_to_end import STAGES, StagedRun
 from wardcast.plans.features import register_views
 from wardcast.plans.loading import import_csv_files
-from wardcast.session import start_session
+from wardcast.session import small_table, start_session
 from wardcast.sources.warehouse import Warehouse
 from wardcast.streaming.runner import Pace
 
@@ -64,7 +66,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--every", help="keep a stream running, with a batch every so often")
     run.add_argument("--max-files-per-batch", type=int, help="bound a stream's micro-batches")
 
-    add("stage", _run_stage, stores=True).add_argument("name", choices=STAGES)
+    stage = add("stage", _run_stage, stores=True)
+    stage.add_argument("name", choices=STAGES)
+    stage.add_argument("--set", metavar=("NAME", "JSON"), help="give the boosting", **_PAIRS)
+
+    add("unused", _list_unused)
 
     query = add("sql", _run_sql)
     query.add_argument("statement")
@@ -72,7 +78,7 @@ def _parser() -> argparse.ArgumentParser:
 
     csv_import = add("import-csv", _import_csv, stores=True)
     csv_import.add_argument("--rename", metavar=("OLD", "NEW"), help="map a header", **_PAIRS)
-    csv_import.add_argument("--multi-line", action="store_true", help="allow line breaks in quotes")
+    csv_import.add_argument("--single-line", action="store_true", help="split files among tasks")
     return parser
 
 
@@ -91,13 +97,26 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         "pace": Pace(options.max_files_per_batch, options.every),
     }
     taken = offered.keys() & inspect.signature(job).parameters.keys()
-    given = {name: json.loads(value) for name, value in options.set}
-    return job(spark, options.input, **{name: offered[name] for name in taken}, **given)
+    return job(spark, options.input, **{name: offered[name] for name in taken}, **_given(options))
 
 
 def _run_stage(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """run one stage of the way from export to reports, and record its progress"""
-    return StagedRun(options.input, Warehouse(spark, options.output)).execute(options.name)
+    run = StagedRun(options.input, Warehouse(spark, options.output), **_given(options))
+    return run.execute(options.name)
+
+
+def _given(options: argparse.Namespace) -> dict[str, Any]:
+    given = {name: json.loads(value) for name, value in options.set}
+    if "boosting" in given:
+        given["boosting"] = Boosting(**given["boosting"])
+    return given
+
+
+def _list_unused(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """list the old versions in a folder that nothing current needs"""
+    paths = [[unused.path] for unused in Warehouse(spark, options.input).unused()]
+    return small_table(spark, paths, "path string")
 
 
 def _run_sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -109,4 +128,4 @@ def _run_sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _import_csv(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """turn a folder of CSV files into export lines, ready for the load"""
     renamed = dict(options.rename)
-    return import_csv_files(spark, options.input, options.output, renamed, options.multi_line)
+    return import_csv_files(spark, options.input, options.output, renamed, not options.single_line)

@@ -10,11 +10,20 @@ from wardcast.operators.joins import FrequentKeys
 from wardcast.sources.export_lines import records, text_of
 from wardcast.sources.schemas import CLINICAL_TABLES, EXPORT_LINES, PARENTS, PRIMARY_KEYS
 
+# The id alone is unique. With the table, a join for one table's lines skips the others' refusals.
+LINE_KEY = ["target_table", "line_id"]
+
 _PARENT_TABLES = ("patients", "encounters")
 
 
 def with_rejection_reason(lines: DataFrame, tables: Sequence[str] = CLINICAL_TABLES) -> DataFrame:
-    """The export's records for ``tables``, each with the ``reason`` to refuse it; null if it loads.
+    """The export's records for ``tables``, each with the ``reason`` to refuse it, if any."""
+    explained = records(lines, tables).join(refusals(lines, tables), LINE_KEY, "left")
+    return explained.select(*EXPORT_LINES.names, "reason")
+
+
+def refusals(lines: DataFrame, tables: Sequence[str] = CLINICAL_TABLES) -> DataFrame:
+    """The key and ``reason`` of each record that does not load. No line's text is shuffled.
 
     The first reason that applies is given: ``malformed``, ``missing_key``, ``duplicate_key`` (an
     earlier well-formed line has the same key) or ``orphan`` (it points to a patient or encounter
@@ -58,7 +67,19 @@ def with_rejection_reason(lines: DataFrame, tables: Sequence[str] = CLINICAL_TAB
         .when(is_encounter & (line_id > F.col("encounter_line")), "duplicate_key")
         .when(patient_unknown | encounter_unknown, "orphan")
     )
-    return linked.select(*EXPORT_LINES.names, reason.alias("reason"))
+    return linked.select(*LINE_KEY, reason.alias("reason")).dropna(subset="reason")
+
+
+def with_orphan_flag(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Add ``is_orphan``: whether the row points to a key that one of the named tables lacks."""
+    keys = {PRIMARY_KEYS[name]: parent for name, parent in parents.items()}
+    frequent, flagged = FrequentKeys.find(rows, *keys), rows.withColumn("is_orphan", F.lit(False))
+    for key, parent in keys.items():
+        known = parent.select(key, F.lit(True).alias("is_known"))
+        is_orphan = F.col("is_orphan") | (F.isnotnull(key) & F.isnull("is_known"))
+        flagged = frequent.join(flagged, known, key, "left", spread_by=rows.columns)
+        flagged = flagged.select(*rows.columns, is_orphan.alias("is_orphan"))
+    return flagged
 
 
 def repeated_keys(lines: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.catalog import job
 from wardcast.clinical import integrity, plausibility
+from wardcast.sources.csv_files import read_export
 from wardcast.sources.schemas import CLINICAL_TABLES, STORED_TABLES
 from wardcast.sources.warehouse import read_table
 
@@ -11,7 +12,7 @@ from wardcast.sources.warehouse import read_table
 @job
 def primary_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient and encounter ids that the export holds more than once, and if the copies differ."""
-    return integrity.repeated_keys(read_table(spark, data_dir, "export_lines"))
+    return integrity.repeated_keys(read_export(spark, data_dir))
 
 
 @job

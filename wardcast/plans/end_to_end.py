@@ -16,7 +16,9 @@ from wardcast.plans.loading import load_clinical_exports
 from wardcast.plans.reporting import publish_risk_reports
 from wardcast.plans.scoring import score_and_store_predictions
 from wardcast.plans.training import train_readmission_models
+from wardcast.sources.csv_files import export_fingerprint
 from wardcast.sources.schemas import CLINICAL_TABLES
+from wardcast.sources.scratch import short_lived_scratch
 from wardcast.sources.versions import Versions
 from wardcast.sources.warehouse import Warehouse
 
@@ -35,8 +37,8 @@ def run_all_stages(
     """Load, build features, train, score and report; then count what each stage stored.
 
     A stage is skipped if it has finished on its present input. So a stopped run resumes at the
-    unfinished stage, a stage rerun alone is followed up by those after it, and a new export runs
-    them all.
+    unfinished stage, a stage rerun alone is followed up by those after it, other ``boosting``
+    trains anew, and a new export runs them all. The export can be a folder of CSV files.
     """
     run = StagedRun(data_dir, Warehouse.for_output(spark, output_dir), boosting)
     for stage in STAGES:
@@ -54,6 +56,7 @@ class StagedRun:
         spark, home = output.spark, output.home.path
         self._export = Warehouse(spark, export_dir)
         self._output = output
+        self._settings = {"train": f" with {boosting}"}
         self._jobs: dict[str, Callable[[], DataFrame]] = {
             "load": partial(load_clinical_exports, spark, export_dir, home),
             "features": partial(build_feature_views, spark, home, home),
@@ -67,7 +70,8 @@ class StagedRun:
         logger.info("stage %s begins", stage)
         state = self._input_state(stage)
         self._progress(stage).record(finished_on=None)
-        result = self._jobs[stage]()
+        with short_lived_scratch(self._output.spark):
+            result = self._jobs[stage]()
         self._progress(stage).record(finished_on=state)
         return result
 
@@ -100,8 +104,9 @@ class StagedRun:
         return Versions(self._output.home / "progress" / stage)
 
     def _input_state(self, stage: str) -> str:
-        """Names a stage's input: the export's files, or the latest run of the stage before."""
+        """Names a stage's input: the export's files, or the run before and the stage's settings."""
         if stage == STAGES[0]:
-            return self._export.fingerprint("export_lines")
+            return export_fingerprint(self._export)
         before = self._progress(STAGES[STAGES.index(stage) - 1])
-        return f"run {before.current().number if before.exists() else 0}"
+        run = before.current().number if before.exists() else 0
+        return f"run {run}{self._settings.get(stage, '')}"

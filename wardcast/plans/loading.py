@@ -7,13 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.catalog import job
-from wardcast.clinical.integrity import row_counts, with_rejection_reason
+from wardcast.clinical.integrity import (
+    LINE_KEY,
+    refusals,
+    row_counts,
+    with_orphan_flag,
+    with_rejection_reason,
+)
 from wardcast.session import run_together
-from wardcast.sources.csv_files import read_csv_files
-from wardcast.sources.export_lines import typed_rows
+from wardcast.sources.csv_files import read_csv_files, read_export
+from wardcast.sources.export_lines import records, typed_rows
 from wardcast.sources.schemas import CLINICAL_TABLES, PARENTS, STORED_TABLES
-from wardcast.sources.scratch import materialize
-from wardcast.sources.warehouse import Warehouse, read_table
+from wardcast.sources.scratch import materialize, short_lived_scratch
+from wardcast.sources.warehouse import Warehouse
 
 QUARANTINE = "rejected_lines"
 
@@ -24,6 +30,7 @@ def load_clinical_exports(
 ) -> DataFrame:
     """Rebuild the five clinical tables from the export; count each one's loaded and refused rows.
 
+    The export is the folder's table ``export_lines``, or else its CSV files.
     The predictions table starts empty, because earlier scores belong to the replaced records.
     """
     output = _load(spark, data_dir, output_dir, CLINICAL_TABLES)
@@ -87,7 +94,7 @@ def rejected_export_lines(
 ) -> DataFrame:
     """Quarantine each line that a load refuses, with its reason, for the source to repair."""
     quarantine = Warehouse.for_output(spark, output_dir).table(QUARANTINE)
-    quarantine.replace(_refused(with_rejection_reason(read_table(spark, data_dir, "export_lines"))))
+    quarantine.replace(_refused(with_rejection_reason(read_export(spark, data_dir))))
     return quarantine.read()
 
 
@@ -96,29 +103,51 @@ def import_csv_files(
     csv_dir: str,
     output_dir: str,
     renamed: Mapping[str, str] | None = None,
-    multi_line: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
-    """Store a folder of CSV files as the export of ``output_dir``, and count the lines per file."""
+    """Store a folder of CSV files as the export of ``output_dir``, and count the lines per file.
+
+    A load can read such a folder itself. This is for files that need the reader's options.
+    """
     export = Warehouse(spark, output_dir).table("export_lines")
     export.replace(read_csv_files(Warehouse(spark, csv_dir).home, renamed, multi_line))
     return export.read().groupBy("target_table", "file_name").agg(F.count("*").alias("lines"))
 
 
 def load_tables(lines: DataFrame, output: Warehouse, tables: Sequence[str]) -> None:
-    """Replace ``tables``, which must include their parents, and the quarantine of refused lines.
+    """Replace ``tables``, which must include their parents, and their part of the quarantine.
 
-    All lines are checked first, so the tables can then be typed and written side by side.
+    All keys are checked first, so the tables can then be typed and written side by side.
     """
-    checked = with_rejection_reason(lines, tables)
-    checked = materialize(checked, "checked-lines", partition_by="target_table")
-    accepted = checked.where(F.isnull("reason"))
+    refused, listed = materialize(refusals(lines, tables), "refusals"), records(lines, tables)
+    accepted = listed.join(refused, LINE_KEY, "anti")
     contents = {table: typed_rows(accepted, table) for table in tables}
-    contents[QUARANTINE] = _refused(checked)
+    contents[QUARANTINE] = _refused(listed.join(refused, LINE_KEY))
+    if set(tables) != set(CLINICAL_TABLES) and output.table(QUARANTINE).exists():
+        of_others = output.read(QUARANTINE).where(~F.col("target_table").isin(*tables))
+        contents[QUARANTINE] = contents[QUARANTINE].unionByName(of_others)
     run_together(
         output.spark, [partial(output.table(name).replace, rows) for name, rows in contents.items()]
     )
 
 
+def _set_orphans_aside(output: Warehouse, table: str) -> None:
+    """Move the rows whose parents are gone to the quarantine. Lacking a line, they go as JSON."""
+    rows = output.read(table)
+    flagged = with_orphan_flag(rows, {parent: output.read(parent) for parent in PARENTS[table]})
+    if flagged.where("is_orphan").isEmpty():
+        return
+    orphans = flagged.where("is_orphan").select(
+        F.lit(table).alias("target_table"),
+        F.lit("orphan").alias("reason"),
+        F.to_json(F.struct(*rows.columns), {"timeZone": "UTC"}).alias("line_text"),
+    )
+    quarantine = output.read(QUARANTINE)
+    added = orphans.exceptAll(quarantine.select(*orphans.columns))
+    output.table(QUARANTINE).replace(quarantine.unionByName(added, allowMissingColumns=True))
+    output.table(table).replace(flagged.where("not is_orphan").drop("is_orphan"))
+
+
 def _refused(checked: DataFrame) -> DataFrame:
     refused = checked.where(F.isnotnull("reason"))
     return refused.select("line_id", "file_name", "target_table", "reason", "line_text")
@@ -128,11 +157,18 @@ def _load(
     spark: SparkSession, data_dir: str, output_dir: str | None, tables: Sequence[str]
 ) -> Warehouse:
     output = Warehouse.for_output(spark, output_dir)
-    load_tables(read_table(spark, data_dir, "export_lines"), output, tables)
+    with short_lived_scratch(spark):
+        load_tables(read_export(spark, data_dir), output, tables)
     return output
 
 
 def _load_with_parents(
     spark: SparkSession, data_dir: str, output_dir: str | None, table: str
 ) -> DataFrame:
-    return _load(spark, data_dir, output_dir, (*PARENTS[table], table)).read(table)
+    """Load one table, and hold the keys of the stored tables that were not loaded with it."""
+    tables = (*PARENTS[table], table)
+    output = _load(spark, data_dir, output_dir, tables)
+    for other in STORED_TABLES:
+        if other not in tables and output.table(other).exists():
+            _set_orphans_aside(output, other)
+    return output.read(table)

@@ -3,64 +3,111 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wardcast.sources.export_lines import LAYOUTS, Layout
 from wardcast.sources.folders import Location
 from wardcast.sources.schemas import EXPORT_LINES
+from wardcast.sources.scratch import materialize
+from wardcast.sources.warehouse import Warehouse, list_files, state_of_files
 
 _UNREADABLE = "_unreadable"
+_DIALECT = {"escape": '"', "columnNameOfCorruptRecord": _UNREADABLE}
+_WHOLE_FILES = {"header": True, "multiLine": True, "enforceSchema": False, **_DIALECT}
+# The part of a file that one task reads.
+_SPLIT = ["file_name", "file_block_start"]
+
+
+def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's table ``export_lines``, or else the lines of its CSV files."""
+    source = Warehouse(spark, data_dir)
+    return source.read("export_lines") if source.has("export_lines") else read_csv_files(source.home)
+
+
+def export_fingerprint(source: Warehouse) -> str:
+    """A digest that changes with what :func:`read_export` reads."""
+    if source.has("export_lines"):
+        return source.fingerprint("export_lines")
+    return state_of_files(list_files(source.home / "*.csv")).first().fingerprint
 
 
 def read_csv_files(
-    folder: Location, renamed: Mapping[str, str] | None = None, multi_line: bool = False
+    folder: Location, renamed: Mapping[str, str] | None = None, multi_line: bool = True
 ) -> DataFrame:
     """The records of ``patients*.csv``, ``encounters*.csv`` and so on, in the export's layouts.
 
-    Fields are picked by their header; ``renamed`` maps a file's name for one to the export's.
-    All files of a table must have the same header. A record with too few or too many fields is
-    passed on whole as a single field, so that the load quarantines it. ``multi_line`` allows line
-    breaks within quotes, at the price of reading each file in one task.
+    Records are numbered by file name, then by their place in the file. Fields are picked by their
+    header; ``renamed`` maps a file's name for one to the export's. All files of a table must have
+    the same header. A record with too few or too many fields is passed on whole as a single field,
+    so that the load quarantines it.
+
+    Quoted fields may hold line breaks, so each file is read by one task. Without ``multi_line``
+    large files are split among tasks, and every line that leaves a quote open is quarantined.
     """
     tables = [_lines(folder, layout, renamed or {}, multi_line) for layout in LAYOUTS.values()]
-    lines = reduce(DataFrame.unionByName, tables)
-    return lines.withColumn("line_id", F.monotonically_increasing_id()).select(*EXPORT_LINES.names)
+    lines = materialize(reduce(DataFrame.unionByName, tables), "csv-records")
+    # There is one row for each split, so a single window can hold them all.
+    records_before = F.sum("records").over(Window.orderBy(*_SPLIT)) - F.col("records")
+    shifts = (
+        lines.groupBy(*_SPLIT)
+        .agg(F.count("*").alias("records"), F.min("place").alias("first_place"))
+        .select(*_SPLIT, (records_before - F.col("first_place")).alias("shift"))
+    )
+    numbered = lines.join(shifts, _SPLIT).withColumn("line_id", F.col("place") + F.col("shift"))
+    return numbered.select(*EXPORT_LINES.names)
 
 
 def _lines(
     folder: Location, layout: Layout, renamed: Mapping[str, str], multi_line: bool
 ) -> DataFrame:
+    """A table's records with their split, and a ``place`` that counts up by one within it."""
     files = (folder / f"{layout.table}*.csv").path
-    options = {"header": True, "escape": '"', "multiLine": multi_line, "enforceSchema": False}
-    header = folder.spark.read.csv(files, **options).columns
+    header = folder.spark.read.csv(files, header=True, **_DIALECT).columns
     position_of = {renamed.get(name, name): position for position, name in enumerate(header)}
     loaded = [layout.fields[position] for position in layout.positions.values()]
     if absent := [name for name in loaded if name not in position_of]:
         raise ValueError(f"{files} lacks the columns {absent}")
 
     schema = StructType([StructField(name, StringType()) for name in (*header, _UNREADABLE)])
-    numbered = [f"field_{position}" for position in range(len(header))]
+    parsed = (_parse_files if multi_line else _parse_lines)(folder.spark, files, schema)
+    record = F.col("record")
     # The reader counts a record's fields only if all of them are used, hence the whole array.
-    texts = (
-        folder.spark.read.csv(files, schema, columnNameOfCorruptRecord=_UNREADABLE, **options)
-        .select("*", "_metadata.file_name")
-        .toDF(*numbered, _UNREADABLE, "file_name")
-        .withColumn("fields", F.transform(F.array(*numbered), _quoted))
-    )
+    quoted = F.transform(F.array(*[record[name] for name in header]), _quoted)
     fields = [
         F.get("fields", position_of[name]) if name in loaded else F.lit("")
         for name in layout.fields
     ]
-    line = F.when(F.isnull(_UNREADABLE), F.concat_ws(",", *fields))
-    return texts.select(
-        "file_name",
+    line = F.when(F.isnull(record[_UNREADABLE]), F.concat_ws(",", *fields))
+    return parsed.withColumn("fields", quoted).select(
+        *[F.col("file")[name].alias(name) for name in _SPLIT],
+        F.monotonically_increasing_id().alias("place"),
         F.lit(layout.table).alias("target_table"),
-        line.otherwise(_quoted(F.col(_UNREADABLE))).alias("line_text"),
+        line.otherwise(_quoted(record[_UNREADABLE])).alias("line_text"),
     )
 
 
+def _parse_files(spark: SparkSession, files: str, schema: StructType) -> DataFrame:
+    records = spark.read.csv(files, schema, **_WHOLE_FILES)
+    return records.select(F.col("_metadata").alias("file"), F.struct("*").alias("record"))
+
+
+def _parse_lines(spark: SparkSession, files: str, schema: StructType) -> DataFrame:
+    line, record, header = F.col("value"), F.col("record"), schema.names[:-1]
+    lines = spark.read.text(files).where(line != "").select(F.col("_metadata").alias("file"), line)
+    parsed = lines.withColumn("record", F.from_csv(line, schema.toDDL(), _DIALECT))
+    is_header = F.array(*[record[name] for name in header]).eqNullSafe(F.lit(header))
+    has_header = F.bool_or(line.contains(header[0]) & is_header).alias("has_header")
+    by_file = parsed.where("file.file_block_start = 0").groupBy("file.file_name").agg(has_header)
+    if other := by_file.where("not has_header").first():
+        raise ValueError(f"{other.file_name} does not have the header {header}")
+
+    leaves_quote_open = F.regexp_count(line, F.lit('"')) % 2 == 1
+    unreadable = F.when(leaves_quote_open, line).otherwise(record[_UNREADABLE])
+    return parsed.where(~is_header).withColumn("record", record.withField(_UNREADABLE, unreadable))
+
+
 def _quoted(text: Column) -> Column:
     in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
     needs_quotes = text.contains(",") | text.contains('"')
