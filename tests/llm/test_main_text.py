@@ -36,15 +36,21 @@ LAYOUTS = {
         {each("<p>{}<div class='ad-slot'>Buy now, pay later.</div>", PARAGRAPHS)}</div>
         <div id="sidebar"><p>{NOTICE}</div></div><p style="display: none">{NOTICE}""",
     "names without meaning": f"""<div class=a1><ul>{LINKS}</ul></div><div class=a2><p>{NOTICE}</div>
-        <div class=a3><h1>{TITLE}</h1><div class=a4>{each("<p>{}<div class=a5>Buy!</div>", PARAGRAPHS)}
+        <div class=a3><h1>{TITLE}</h1><div class=a4>
+        {each("<p>{}<div class=a5>Buy!</div>", PARAGRAPHS)}
         <ul>{LINKS}</ul></div><div class=a6><h3>6 voices</h3>
-        {each("<div class=a7><b>Kim</b><p>{}</p></div>", REMARKS)}</div></div><div>{NOTICE}</div>""",
+        {each("<div class=a7><b>Kim</b><p>{}</p></div>", REMARKS)}</div></div>
+        <div>{NOTICE}</div>""",
     "no names": f"""<div><ul>{LINKS}</ul></div><div><h1>{TITLE}</h1>{BODY}</div>
         <div><p>{NOTICE}</p></div>{each("<div><p>{}</p></div>", REMARKS)}""",
+    "sections without names": f"""<div><ul>{LINKS}</ul></div><div id=main><div><h1>{TITLE}</h1>
+        {each("<section><p>{}</p></section>", PARAGRAPHS)}</div>
+        <div><section><p>{NOTICE}</p></section><ul>{LINKS}</ul></div></div>""",
     "a table and line breaks": f"""<table><tr><td><ul>{LINKS}</ul><td><h1>{TITLE}</h1>
         <font>{"<br><br>".join(PARAGRAPHS)}</font><td>{NOTICE}<tr><td>© Site, 2020.</table>""",
     "a box for each paragraph": f"""<div class=k><h1>{TITLE}</h1></div>
-        <div class=m>{each("<div class=n>{}</div>", PARAGRAPHS)}</div><div class=o>{NOTICE}</div>""",
+        <div class=m>{each("<div class=n>{}</div>", PARAGRAPHS)}</div>
+        <div class=o>{NOTICE}</div>""",
     "a form around everything": f"<form><ul>{LINKS}</ul><div><h1>{TITLE}</h1>{BODY}</div></form>",
 }
 

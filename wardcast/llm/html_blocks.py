@@ -54,13 +54,15 @@ _FURNITURE_WORDS = _names(
     " comment comments replies byline"
 )
 _HEADER_WORDS = _names("header masthead")
-_ARTICLE_WORDS = _names("article main entry post story")
+_CONTENT_WORDS = _names("article main entry post story")
 # A class that starts so describes the content or its neighbours: "has-sidebar", "tag-cookies".
 _MODIFIER = re.compile(r"(?<!\S)(has|with|without|no|tag|category)[-_]\S*")
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NUMBER = re.compile(r"[-_]\d+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _CUT_OFF_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
-_LINES_OF_A_COLUMN = 3
+_BLOCKS_OF_A_COLUMN = 2
+_PLAIN_SHARE_OF_PROSE = 0.8
 
 
 class Label(IntEnum):
@@ -74,22 +76,29 @@ class Label(IntEnum):
 @dataclass(eq=False, slots=True)
 class Element:
     tag: str
+    name: str | None = None
     parent: Element | None = None
     label: Label = Label.NONE
-    # Equal numbers stand for equal tag paths.
-    path: int = 0
     # The innermost block element, and the innermost that lays out the page; either may be this.
     block: Element | None = None
     container: Element | None = None
-    # Whether its children's paths are theirs alone, since nothing tells it from its siblings.
-    is_anonymous: bool = False
+    # Equal numbers stand for equal tag paths.
+    path: int = 0
     in_article: bool = False
+    in_named_content: bool = False
     in_link: bool = False
     is_hidden: bool = False
-    # The characters outside links in all its blocks, and whether a headline or article is in it.
+    # Of all that is inside: blocks, characters, those outside links, and whether the page's
+    # headline or article is among it.
+    blocks: int = 0
+    chars: int = 0
     plain_chars: int = 0
     holds_anchor: bool = False
-    lines: int = 0
+
+    def add(self, blocks: int, chars: int, plain_chars: int) -> None:
+        self.blocks += blocks
+        self.chars += chars
+        self.plain_chars += plain_chars
 
 
 @dataclass(slots=True)
@@ -105,20 +114,36 @@ def text_blocks(html: str) -> list[Block]:
     reader.feed(_CUT_OFF_TAG.sub("", html))
     reader.close()
     reader.end_block()
-    _inherit_labels(reader.elements)
+    page, *elements = reader.elements
+    for element in reversed(elements):
+        element.parent.add(element.blocks, element.chars, element.plain_chars)
+        element.parent.holds_anchor |= element.holds_anchor
+    paths: dict[tuple, int] = {}
+    for element in elements:
+        own_label = Label.NONE if _is_wrapper(element, page) else element.label
+        element.label = max(element.parent.label, own_label)
+        if element.block is element:
+            step = element if _is_column(element, page) else (element.tag, element.name)
+            element.path = paths.setdefault((element.parent.block.path, step), len(paths) + 1)
     return reader.blocks
 
 
-def _inherit_labels(elements: list[Element]) -> None:
-    """A form or named box around the headline and much of the text is a wrapper, not furniture."""
-    root, *inner = elements
-    for element in reversed(inner):
-        element.parent.plain_chars += element.plain_chars
-        element.parent.holds_anchor |= element.holds_anchor
-    for element in inner:
-        is_large = element.holds_anchor and 2 * element.plain_chars > root.plain_chars
-        is_wrapper = is_large and element.tag not in _FURNITURE_TAGS and element.tag != "header"
-        element.label = max(element.parent.label, Label.NONE if is_wrapper else element.label)
+def _is_wrapper(element: Element, page: Element) -> bool:
+    """A form or named box around the whole page, or its headline and most text, is no furniture."""
+    if element.tag in _FURNITURE_TAGS or element.tag == "header":
+        return False
+    holds_all = element.chars == page.chars and element.blocks >= _BLOCKS_OF_A_COLUMN
+    return holds_all or (element.holds_anchor and 2 * element.plain_chars > page.plain_chars)
+
+
+def _is_column(element: Element, page: Element) -> bool:
+    """Whether a box without a name needs a path of its own, being not one of many like boxes."""
+    if element.container is not element or element.name or element.in_article:
+        return False
+    if element.plain_chars < _PLAIN_SHARE_OF_PROSE * element.chars:
+        return True
+    divides_the_page = element.tag == "td" or element.parent.block.chars == page.chars
+    return divides_the_page and element.blocks >= _BLOCKS_OF_A_COLUMN
 
 
 class _BlockReader(HTMLParser):
@@ -128,7 +153,6 @@ class _BlockReader(HTMLParser):
         root.block = root.container = root
         self.elements, self.blocks = [root], []
         self._open, self._open_tags = [root], Counter()
-        self._paths: dict[tuple, int] = {}
         self._parts: list[str] = []
         self._link_chars = 0
         self._has_anchor = False
@@ -167,16 +191,9 @@ class _BlockReader(HTMLParser):
         if text := " ".join("".join(self._parts).split()):
             block = Block(text, max(len(text) - self._link_chars, 0), self._open[-1].block)
             self.blocks.append(block)
-            self._count(block.element, block.plain_chars)
+            block.element.add(1, len(text), block.plain_chars)
         self._parts, self._link_chars = [], 0
 
-    def _count(self, element: Element, plain_chars: int) -> None:
-        """A nameless box with several lines of its own is a column, not one paragraph of many."""
-        element.plain_chars += plain_chars
-        element.lines += 1
-        if element.is_anonymous and element.lines == _LINES_OF_A_COLUMN:
-            element.path = self._paths.setdefault((element,), len(self._paths) + 1)
-
     def _enter(self, tag: str, attributes: dict[str, str]) -> None:
         parent, role = self._open[-1], attributes.get("role")
         names = _MODIFIER.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
@@ -186,29 +203,24 @@ class _BlockReader(HTMLParser):
         is_link = tag == "a" and "href" in attributes
         if not (tag in _BLOCKS or label or is_hidden or is_link or self._open_tags[tag]):
             return
-        element = Element(tag, parent, label, parent.path, parent.block, parent.container)
-        element.in_article = parent.in_article or not _ARTICLE_WORDS.isdisjoint({tag, role, *words})
+        element = Element(tag, None, parent, label, parent.block, parent.container)
+        is_named_content = not _CONTENT_WORDS.isdisjoint({tag, role, *words})
+        element.in_named_content = parent.in_named_content or is_named_content
+        element.in_article = parent.in_article or parent.tag == "article"
         element.in_link = parent.in_link or is_link
         element.is_hidden = parent.is_hidden or is_hidden or bool(label and tag not in _BLOCKS)
         element.holds_anchor = tag in ("main", "h1") or (tag == "article" and not self._has_anchor)
         self._has_anchor |= element.holds_anchor
         if tag in _BLOCKS:
-            self._place(element, attributes.get("class") or attributes.get("id"))
+            element.block = element
+            # Outside an article, sections and table cells lay out the page as boxes do.
+            if not (element.in_article if tag in ("section", "td") else tag in _PROSE):
+                element.container = element
+                element.name = attributes.get("class") or _NUMBER.sub("", attributes.get("id", ""))
         self.elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
 
-    def _place(self, element: Element, name: str | None) -> None:
-        """Outside an article, sections and table cells lay out the page as boxes do."""
-        above, element.block = element.block, element
-        is_ambiguous = element.tag in ("section", "td")
-        is_prose = element.in_article if is_ambiguous else element.tag in _PROSE
-        step = (above if above.is_anonymous else above.path, element.tag, None if is_prose else name)
-        element.path = self._paths.setdefault(step, len(self._paths) + 1)
-        if not is_prose:
-            element.container = element
-            element.is_anonymous = not (name or element.in_article)
-
 
 def _label(tag: str, role: str | None, words: set[str]) -> Label:
     if tag in _FURNITURE_TAGS or tag == "form" or role in _FURNITURE_ROLES:

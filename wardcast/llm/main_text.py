@@ -19,8 +19,8 @@ from wardcast.llm.workers import over_texts
 THRESHOLD = 0.5
 
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؛؟।]")
-# A path counts this many times if it is in an article, and again if it directly follows the
-# headline. The latter fades over about so many characters.
+# A path counts this many times if the page names it as content, and again if it directly follows
+# the headline. The latter fades over about so many characters.
 _BOOST = 4.0
 _HEADLINE_REACH = 300
 # The share of a paragraph's score that reaches a heading, for each block in between.
@@ -49,7 +49,7 @@ def extract(html: str, threshold: float = THRESHOLD) -> str:
 
 def _may_be_content(element: Element) -> bool:
     if element.label == Label.HEADER:
-        return element.in_article and element.tag in HEADINGS
+        return element.in_named_content and element.tag in HEADINGS
     return element.label == Label.NONE
 
 
@@ -80,7 +80,7 @@ def _path_scores(blocks: list[Block]) -> dict[int, tuple[float, float]]:
         element = block.element
         if element.path not in paths:
             prior = 1 + (_BOOST - 1) * math.exp(-since_headline / _HEADLINE_REACH)
-            paths[element.path] = _PathTotals(prior * (_BOOST if element.in_article else 1))
+            paths[element.path] = _PathTotals(prior * (_BOOST if element.in_named_content else 1))
         totals = paths[element.path]
         totals.chars += len(block.text)
         totals.plain_chars += block.plain_chars
@@ -115,7 +115,7 @@ def _smooth(blocks: list[Block], paths: dict[int, tuple[float, float]]) -> list[
         if is_prose and outer in first and first[outer] < place < last[outer]:
             borrowed = max(borrowed, best[outer])
         borrowed *= plain_share
-        if element.tag == "h1" and (element.in_article or plain_share):
+        if element.tag == "h1" and (element.in_named_content or plain_share):
             borrowed = max(borrowed, ahead)
         elif element.tag in HEADINGS and scores and place == last[container]:
             borrowed = max(borrowed, scores[-1] * plain_share)
