@@ -13,9 +13,11 @@ from wardcast.llm.kneser_ney import KneserNeyModel
 from wardcast.llm.ngram_counts import train_kneser_ney
 from wardcast.llm.packed_rows import pack_column, unpack_column
 from wardcast.llm.queries import language_model_scores
+from wardcast.llm.routed_scores import score_documents
 
 START, END = "\tstart", "\tend"
-TRAINING = [prose(seed, 40 + seed, longest_word=1 + seed % 3) for seed in range(90)] + ODD_TEXTS[:-1]
+TRAINING = [prose(seed, 40 + seed, longest_word=1 + seed % 3) for seed in range(90)]
+TRAINING += ODD_TEXTS[:-1]
 
 
 def tokens(text: str | None) -> list[str]:
@@ -67,18 +69,19 @@ class TextbookModel:
         return len(contexts), known, base, score, 10 ** (-score / len(contexts))
 
 
-def scored(spark, model: KneserNeyModel, texts: list[str | None]) -> np.ndarray:
-    rows = documents(spark, texts).select("doc_id", model.scores("text").alias("scores"))
-    return np.array(sorted(tuples(rows.select("doc_id", "scores.*"))))[:, 1:]
+def scored(spark, model: KneserNeyModel, texts: list[str | None], **limit: int) -> np.ndarray:
+    return np.array(sorted(tuples(score_documents(documents(spark, texts), model, **limit))))[:, 1:]
 
 
-@pytest.mark.parametrize(("order", "shard_bytes"), [(1, 10**6), (2, 10**6), (3, 3_000), (4, 30_000)])
+@pytest.mark.parametrize(("order", "shard_bytes"), [(1, 10**6), (2, 10**6), (3, 3_000), (4, 2**15)])
 def test_scores_are_those_of_the_definition(spark, tmp_path, order, shard_bytes):
     train_kneser_ney(documents(spark, TRAINING), str(tmp_path), order, shard_bytes)
     texts = [*TRAINING[80:], prose(500, 200).upper(), "th unheard-of er an"]
     expected = list(map(TextbookModel(TRAINING, order).scores, texts))
-    found = scored(spark, KneserNeyModel.load(spark, str(tmp_path)), texts)
-    np.testing.assert_allclose(found, expected, rtol=1e-11)
+    model = KneserNeyModel.load(spark, str(tmp_path))
+    np.testing.assert_allclose(scored(spark, model, texts), expected, rtol=1e-11)
+    routed = scored(spark, model, texts, max_mapped_bytes=0)
+    np.testing.assert_allclose(routed, expected, rtol=1e-11)
 
 
 def test_the_definition_gives_probabilities_that_add_up_to_one():
@@ -114,7 +117,8 @@ def test_the_job_learns_only_from_what_is_not_held_out(spark, tmp_path):
 def test_mapped_arrays_find_their_keys_and_no_others(tmp_path, size, shard_bits):
     random = np.random.default_rng(0)
     keys, others = np.sort(random.integers(0, 2**64, (2, size), np.uint64))
-    codes, values = random.integers(0, 300, size), [random.integers(0, 2**62, 300), np.zeros(300, int)]
+    codes = random.integers(0, 300, size)
+    values = [random.integers(0, 2**62, 300), np.zeros(300, int)]
     table = HashArrays(tmp_path.as_uri(), shard_bits, columns=2)
     for shard in range(1 << shard_bits):
         own = table.shard_of(keys) == shard

@@ -22,7 +22,7 @@ from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from wardcast.llm.arrays import bounds_of
-from wardcast.llm.workers import new_file
+from wardcast.llm.workers import new_file, open_file
 
 _DIRECTORY, _CHECKS, _CODES, _VALUES = range(4)
 
@@ -52,7 +52,7 @@ class HashArrays:
         widths[_CHECKS] = self.check_bytes
         sizes = [8 + 16 * len(arrays), *(len(array) * w for array, w in zip(arrays, widths))]
         header = np.append(bucket_bits, np.column_stack([np.cumsum(sizes[:-1]), widths]))
-        with new_file(f"{self.uri}/{shard:08d}.hashes") as file:
+        with new_file(f"{self.uri}/{_file_name(shard)}") as file:
             file.write(header.astype("<i8").tobytes())
             for array, width in zip(arrays, widths):
                 file.write(array.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes())
@@ -63,43 +63,52 @@ class HashArrays:
         buckets = (rest >> 64 - bucket_bits).view(np.int64)
         return buckets, rest << bucket_bits >> 64 - 8 * self.check_bytes
 
+    @property
+    def is_mounted(self) -> bool:
+        return urlparse(self.uri).scheme == "file"
+
     def share(self, spark: SparkSession) -> None:
-        """Have executors fetch the files, unless they can map them from a mounted folder."""
-        if urlparse(self.uri).scheme != "file":
+        """Have executors fetch all files, unless they can map them from a mounted folder."""
+        if not self.is_mounted:
             spark.sparkContext.addFile(self.uri, recursive=True)
 
-    def local_files(self) -> list[str]:
-        address = urlparse(self.uri)
-        folder = unquote(address.path)
-        if address.scheme != "file":
+    def shard_bytes(self, shard: int, is_shared: bool) -> np.ndarray:
+        """A shard mapped from a mounted folder or a shared copy, or else read from its store."""
+        folder, name = unquote(urlparse(self.uri).path), _file_name(shard)
+        if not self.is_mounted:
+            if not is_shared:
+                with open_file(f"{self.uri}/{name}") as remote:
+                    return np.frombuffer(remote.read_buffer(), np.uint8)
             folder = SparkFiles.get(posixpath.basename(folder))
-        return [os.path.join(folder, f"{shard:08d}.hashes") for shard in range(1 << self.shard_bits)]
+        with open(os.path.join(folder, name), "rb") as file:
+            return np.frombuffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ), np.uint8)
 
 
 class MappedArrays:
-    """A table mapped into memory. The workers of one machine share its pages.
+    """A table, or just one ``shard`` of it, mapped into memory that a machine's workers share.
 
     The shards are read through a single view of the address space, so a batch of keys takes the
     same few NumPy calls however many shards there are.
     """
 
-    def __init__(self, table: HashArrays):
-        self._table = table
-        self._maps = [_map_file(path) for path in table.local_files()]
-        addresses = np.array([shard.ctypes.data for shard in self._maps])
+    def __init__(self, table: HashArrays, shard: int | None = None):
+        shards = range(1 << table.shard_bits) if shard is None else [shard]
+        self._table, self._first_shard = table, shards[0]
+        self._maps = [table.shard_bytes(number, is_shared=shard is None) for number in shards]
+        addresses = np.array([file.ctypes.data for file in self._maps])
         bases = addresses - addresses.min()
-        span = int(max(base + len(shard) for base, shard in zip(bases, self._maps))) - 7
+        span = int(max(base + len(file) for base, file in zip(bases, self._maps))) - 7
         lowest = self._maps[addresses.argmin()][:8].view("<u8")
         self._memory = as_strided(lowest, shape=(span,), strides=(1,), writeable=False)
         header_bytes = 8 + 16 * (_VALUES + table.columns)
-        headers = np.stack([shard[:header_bytes].view("<i8") for shard in self._maps], axis=1)
+        headers = np.stack([file[:header_bytes].view("<i8") for file in self._maps], axis=1)
         self._bucket_bits = headers[0].astype(np.uint64)
         self._starts, self._widths = headers[1::2] + bases, headers[2::2]
         self._masks = ~(~np.uint64(0) << 8 * self._widths.astype(np.uint64))
 
     def find(self, keys: np.ndarray) -> list[np.ndarray]:
         """Each column's values for the keys; zeros for a key that is not in the table."""
-        shards = self._table.shard_of(keys)
+        shards = self._table.shard_of(keys) - self._first_shard
         buckets, checks = self._table.split(keys, self._bucket_bits[shards])
         first = self._read(_DIRECTORY, shards, buckets)
         left = self._read(_DIRECTORY, shards, buckets + 1) - first
@@ -120,6 +129,5 @@ class MappedArrays:
         return (self._memory[addresses] & self._masks[array][shards]).view(np.int64)
 
 
-def _map_file(path: str) -> np.ndarray:
-    with open(path, "rb") as file:
-        return np.frombuffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ), np.uint8)
+def _file_name(shard: int) -> str:
+    return f"{shard:08d}.hashes"

@@ -11,7 +11,7 @@ shorter one. The recursion ends in a uniform choice among the known tokens and o
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
@@ -28,12 +28,12 @@ from wardcast.sources.folders import Location
 
 UNKNOWN_ID, START_ID, FIRST_WORD_ID = range(3)
 END_HASH = np.uint64(0)
+SCORES = "n_tokens long, n_known long, base_score double, score double, perplexity double"
 
 # The count that the baseline adds to every token, and the discounts for too little data.
 _BASELINE_PRIOR = 0.1
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _DESCRIPTION = "model.json"
-_SCORES = "struct<n_tokens: long, n_known: long, base_score: double, score: double, perplexity: double>"
 # Small enough for the arrays of a lookup to stay in the processor's cache.
 _SLICE_BYTES = 256 << 10
 
@@ -69,6 +69,7 @@ class KneserNeyModel:
     vocabulary: HashArrays
     levels: Sequence[Level]
     train_tokens: int
+    stored_bytes: int
 
     def scores(self, text: Column | str) -> Column:
         """A struct for the whole text, which is the end token alone if it is null or empty.
@@ -77,10 +78,48 @@ class KneserNeyModel:
         is their log10 probability, ``perplexity`` the inverse probability per token, and
         ``base_score`` the log10 probability under unigram counts with 0.1 added. A model of no
         texts knows only the unknown token, so it scores everything 0.
+
+        Every worker maps the whole model. ``score_documents`` first checks that it is small enough.
         """
         for table in (self.vocabulary, *(level.table for level in self.levels)):
             table.share(SparkSession.active())
-        return over_texts(text, _Scorer(self), _SCORES, _SLICE_BYTES)
+        return over_texts(text, _Scorer(self), SCORES, _SLICE_BYTES)
+
+    def gram_keys(self, ids: np.ndarray) -> np.ndarray:
+        """For each level, the hash of the n-gram that ends at each token.
+
+        N-grams that reach back beyond a start token were never counted, so none will be found.
+        """
+        keys = [mix(ids)]
+        for _ in self.levels[1:]:
+            keys.append(mix(np.roll(keys[-1], 1) + ids.view(np.uint64)))
+        return np.stack(keys)
+
+    def combine(self, ids: np.ndarray, counts: np.ndarray, found: Iterable) -> pa.StructArray:
+        """The scores of some texts, from what the vocabulary and levels hold for their tokens."""
+        unigrams, choices = self.levels[0], self.levels[0].distinct + 1
+        once, twice, *_ = unigrams.with_count_1_to_4
+        context = unigrams.total, once, twice, unigrams.distinct - once - twice
+        probability = np.full(len(ids), 1 / choices)
+        for level, (count, *as_context) in zip(self.levels, found):
+            total, *followers = context
+            set_aside = sum(discount * many for discount, many in zip(level.discounts, followers))
+            kept = count - np.array([0, *level.discounts])[np.minimum(count, 3)]
+            np.divide(kept + set_aside * probability, total, out=probability, where=total > 0)
+            context = [np.roll(column, 1) for column in as_context]
+
+        baseline = (counts + _BASELINE_PRIOR) / (self.train_tokens + _BASELINE_PRIOR * choices)
+        logs, starts = np.log10([baseline, probability]), np.flatnonzero(ids == START_ID)
+        logs[:, starts] = 0
+        base_score, score = np.add.reduceat(logs, starts, axis=1)
+        n_tokens = np.diff(starts, append=len(ids)) - 1
+        return struct_rows(
+            n_tokens=n_tokens,
+            n_known=np.add.reduceat(counts > 0, starts, dtype=np.int64),
+            base_score=base_score,
+            score=score,
+            perplexity=10 ** (-score / n_tokens),
+        )
 
     def save(self, folder: Location) -> None:
         (folder / _DESCRIPTION).create_json(asdict(self))
@@ -89,7 +128,7 @@ class KneserNeyModel:
     def load(cls, spark: SparkSession, folder: str) -> KneserNeyModel:
         saved = (Location(spark, folder) / _DESCRIPTION).read_json()
         levels = [Level(**one | {"table": HashArrays(**one["table"])}) for one in saved["levels"]]
-        return cls(HashArrays(**saved["vocabulary"]), levels, saved["train_tokens"])
+        return cls(**saved | {"vocabulary": HashArrays(**saved["vocabulary"]), "levels": levels})
 
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -121,33 +160,5 @@ class _Scorer:
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:
         ids, counts = look_up_tokens(texts, self._vocabulary)
-        starts = np.flatnonzero(ids == START_ID)
-        choices = self._model.levels[0].distinct + 1
-        baseline = (counts + _BASELINE_PRIOR) / (self._model.train_tokens + _BASELINE_PRIOR * choices)
-        logs = np.log10([baseline, self._probabilities(ids, choices)])
-        logs[:, starts] = 0
-        base_score, score = np.add.reduceat(logs, starts, axis=1)
-        n_tokens = np.diff(starts, append=len(ids)) - 1
-        return struct_rows(
-            n_tokens=n_tokens,
-            n_known=np.add.reduceat(counts > 0, starts, dtype=np.int64),
-            base_score=base_score,
-            score=score,
-            perplexity=10 ** (-score / n_tokens),
-        )
-
-    def _probabilities(self, ids: np.ndarray, choices: int) -> np.ndarray:
-        """N-grams that reach back beyond a start token were never counted, so none is found."""
-        unigrams = self._model.levels[0]
-        once, twice, *_ = unigrams.with_count_1_to_4
-        context = unigrams.total, once, twice, unigrams.distinct - once - twice
-        probability, keys = np.full(len(ids), 1 / choices), np.zeros(len(ids), np.uint64)
-        for level, table in zip(self._model.levels, self._tables):
-            keys = mix(np.roll(keys, 1) + ids.view(np.uint64))
-            count, *as_context = table.find(keys)
-            total, *followers = context
-            set_aside = sum(discount * many for discount, many in zip(level.discounts, followers))
-            kept = count - np.array([0, *level.discounts])[np.minimum(count, 3)]
-            np.divide(kept + set_aside * probability, total, out=probability, where=total > 0)
-            context = [np.roll(column, 1) for column in as_context]
-        return probability
+        found = map(MappedArrays.find, self._tables, self._model.gram_keys(ids))
+        return self._model.combine(ids, counts, found)

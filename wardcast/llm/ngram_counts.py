@@ -93,6 +93,7 @@ def train_kneser_ney(
     vocabulary = new_table("words", columns=2, check_bytes=6)
     words = scan(partial(_count_words, vocabulary))
     unigrams, (train_tokens, *_) = _store(words, vocabulary, _store_words)
+    vocabulary.share(spark)
     corrections, levels = unigrams.limit(0), []
     for length in range(order, 0, -1):
         table = new_table(f"{length}-grams", columns=1 if length == order else 5)
@@ -101,7 +102,7 @@ def train_kneser_ney(
             grams.union(corrections), table, partial(_store_grams, length)
         )
         levels.insert(0, Level(table, total, distinct, small_counts))
-    model = KneserNeyModel(vocabulary, levels, train_tokens)
+    model = KneserNeyModel(vocabulary, levels, train_tokens, home.size())
     model.save(home)
     return model
 
@@ -129,7 +130,8 @@ def _count_words(table: HashArrays, batches: Iterator[pa.RecordBatch]) -> Iterat
             shards = table.shard_of(hashes)
             bounds = run_bounds(shards)
             tokens = [binary_rows(hashes, bounds).cast(pa.binary())]
-            yield _blocks(shards[bounds[:-1]], _Sum.OCCURRENCES, tokens, pack_column(counts, bounds))
+            amounts = pack_column(counts, bounds)
+            yield _blocks(shards[bounds[:-1]], _Sum.OCCURRENCES, tokens, amounts)
 
 
 def _store_words(table: HashArrays, shard: int, blocks: pa.Table) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,9 @@ from wardcast.llm.language import train_language_model
 from wardcast.llm.main_text import main_text
 from wardcast.llm.ngram_counts import train_kneser_ney
 from wardcast.llm.packing import cut_pieces, pack_pieces
+from wardcast.llm.phrase_fingerprints import fingerprint
 from wardcast.llm.repetition import RepetitionRules
+from wardcast.llm.routed_scores import score_documents
 from wardcast.llm.token_ids import vocabulary_file
 from wardcast.llm.token_store import read_token_store, write_token_store
 from wardcast.llm.unigram_counts import unigram_token_count
@@ -43,13 +45,15 @@ def language_model_scores(
     """Score every document with a trigram model of nine tenths of them."""
     docs, held_out = read_corpus(spark, data_dir), _is_held_out(folds=10, fold=0)
     model = train_kneser_ney(docs.where(~held_out), output_dir or scratch_folder(spark, "lm").path)
-    scores = F.col("scores")
-    return docs.select("doc_id", model.scores("text").alias("scores")).select(
+    return score_documents(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),
-        *_fields(scores, "n_tokens", "n_known"),
+        "n_tokens",
+        "n_known",
         F.lit(model.train_tokens).cast("long").alias("train_tokens"),
-        *_fields(scores, "base_score", "score", "perplexity"),
+        "base_score",
+        "score",
+        "perplexity",
     )
 
 
@@ -79,6 +83,11 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's Lempel-Ziv fingerprint, to be stored and compared later."""
+    return read_corpus(spark, data_dir).select("doc_id", fingerprint("text").alias("fingerprint"))
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -129,6 +138,20 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", held_out.alias("held_out"), *_fields(found, "lang_pred", "score"))
 
 
+JOBS = (
+    page_articles,
+    predicted_languages,
+    repetition_verdicts,
+    language_model_scores,
+    document_fingerprints,
+    near_duplicate_classes,
+    unigram_token_counts,
+    bpe_round_trip,
+    stored_token_ids,
+    packed_documents,
+)
+
+
 def _is_held_out(folds: int, fold: int) -> Column:
     """Whether the id's checksum puts the document in this fold. One without an id is held out."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(True))
