@@ -45,7 +45,8 @@ def test_the_kernel_counts_shared_grams_and_folding_changes_nothing():
     texts = ["a", "語", *[prose(seed, 8, lang) for seed, lang in enumerate(LANGUAGES[:70], 50)]]
     landmarks = Landmarks([gram_set(text, 3) for text in marks], 3)
     expected = [
-        [len(a & b) / math.sqrt(len(a) * len(b)) for b in map(grams, marks)] for a in map(grams, texts)
+        [len(a & b) / math.sqrt(len(a) * len(b)) for b in map(grams, marks)]
+        for a in map(grams, texts)
     ]
     kernel = landmarks.kernel(pa.array(texts))
     # The hashes of two n-grams are equal once in four million, which adds one shared n-gram.

@@ -21,8 +21,8 @@ def pieces_of(spark, lengths) -> DataFrame:
 
 def fills(packed: DataFrame, capacity: int) -> list[int]:
     """How full each sequence is, after checking that its pieces lie end to end within it."""
-    used = defaultdict(int)
-    for sequence, offset, length in sorted(tuples(packed.select("sequence_id", "offset", "length"))):
+    used, places = defaultdict(int), packed.select("sequence_id", "offset", "length")
+    for sequence, offset, length in sorted(tuples(places)):
         assert offset == used[sequence] <= capacity - length
         used[sequence] += length
     return sorted(used.values())
@@ -43,7 +43,8 @@ def skewed_lengths(count: int, capacity: int) -> list[int]:
 
 def test_within_one_range_it_is_best_fit_decreasing(spark):
     lengths = skewed_lengths(500, 100)
-    assert fills(pack_pieces(pieces_of(spark, lengths), 100), 100) == best_fit_decreasing(lengths, 100)
+    packed = pack_pieces(pieces_of(spark, lengths), 100)
+    assert fills(packed, 100) == best_fit_decreasing(lengths, 100)
 
 
 def test_many_ranges_pack_nearly_as_well_and_alike_in_any_layout(spark):

@@ -55,7 +55,7 @@ class Spectrum:
         return columns
 
     def presence(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For a few texts at a time, the n-grams that occur and each text's scaled row over them."""
+        """For a few texts at a time, the n-grams that occur, and a scaled row for each text."""
         for first in range(0, len(texts), _TEXTS_PER_PRODUCT):
             some = texts[first : first + _TEXTS_PER_PRODUCT].to_pylist()
             sets = [gram_set(text, self.longest) for text in some]
@@ -75,7 +75,7 @@ class Landmarks:
 
     def __init__(self, sets: Sequence[np.ndarray], longest: int):
         self.spectrum = Spectrum(longest, np.unique(np.concatenate(sets)))
-        self._rows = [np.searchsorted(self.spectrum.grams, grams).astype(np.int32) for grams in sets]
+        self._rows = [self.spectrum.grams.searchsorted(grams).astype(np.int32) for grams in sets]
         self._scales = np.array([len(grams) for grams in sets]) ** -0.5
         self._bits = np.zeros((len(self.spectrum.grams), -(-len(sets) // 8)), np.uint8)
         for landmark, rows in enumerate(self._rows):
@@ -90,7 +90,7 @@ class Landmarks:
         return shared * np.outer(self._scales, self._scales)
 
     def fold(self, coefficients: np.ndarray) -> np.ndarray:
-        """The matrix by which presence rows give ``kernel(texts) @ coefficients`` in one product."""
+        """The matrix by which presence rows give ``kernel(texts) @ coefficients`` at once."""
         weights = np.zeros((len(self.spectrum.grams), coefficients.shape[1]))
         for rows, scale, coefficient in zip(self._rows, self._scales, coefficients):
             weights[rows] += scale * coefficient
@@ -171,7 +171,8 @@ def _sample(docs: DataFrame, size: int) -> tuple[list[str], DataFrame]:
         .where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
         .withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53)
     )
-    counts = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1))
+    distinct_texts = labelled.groupBy("lang").agg(F.approx_count_distinct("draw"))
+    counts = dict(distinct_texts.take(MAX_LANGUAGES + 1))
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"the column lang has more than {MAX_LANGUAGES} values")
     if not counts:

@@ -37,7 +37,9 @@ _UNCLAIMED = -1
 _PLACE_BITS = 33
 
 
-def cut_pieces(docs: DataFrame, tokenizer_file: Path | str, end_id: int, capacity: int) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, tokenizer_file: Path | str, end_id: int, capacity: int
+) -> DataFrame:
     """Tokenize each ``text``, add ``end_id``, and cut what exceeds ``capacity`` into full pieces.
 
     Returns ``doc_id``, ``piece`` from 0, its ``start`` in the document, its ``length`` and its
@@ -87,7 +89,7 @@ def pack_pieces(
     for first, end in _rounds(counts, range_rows):
         part = F.expr(f"(rank - {first}) div {range_rows}").alias("range")
         waiting = ranked.where(F.col("rank").between(first, end - 1))
-        entrants = waiting.select(part, "size", "rank", F.lit(None).cast("long").alias("sequence_id"))
+        entrants = waiting.select(part, "size", "rank", F.expr("bigint(null) as sequence_id"))
         unclaimed = small_table(spark, [], "size long, sequence_id long")
         if gaps is not None:
             gaps, gap_counts = _range_sort(gaps, ["size", "sequence_id"], capacity)
@@ -99,7 +101,7 @@ def pack_pieces(
         swept = settle(_sweep_ranges(entrants, capacity), "sweep")
         is_piece = F.col("rank").isNotNull()
         placed = placed.unionByName(swept.where(is_piece))
-        left = swept.where(~is_piece).select((capacity - F.col("offset")).alias("size"), "sequence_id")
+        left = swept.where(~is_piece).selectExpr(f"{capacity} - offset as size", "sequence_id")
         gaps = unclaimed.unionByName(left.where(F.col("size") >= shortest))
 
     filled = row.withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
@@ -107,7 +109,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Each sequence's packed ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces in order."""
+    """Each sequence's packed ``ids``, and its pieces' ``doc_ids`` and ``lengths`` in order."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (
         packed.groupBy("sequence_id")

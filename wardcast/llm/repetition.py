@@ -62,7 +62,7 @@ class RepetitionRules:
 
 
 def drop_repetitive(docs: DataFrame, rules: RepetitionRules = RepetitionRules()) -> DataFrame:
-    """The rows whose ``text`` the rules keep, unchanged. Null and empty texts have too few words."""
+    """The rows whose ``text`` the rules keep, unchanged. Null and empty ones are too short."""
     return docs.where(rules.keeps(rules.measure("text")))
 
 
@@ -150,6 +150,6 @@ def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _covered(starts: np.ndarray, before: np.ndarray, length: int, bounds: np.ndarray) -> np.ndarray:
-    """Per text, the weight of the words in the windows; ``before`` is the weight up to each word."""
+    """Per text, the weight of the words in the windows; ``before`` is that up to each word."""
     ends = np.minimum(starts + length, np.append(starts[1:], bounds[-1]))
     return row_sums(before[ends] - before[starts], np.searchsorted(starts, bounds))

@@ -21,7 +21,7 @@ ID_TYPE = np.dtype("<u4")
 _SEPARATOR = "\x01 \x02"
 _SPANS_PER_CALL = 128
 _REMEMBERED_SPANS = 750_000
-_PROBE = "It's one of the  U.S. sites, e.g. www.example.com: 12,5% more!\n\nWhy?\t«Été» (in a word). "
+_PROBE = "It's one of the  U.S. sites, e.g. www.example.com: 12,5% more!\n\nWhy?\t«Été» (in a). "
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:

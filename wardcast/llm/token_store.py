@@ -73,7 +73,7 @@ def write_token_store(
 
 
 def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Each stored document's ``doc_id``, ``start`` in the stream, ``n_tokens`` and packed ``ids``."""
+    """Each document's ``doc_id``, ``start`` in the stream, ``n_tokens`` and packed ``ids``."""
     ship_package(spark)
     home = Location(spark, folder)
     uri, manifest = home.uri(), (home / MANIFEST).read_json()
