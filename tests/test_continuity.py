@@ -63,7 +63,7 @@ def test_lace_counts_the_gravest_form_of_each_disease_and_five_points_at_most(sp
         for text in texts
     ]
     stays = [stay(name, name, 0, 0.5) for name in diagnoses]
-    stays += [stay(f"visit {n}", "frequent", n / 10, 8, encounterclass="emergency") for n in range(6)]
+    stays += [stay(f"visit {n}", "often", n / 10, 8, encounterclass="emergency") for n in range(6)]
     data_dir = write_tables(tmp_path, encounters=stays, conditions=conditions)
     points = lace_points(*read_tables(spark, data_dir, "encounters", "conditions"))
     assert by_key(points, "encounter_id", "lace_points") == {

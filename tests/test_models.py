@@ -178,7 +178,7 @@ def test_a_fit_that_runs_out_of_iterations_fails(spark, odd_dir, training_set, m
         training.patient_segments(spark, odd_dir)
 
 
-def test_levels_too_large_to_broadcast_give_the_same_slots(spark, odd_dir, as_at_scale, monkeypatch):
+def test_levels_too_large_to_broadcast_give_equal_slots(spark, odd_dir, as_at_scale, monkeypatch):
     monkeypatch.setattr(preprocessing, "MAX_BROADCAST_LEVEL_BYTES", 0)
     assert_same_rows(one_hot_encode(spark, odd_dir), defined_result("one_hot_encode", odd_dir))
 

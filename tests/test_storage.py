@@ -94,9 +94,10 @@ def stored_bytes(folder: Path) -> int:
     return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
 
 
-def test_many_small_batches_leave_few_files_and_never_rewrite_a_large_base(spark, warehouse, tmp_path):
+def test_many_small_batches_leave_few_files_and_never_rewrite_the_base(spark, warehouse, tmp_path):
     def rows(first: int, count: int, batch: int):
-        return spark.range(first, first + count, 1, 1).selectExpr("id", f"xxhash64(id, {batch}) as x")
+        ids = spark.range(first, first + count, numPartitions=1)
+        return ids.selectExpr("id", f"xxhash64(id, {batch}) as value")
 
     stored, home = warehouse.table("numbers"), tmp_path / "numbers"
     stored.replace(rows(0, 100_000, 0))
@@ -136,7 +137,8 @@ def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, warehouse):
 
 def test_a_lookup_copy_appends_new_files_and_is_rebuilt_after_other_changes(warehouse, tmp_path):
     def copied() -> tuple[list, int]:
-        copy = Lookup("patients", "patient_id", lambda rows: rows).up_to_date(warehouse, warehouse, "x")
+        lookup = Lookup("patients", "patient_id", lambda rows: rows)
+        copy = lookup.up_to_date(warehouse, warehouse, owner="test")
         layers = {Path(file).parent for file in copy.read().inputFiles()}
         return sorted(by_key(copy.read(), "patient_id", "county")), len(layers)
 

@@ -60,10 +60,11 @@ def test_shuffled_batches_with_a_restart_and_a_crash(spark, tmp_path, name, stre
 
 
 @pytest.mark.parametrize(("name", "streamed"), [stream[:2] for stream in STREAMS[1:-1]])
-def test_a_batch_of_one_row_reads_only_its_own_buckets(spark, tmp_path, monkeypatch, name, streamed):
+def test_a_batch_of_one_row_reads_only_its_buckets(spark, tmp_path, monkeypatch, name, streamed):
     def records(number: int) -> dict[str, dict]:
         ids = {"encounter_id": f"e{number}", "patient_id": f"p{number}"}
-        visit, reading = stay(*ids.values(), 0, 1), {"description": "Body Mass Index", "value_text": "9"}
+        visit = stay(*ids.values(), 0, 1)
+        reading = {"description": "Body Mass Index", "value_text": "9"}
         return {
             "patients": ids,
             "encounters": visit,
@@ -86,7 +87,8 @@ def test_a_batch_of_one_row_reads_only_its_own_buckets(spark, tmp_path, monkeypa
     history = {table: [records(n)[table] for n in range(4, 3_000)] for table in records(0)}
     data_dir, reads, choose_folders = write_tables(tmp_path, **history), [], StoredTable._folders
     with settings(spark, {BUCKET_BYTES_SETTING: 12_000}):
-        arrives(1), arrives(2)
+        for number in (1, 2):
+            arrives(number)
         monkeypatch.setattr(StoredTable, "_folders", spy)
         assert_same_rows(arrives(3), defined_result(name, data_dir))
     assert reads and all(len(found) <= 2 for found in reads)

@@ -46,7 +46,8 @@ _COMORBIDITIES = {
     "lungs": {2: "chronic obstructive|copd|emphysema|chronic bronchitis|asthma"},
     "liver_or_kidneys": {
         2: "cirrhosis|chronic (hepatitis|liver|kidney|renal)",
-        4: "(liver|hepatic|kidney|renal) failure|end.stage (liver|kidney|renal)|portal hypertension",
+        4: "(liver|hepatic|kidney|renal) failure|end.stage (liver|kidney|renal)"
+        "|portal hypertension",
     },
     "cancer": {2: "cancer|carcinoma|malignan|lymphoma|leuka?emia", 6: "metasta"},
     "dementia": {3: "dementia|alzheimer"},
@@ -76,14 +77,14 @@ def lace_points(encounters: DataFrame, conditions: DataFrame) -> DataFrame:
         for disease, described in _COMORBIDITIES.items()
         for weight, words in described.items()
     }
-    stays = acute(encounters)
-    events = _expiries(stays).unionByName(daily_changes(conditions, forms), allowMissingColumns=True)
+    stays, diagnosed = acute(encounters), daily_changes(conditions, forms)
+    events = _expiries(stays).unionByName(diagnosed, allowMissingColumns=True)
     active = {form: running_sum(f"_{form}") for form in forms}
     cohort = discharges(with_readmission(stays, events, **_use_measures(), **active))
 
     charlson = sum(
-        F.greatest(F.lit(0), *[weight * flag(F.col(f"{disease}_{weight}") > 0) for weight in weights])
-        for disease, weights in _COMORBIDITIES.items()
+        F.greatest(F.lit(0), *[weight * flag(F.col(f"{name}_{weight}") > 0) for weight in weights])
+        for name, weights in _COMORBIDITIES.items()
     )
     length = F.col("length_of_stay")
     points = (
@@ -139,8 +140,9 @@ def _expiries(stays: DataFrame) -> DataFrame:
     """For each stay and each count that it is in, the first instant at which it no longer is."""
 
     def expiry(name: str) -> Column:
-        instant = F.unix_micros("start_time") + LOOKBACKS[name][0] * MICROS_PER_DAY + 1
-        event = F.struct(F.timestamp_micros(instant).alias("start_time"), F.lit(name).alias("leaves"))
+        days, _ = LOOKBACKS[name]
+        instant = F.timestamp_micros(F.unix_micros("start_time") + days * MICROS_PER_DAY + 1)
+        event = F.struct(instant.alias("start_time"), F.lit(name).alias("leaves"))
         return F.when(_counts_towards(name) == 1, event)
 
     return stays.select("patient_id", F.inline(F.array(*map(expiry, LOOKBACKS)))).dropna()

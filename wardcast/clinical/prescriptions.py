@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 MEDICATION_COUNT = "unique_medications_prescribed"
 
 
+def drugs_prescribed(medications: DataFrame) -> DataFrame:
+    """Each encounter id with each of its drug codes: all that the count below needs."""
+    return medications.select("encounter_id", "code").distinct()
+
+
 def medications_by_encounter(medications: DataFrame) -> DataFrame:
     """The number of different drug codes under each encounter id that has a prescription."""
     return medications.groupBy("encounter_id").agg(F.count_distinct("code").alias(MEDICATION_COUNT))

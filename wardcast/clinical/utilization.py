@@ -106,7 +106,8 @@ def bed_census(encounters: DataFrame) -> DataFrame:
         .select(
             "organization",
             F.date_add("day", days_on).alias("census_day"),
-            *[(F.col(name) * flag(days_on == 0)).alias(name) for name in ("admissions", "discharges")],
+            (F.col("admissions") * flag(days_on == 0)).alias("admissions"),
+            (F.col("discharges") * flag(days_on == 0)).alias("discharges"),
             "occupied_beds",
             "open_stays",
         )

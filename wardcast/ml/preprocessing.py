@@ -147,7 +147,7 @@ class Categories:
             if feature.level_bytes <= MAX_BROADCAST_LEVEL_BYTES:
                 indexed = indexed.join(F.broadcast(levels), "_level", "left")
             else:
-                frequent = FrequentKeys.find(rows.select(feature.filled().alias("_level")), "_level")
+                frequent = FrequentKeys.find(rows.withColumn("_level", feature.filled()), "_level")
                 indexed = frequent.join(indexed, levels, "_level", "left", ["encounter_id"])
         return indexed.drop("_level")
 

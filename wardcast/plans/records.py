@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from wardcast.clinical.cohort import STAY_COLUMNS, acute
 from wardcast.clinical.diagnoses import burden_changes
 from wardcast.clinical.matrix import MATRIX_COLUMNS, CareSummaries, feature_matrix, of_patients
-from wardcast.clinical.prescriptions import medications_by_encounter
+from wardcast.clinical.prescriptions import drugs_prescribed, medications_by_encounter
 from wardcast.clinical.vitals import vital_totals, vitals_from_totals
 from wardcast.session import run_together
 from wardcast.sources.lookups import Lookup
@@ -20,7 +20,7 @@ _LOOKUPS = (
     PATIENTS,
     Lookup("conditions", "patient_id", burden_changes),
     Lookup("observations", "encounter_id", vital_totals),
-    Lookup("medications", "encounter_id", lambda rows: rows.select("encounter_id", "code").distinct()),
+    Lookup("medications", "encounter_id", drugs_prescribed),
 )
 RECORD_TABLES = tuple(lookup.table for lookup in _LOOKUPS)
 
@@ -30,7 +30,8 @@ class PatientRecords:
 
     def __init__(self, source: Warehouse, output: Warehouse, owner: str):
         updates = [partial(lookup.up_to_date, source, output, owner) for lookup in _LOOKUPS]
-        self._patients, self._burden, self._vitals, self._drugs = run_together(source.spark, updates)
+        copies = run_together(source.spark, updates)
+        self._patients, self._burden, self._vitals, self._drugs = copies
 
     def matrix(self, encounters: DataFrame) -> DataFrame:
         return feature_matrix(self._patients.read(), encounters, self._care(None))
@@ -38,7 +39,7 @@ class PatientRecords:
     def matrix_of(
         self, chosen: DataFrame, encounters: DataFrame, columns: Sequence[str] = MATRIX_COLUMNS
     ) -> DataFrame:
-        """The rows of the ``chosen`` patient ids. ``encounters`` must hold all their acute stays."""
+        """The rows of the ``chosen`` patient ids. ``encounters`` hold all their acute stays."""
         stays = materialize(of_patients(acute(encounters), chosen).select(*STAY_COLUMNS), "stays")
         care = self._care(stays).limited_to(stays)
         return feature_matrix(self._patients.near(chosen), stays, care, columns)

@@ -23,7 +23,9 @@ _SPLIT = ["file_name", "file_block_start"]
 def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's table ``export_lines``, or else the lines of its CSV files."""
     source = Warehouse(spark, data_dir)
-    return source.read("export_lines") if source.has("export_lines") else read_csv_files(source.home)
+    if source.has("export_lines"):
+        return source.read("export_lines")
+    return read_csv_files(source.home)
 
 
 def export_fingerprint(source: Warehouse) -> str:

@@ -149,7 +149,7 @@ class StoredTable:
             first -= 2
             while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
                 first -= 1
-        unsplit = (n for n, layer in enumerate(layers) if layer.buckets == 1 < self._buckets(sizes[n]))
+        unsplit = (n for n, one in enumerate(layers) if one.buckets == 1 < self._buckets(one.size))
         return min(first, next(unsplit, first))
 
     def _buckets(self, size: int) -> int:
@@ -199,7 +199,7 @@ class StoredTable:
 
     def _folders(self, layers: list[_Layer], keys: DataFrame | None = None) -> list[list[Location]]:
         """For each layer its folder, or only those of its buckets in which ``keys`` can lie."""
-        split = [layer for layer in layers if layer.buckets > 1 and layer.bucket_by == self._bucket_by]
+        split = [one for one in layers if one.buckets > 1 and one.bucket_by == self._bucket_by]
         folders = {layer.version: [self._versions.folder(layer.version)] for layer in layers}
         if split and keys is not None:
             finest = self._bucket(max(layer.buckets for layer in split))

@@ -87,7 +87,8 @@ class Warehouse:
         earlier = list_files(self.delivered(name)).where(F.col("time") <= newest_file)
         if state_of_files(earlier).first().fingerprint != fingerprint:
             return None
-        return self.read_delivered(name).where(_file_time().between(newest_file + 1, now.newest_file))
+        is_new = _file_time().between(newest_file + 1, now.newest_file)
+        return self.read_delivered(name).where(is_new)
 
     def register_views(self, *names: str) -> None:
         """Make tables readable by name in ``spark.sql``. Fails if one of them does not exist."""
@@ -123,7 +124,8 @@ class Warehouse:
 
     def origins(self, *names: str) -> dict[str, list[str]]:
         """Where the tables are and in what state, to be noted with what is derived from them."""
-        return {name: [self.home.uri(), now.fingerprint] for name, now in self.states(*names).items()}
+        states = self.states(*names)
+        return {name: [self.home.uri(), state.fingerprint] for name, state in states.items()}
 
     def is_up_to_date(self, name: str) -> bool:
         """Whether a table with noted ``origins`` is stored, and none of those has changed since.
@@ -131,7 +133,7 @@ class Warehouse:
         This folder's own tables take the place of the origins. One that is gone has not changed.
         """
         origins = self.table(name).note("origins") or {}
-        homes = {table: self.home.path if self.has(table) else at for table, (at, _) in origins.items()}
+        homes = {t: self.home.path if self.has(t) else home for t, (home, _) in origins.items()}
         for home in set(homes.values()):
             source = Warehouse(self.spark, home)
             states = source.states(*[t for t in homes if homes[t] == home and source.has(t)])

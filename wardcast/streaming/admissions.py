@@ -72,7 +72,9 @@ def stream_readmission_alerts(
     return alerts.read()
 
 
-def _move_counts(firsts: StoredTable, daily: StoredTable, updated: DataFrame, batch_id: int) -> None:
+def _move_counts(
+    firsts: StoredTable, daily: StoredTable, updated: DataFrame, batch_id: int
+) -> None:
     """Count the updated admissions on their new days, and no longer on their old ones.
 
     The old days are forgotten last, so a batch that is handed over again can still be finished.

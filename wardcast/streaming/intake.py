@@ -35,9 +35,10 @@ def stream_load_exports(
     run_stream("staging", for_each_batch(lines, stage, partition_by="target_table"), output, pace)
 
     stored = {n: output.table(n, rows.schema).read() for n, rows in _staged_parts(lines).items()}
-    written = stored[MALFORMED_LINES].select("target_table", "file_name", F.lit(False).alias("staged"))
+    written = stored[MALFORMED_LINES].selectExpr("target_table", "file_name", "false as staged")
     for table in CLINICAL_TABLES:
-        written = written.union(stored[f"staged_{table}"].select(F.lit(table), "file_name", F.lit(True)))
+        staged = stored[f"staged_{table}"]
+        written = written.union(staged.select(F.lit(table), "file_name", F.lit(True)))
     return written.groupBy("target_table", "file_name").agg(
         F.count_if("staged").alias("staged_rows"),
         F.count_if(~F.col("staged")).alias("malformed_rows"),
