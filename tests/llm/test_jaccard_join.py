@@ -4,6 +4,7 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, WORD, documents, prose
@@ -53,6 +54,8 @@ def texts() -> list[str | None]:
         *[" ".join(words[:start:-1]) for start in (345, 356)],
         # Texts that share a passage and little else.
         *[f"{passage} {prose(seed, 30)}" for seed in range(100, 160)],
+        *[f"{passage} {prose(seed, 30)} and more" for seed in range(100, 130)],
+        *[f"{passage} {prose(seed, seed % 12)}" for seed in range(200, 240)],
     ]
     Random(0).shuffle(made)
     return made
@@ -76,6 +79,15 @@ def test_links_classes_and_survivors_are_those_of_all_pairs(spark, as_at_scale,
     assert by_key(survivors, "doc_id", "text") == {doc_id: texts[doc_id] for doc_id in classes}
 
 
+def test_a_passage_that_many_texts_share_does_not_pair_them_all(spark):
+    texts = [f"{prose(0, 100)} {prose(seed, 40, longest_word=6)}" for seed in range(1, 3_001)]
+    join = JaccardJoin(documents(spark, [*texts, f"{texts[7]} again"]))
+    assert tuples(join.links().select("left_id", "right_id")) == [(7, 3_000)]
+    assert not join._members.where("size > 500").isEmpty()
+    compared = join._verify(lambda rows, _: pa.table({"pairs": [len(rows) ** 2]}), "pairs long")
+    assert sum(pairs for pairs, in tuples(compared)) < 10 * len(texts)
+
+
 def test_null_and_repeated_ids_and_an_empty_table(spark):
     one, other = prose(1, 200), prose(2, 200)
     rows = [(None, one), (7, edited(one, 1, 0)), (7, other), (7, other), (None, "alone")]
@@ -103,12 +115,14 @@ def test_prefixes_are_shortened_until_the_recall_is_reached_and_least_in_crowded
 def test_pairs_at_the_threshold_are_found_as_often_as_promised(recall):
     forest, count = Forest(recall=recall, trees=8), 4_000
     hashes = mix(np.arange(count * 50)).reshape(count, 50)
-    one, other = (
-        np.array(forest.paths(part.ravel(), 45 * np.arange(count + 1)).to_pylist())
-        for part in (hashes[:, :45], hashes[:, 5:])
-    )
-    shifts = 8 * (LABELS - np.array(forest.depths(np.zeros((8, LABELS + 1)))))
-    found = (one >> shifts == other >> shifts).any(axis=1).mean()
+
+    def labels(sets: np.ndarray) -> np.ndarray:
+        halves = forest.paths(sets.ravel(), 45 * np.arange(count + 1)).flatten().flatten()
+        return np.column_stack(halves).astype(">i8").view(">u2").reshape(count, 8, LABELS)
+
+    is_ignored = np.arange(LABELS) >= np.c_[forest.depths(np.zeros((8, LABELS + 1)))]
+    agrees = (labels(hashes[:, :45]) == labels(hashes[:, 5:])) | is_ignored
+    found = agrees.all(axis=2).any(axis=1).mean()
     assert found > recall - 3 * math.sqrt(recall * (1 - recall) / count)
 
 

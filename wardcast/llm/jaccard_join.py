@@ -4,26 +4,29 @@ Texts with equal shingle sets become one node first, so copies cost nothing. An
 similar nodes into common buckets. No bucket is ever expanded into pairs. Instead each node gets one
 home block of bounded size, near its candidates, and two blocks that meet in a bucket form a tile.
 A task verifies a tile exactly, from the texts. Every pair lies in one tile only, however many trees
-find it, and a huge group of near copies becomes many tiles.
+find it, and a huge group of near copies becomes many tiles. Texts that crowd a bucket only because
+they share a passage are told apart beforehand by their rare shingles.
 
 Shingles, sets and rows are told apart by 64-bit hashes.
 """
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardcast.llm.arrays import row_sums, struct_rows
+from wardcast.llm.arrays import list_rows, row_sums, struct_rows
 from wardcast.llm.components import smallest_connected
-from wardcast.llm.lsh_forest import Forest
+from wardcast.llm.lsh_forest import PATHS, Forest
 from wardcast.llm.shingles import jaccard_matrix, shingle_sets
 from wardcast.llm.workers import over_texts, settle, whole_text
 from wardcast.operators.joins import salted_join, splittable_join
 
+# More nodes than this crowd a bucket, and make a shingle common.
+_CROWD = 16
 # A block holds about this many texts at most, however short they are.
 _BLOCK_TEXTS = 512
 # Small enough for a slice's shingles to stay in the processor's cache while they are permuted.
@@ -31,7 +34,7 @@ _SLICE_BYTES = 512 << 10
 
 
 class JaccardJoin:
-    """Links every two rows of ``docs`` whose whole ``text`` is at least as similar as the threshold.
+    """Links every two rows whose whole ``text`` is at least as similar as the threshold.
 
     A link is always true, and a true one is missed with a chance of at most 1 - ``forest.recall``.
     Texts without words, such as null and empty ones, are copies of each other. Rows with a null or
@@ -56,7 +59,7 @@ class JaccardJoin:
         A class is all rows that chains of links connect, and is named by its smallest ``doc_id``.
         ``n_links`` counts the other rows that the row itself is linked to, copies included.
         """
-        by_node = self._classified.select("node", F.col("keeper.doc_id").alias("class_id"), "n_links")
+        by_node = self._classified.selectExpr("node", "keeper.doc_id as class_id", "n_links")
         rows = self._rows.select("doc_id", "node")
         return salted_join(rows, by_node, "node", "inner", ["doc_id"]).drop("node")
 
@@ -91,7 +94,7 @@ class JaccardJoin:
             node = row_sums(hashes, bounds).view(np.int64)
             return struct_rows(node=node, paths=forest.paths(hashes, bounds))
 
-        signature = over_texts("text", sign, "struct<node: long, paths: array<long>>", _SLICE_BYTES)
+        signature = over_texts("text", sign, f"node long, paths {PATHS}", _SLICE_BYTES)
         signed = self._docs.select(
             F.col("doc_id").cast("long"),
             _row_key().alias("row_key"),
@@ -112,13 +115,57 @@ class JaccardJoin:
         )
         return settle(nodes, "nodes")
 
+    @cached_property
+    def _members(self) -> DataFrame:
+        return settle(_shared_buckets(self._forest.buckets(self._nodes)), "buckets")
+
+    @cached_property
+    def _candidates(self) -> DataFrame:
+        """The ``text`` of each node that shares a bucket, with its first id and its copies."""
+        details = self._nodes.select("node", "first.doc_id", "first.row_key", "copies")
+        wanted = details.join(self._members.select("node").distinct(), "node")
+        texts = self._docs.select(_row_key().alias("row_key"), whole_text("text").alias("text"))
+        return settle(texts.dropDuplicates(["row_key"]).join(wanted, "row_key"), "candidates")
+
+    def _without_false_crowds(self) -> DataFrame:
+        """The buckets' members, with crowded buckets thinned out in a way that loses no link.
+
+        Order the shingles of the crowded nodes by how few of them hold each. Two linked nodes then
+        share one among their first, since they differ in at most 1 - threshold of their shingles.
+        Rare first shingles serve as small buckets, and a node with no others can leave the crowds.
+        """
+        width, is_crowd = self._width, F.col("size") > _CROWD
+
+        def shingle(texts: pa.Array) -> pa.ListArray:
+            hashes, bounds = shingle_sets(texts, width)
+            return list_rows(hashes.view(np.int64), bounds)
+
+        crowded = self._members.where(is_crowd)
+        texts = self._candidates.join(crowded, "node", "semi")
+        shingled = over_texts("text", shingle, "array<long>").alias("set")
+        sets = settle(texts.select("node", shingled), "sets")
+        last_place = F.ceil((1 - self._forest.threshold) * F.size("set")) + 1
+        held = sets.select("node", last_place.alias("last"), F.explode("set").alias("shingle"))
+        # Shingles with the same holders make the same bucket.
+        holders = F.count("*").alias("size"), F.bit_xor("node").alias("bucket")
+        rare = held.groupBy("shingle").agg(*holders).where(~is_crowd)
+        place = F.row_number().over(Window.partitionBy("node").orderBy("size", "shingle"))
+        firsts = settle(
+            splittable_join(held, rare, "shingle", "inner")
+            .withColumn("place", place)
+            .where(F.col("place") <= F.col("last"))
+            .groupBy("node", "bucket")
+            .agg(F.bool_or(F.col("place") == F.col("last")).alias("can_leave")),
+            "rare-shingles",
+        )
+        staying = crowded.join(firsts.where("can_leave"), "node", "anti")
+        parts = self._members.where(~is_crowd), staying, firsts
+        return reduce(DataFrame.union, [part.select("bucket", "node") for part in parts])
+
     @cached_property
     def _tiles(self) -> DataFrame:
         """Each candidate ``node``, its home ``block``, and the ``others`` that it meets."""
-        members = self._forest.buckets(self._nodes)
-        leads = members.groupBy("bucket").agg(F.min("node").alias("lead"), F.count("*").alias("n"))
-        shared = leads.where(F.col("n") > 1).drop("n")
-        members = settle(splittable_join(members, shared, "bucket", "inner"), "buckets")
+        members = settle(_shared_buckets(self._without_false_crowds()), "buckets").drop("size")
 
         # The near copies of one text nearly all share a bucket with the smallest node among them.
         load = F.greatest(F.col("bytes") / self._block_bytes, F.lit(1 / _BLOCK_TEXTS))
@@ -132,8 +179,7 @@ class JaccardJoin:
         met = placed.groupBy("bucket").agg(F.sort_array(F.collect_set("block")).alias("others"))
         meetings = splittable_join(placed, met, "bucket", "inner").groupBy("node", "block")
         others = F.array_distinct(F.flatten(F.collect_set("others"))).alias("others")
-        details = self._nodes.select("node", "first.doc_id", "first.row_key", "copies")
-        return settle(meetings.agg(others).join(details, "node"), "tiles")
+        return meetings.agg(others)
 
     def _verify(self, report: Callable[[pa.Table, np.ndarray], pa.Table], schema: str) -> DataFrame:
         """What ``report`` makes of each tile's rows, by ascending node, and their links."""
@@ -147,11 +193,9 @@ class JaccardJoin:
                 similarity[np.equal.outer(*[rows["block"].to_numpy()] * 2)] = 0
             return report(rows, similarity)
 
-        texts = self._docs.select(_row_key().alias("row_key"), whole_text("text").alias("text"))
         tile = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
         return (
-            texts.dropDuplicates(["row_key"])
-            .join(self._tiles, "row_key")
+            self._candidates.join(self._tiles, "node")
             .select("node", "doc_id", "copies", "text", "block", F.explode("others").alias("other"))
             .withColumns(tile)
             .groupBy(*tile)
@@ -161,7 +205,8 @@ class JaccardJoin:
     @cached_property
     def _classified(self) -> DataFrame:
         """Each ``node``, the ``keeper`` of its class, and the ``n_links`` of each of its rows."""
-        found = settle(self._verify(_summarise_links, "node long, parent long, links long"), "links")
+        summaries = self._verify(_summarise_links, "node long, parent long, links long")
+        found = settle(summaries, "links")
         edges = found.where(F.col("node") != F.col("parent")).select("node", "parent")
         nodes = (
             self._nodes.drop("paths")
@@ -175,6 +220,12 @@ class JaccardJoin:
         return settle(classified.select("node", "keeper", n_links.alias("n_links")), "classes")
 
 
+def _shared_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with several nodes, with the bucket's ``size`` and smallest node."""
+    totals = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("lead"))
+    return splittable_join(members, totals.where(F.col("size") > 1), "bucket", "inner")
+
+
 def _row_key() -> Column:
     return F.xxhash64("doc_id", whole_text("text"))
 
@@ -182,10 +233,8 @@ def _row_key() -> Column:
 def _list_links(rows: pa.Table, similarity: np.ndarray) -> pa.Table:
     by_id = np.argsort(rows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy())
     left, right = (by_id[ends] for ends in np.nonzero(np.triu(similarity[np.ix_(by_id, by_id)])))
-    ids = rows["doc_id"]
-    return pa.table(
-        {"left_id": ids.take(left), "right_id": ids.take(right), "similarity": similarity[left, right]}
-    )
+    ends = {"left_id": rows["doc_id"].take(left), "right_id": rows["doc_id"].take(right)}
+    return pa.table(ends | {"similarity": similarity[left, right]})
 
 
 def _summarise_links(rows: pa.Table, similarity: np.ndarray) -> pa.Table:

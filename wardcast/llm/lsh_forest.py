@@ -1,8 +1,9 @@
 """A MinHash LSH forest (Bawa, Condie and Ganesan, 2005), kept as sorted tables.
 
-In each tree a set has a path of eight labels, each a byte of one of its minimum hashes. Two sets
+In each tree a set has a path of eight labels, each 16 bits of one of its minimum hashes. Two sets
 with Jaccard similarity s share the first d labels with a chance of at least s**d. Sorted by path, a
-tree is a prefix trie: the sets below any node of it are neighbours.
+tree is a prefix trie: the sets below any node of it are neighbours. A path is held in two integers,
+its ``head`` and its ``tail``, with earlier labels in higher bits.
 """
 
 import math
@@ -14,15 +15,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.llm.arrays import list_rows, mix, starts_run
+from wardcast.llm.arrays import list_rows, mix, starts_run, struct_rows
 from wardcast.llm.workers import settle
 
 LABELS = 8
+PATHS = "array<struct<head: long, tail: long>>"
+
+_LABEL_BITS = 16
+_HEAD_LABELS = 4
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Finds a pair at the ``threshold`` with a chance of ``recall``, and closer pairs more surely."""
+    """Finds a pair at the ``threshold`` with a chance of ``recall``, closer ones more surely."""
 
     threshold: float = 0.8
     recall: float = 0.99999
@@ -43,13 +48,14 @@ class Forest:
         for column, multiplier in enumerate(multipliers):
             np.multiply(values, multiplier, out=permuted)
             minima[:, column] = np.minimum.reduceat(permuted, bounds[:-1])
-        paths = mix(minima).astype(np.uint8).view(np.int64)
-        return list_rows(paths.ravel(), self.trees * np.arange(len(bounds)))
+        halves = mix(minima).astype(np.uint16).view(np.int64).ravel()
+        paths = struct_rows(head=halves[::2], tail=halves[1::2])
+        return list_rows(paths, self.trees * np.arange(len(bounds)))
 
     def buckets(self, sets: DataFrame) -> DataFrame:
         """The ``bucket`` of each ``node`` in each tree: sets that share one are candidates.
 
-        ``sets`` has a ``node`` and its ``paths``. Most sets that are alone in a bucket are left out.
+        ``sets`` has a ``node`` and its ``paths``. Most that are alone in a bucket are left out.
         """
         branches = settle(self._without_lone_leaves(sets), "tries")
         depths = F.lit(self.depths(self._pairs_by_depth(branches)))
@@ -95,17 +101,18 @@ class Forest:
         The node is part of the sort key, so even a prefix that most sets share is spread over
         tasks. A leaf at the edge of a batch is kept, since its neighbour is out of sight.
         """
-        shift = 8 * (LABELS - self._shallowest)
+        shift = _LABEL_BITS * max(_HEAD_LABELS - self._shallowest, 0)
 
         def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                opens = starts_run(batch["path"].to_numpy() >> shift)
+                opens = starts_run(batch["head"].to_numpy() >> shift)
                 is_alone = np.zeros(len(batch), bool)
                 is_alone[1:-1] = opens[1:-1] & opens[2:]
                 yield batch.filter(~is_alone)
 
         leaves = sets.select(F.posexplode("paths").alias("tree", "path"), "node")
-        return leaves.orderBy("tree", "path", "node").mapInArrow(sweep, leaves.schema)
+        leaves = leaves.select("tree", "path.*", "node")
+        return leaves.orderBy(*leaves.columns).mapInArrow(sweep, leaves.schema)
 
     def _pairs_by_depth(self, branches: DataFrame) -> np.ndarray:
         depth, size = F.col("depth"), F.col("count").cast("double")
@@ -123,4 +130,11 @@ class Forest:
 
 
 def _prefix(depth: Column) -> Column:
-    return F.call_function("shiftright", F.col("path"), 8 * (LABELS - depth))
+    """A hash of the path's first ``depth`` labels."""
+
+    def shortened(half: str, end: int) -> Column:
+        dropped = F.greatest(end - depth, F.lit(0))
+        kept = F.call_function("shiftright", F.col(half), _LABEL_BITS * dropped)
+        return F.when(dropped < _HEAD_LABELS, kept)
+
+    return F.xxhash64(shortened("head", _HEAD_LABELS), shortened("tail", LABELS))
