@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.corpus import documents, prose
 from tests.support import by_key, tuples
+from wardcast.llm.__main__ import main
 
 CLEAN = [(prose(seed, 150, lang), lang) for seed, lang in enumerate(["en", "de", "fr"] * 6)]
 UNLABELLED = [(prose(50, 6_000), None)]
@@ -36,3 +37,11 @@ def test_a_whole_run_leaves_one_of_a_repeated_row(spark, tmp_path, copies):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert tuples(packed.select("doc_id", "piece", "offset")) == [(7, 0, 0)][:copies]
+
+
+def test_the_command_line_writes_a_job_s_result_and_files(spark, tmp_path):
+    documents(spark, ["Hello world"]).write.parquet(str(tmp_path / "documents.parquet"))
+    main(["stored_token_ids", "--input", str(tmp_path), "--output", str(tmp_path)])
+    result = spark.read.parquet(str(tmp_path / "stored_token_ids.parquet"))
+    assert by_key(result, "doc_id", "n_tokens") == {0: 3}
+    assert (tmp_path / "stored_token_ids" / "manifest.json").exists()

@@ -1,3 +1,5 @@
+import struct
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -8,7 +10,7 @@ from tokenizers.models import Unigram
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support import by_key
 from wardcast.llm.token_ids import vocabulary_file
-from wardcast.llm.unigram_counts import Viterbi, unigram_token_count
+from wardcast.llm.unigram_counts import UnigramCounter, Viterbi, unigram_token_count
 
 # With so few letters and scores, many segmentations tie.
 VOCABULARIES = st.dictionaries(
@@ -36,6 +38,17 @@ def test_texts_stay_whole_if_a_piece_spans_two_words():
     assert spans.to_pylist() == ["one of the two"]
 
 
+def test_counts_are_those_of_sentencepiece_for_a_unigram_model(tmp_path):
+    # The model's type becomes unigram, and its filler score one that single precision can add up.
+    filler, tame = (b"\x15" + struct.pack("<f", score) for score in (-1e9, -40_000))
+    definition = vocabulary_file("piece_bpe_32k.model").read_bytes().replace(filler, tame)
+    (tmp_path / "unigram.model").write_bytes(definition + b"\x12\x02\x18\x01")
+
+    texts, model_file = [text or "" for text in ODD_TEXTS], str(tmp_path / "unigram.model")
+    expected = SentencePieceProcessor(model_file=model_file).encode(texts, num_threads=1)
+    assert UnigramCounter(model_file).count(pa.array(texts)).to_pylist() == list(map(len, expected))
+
+
 @pytest.mark.parametrize("texts", [ODD_TEXTS, []], ids=["odd", "none"])
 def test_whole_texts_count_as_a_unigram_tokenizer_splits_them(spark, texts):
     model_file = vocabulary_file("piece_bpe_32k.model")
