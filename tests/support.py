@@ -99,12 +99,16 @@ def pairwise_auc(scores: ArrayLike, labels: ArrayLike) -> float:
 
 def defined_result(name: str, data_dir: str) -> pa.Table:
     """What DuckDB makes of the SQL definition with this name."""
+    return sql_result(sql_definition(name), data_dir)
+
+
+def sql_result(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in SCHEMAS:
             path = Path(data_dir) / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             database.read_parquet(str(files)).create_view(table)
-        return database.sql(sql_definition(name)).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:

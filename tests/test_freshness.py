@@ -4,8 +4,17 @@ from datetime import date
 
 import pytest
 
-from tests.support import FEW_TREES, assert_same_rows, defined_result, deliver, stay, write_tables
+from tests.support import (
+    FEW_TREES,
+    assert_same_rows,
+    defined_result,
+    deliver,
+    stay,
+    tuples,
+    write_tables,
+)
 from wardcast.plans import features
+from wardcast.plans.deliveries import take_delivery
 from wardcast.plans.maintenance import refresh_feature_matrix
 from wardcast.plans.scoring import score_and_store_predictions
 from wardcast.plans.training import train_readmission_models
@@ -61,3 +70,17 @@ def test_views_in_a_folder_of_their_own_go_stale_with_their_source(spark, folder
     assert views.is_up_to_date("ml_feature_matrix")
     deliver(folder, "patients", [LATE_ROWS["patients"]])
     assert not views.is_up_to_date("ml_feature_matrix")
+
+
+def test_views_and_predictions_follow_a_delivery_that_is_made_twice(spark, folder, tmp_path):
+    session = spark.newSession()
+    source, store = Warehouse(session, folder), Warehouse(session, str(tmp_path / "store"))
+    first = take_delivery(store, "first", {name: source.read(name) for name in LATE_ROWS})
+    assert tuples(first) == [("first", 1, 0, 0, 0, 0, 1)]
+
+    late = Warehouse(session, write_tables(tmp_path / "late", encounters=[LATE_ROWS["encounters"]]))
+    for _ in range(2):
+        receipt = take_delivery(store, "late", {"encounters": late.read("encounters")})
+        assert tuples(receipt) == [("late", 2, 1, 0, 0, 0, 2)]
+    assert session.table("readmission_base").count() == 3
+    assert store.table("readmission_predictions").unused() == []

@@ -13,6 +13,7 @@ from wardcast.plans.loading import (
     import_csv_files,
     load_clinical_exports,
     load_conditions_export,
+    load_csv_files,
     load_patients_export,
 )
 from wardcast.session import settings
@@ -185,7 +186,16 @@ def test_a_quoted_line_break_loads_whole_or_not_at_all(spark, csv_dir, tmp_path)
 
 
 @pytest.mark.parametrize("multi_line", [False, True])
-def test_files_of_one_table_must_agree_on_their_header(spark, csv_dir, multi_line):
-    (csv_dir / "conditions_2.csv").write_text("STOP,START,PATIENT,ENCOUNTER,CODE,DESCRIPTION\n")
-    with pytest.raises(Exception, match="(?i)conditions.*csv"):
-        read_csv_files(Warehouse(spark, str(csv_dir)).home, multi_line=multi_line)
+def test_each_file_has_its_own_header(spark, csv_dir, multi_line):
+    reversed_columns = "DESCRIPTION,CODE,ENCOUNTER,PATIENT,STOP,START\nCold,1,,,,"
+    (csv_dir / "conditions [2].csv").write_text(reversed_columns)
+    lines = read_csv_files(Warehouse(spark, str(csv_dir)).home, multi_line=multi_line)
+    assert tuples(lines) == [(0, "conditions [2].csv", "conditions", ",,,,1,Cold")]
+
+
+def test_the_earlier_file_wins_and_the_totals_say_what_was_loaded(spark, csv_dir):
+    write_csv(csv_dir / "patients_1.csv", patient("a", county="Añasco"))
+    write_csv(csv_dir / "patients_2.csv", patient("b", county=""), *[patient("a", county="x")] * 50)
+    totals = load_csv_files(spark, str(csv_dir))
+    assert totals.count() == 49
+    assert tuples(totals.where("column_name = 'county'")) == [("patients", "county", 2, 50, 1, 6)]

@@ -11,7 +11,7 @@ from wardcast.clinical.cohort import LABEL
 from wardcast.ml import trees
 from wardcast.ml.models import TrainingSet
 from wardcast.ml.splits import in_fold
-from wardcast.plans import training
+from wardcast.plans import first_day, training
 from wardcast.plans.preparation import folded_matrix
 from wardcast.session import settings
 
@@ -24,11 +24,12 @@ def rows(spark, large_dir):
 @pytest.fixture(scope="module")
 def fits(spark, large_dir, rows) -> dict[str, Future]:
     """All fits side by side, because one of this size leaves most cores idle."""
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(5) as pool:
         return {
             "tuning": pool.submit(training.tune_boosted_trees, spark, large_dir),
             "backtest": pool.submit(training.temporal_backtest, spark, large_dir),
             "folds": pool.submit(training.cross_validate_by_patient, spark, large_dir),
+            "first day": pool.submit(first_day.score_before_discharge, spark, large_dir),
             "trees": pool.submit(TrainingSet.prepare(in_fold(rows, "train")).fit_boosted_trees),
         }
 
@@ -69,3 +70,10 @@ def test_scores_hold_up_on_later_years_and_on_new_patients(fits, name):
     scored = fits[name].result().toPandas()
     assert len(scored) > 1_000
     assert 0.72 < pairwise_auc(scored["risk_score"], scored[LABEL]) < 0.97
+
+
+def test_the_first_day_says_something_about_the_same_test_rows(rows, fits):
+    scored, split = fits["first day"].result(), ["encounter_id", "fold", LABEL]
+    assert_same_rows(scored.where("fold <> 'open'").select(*split), rows.select(*split))
+    test = in_fold(scored, "test").toPandas()
+    assert 0.68 < pairwise_auc(test["risk_score"], test[LABEL]) < 0.90

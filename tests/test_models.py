@@ -7,6 +7,7 @@ from tests.support import (
     FEW_TREES,
     assert_same_rows,
     by_key,
+    day,
     defined_result,
     pairwise_auc,
     stay,
@@ -19,6 +20,7 @@ from wardcast.ml.features import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURE
 from wardcast.ml.models import Boosting, RiskModel, TrainingSet
 from wardcast.ml.splits import in_fold
 from wardcast.plans import training
+from wardcast.plans.first_day import score_before_discharge
 from wardcast.plans.preparation import folded_matrix, one_hot_encode
 from wardcast.plans.scoring import explain_risk_scores
 from wardcast.sources.folders import Location
@@ -183,6 +185,26 @@ def test_levels_too_large_to_broadcast_give_equal_slots(spark, odd_dir, as_at_sc
     assert_same_rows(one_hot_encode(spark, odd_dir), defined_result("one_hot_encode", odd_dir))
 
 
+def test_first_day_scores_go_by_early_readings_and_never_by_later_facts(spark, tmp_path):
+    def reading(name: str, when: float, value: str) -> dict:
+        known = {"encounter_id": name, "description": "Body Mass Index"}
+        return known | {"observed_at": day(when), "value_text": value}
+
+    tables = stays_that_return_if_costly(80)
+    early = [reading(f"p0-{n}", 0.5, "40" if n % 4 == 1 else "20") for n in range(80)]
+    late = [reading(f"p0-{n}", 1, "99") for n in range(1, 80, 2)]
+    data_dir = write_tables(tmp_path, **tables, observations=early + late)
+    scored = score_before_discharge(spark, data_dir, data_dir, FEW_TREES).toPandas()
+
+    assert scored["fold"].value_counts().to_dict() == {"train": 64, "open": 40, "test": 16}
+    assert (scored[LABEL].isna() == (scored["fold"] == "open")).all()
+    scores = scored.groupby("max_bmi")["risk_score"].agg(["min", "max"])
+    assert list(scores.index) == [20, 40] and (scores["min"] == scores["max"]).all()
+    assert scores["max"][20] < 0.5 < scores["max"][40] and scored["risk_score"].notna().all()
+    assert (tmp_path / "first_day_models" / "metrics.json").exists()
+    assert not (tmp_path / "models").exists()
+
+
 def test_tuning_prefers_the_smallest_of_equally_good_models(spark, tmp_path):
     data_dir = write_tables(tmp_path, **stays_that_return_if_costly(80))
     found = tuples(training.tune_boosted_trees(spark, data_dir, depths=(3, 2), rounds=(2, 1)))

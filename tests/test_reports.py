@@ -1,11 +1,14 @@
+import json
 from itertools import pairwise
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import by_key, tuples, write_tables
+from tests.support import AS_AT_SCALE, by_key, stay, tuples, write_tables
 from wardcast.catalog import all_jobs
 from wardcast.plans import reporting
+from wardcast.session import settings
 from wardcast.sources.warehouse import read_table
 
 
@@ -50,3 +53,20 @@ def test_the_buckets_cover_every_prediction_and_the_roster_is_the_top_one(spark,
     assert sum(buckets.values()) == predictions.count()
     assert buckets["High Risk"] == reporting.high_risk_roster(spark, sample_dir).count()
     assert months.first()[0] == predictions.dropna(subset="discharge_date").count()
+
+
+def test_a_dashboard_edition_takes_the_place_of_a_larger_one(spark, odd_dir, tmp_path):
+    folder = tmp_path / "dashboard"
+    with settings(spark, AS_AT_SCALE):
+        reporting.publish_dashboard_folder(spark, odd_dir, str(folder))
+    parts = sorted(folder.glob("high_risk_patients.csv/*.csv"))
+    assert len(parts) > 1
+    assert pd.concat(map(pd.read_csv, parts))["readmission_risk_score"].is_monotonic_decreasing
+
+    score = {"encounter_id": "e", "model_version": "v", "readmission_risk_score": 0.9}
+    tables = {"readmission_predictions": [score], "encounters": [stay("e", "a", 0, 1)]}
+    shown = reporting.publish_dashboard_folder(spark, write_tables(tmp_path, **tables), str(folder))
+    assert by_key(shown, "path", "data_rows")["high_risk_patients.csv"] == 1
+    assert {path.name for path in folder.glob("[!.]*")} == by_key(shown, "path", "data_rows").keys()
+    metrics = json.loads((folder / "metrics.json").read_text())
+    assert metrics == {"v": {"roc_auc": None, "recall": None, "pr_auc": None}}

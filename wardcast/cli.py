@@ -14,7 +14,7 @@ from wardcast.catalog import all_jobs
 from wardcast.ml.models import Boosting
 from wardcast.plans.end_to_end import STAGES, StagedRun
 from wardcast.plans.features import register_views
-from wardcast.plans.loading import import_csv_files
+from wardcast.plans.loading import import_csv_files, load_csv_files
 from wardcast.session import small_table, start_session
 from wardcast.sources.warehouse import Warehouse
 from wardcast.streaming.runner import Pace
@@ -70,6 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     stage.add_argument("name", choices=STAGES)
     stage.add_argument("--set", metavar=("NAME", "JSON"), help="give the boosting", **_PAIRS)
 
+    add("load-csv", _load_csv, stores=True)
     add("unused", _list_unused)
 
     query = add("sql", _run_sql)
@@ -125,6 +126,11 @@ def _run_sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return spark.sql(options.statement)
 
 
+def _load_csv(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """load a folder of CSV files, and show control totals for each column"""
+    return load_csv_files(spark, options.input, options.output)
+
+
 def _import_csv(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """turn a folder of CSV files into export lines, ready for the load"""
     renamed = dict(options.rename)

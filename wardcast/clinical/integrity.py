@@ -141,6 +141,25 @@ def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [audit(name, rows) for name, rows in tables.items()])
 
 
+def column_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per column, with its nulls and, if it holds text, its characters."""
+
+    def totals(table: str, column: str, data_type: str) -> Column:
+        length = F.length(column) if data_type == "string" else F.lit(0)
+        return F.struct(
+            F.lit(table).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.count_if(F.isnull(column)).alias("null_count"),
+            _total(length).alias("text_length"),
+        )
+
+    def audit(table: str, rows: DataFrame) -> DataFrame:
+        columns = F.array(*[totals(table, *column) for column in rows.dtypes])
+        return rows.agg(columns.alias("columns")).select(F.inline("columns"))
+
+    return reduce(DataFrame.unionByName, [audit(table, rows) for table, rows in tables.items()])
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table with its ``table_name`` and ``row_count``."""
     counts = [

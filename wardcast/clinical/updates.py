@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.operators.keyed import last_per_key, newer_than_stored
+from wardcast.operators.ordered import following, running_sum, scan_groups
 from wardcast.sources.schemas import ENCOUNTERS
 
 MESSAGE_ORDER = ("last_sent_at", "last_message_id")
+HISTORY_KEY = ("encounter_id", "version_no")
+
+_VALIDITY = ("message_id", "valid_from", "valid_to", "voided")
+_HISTORY_COLUMNS = (*HISTORY_KEY, *_VALIDITY, *ENCOUNTERS.names[1:])
 
 
 def encounter_changes(messages: DataFrame, known: DataFrame) -> DataFrame:
@@ -29,3 +34,25 @@ def encounter_changes(messages: DataFrame, known: DataFrame) -> DataFrame:
         return last_per_key(states, ["encounter_id"], MESSAGE_ORDER)
     messaged = known.where(F.isnotnull("last_message_id"))
     return newer_than_stored(states, messaged, ["encounter_id"], MESSAGE_ORDER)
+
+
+def first_versions(encounters: DataFrame) -> DataFrame:
+    """The history of encounters that no message has changed yet."""
+    constants = {"version_no": F.lit(1).cast("long"), "voided": F.lit(False)}
+    unknown = {"message_id": "long", "valid_from": "timestamp", "valid_to": "timestamp"}
+    nulls = {name: F.lit(None).cast(data_type) for name, data_type in unknown.items()}
+    return encounters.withColumns(constants | nulls).select(*_HISTORY_COLUMNS)
+
+
+def with_messages(history: DataFrame, messages: DataFrame) -> DataFrame:
+    """The history with a version for each message that it lacks, renumbered and dated anew."""
+    sent = messages.withColumnRenamed("sent_at", "valid_from").fillna(False, ["voided"])
+    versions = history.select(*sent.columns).union(sent)
+    numbered = scan_groups(
+        versions.dropDuplicates(["encounter_id", "message_id"]),
+        ["encounter_id"],
+        ["valid_from", "message_id"],
+        version_no=running_sum(F.lit(1)),
+        valid_to=following("valid_from"),
+    )
+    return numbered.select(*_HISTORY_COLUMNS)

@@ -6,18 +6,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.clinical.cohort import LABEL, readmission_base
-from wardcast.clinical.risk import DECISION_THRESHOLD, PREDICTED_CLASS, SCORE
+from wardcast.clinical.risk import (
+    DECISION_THRESHOLD,
+    PREDICTED_CLASS,
+    PREDICTION_ORDER,
+    SCORE,
+    usable,
+)
 from wardcast.functions.times import utc_year
 from wardcast.ml.splits import SEED
 from wardcast.operators.bootstrap import roc_auc_interval
 from wardcast.operators.isotonic import with_isotonic_fit
 from wardcast.operators.joins import FrequentKeys, salted_join
+from wardcast.operators.keyed import last_per_key
 from wardcast.operators.ordered import group_sum, rows_before, scan_groups
-from wardcast.operators.ranking import MAX_BINS, binned_scores, ranking_metrics
+from wardcast.operators.ranking import MAX_BINS, binned_scores, ranking_metrics, with_placement
 from wardcast.sources.scratch import materialize
 
 SUBGROUP_ATTRIBUTES = ("gender", "race", "ethnicity")
 
+_ERRORS_FOR_95_PERCENT = 1.96
 _SCORE_BINS = 10
 _DRIFT_SMOOTHING = 0.5
 
@@ -98,6 +106,39 @@ def roc_auc_intervals(scored: DataFrame, resamples: int, confidence: float) -> D
     )
 
 
+def version_differences(predictions: DataFrame, encounters: DataFrame) -> DataFrame:
+    """For every two versions, their ROC-AUCs on the encounters that both scored, and DeLong's test.
+
+    A version's latest score of an encounter counts. The error of the difference needs two
+    encounters of each label, and is null without them.
+    """
+    latest = last_per_key(usable(predictions), ["model_version", "encounter_id"], PREDICTION_ORDER)
+    columns = ("encounter_id", "label", "model_version", SCORE)
+    scored = materialize(with_outcome(latest, encounters).select(*columns), "latest-scores")
+    one, other = (scored.toDF("row_id", "label", f"version_{s}", f"score_{s}") for s in "ab")
+    shared = one.join(other, ["row_id", "label"]).where("version_a < version_b")
+    pair = ["version_a", "version_b"]
+    for side in "ab":
+        shared = with_placement(materialize(shared, "shared"), pair, f"score_{side}", f"by_{side}")
+
+    gain, label = F.col("by_b") - F.col("by_a"), F.col("label")
+    variances = [
+        F.try_divide(F.var_samp(F.when(label == value, gain)), F.count_if(label == value))
+        for value in (0, 1)
+    ]
+    error = F.sqrt(sum(variances))
+    return shared.groupBy(*pair).agg(
+        F.count("*").alias("shared_encounters"),
+        F.count_if(label == 1).alias("positives"),
+        F.avg("by_a").alias("roc_auc_a"),
+        F.avg("by_b").alias("roc_auc_b"),
+        F.avg(gain).alias("auc_difference"),
+        error.alias("standard_error"),
+        (F.avg(gain) - _ERRORS_FOR_95_PERCENT * error).alias("lower_bound"),
+        (F.avg(gain) + _ERRORS_FOR_95_PERCENT * error).alias("upper_bound"),
+    )
+
+
 def calibrated_scores(scored: DataFrame) -> DataFrame:
     """Each prediction with the readmission rate observed at its score, in the scores' order."""
     return with_isotonic_fit(scored.drop("patient_id"), "model_version", "calibrated_risk").select(

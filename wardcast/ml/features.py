@@ -23,3 +23,15 @@ NUMERIC_FEATURES = (
 CATEGORICAL_FEATURES = ("gender", "race", "ethnicity", "county", "encounterclass", "reasoncode")
 
 FEATURES = (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
+
+# The numbers that are known 24 hours into a stay. All the categories are known by then too.
+FIRST_DAY_NUMBERS = (
+    "age",
+    "prior_visits",
+    "active_conditions",
+    "has_diabetes",
+    "has_hypertension",
+    "has_heart_failure",
+    "avg_systolic_bp",
+    "max_bmi",
+)

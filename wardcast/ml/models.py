@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardcast.clinical.cohort import LABEL
+from wardcast.ml.features import NUMERIC_FEATURES
 from wardcast.ml.preprocessing import Preprocessor
 from wardcast.ml.splits import SEED, class_weights
 from wardcast.sources.folders import Location
@@ -116,9 +118,9 @@ class TrainingSet:
     weights: list[Row]
 
     @classmethod
-    def prepare(cls, train: DataFrame) -> TrainingSet:
+    def prepare(cls, train: DataFrame, numbers: Sequence[str] = NUMERIC_FEATURES) -> TrainingSet:
         """Fit the preprocessing and the class weights, and checkpoint the input vectors."""
-        preprocessor = Preprocessor.fit(train)
+        preprocessor = Preprocessor.fit(train, numbers)
         weights = sorted(class_weights(train).collect())
         if len(weights) < 2:
             return cls(preprocessor, None, weights)

@@ -8,6 +8,7 @@ process. So the statistics are fitted with DataFrame jobs, and the levels stay a
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -57,12 +58,12 @@ class NumericFeature:
         return (self.filled() - self.mean) / self.deviation
 
 
-def fit_numbers(train: DataFrame) -> list[NumericFeature]:
+def fit_numbers(train: DataFrame, names: Sequence[str] = NUMERIC_FEATURES) -> list[NumericFeature]:
     """Fit the median, mean and population deviation of each numeric feature.
 
     A column without any value is filled with 0, and a constant column is only centred.
     """
-    profiles = profile_columns(train.select(*[_finite(n).alias(n) for n in NUMERIC_FEATURES]))
+    profiles = profile_columns(train.select(*[_finite(n).alias(n) for n in names]))
     return [NumericFeature.from_profile(name, profile) for name, profile in profiles.items()]
 
 
@@ -160,8 +161,8 @@ class Preprocessor:
     categories: Categories
 
     @classmethod
-    def fit(cls, train: DataFrame) -> Preprocessor:
-        jobs = [partial(fit_numbers, train), partial(Categories.fit, train)]
+    def fit(cls, train: DataFrame, numbers: Sequence[str] = NUMERIC_FEATURES) -> Preprocessor:
+        jobs = [partial(fit_numbers, train, numbers), partial(Categories.fit, train)]
         return cls(*run_together(train.sparkSession, jobs))
 
     @classmethod

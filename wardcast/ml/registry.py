@@ -25,8 +25,8 @@ MODEL_VERSION = "boosted_trees_v1"
 class ModelRegistry:
     """The models of the latest training run. They and their metrics are replaced together."""
 
-    def __init__(self, home: Location):
-        self._versions = Versions(home / "models")
+    def __init__(self, home: Location, name: str = "models"):
+        self._versions = Versions(home / name)
 
     @classmethod
     def open(cls, source: Warehouse, folder: str | None) -> ModelRegistry:

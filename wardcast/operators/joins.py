@@ -46,7 +46,7 @@ class FrequentKeys:
     def join(
         self, rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: Sequence[str]
     ) -> DataFrame:
-        """An inner, left or semi join. ``rows`` need not be those that the keys were found in.
+        """An inner, left, semi or anti join. ``rows`` need not be those the keys were found in.
 
         The rows of a frequent key are dealt out over all partitions by their ``spread_by`` columns,
         and its lookup row is copied to meet each share.

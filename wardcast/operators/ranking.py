@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.operators.joins import splittable_join
+from wardcast.operators.joins import salted_join, splittable_join
 from wardcast.operators.ordered import group_sum, running_sum, scan_groups
 from wardcast.sources.scratch import materialize
 
@@ -83,6 +83,22 @@ def ranking_metrics(
     )
 
 
+def with_placement(rows: DataFrame, keys: Sequence[str], score: str, name: str) -> DataFrame:
+    """Add the share of the other label's rows against which each row's ``score`` is ranked right.
+
+    Ties count half, so the mean is the ROC-AUC. It is null in a group with one label. The rows need
+    a ``row_id``, by which those of a frequent score are spread.
+    """
+    place = F.struct(*keys, "score").alias("place")
+    scored = rows.withColumn("score", F.col(score))
+    above = F.try_divide(F.col("true_positives") - F.col("positives") / 2, "all_positives")
+    not_below = F.try_divide(F.col("false_positives") - F.col("negatives") / 2, "all_negatives")
+    by_label = F.array(above, 1 - not_below).alias("by_label")
+    shares = sweep_thresholds(score_counts(scored, keys), keys).select(place, by_label)
+    placed = salted_join(scored.select(*rows.columns, place), shares, "place", "inner", ["row_id"])
+    return placed.select(*rows.columns, F.get("by_label", "label").alias(name))
+
+
 def roc_points(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ROC curve: a point per different score, and a start point with a null threshold."""
     return _curve_points(scored, keys).select(

@@ -70,6 +70,13 @@ def bootstrap_roc_auc(
     return evaluation.roc_auc_intervals(_scored(spark, data_dir), resamples, confidence)
 
 
+@job
+def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one version ranks the encounters that two have scored better, with a 95% interval."""
+    tables = read_tables(spark, data_dir, "readmission_predictions", "encounters")
+    return evaluation.version_differences(*tables)
+
+
 @job
 def calibration_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each version's scores are from being probabilities: the cue to calibrate them."""

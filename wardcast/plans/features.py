@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.catalog import job
-from wardcast.clinical import cohort, diagnoses, matrix, prescriptions, vitals
+from wardcast.clinical import code_history, cohort, diagnoses, matrix, prescriptions, vitals
 from wardcast.session import run_together
 from wardcast.sources.schemas import CLINICAL_TABLES, SCHEMAS
 from wardcast.sources.scratch import materialize
@@ -94,6 +94,16 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.label_distribution(current_matrix(spark, data_dir, [cohort.LABEL]))
 
 
+@job
+def code_history_features(spark: SparkSession, data_dir: str, days: int = 365) -> DataFrame:
+    """How often and how lately each code was recorded in the year before each discharge."""
+    source = Warehouse(spark, data_dir)
+    finished = cohort.discharges(cohort.acute(source.read("encounters")))
+    known = matrix.of_patients(finished, source.read("patients").select("patient_id"))
+    records = map(source.read, ("conditions", "medications", "observations"))
+    return code_history.code_history(known, code_history.daily_events(*records), days)
+
+
 def care_summaries(spark: SparkSession, data_dir: str) -> matrix.CareSummaries:
     tables = read_tables(spark, data_dir, "conditions", "observations", "medications")
     return matrix.CareSummaries.of(*tables)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wardcast.catalog import job
 from wardcast.clinical.integrity import (
     LINE_KEY,
+    column_totals,
     refusals,
     row_counts,
     with_orphan_flag,
@@ -98,6 +99,20 @@ def rejected_export_lines(
     return quarantine.read()
 
 
+def load_csv_files(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load a folder of CSV files, and give control totals by which its source can check the load.
+
+    Each column of the five tables has its table's loaded and rejected rows, its own nulls, and the
+    characters of its texts.
+    """
+    output = Warehouse.for_output(spark, output_dir)
+    counts = load_clinical_exports(spark, csv_dir, output.home.path)
+    totals = column_totals({name: output.read(name) for name in CLINICAL_TABLES})
+    return totals.join(counts, "table_name").select(
+        "table_name", "column_name", "loaded_rows", "rejected_rows", "null_count", "text_length"
+    )
+
+
 def import_csv_files(
     spark: SparkSession,
     csv_dir: str,

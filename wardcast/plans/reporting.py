@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 
 from wardcast.catalog import job
 from wardcast.clinical import risk
+from wardcast.ml import evaluation
+from wardcast.ml.validation import HOLDOUT_METRICS
 from wardcast.plans.evaluation import actual_vs_predicted
-from wardcast.session import run_together
+from wardcast.session import run_together, small_table
+from wardcast.sources.reports import CSV_FORMAT, read_report, show_report
 from wardcast.sources.warehouse import Warehouse, read_table, read_tables
 
 _PREDICTIONS = "readmission_predictions"
+_METRICS_FILE = "metrics.json"
 
 # The job that computes a report, and the column that says how many predictions a row stands for.
 _Report = tuple[Callable[[SparkSession, str], DataFrame], str | None]
@@ -62,17 +66,25 @@ def follow_up_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.follow_up_worklist(*tables)
 
 
+_MAIN_REPORTS: dict[str, _Report] = {
+    "high_risk_patients": (high_risk_roster, None),
+    "monthly_risk_summary": (monthly_risk_trend, "total_encounters"),
+    "encounter_class_risk_summary": (risk_by_encounter_class, "total_encounters"),
+}
+_FURTHER_SUMMARIES: dict[str, _Report] = {
+    "risk_buckets": (risk_buckets, "encounter_count"),
+    "county_risk_summary": (risk_by_county, "total_encounters"),
+    "reasoncode_risk_summary": (risk_by_reason, "total_encounters"),
+    "actual_vs_pred_summary": (actual_vs_predicted, "total_records"),
+}
+
+
 @job
 def publish_risk_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replace the roster, monthly and class reports as CSV, and measure the written files."""
-    reports = {
-        "high_risk_patients": (high_risk_roster, None),
-        "monthly_risk_summary": (monthly_risk_trend, "total_encounters"),
-        "encounter_class_risk_summary": (risk_by_encounter_class, "total_encounters"),
-    }
-    return _publish(spark, data_dir, output_dir, reports)
+    return _publish(spark, data_dir, output_dir, _MAIN_REPORTS)
 
 
 @job
@@ -80,13 +92,43 @@ def publish_risk_summaries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replace the bucket, county, reason and confusion summaries as CSV, and measure the files."""
-    reports = {
-        "risk_buckets": (risk_buckets, "encounter_count"),
-        "county_risk_summary": (risk_by_county, "total_encounters"),
-        "reasoncode_risk_summary": (risk_by_reason, "total_encounters"),
-        "actual_vs_pred_summary": (actual_vs_predicted, "total_records"),
-    }
-    return _publish(spark, data_dir, output_dir, reports)
+    return _publish(spark, data_dir, output_dir, _FURTHER_SUMMARIES)
+
+
+@job
+def publish_dashboard_folder(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Show all seven reports as ``<name>.csv/`` and each version's metrics as ``metrics.json``.
+
+    The whole edition is drafted from one state of the tables before any of it is shown, and it
+    takes the place of the edition before. If the tables change meanwhile, it fails and shows none.
+    """
+    source, home = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir).home
+    reports, inputs = _MAIN_REPORTS | _FURTHER_SUMMARIES, (_PREDICTIONS, "encounters", "patients")
+    state = source.fingerprint(*inputs)
+    contents = {name: compute(spark, data_dir) for name, (compute, _) in reports.items()}
+    scored = evaluation.scored_outcomes(*map(source.read, inputs[:2]))
+    if source.fingerprint(*inputs) != state:
+        raise RuntimeError(f"the tables in {data_dir} changed while their files were listed")
+
+    measured = evaluation.version_metrics(scored).orderBy("model_version").collect()
+    metrics = {row.model_version: {name: row[name] for name in HOLDOUT_METRICS} for row in measured}
+    with home.temporary_folder("_draft") as drafts:
+        writers = {name: rows.write.options(**CSV_FORMAT) for name, rows in contents.items()}
+        run_together(spark, [partial(writers[name].csv, (drafts / name).path) for name in reports])
+        (drafts / _METRICS_FILE).create_json(metrics)
+        for name, rows in contents.items():
+            show_report(drafts / name, home / f"{name}.csv", rows.columns)
+        (drafts / _METRICS_FILE).move_onto(home / _METRICS_FILE)
+
+    measures = [
+        _measure(f"{name}.csv", read_report(home / f"{name}.csv", contents[name].schema), covered)
+        for name, (_, covered) in reports.items()
+    ]
+    versions = (_METRICS_FILE, len((home / _METRICS_FILE).read_json()), None)
+    first = small_table(spark, [versions], "path string, data_rows long, predictions_covered long")
+    return reduce(DataFrame.union, measures, first)
 
 
 def _publish(
@@ -98,11 +140,15 @@ def _publish(
         compute, covered = reports[name]
         report = output.report(name)
         report.replace(compute(spark, data_dir), is_summary=covered is not None)
-        return report.read().agg(
-            F.lit(name).alias("report"),
-            F.count("*").alias("data_rows"),
-            F.coalesce(F.sum(covered or F.lit(1)), F.lit(0)).alias("predictions_covered"),
-        )
+        return _measure(name, report.read(), covered)
 
     measures = run_together(spark, [partial(write_and_measure, name) for name in reports])
     return reduce(DataFrame.unionByName, measures)
+
+
+def _measure(name: str, written: DataFrame, covered: str | None) -> DataFrame:
+    return written.agg(
+        F.lit(name).alias("report"),
+        F.count("*").alias("data_rows"),
+        F.coalesce(F.sum(covered or F.lit(1)), F.lit(0)).alias("predictions_covered"),
+    )

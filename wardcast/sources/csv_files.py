@@ -1,5 +1,7 @@
 """Ordinary CSV files, with any order of columns and any extra ones, as export lines."""
 
+import csv
+import re
 from collections.abc import Mapping
 from functools import reduce
 
@@ -16,6 +18,7 @@ from wardcast.sources.warehouse import Warehouse, list_files, state_of_files
 _UNREADABLE = "_unreadable"
 _DIALECT = {"escape": '"', "columnNameOfCorruptRecord": _UNREADABLE}
 _WHOLE_FILES = {"header": True, "multiLine": True, "enforceSchema": False, **_DIALECT}
+_GLOB_SIGN = re.compile(r"[*?\[\]{}\\]")
 # The part of a file that one task reads.
 _SPLIT = ["file_name", "file_block_start"]
 
@@ -41,15 +44,18 @@ def read_csv_files(
     """The records of ``patients*.csv``, ``encounters*.csv`` and so on, in the export's layouts.
 
     Records are numbered by file name, then by their place in the file. Fields are picked by their
-    header; ``renamed`` maps a file's name for one to the export's. All files of a table must have
-    the same header. A record with too few or too many fields is passed on whole as a single field,
-    so that the load quarantines it.
+    header; ``renamed`` maps a file's name for one to the export's. A file that lacks a needed field
+    is an error. A record with too few or too many fields is passed on whole as a single field, so
+    that the load quarantines it.
 
     Quoted fields may hold line breaks, so each file is read by one task. Without ``multi_line``
     large files are split among tasks, and every line that leaves a quote open is quarantined.
     """
-    tables = [_lines(folder, layout, renamed or {}, multi_line) for layout in LAYOUTS.values()]
-    lines = materialize(reduce(DataFrame.unionByName, tables), "csv-records")
+    groups = [
+        _lines(folder, LAYOUTS[table], header, files, renamed or {}, multi_line)
+        for table, header, files in _files_by_header(folder)
+    ]
+    lines = materialize(reduce(DataFrame.unionByName, groups), "csv-records")
     # There is one row for each split, so a single window can hold them all.
     records_before = F.sum("records").over(Window.orderBy(*_SPLIT)) - F.col("records")
     shifts = (
@@ -61,19 +67,38 @@ def read_csv_files(
     return numbered.select(*EXPORT_LINES.names)
 
 
+def _files_by_header(folder: Location) -> list[tuple[str, list[str], list[str]]]:
+    """Each table's different headers, with the names of the files that begin with each."""
+    lines = folder.spark.read.text([(folder / f"{table}*.csv").path for table in LAYOUTS])
+    table = F.regexp_extract("file_name", "|".join(LAYOUTS), 0)
+    groups = (
+        lines.where("_metadata.file_block_start = 0 and value <> ''")
+        .select(_file_name("_metadata"), "value", F.monotonically_increasing_id().alias("place"))
+        .groupBy("file_name")
+        .agg(F.min_by("value", "place").alias("header"))
+        .groupBy(table, "header")
+        .agg(F.collect_list("file_name"))
+    )
+    return [(table, next(csv.reader([header])), files) for table, header, files in groups.collect()]
+
+
 def _lines(
-    folder: Location, layout: Layout, renamed: Mapping[str, str], multi_line: bool
+    folder: Location,
+    layout: Layout,
+    header: list[str],
+    files: list[str],
+    renamed: Mapping[str, str],
+    multi_line: bool,
 ) -> DataFrame:
-    """A table's records with their split, and a ``place`` that counts up by one within it."""
-    files = (folder / f"{layout.table}*.csv").path
-    header = folder.spark.read.csv(files, header=True, **_DIALECT).columns
+    """The files' records with their split, and a ``place`` that counts up by one within it."""
     position_of = {renamed.get(name, name): position for position, name in enumerate(header)}
     loaded = [layout.fields[position] for position in layout.positions.values()]
     if absent := [name for name in loaded if name not in position_of]:
-        raise ValueError(f"{files} lacks the columns {absent}")
+        raise ValueError(f"{min(files)} lacks the columns {absent}")
 
     schema = StructType([StructField(name, StringType()) for name in (*header, _UNREADABLE)])
-    parsed = (_parse_files if multi_line else _parse_lines)(folder.spark, files, schema)
+    paths = [(folder / _GLOB_SIGN.sub(r"\\\g<0>", name)).path for name in files]
+    parsed = (_parse_files if multi_line else _parse_lines)(folder.spark, paths, schema)
     record = F.col("record")
     # The reader counts a record's fields only if all of them are used, hence the whole array.
     quoted = F.transform(F.array(*[record[name] for name in header]), _quoted)
@@ -83,33 +108,35 @@ def _lines(
     ]
     line = F.when(F.isnull(record[_UNREADABLE]), F.concat_ws(",", *fields))
     return parsed.withColumn("fields", quoted).select(
-        *[F.col("file")[name].alias(name) for name in _SPLIT],
+        _file_name("file"),
+        "file.file_block_start",
         F.monotonically_increasing_id().alias("place"),
         F.lit(layout.table).alias("target_table"),
         line.otherwise(_quoted(record[_UNREADABLE])).alias("line_text"),
     )
 
 
-def _parse_files(spark: SparkSession, files: str, schema: StructType) -> DataFrame:
+def _parse_files(spark: SparkSession, files: list[str], schema: StructType) -> DataFrame:
     records = spark.read.csv(files, schema, **_WHOLE_FILES)
     return records.select(F.col("_metadata").alias("file"), F.struct("*").alias("record"))
 
 
-def _parse_lines(spark: SparkSession, files: str, schema: StructType) -> DataFrame:
+def _parse_lines(spark: SparkSession, files: list[str], schema: StructType) -> DataFrame:
     line, record, header = F.col("value"), F.col("record"), schema.names[:-1]
     lines = spark.read.text(files).where(line != "").select(F.col("_metadata").alias("file"), line)
     parsed = lines.withColumn("record", F.from_csv(line, schema.toDDL(), _DIALECT))
     is_header = F.array(*[record[name] for name in header]).eqNullSafe(F.lit(header))
-    has_header = F.bool_or(line.contains(header[0]) & is_header).alias("has_header")
-    by_file = parsed.where("file.file_block_start = 0").groupBy("file.file_name").agg(has_header)
-    if other := by_file.where("not has_header").first():
-        raise ValueError(f"{other.file_name} does not have the header {header}")
-
     leaves_quote_open = F.regexp_count(line, F.lit('"')) % 2 == 1
     unreadable = F.when(leaves_quote_open, line).otherwise(record[_UNREADABLE])
     return parsed.where(~is_header).withColumn("record", record.withField(_UNREADABLE, unreadable))
 
 
+def _file_name(metadata: str) -> Column:
+    """Spark gives the name as it is written in a URI, where a plus sign stands for itself."""
+    written = F.replace(F.col(metadata)["file_name"], F.lit("+"), F.lit("%2B"))
+    return F.url_decode(written).alias("file_name")
+
+
 def _quoted(text: Column) -> Column:
     in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
     needs_quotes = text.contains(",") | text.contains('"')

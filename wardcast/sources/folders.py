@@ -85,6 +85,18 @@ class Location:
     def create_json(self, content: Any) -> None:
         self.create(json.dumps(content, indent=4).encode())
 
+    def make_folder(self) -> None:
+        file_system, path = self._open()
+        file_system.mkdirs(path)
+
+    def move_onto(self, target: Location) -> None:
+        """Make this file the content of ``target``, in one step where the file system can."""
+        (file_system, path), hadoop = self._open(), self.spark._jvm.org.apache.hadoop.fs
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(path, target._open()[1], options)
+
     def claim(self) -> Callable[[], None]:
         """Take a name that is not in use. Returns the means to remove what this run puts there."""
         file_system, path = self._open()
@@ -111,8 +123,7 @@ class Location:
 
     def _create_unique_folder(self, prefix: str) -> Location:
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        file_system, path = folder._open()
-        file_system.mkdirs(path)
+        folder.make_folder()
         return folder
 
     def _open(self):

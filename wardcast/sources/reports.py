@@ -1,5 +1,8 @@
 """CSV reports for people and spreadsheets."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -17,6 +20,7 @@ CSV_FORMAT = {
 }
 # Unless it is given another mark for null, the reader takes a quoted empty text for one too.
 _EXACT_READING = {"multiLine": True, "mode": "FAILFAST", "nullValue": "\0"}
+_SHOWN_PART = re.compile(r"part-\d+\.csv")
 
 
 class CsvReport:
@@ -49,5 +53,25 @@ class CsvReport:
     def read(self) -> DataFrame:
         current = self._versions.current()
         schema = StructType.fromJson(current.details["schema"])
-        reader = self._spark.read.options(**CSV_FORMAT, **_EXACT_READING)
-        return reader.csv(current.folder.path, schema)
+        return read_report(current.folder, schema)
+
+
+def show_report(draft: Location, shown: Location, columns: Sequence[str]) -> None:
+    """Put the files of a written report in place of those in a folder that readers know.
+
+    The files have fixed names and are replaced one by one, so the folder never goes missing. A
+    report has at least as many as the one before it; the last ones may hold only the header.
+    """
+    parts = [name for name in draft.names() if name.endswith(".csv")]
+    before = sum(bool(_SHOWN_PART.fullmatch(name)) for name in shown.names())
+    shown.make_folder()
+    for number in range(max(len(parts), before)):
+        target = shown / f"part-{number:05d}.csv"
+        if number < len(parts):
+            (draft / parts[number]).move_onto(target)
+        else:
+            target.write(f"{','.join(columns)}\n".encode())
+
+
+def read_report(folder: Location, schema: StructType) -> DataFrame:
+    return folder.spark.read.options(**CSV_FORMAT, **_EXACT_READING).csv(folder.path, schema)

@@ -123,7 +123,7 @@ class StoredTable:
         columns = [name for name in rows.columns if name != deleted]
         self._add(rows.select(*columns, is_deleted.alias(_DELETED)), {"key": list(key), **notes})
 
-    def append(self, rows: DataFrame, batch_id: int, **notes: Any) -> None:
+    def append(self, rows: DataFrame, batch_id: int | str, **notes: Any) -> None:
         """Add a batch to a table without a key, unless it is the last batch over again."""
         if self.note("batch_id") != batch_id:
             self._add(rows, {"batch_id": batch_id, **notes})
@@ -140,6 +140,13 @@ class StoredTable:
             size = sum(layer.size for layer in rewritten)
             self._write(rows, layers[:first], current.details, rewritten[0].revision, size)
 
+    def free_replaced(self) -> None:
+        """Remove now what this run wrote and has replaced, even if a reader may still be at it."""
+        self._versions.expire(kept=1)
+
+    def unused(self) -> list[Location]:
+        return self._versions.unused()
+
     def _first_to_rewrite(self, layers: list[_Layer], is_keyed: bool) -> int:
         sizes = [layer.size for layer in layers]
         if is_keyed and sum(sizes[1:]) > max(LARGE_CHANGE_BYTES, LARGE_CHANGE_SHARE * sizes[0]):

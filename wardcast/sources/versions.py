@@ -27,11 +27,13 @@ _VERSION_ENTRY = re.compile(r"v(\d+)(\.json)?")
 
 @dataclass(frozen=True)
 class _OwnVersion:
+    """A version that this run wrote. One that failed before it was published needs nothing."""
+
     needs: frozenset[int]
     removals: Sequence[Callable[[], None]]
 
 
-# What this process has published and not yet removed, by application and output.
+# What this process has written and not yet removed, by application and output.
 _own_versions: dict[tuple[str, str], dict[int, _OwnVersion]] = defaultdict(dict)
 
 
@@ -69,10 +71,21 @@ class Versions:
         """
         number = max(self._numbers(published_only=False), default=0) + 1
         marker, folder = self._marker(number), self.folder(number)
-        version = _OwnVersion(frozenset([*builds_on, number]), [marker.claim(), folder.claim()])
-        yield folder
-        marker.create_json({"builds_on": list(builds_on), **details})
-        self._expire_after(number, version)
+        if number <= max(own := self._own(), default=0):
+            # The number is free again, so what this run knew of the folder no longer holds.
+            own.clear()
+        removals = [marker.claim(), folder.claim()]
+        try:
+            yield folder
+            marker.create_json({"builds_on": list(builds_on), **details})
+        except BaseException:
+            if folder.exists():
+                own[number] = _OwnVersion(frozenset(), removals)
+            raise
+        own[number] = _OwnVersion(frozenset([*builds_on, number]), removals)
+        kept = self.home.spark.conf.get(KEPT_VERSIONS_SETTING, str(DEFAULT_KEPT_VERSIONS))
+        # Never fewer than two, since a change may be computed from a version while it is compacted.
+        self.expire(max(int(kept), 2))
 
     def record(self, **details: Any) -> None:
         """Publish a version that has no files, only details."""
@@ -86,20 +99,18 @@ class Versions:
         older = [entry for entry in entries if int(entry[1]) < current.number]
         return [self.home / e[0] for e in older if int(e[1]) not in current.details["builds_on"]]
 
-    def _expire_after(self, number: int, version: _OwnVersion) -> None:
-        spark = self.home.spark
-        own = _own_versions[spark.sparkContext.applicationId, self.home.uri()]
-        if number <= max(own, default=0):
-            # The numbers have begun anew, so the folder is no longer the one written to before.
-            own.clear()
-        own[number] = version
-        # Never fewer than two, since a change may be computed from a version while it is compacted.
-        kept = max(int(spark.conf.get(KEPT_VERSIONS_SETTING, str(DEFAULT_KEPT_VERSIONS))), 2)
-        needed = frozenset().union(*(own[latest].needs for latest in sorted(own)[-kept:]))
+    def expire(self, kept: int) -> None:
+        """Remove the versions of this run that none of its ``kept`` latest builds on."""
+        own = self._own()
+        published = [version.needs for version in own.values() if version.needs]
+        needed = frozenset().union(*published[-kept:])
         for expired in own.keys() - needed:
             for remove in own.pop(expired).removals:
                 remove()
 
+    def _own(self) -> dict[int, _OwnVersion]:
+        return _own_versions[self.home.spark.sparkContext.applicationId, self.home.uri()]
+
     def _marker(self, number: int) -> Location:
         return self.home / f"v{number:06d}.json"
 
