@@ -31,8 +31,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # piece is merged through a heap instead, in the same order.
 _WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256, 512, 1024)
 _NO_RANK = np.iinfo(np.int32).max
-_REMEMBERED_SPANS = 250_000
-_IDS_PER_SLICE = 1 << 20
+_REMEMBERED_SPANS = 100_000
+_SLICE_BYTES = 512 << 10
+_IDS_PER_SLICE = 1 << 17
 
 
 def bpe_encode(text: Column | str, ranks_file: Path | str, pattern: str = SPLIT_PATTERN) -> Column:
@@ -42,7 +43,7 @@ def bpe_encode(text: Column | str, ranks_file: Path | str, pattern: str = SPLIT_
     ``pattern`` is encoded by itself. A null or empty text gives an empty array.
     """
     encoder = SparkSession.active().sparkContext.broadcast(ByteBpe(read_ranks(ranks_file), pattern))
-    return over_texts(text, lambda texts: encoder.value.encode(texts), "array<int>")
+    return over_texts(text, lambda texts: encoder.value.encode(texts), "array<int>", _SLICE_BYTES)
 
 
 def bpe_decode(ids: Column | str, ranks_file: Path | str) -> Column:
