@@ -68,12 +68,21 @@ def test_short_parts_of_an_article_stay_with_it():
     assert extract(page).split("\n") == [PARAGRAPHS[0], *parts]
 
 
+def test_a_subheading_between_boxes_stays_and_many_long_comments_go():
+    remarks = each("<div class=c><p>{}</p><div>Kim</div></div>", REMARKS * 5)
+    page = f"""<div><ul>{LINKS}</ul></div><div class=a><div>{PARAGRAPHS[0]}</div><h2>More</h2>
+        <div>{PARAGRAPHS[3]}</div></div><div class=b>{remarks}</div>"""
+    assert extract(page).split("\n") == [PARAGRAPHS[0], "More", PARAGRAPHS[3]]
+
+
 def test_references_white_space_and_broken_markup_are_read_as_a_browser_would():
     page = (
         "<p>\n Fish &amp;&#32;chips&nbsp;\tcost &lt;&euro;5 &#x1F600;<!-- <p>not this -->"
         '<P title="a > b"><b>un<i>clo</b>sed, 1 < 2</span></div><![odd[ x ]]><p>cut off<a hr'
     )
     assert extract(page) == "Fish & chips cost <€5 😀\nunclosed, 1 < 2\ncut off"
+    assert extract(f"&#{'0' * 5_000}65;&#{'9' * 5_000};") == "A\ufffd"
+    assert extract("<p>R&D<!-- never closed <p>") == extract("R&D" + "<a " * 50_000) == "R&D"
 
 
 @given(st.lists(st.sampled_from([*"<>/!-[&#\"' xp", "div", "a href", "td", "svg", "h1", "<p>"])))

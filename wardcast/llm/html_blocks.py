@@ -51,7 +51,7 @@ _FURNITURE_WORDS = _names(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner"
     " nav navbar navigation menu breadcrumb breadcrumbs pagination sidebar widget footer copyright"
     " notice cookie cookies consent gdpr popup modal newsletter subscribe share social related"
-    " comment comments replies byline"
+    " overlay disclaimer signup login toolbar topbar comment comments replies discussion byline"
 )
 _HEADER_WORDS = _names("header masthead")
 _CONTENT_WORDS = _names("article main entry post story")
@@ -60,7 +60,8 @@ _MODIFIER = re.compile(r"(?<!\S)(has|with|without|no|tag|category)[-_]\S*")
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NUMBER = re.compile(r"[-_]\d+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_CUT_OFF_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
+# Python refuses to read very long numbers, and eight digits are beyond Unicode already.
+_ENDLESS_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _BLOCKS_OF_A_COLUMN = 2
 _PLAIN_SHARE_OF_PROSE = 0.8
 
@@ -111,8 +112,8 @@ class Block:
 def text_blocks(html: str) -> list[Block]:
     """The visible text in page order, cut at block elements and line breaks."""
     reader = _BlockReader()
-    reader.feed(_CUT_OFF_TAG.sub("", html))
-    reader.close()
+    # The reader is not closed, so a tag or comment that never ends is dropped, as in a browser.
+    reader.feed(_ENDLESS_NUMBER.sub(r"&#\1", html) + "\n")
     reader.end_block()
     page, *elements = reader.elements
     for element in reversed(elements):
@@ -198,7 +199,8 @@ class _BlockReader(HTMLParser):
         parent, role = self._open[-1], attributes.get("role")
         names = _MODIFIER.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
         words = {word.lower() for word in _LABEL_WORD.findall(names)}
-        label = Label.NONE if self._open_tags["pre"] else _label(tag, role, words)
+        is_content = self._open_tags["pre"] or not _CONTENT_WORDS.isdisjoint(names.split())
+        label = _label(tag, role, set() if is_content else words)
         is_hidden = tag in _NEVER_TEXT or _is_invisible(attributes)
         is_link = tag == "a" and "href" in attributes
         if not (tag in _BLOCKS or label or is_hidden or is_link or self._open_tags[tag]):

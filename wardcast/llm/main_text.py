@@ -6,7 +6,7 @@ few places. Menus and teasers have little punctuation, and comments are spread o
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -59,17 +59,21 @@ class _PathTotals:
     chars: int = 0
     plain_chars: int = 0
     punctuation: int = 0
-    parents: set[Element] = field(default_factory=set)
+    chars_by_parent: Counter[Element] = field(default_factory=Counter)
 
     @property
     def plain_share(self) -> float:
         return self.plain_chars / self.chars
 
     def fused(self) -> float:
-        """The geometric mean of text and punctuation, each in all and as a ratio per parent."""
-        amounts = self.plain_chars * (1 + self.punctuation)
-        ratios = amounts / len(self.parents) ** 2
-        return self.prior * self.plain_share * (amounts * ratios) ** 0.25
+        """The geometric mean of text and punctuation, each as a ratio per parent and per record.
+
+        A record is a parent that has other text too, as a comment has its author and date.
+        """
+        records = sum(parent.chars > chars for parent, chars in self.chars_by_parent.items())
+        places = len(self.chars_by_parent) * max(records, 1)
+        amount = self.plain_chars * (1 + self.punctuation)
+        return self.prior * self.plain_share * math.sqrt(amount / places)
 
 
 def _path_scores(blocks: list[Block]) -> dict[int, tuple[float, float]]:
@@ -85,7 +89,7 @@ def _path_scores(blocks: list[Block]) -> dict[int, tuple[float, float]]:
         totals.chars += len(block.text)
         totals.plain_chars += block.plain_chars
         totals.punctuation += len(_PUNCTUATION.findall(block.text))
-        totals.parents.add(element.parent)
+        totals.chars_by_parent[element.parent or element] += len(block.text)
         since_headline = 0 if element.tag == "h1" else since_headline + block.plain_chars
     best = max((totals.fused() for totals in paths.values()), default=0) or 1
     return {path: (totals.fused() / best, totals.plain_share) for path, totals in paths.items()}
@@ -99,11 +103,15 @@ def _smooth(blocks: list[Block], paths: dict[int, tuple[float, float]]) -> list[
     what soon follows it.
     """
     best, first, last = defaultdict(float), {}, {}
+    boxes = Counter(element.path for element in {block.element.container for block in blocks})
     for place, block in enumerate(blocks):
-        container = block.element.container
-        best[container] = max(best[container], paths[block.element.path][0])
-        first.setdefault(container, place)
-        last[container] = place
+        element = block.element
+        # Boxes that stand in for paragraphs also speak for the container around them.
+        inner = element.parent if boxes[element.path] > 1 else element
+        for container in (element.container, inner.container):
+            best[container] = max(best[container], paths[element.path][0])
+            first.setdefault(container, place)
+            last[container] = place
 
     scores, ahead = [], 0.0
     for place, block in reversed(list(enumerate(blocks))):

@@ -32,7 +32,7 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
 class TextEncoder:
     """Gives the library's ids for whole texts, without its added tokens, and then ``end_id``.
 
-    Broadcast it, so that the file need only exist on the driver and a worker remembers the ids of
+    Broadcast it, so that executors need no copy of the file and a worker remembers the ids of
     frequent words from task to task. That shortcut is taken only with a tokenizer that splits a
     text into words first, and that a probe shows to treat each word on its own.
     """
