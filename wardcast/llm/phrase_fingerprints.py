@@ -11,11 +11,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.llm.arrays import bytes_and_bounds, hash_ranges, list_rows, starts_run
-from wardcast.llm.workers import over_texts, ship_package, whole_text
+from wardcast.llm.workers import over_texts, ship_package, slices, whole_text
 
 # The standard error of a likeness is at most 0.5 / sqrt(hashes).
 HASHES = 256
@@ -41,9 +42,11 @@ def fingerprints(*texts: Column | str, hashes: int = HASHES) -> Column:
     @F.arrow_udf("array<binary>")
     def fingerprint_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            coded = batch.flatten().dictionary_encode()
-            found = _fingerprints(coded.dictionary, hashes).take(coded.indices)
-            yield list_rows(found, width * np.arange(len(batch) + 1))
+            sizes = pc.binary_length(batch.flatten()).to_numpy().reshape(-1, width).sum(axis=1)
+            for part in slices(sizes):
+                coded = batch[part].flatten().dictionary_encode()
+                found = _fingerprints(coded.dictionary, hashes).take(coded.indices)
+                yield list_rows(found, np.arange(0, len(found) + 1, width))
 
     return fingerprint_all(F.array(*map(whole_text, texts)))
 
