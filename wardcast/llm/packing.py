@@ -12,6 +12,7 @@ Here that runs in bulk-synchronous rounds, each for the next band of lengths:
 The number of rounds depends on the capacity, never on the number of documents.
 """
 
+import math
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -81,28 +82,29 @@ def pack_pieces(
     ties = [*(row[name] for name in order_by), F.xxhash64(row.cast("string"))]
     order = [row["length"].desc(), *ties]
     ranked, counts = _range_sort(wrapped.withColumn("size", row["length"]), order, capacity)
-    range_rows = max(range_rows, -(-int(counts.sum()) // MAX_RANGES))
+    range_rows = max(range_rows, math.ceil(counts.sum() / MAX_RANGES))
     shortest = int(np.argmax(counts > 0))
 
     placed = small_table(spark, [], "rank long, sequence_id long, offset long")
-    gaps = None
-    for first, end in _rounds(counts, range_rows):
-        part = F.expr(f"(rank - {first}) div {range_rows}").alias("range")
-        waiting = ranked.where(F.col("rank").between(first, end - 1))
-        entrants = waiting.select(part, "size", "rank", F.expr("bigint(null) as sequence_id"))
-        unclaimed = small_table(spark, [], "size long, sequence_id long")
-        if gaps is not None:
+    gaps = small_table(spark, [], "size long, sequence_id long, rank long")
+    gap_counts = np.zeros_like(counts)
+    for first, waiting in _rounds(counts, range_rows):
+        if first > 0:
             gaps, gap_counts = _range_sort(gaps, ["size", "sequence_id"], capacity)
-            demands = _demands(counts, first, end, range_rows)
-            gaps = gaps.select(_claimant(demands, gap_counts).alias("range"), "size", "sequence_id")
-            is_claimed = F.col("range") != _UNCLAIMED
-            entrants = entrants.unionByName(gaps.where(is_claimed), allowMissingColumns=True)
-            unclaimed = gaps.where(~is_claimed).drop("range")
+        pieces_from, gaps_from = _deal(first, waiting, gap_counts, range_rows)
+        gaps = gaps.select(_range_of_rank(gaps_from), "size", "sequence_id")
+        is_claimed = F.col("range") != _UNCLAIMED
+        entrants = (
+            ranked.where(F.col("rank").between(first, first + int(waiting.sum()) - 1))
+            .select(_range_of_rank(pieces_from), "size", "rank")
+            .unionByName(gaps.where(is_claimed), allowMissingColumns=True)
+            .repartitionById(len(pieces_from), "range")
+        )
         swept = settle(_sweep_ranges(entrants, capacity), "sweep")
         is_piece = F.col("rank").isNotNull()
         placed = placed.unionByName(swept.where(is_piece))
         left = swept.where(~is_piece).selectExpr(f"{capacity} - offset as size", "sequence_id")
-        gaps = unclaimed.unionByName(left.where(F.col("size") >= shortest))
+        gaps = gaps.where(~is_claimed).drop("range").union(left.where(F.col("size") >= shortest))
 
     filled = row.withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
     return ranked.join(placed, "rank").select(filled.alias("row")).select("row.*")
@@ -148,51 +150,58 @@ def _range_sort(
     return ranked.drop("part", "shift"), by_size
 
 
-def _rounds(counts: np.ndarray, range_rows: int) -> Iterator[tuple[int, int]]:
-    """The ranks of each round's pieces: a band of lengths, or one full range if that is more."""
+def _rounds(counts: np.ndarray, range_rows: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each round's first rank and pieces by length: a band, or one full range if that is more."""
     longer = counts.sum() - np.cumsum(counts)
-    first, total = 0, int(counts.sum())
-    while first < total:
+    first = 0
+    while first < counts.sum():
         longest = np.argmax(longer <= first)
-        end = min(max(int(longer[int(longest * _BAND)]), first + range_rows), total)
-        yield first, end
+        end = max(int(longer[int(longest * _BAND)]), first + range_rows)
+        yield first, np.clip(longer + counts, first, end) - np.clip(longer, first, end)
         first = end
 
 
-def _demands(
-    counts: np.ndarray, first: int, end: int, range_rows: int
-) -> Iterator[tuple[int, int, int]]:
-    """The range, length and number of the pieces with the given ranks, longest first."""
-    length_bounds = bounds_of(counts[::-1])
-    cuts = np.union1d(np.clip(length_bounds, first, end), np.arange(first, end, range_rows))
-    lengths = len(counts) - np.searchsorted(length_bounds, cuts, "right")
-    for (start, stop), length in zip(pairwise(cuts.tolist()), lengths.tolist()):
-        yield (start - first) // range_rows, length, stop - start
-
+def _deal(
+    first: int, waiting: np.ndarray, gap_counts: np.ndarray, range_rows: int
+) -> tuple[dict[int, int], dict[int, int]]:
+    """From which rank on the round's pieces, and the gaps, belong to which range.
 
-def _claimant(demands: Iterator[tuple[int, int, int]], gap_counts: np.ndarray) -> Column:
-    """The range that gets the gap of each ``rank``, or ``_UNCLAIMED``."""
-    bounds = bounds_of(gap_counts).tolist()
+    The ranges are about equally long. Each ends where a gap or a new sequence is full, so that
+    working apart wastes little.
+    """
+    target = math.ceil(waiting.sum() / math.ceil(waiting.sum() / range_rows))
+    bounds, capacity = bounds_of(gap_counts).tolist(), len(waiting) - 1
     next_free, sizes = bounds[:-1], np.flatnonzero(gap_counts).tolist()
-    owner_from = dict.fromkeys(bounds, _UNCLAIMED)
-    for claimant, length, wanted in demands:
-        while wanted > 0 and (place := bisect_left(sizes, length)) < len(sizes):
-            size = sizes[place]
-            each_holds = size // length
-            taken = min(-(-wanted // each_holds), bounds[size + 1] - next_free[size])
-            owner_from[next_free[size]] = claimant
-            next_free[size] += taken
-            owner_from.setdefault(next_free[size], _UNCLAIMED)
-            wanted -= taken * each_holds
-            if next_free[size] == bounds[size + 1]:
-                del sizes[place]
-    firsts, claimants = np.array(sorted(owner_from.items())).T
-
-    @F.arrow_udf("long")
-    def claimed_by(ranks: pa.Array) -> pa.Array:
-        return pa.array(claimants[np.searchsorted(firsts, ranks.to_numpy(), "right") - 1])
-
-    return claimed_by("rank")
+    pieces_from, gaps_from = {}, dict.fromkeys(bounds, _UNCLAIMED)
+    rank, room = first, 0
+    for length in reversed(np.flatnonzero(waiting).tolist()):
+        end = rank + int(waiting[length])
+        while rank < end:
+            if room <= 0:
+                pieces_from[rank], room = len(pieces_from), target
+            place = bisect_left(sizes, length)
+            size = sizes[place] if place < len(sizes) else capacity
+            taken = math.ceil(min(room, end - rank) / (size // length))
+            if size < capacity:
+                taken = min(taken, bounds[size + 1] - next_free[size])
+                gaps_from[next_free[size]] = len(pieces_from) - 1
+                next_free[size] += taken
+                gaps_from.setdefault(next_free[size], _UNCLAIMED)
+                if next_free[size] == bounds[size + 1]:
+                    del sizes[place]
+            dealt = min(taken * (size // length), end - rank)
+            rank, room = rank + dealt, room - dealt
+    return pieces_from, gaps_from
+
+
+def _range_of_rank(range_from: dict[int, int]) -> Column:
+    firsts, ranges = np.array(sorted(range_from.items())).T
+
+    @F.arrow_udf("int")
+    def look_up(ranks: pa.Array) -> pa.Array:
+        return pa.array(ranges[np.searchsorted(firsts, ranks.to_numpy(), "right") - 1], pa.int32())
+
+    return look_up("rank").alias("range")
 
 
 def _sweep_ranges(entrants: DataFrame, capacity: int) -> DataFrame:
