@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from urllib.parse import unquote, urlparse
 
 import numpy as np
+import pyarrow as pa
 from numpy.lib.stride_tricks import as_strided
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
@@ -114,15 +115,24 @@ class MappedArrays:
         left = self._read(_DIRECTORY, shards, buckets + 1) - first
         width, mask = self._table.check_bytes, self._masks[_CHECKS, 0]
         start = self._starts[_CHECKS][shards]
-        at = start + first * width
-        while left.max(initial=0) > 1:
-            half = left >> 1
-            step = half * width
-            at += step * (self._memory[at + step] & mask <= checks)
-            left -= half
-        is_found = (left > 0) & (self._memory[at] & mask == checks)
-        codes = self._read(_CODES, shards, (at - start) // width) * is_found
-        return [self._read(array, shards, codes) for array in range(_VALUES, len(self._starts))]
+        # Hashes spread evenly, so a key lies near its share of the bucket. Search from there.
+        at = first + (left * (checks >> 8 * width - 16).view(np.int64) >> 16)
+        met = self._memory[start + at * width] & mask
+        step = np.where(met < checks, 1, -1)
+        last = np.where(met < checks, first + left - 1, first)
+        is_found = (met == checks) & (left > 0)
+        searching = np.flatnonzero((met != checks) & (left > 0) & (at != last))
+        while len(searching):
+            at[searching] = places = at[searching] + step[searching]
+            is_hit = self._memory[start[searching] + places * width] & mask == checks[searching]
+            is_found[searching] = is_hit
+            searching = np.compress(~is_hit & (places != last[searching]), searching)
+        # Most keys have one of a few rows of values, and each of those is read only once.
+        rows = self._read(_CODES, shards, at) * is_found * len(self._maps) + shards
+        coded = pa.array(rows).dictionary_encode()
+        codes, shards = np.divmod(coded.dictionary.to_numpy(), len(self._maps))
+        which, columns = coded.indices.to_numpy().astype(np.intp), range(_VALUES, len(self._starts))
+        return [self._read(column, shards, codes)[which] for column in columns]
 
     def _read(self, array: int, shards: np.ndarray, places: np.ndarray) -> np.ndarray:
         addresses = self._starts[array][shards] + places * self._widths[array][shards]
