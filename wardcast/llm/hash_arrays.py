@@ -9,7 +9,6 @@ A file starts with its number of bucket bits, and the offset and byte width of e
 the directory, the checks, the codes, and one for each column of values.
 """
 
-import mmap
 import os
 import posixpath
 from collections.abc import Sequence
@@ -81,8 +80,9 @@ class HashArrays:
                 with open_file(f"{self.uri}/{name}") as remote:
                     return np.frombuffer(remote.read_buffer(), np.uint8)
             folder = SparkFiles.get(posixpath.basename(folder))
-        with open(os.path.join(folder, name), "rb") as file:
-            return np.frombuffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ), np.uint8)
+        # Arrow's maps outlive their files. Python's own would keep thousands of shards open.
+        with pa.memory_map(os.path.join(folder, name)) as file:
+            return np.frombuffer(file.read_buffer(), np.uint8)
 
 
 class MappedArrays:
