@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
-from wardcast.operators.joins import FrequentKeys, salted_join, splittable_join
+from wardcast.operators.joins import FrequentKeys, join_with_repeats, salted_join, splittable_join
 from wardcast.session import settings
 
 
@@ -18,6 +18,32 @@ def test_salting_keeps_the_result_and_evens_out_the_tasks(spark, as_at_scale, ho
     assert max(sizes) < sum(sizes) / 7
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "anti"])
+def test_exact_copies_of_a_row_do_not_gather_in_one_task(spark, as_at_scale, how):
+    # A third of the rows are copies with a partner, and a third copies without one.
+    rows = spark.range(6_000, numPartitions=12).selectExpr(
+        "case id % 3 when 0 then 1 when 1 then null else if(id % 2 = 0, 1, id) end as one",
+        "case id % 3 when 0 then 1 when 1 then -1 else id end as other",
+    )
+    lookups = {
+        key: spark.range(3_000).selectExpr(f"id as {key}", f"id * 2 as {key}_value")
+        for key in rows.columns
+    }
+    expected = rows.join(lookups["one"], "one", how).join(lookups["other"], "other", how)
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        joined = join_with_repeats(rows, lookups, how)
+        assert_same_rows(joined, expected)
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 7
+
+
+def test_a_table_without_frequent_keys_is_joined_plainly(spark, as_at_scale, capsys):
+    rows = spark.range(300).toDF("key")
+    join_with_repeats(rows, {"key": spark.range(100).toDF("key")}, "left").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Join") == 1 and "xxhash64" not in plan
+
+
 def test_even_keys_are_not_salted(spark, as_at_scale):
     rows = spark.range(3_000).selectExpr("id % 500 as key")
     assert not FrequentKeys.find(rows, "key").hashes

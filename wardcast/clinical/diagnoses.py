@@ -10,7 +10,7 @@ from wardcast.functions.numbers import flag, rounded
 from wardcast.functions.text import mentions
 from wardcast.functions.times import utc_midnight
 from wardcast.operators.itemsets import frequent_sets
-from wardcast.operators.joins import salted_join, splittable_join
+from wardcast.operators.joins import join_with_repeats, salted_join, splittable_join
 from wardcast.operators.ordered import Measure, running_sum
 from wardcast.sources.scratch import materialize
 
@@ -93,8 +93,9 @@ def high_cost_conditions(
 ) -> DataFrame:
     """The common conditions with the highest cost; each condition row adds its encounter's bill."""
     bills = encounters.select("encounter_id", "total_claim_cost")
+    diagnosed = conditions.select("encounter_id", "patient_id", "description")
     return (
-        salted_join(conditions, bills, "encounter_id", "inner", spread_by=["start_date", "code"])
+        join_with_repeats(diagnosed, {"encounter_id": bills}, "inner")
         .groupBy(F.col("description").alias("condition_name"))
         .agg(
             F.count_distinct("patient_id").alias("patient_count"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.times import utc_date
-from wardcast.operators.joins import salted_join
+from wardcast.operators.joins import join_with_repeats, salted_join
 
 
 def implausible_records(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -21,8 +21,9 @@ def implausible_records(tables: Mapping[str, DataFrame]) -> DataFrame:
         "encounter_id", "start_time", "stop_time", F.col("patient_id").alias("visiting_patient")
     )
 
-    def with_visit(name: str, when: str) -> DataFrame:
-        return salted_join(tables[name], visits, "encounter_id", "left", spread_by=[when, "code"])
+    def with_visit(name: str, *times: str) -> DataFrame:
+        records = tables[name].select("encounter_id", "patient_id", *times)
+        return join_with_repeats(records, {"encounter_id": visits}, "left")
 
     admitted, observed = utc_date("start_time"), F.col("observed_at")
     claim = F.col("total_claim_cost")
@@ -53,7 +54,7 @@ def implausible_records(tables: Mapping[str, DataFrame]) -> DataFrame:
         *[
             _count_breaches(
                 name,
-                with_visit(name, "start_date"),
+                with_visit(name, "start_date", "stop_date"),
                 stop_before_start=reversed_period,
                 visit_of_other_patient=other_patient,
             )

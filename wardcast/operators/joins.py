@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.operators.ordered import min_slice_rows
@@ -43,6 +45,10 @@ class FrequentKeys:
         frequent = counts.where(F.col("count") >= needed).orderBy(F.desc("count"), "hash")
         return cls(frozenset(row.hash for row in frequent.take(MAX_SALTED_KEYS)))
 
+    def includes(self, key: str) -> Column:
+        """Whether the column's value is frequent. Null may be, and the answer is never null."""
+        return F.xxhash64(key).isin(sorted(self.hashes))
+
     def join(
         self, rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: Sequence[str]
     ) -> DataFrame:
@@ -54,7 +60,7 @@ class FrequentKeys:
         if not self.hashes:
             return rows.join(lookup, key, how)
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        shares = F.when(F.xxhash64(key).isin(sorted(self.hashes)), 2 * partitions).otherwise(1)
+        shares = F.when(self.includes(key), 2 * partitions).otherwise(1)
         dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), shares))
         copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
         return dealt.join(copied, [key, "_salt"], how).drop("_salt")
@@ -67,6 +73,22 @@ def salted_join(
     return FrequentKeys.find(rows, key).join(rows, lookup, key, how, spread_by)
 
 
+def join_with_repeats(rows: DataFrame, lookups: Mapping[str, DataFrame], how: str) -> DataFrame:
+    """Join a table in which whole rows may repeat with each lookup in turn, by that lookup's key.
+
+    No salt can tell exact copies apart. But if a row has very many, all its keys are frequent. Such
+    rows are not shuffled at all: they meet a broadcast of the lookups' rows for those keys, which
+    are at most ``MAX_SALTED_KEYS``. All sides may be read twice, so they should be stored tables.
+    """
+    frequent = FrequentKeys.find(rows, *lookups)
+    may_be_copies = reduce(and_, map(frequent.includes, lookups))
+    staying, shuffled = rows.where(may_be_copies), rows.where(~may_be_copies)
+    for key, lookup in lookups.items():
+        staying = staying.join(F.broadcast(lookup.where(frequent.includes(key))), key, how)
+        shuffled = frequent.join(shuffled, lookup, key, how, spread_by=rows.columns)
+    return shuffled.unionByName(staying) if frequent.hashes else shuffled
+
+
 def splittable_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
     """Join with an aggregate that Spark will normally find small enough to broadcast.
 

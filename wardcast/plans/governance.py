@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardcast.catalog import job
 from wardcast.clinical.updates import HISTORY_KEY, first_versions, with_messages
 from wardcast.functions.times import utc_date
-from wardcast.operators.joins import FrequentKeys, salted_join
+from wardcast.operators.joins import join_with_repeats, salted_join
 from wardcast.operators.keyed import differences
 from wardcast.session import run_together, small_table
 from wardcast.sources.schemas import STORED_TABLES
@@ -68,11 +68,9 @@ def purge_expired_patients(
     erased = {"patient_id": people, "encounter_id": materialize(theirs[["encounter_id"]], "stays")}
 
     def purge(name: str) -> tuple[str, int, int]:
-        kept = rows = tables[name]
-        keys, before = [key for key in erased if key in rows.columns], rows.count()
-        frequent = FrequentKeys.find(rows, *keys)
-        for key in keys:
-            kept = frequent.join(kept, erased[key], key, "anti", spread_by=rows.columns)
+        rows = tables[name]
+        lookups = {key: ids for key, ids in erased.items() if key in rows.columns}
+        before, kept = rows.count(), join_with_repeats(rows, lookups, "anti")
         output.table(name).replace(kept.select(*rows.columns))
         output.table(name).free_replaced()
         after = output.read(name).count()
