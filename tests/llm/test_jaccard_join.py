@@ -61,7 +61,7 @@ def texts() -> list[str | None]:
     return made
 
 
-def test_links_classes_and_survivors_are_those_of_all_pairs(spark, as_at_scale, texts):
+def test_links_classes_and_survivors_are_those_of_all_pairs(spark, as_at_scale, texts, monkeypatch):
     docs, links = documents(spark, texts), all_links(texts)
     join = JaccardJoin(docs, block_bytes=20_000)
     classes = smallest_reached(len(texts), links)
@@ -78,13 +78,35 @@ def test_links_classes_and_survivors_are_those_of_all_pairs(spark, as_at_scale,
     assert survivors.dtypes == docs.dtypes
     assert by_key(survivors, "doc_id", "text") == {doc_id: texts[doc_id] for doc_id in classes}
 
+    monkeypatch.setattr("wardcast.llm.jaccard_join._HUGE_BUCKET", 3)
+    del join._keepers
+    assert set(by_key(join.survivors(), "doc_id", "text")) == set(classes)
+
+
+def test_a_huge_group_of_near_copies_is_thinned_without_comparing_all_its_pairs(spark, monkeypatch):
+    texts = [edited(prose(1, 200, longest_word=6), 1, seed) for seed in range(4_000)]
+    # Two longer texts: one is linked to a single copy, right at the threshold, and one to none.
+    texts += [f"{texts[9]} {prose(2, 49, 'ru', 6)}", f"{texts[9]} {prose(3, 50, 'de', 6)}"]
+    verify, texts_sent = JaccardJoin._verify, []
+
+    def counting(join, tiles, *report):
+        texts_sent.append(tiles.selectExpr("sum(size(others))").first()[0])
+        return verify(join, tiles, *report)
+
+    monkeypatch.setattr(JaccardJoin, "_verify", counting)
+    survivors = JaccardJoin(documents(spark, texts), block_bytes=200_000).survivors()
+    assert set(by_key(survivors, "doc_id", "text")) == {0, 4_001}
+    assert sum(texts_sent) < 4 * len(texts)
+
 
 def test_a_passage_that_many_texts_share_does_not_pair_them_all(spark):
     texts = [f"{prose(0, 100)} {prose(seed, 40, longest_word=6)}" for seed in range(1, 3_001)]
     join = JaccardJoin(documents(spark, [*texts, f"{texts[7]} again"]))
     assert tuples(join.links().select("left_id", "right_id")) == [(7, 3_000)]
     assert not join._members.where("size > 500").isEmpty()
-    compared = join._verify(lambda rows, _: pa.table({"pairs": [len(rows) ** 2]}), "pairs long")
+    compared = join._verify(
+        join._tiles(), lambda rows, _: pa.table({"pairs": [len(rows) ** 2]}), "pairs long"
+    )
     assert sum(pairs for pairs, in tuples(compared)) < 10 * len(texts)
 
 

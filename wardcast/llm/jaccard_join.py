@@ -29,6 +29,8 @@ from wardcast.operators.joins import salted_join, splittable_join
 _CROWD = 16
 # A block holds about this many texts at most, however short they are.
 _BLOCK_TEXTS = 512
+# Beyond this many nodes in a bucket, it pays to find out first which of them are connected.
+_HUGE_BUCKET = 4 * _BLOCK_TEXTS
 # Small enough for a slice's shingles to stay in the processor's cache while they are permuted.
 _SLICE_BYTES = 512 << 10
 
@@ -66,18 +68,20 @@ class JaccardJoin:
     def survivors(self) -> DataFrame:
         """One row of each class, unchanged: that with the smallest ``doc_id``, nulls coming last.
 
-        Of several rows with that id and the same text, any one stays.
+        Of several rows with that id and the same text, any one stays. Texts already known to be
+        connected are not compared, so a huge group of near copies costs far less than its links do.
         """
         rows = self._docs.select(_row_key().alias("row_key"), F.struct("*").alias("row"))
-        keepers = self._classified.select("keeper.row_key")
-        return rows.dropDuplicates(["row_key"]).join(keepers, "row_key", "semi").select("row.*")
+        kept = rows.dropDuplicates(["row_key"]).join(self._keepers, "row_key", "semi")
+        return kept.select("row.*")
 
     def links(self) -> DataFrame:
         """The ``left_id``, ``right_id`` and ``similarity`` of linked texts that are not copies.
 
         The smallest id of a text stands for all its :meth:`copies`.
         """
-        return self._verify(_list_links, "left_id long, right_id long, similarity double")
+        schema = "left_id long, right_id long, similarity double"
+        return self._verify(self._tiles(), _list_links, schema)
 
     def copies(self) -> DataFrame:
         """Each row's ``doc_id``, and the ``original_id``: the smallest with the same shingles."""
@@ -163,25 +167,64 @@ class JaccardJoin:
         return reduce(DataFrame.union, [part.select("bucket", "node") for part in parts])
 
     @cached_property
-    def _tiles(self) -> DataFrame:
-        """Each candidate ``node``, its home ``block``, and the ``others`` that it meets."""
-        members = settle(_shared_buckets(self._without_false_crowds()), "buckets").drop("size")
+    def _thinned(self) -> DataFrame:
+        return settle(_shared_buckets(self._without_false_crowds()), "buckets")
 
-        # The near copies of one text nearly all share a bucket with the smallest node among them.
+    def _in_blocks(self, homes: DataFrame) -> DataFrame:
+        """Deal the nodes of each ``home`` into as many values of ``block`` as their texts need."""
         load = F.greatest(F.col("bytes") / self._block_bytes, F.lit(1 / _BLOCK_TEXTS))
+        loaded = homes.join(self._nodes.select("node", load.alias("load")), "node")
+        splits = loaded.groupBy("home").agg(F.ceil(F.sum("load")).alias("blocks"))
+        block = F.xxhash64("home", F.pmod(F.xxhash64("home", "node"), "blocks"))
+        return splittable_join(loaded, splits, "home", "inner").withColumn("block", block)
+
+    def _tiles(self, cores: DataFrame | None = None) -> DataFrame:
+        """Each candidate ``node``, its home ``block``, and the ``others`` that it meets.
+
+        Each of the ``cores`` gets blocks of its own, which meet all others but not one another.
+        """
+        members, core = self._thinned, F.col("core")
+        # The near copies of one text nearly all share a bucket with the smallest node among them.
         homes = members.groupBy("node").agg(F.min("lead").alias("home"))
-        homes = homes.join(self._nodes.select("node", load.alias("load")), "node")
-        splits = homes.groupBy("home").agg(F.ceil(F.sum("load")).alias("blocks"))
-        block = F.xxhash64("home", F.pmod("node", "blocks")).alias("block")
-        blocks = splittable_join(homes, splits, "home", "inner").select("node", block)
-
-        placed = settle(members.drop("lead").join(blocks, "node"), "blocks")
-        met = placed.groupBy("bucket").agg(F.sort_array(F.collect_set("block")).alias("others"))
-        meetings = splittable_join(placed, met, "bucket", "inner").groupBy("node", "block")
+        if cores is None:
+            homes = homes.withColumn("core", F.lit(None).cast("long"))
+        else:
+            homes = homes.join(cores.toDF("node", "core"), "node", "left")
+            homes = homes.withColumn("home", F.nvl2(core, F.xxhash64(core), "home"))
+        blocks = self._in_blocks(homes).select("node", "block", "core")
+        placed = settle(members.select("bucket", "node").join(blocks, "node"), "blocks")
+
+        # The members of a bucket that have the same core, or none, all meet the same blocks.
+        party = F.xxhash64("bucket", core).alias("party")
+        strangers = F.filter("present", lambda one: core.isNull() | ~core.eqNullSafe(one["core"]))
+        met = (
+            placed.groupBy("bucket")
+            .agg(F.sort_array(F.collect_set(F.struct("block", "core"))).alias("present"))
+            .withColumn("core", F.explode(F.array_distinct("present.core")))
+            .select(party, strangers["block"].alias("others"))
+        )
+        meetings = splittable_join(placed.select(party, "node", "block"), met, "party", "inner")
         others = F.array_distinct(F.flatten(F.collect_set("others"))).alias("others")
-        return meetings.agg(others)
+        return meetings.groupBy("node", "block").agg(others)
 
-    def _verify(self, report: Callable[[pa.Table, np.ndarray], pa.Table], schema: str) -> DataFrame:
+    def _cores(self) -> DataFrame | None:
+        """Stars of nodes that are proven to be connected, if there are huge buckets.
+
+        A node is compared with one random block in each of its two largest buckets. These blocks
+        overlap like warp and weft, so a group of near copies comes out in one piece.
+        """
+        huge = self._thinned.where(F.col("size") > _HUGE_BUCKET)
+        if huge.isEmpty():
+            return None
+        place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("size"), "bucket"))
+        homes = huge.select("node", F.col("bucket").alias("home"), place.alias("place"))
+        blocks = self._in_blocks(homes.where(F.col("place") <= 2))
+        found = self._summaries(blocks.select("node", "block", F.array("block").alias("others")))
+        return settle(smallest_connected(_edges(found)), "cores")
+
+    def _verify(
+        self, tiles: DataFrame, report: Callable[[pa.Table, np.ndarray], pa.Table], schema: str
+    ) -> DataFrame:
         """What ``report`` makes of each tile's rows, by ascending node, and their links."""
         threshold, width = self._forest.threshold, self._width
 
@@ -195,25 +238,37 @@ class JaccardJoin:
 
         tile = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
         return (
-            self._candidates.join(self._tiles, "node")
+            self._candidates.join(tiles, "node")
             .select("node", "doc_id", "copies", "text", "block", F.explode("others").alias("other"))
             .withColumns(tile)
             .groupBy(*tile)
             .applyInArrow(verify, schema)
         )
 
+    def _summaries(self, tiles: DataFrame) -> DataFrame:
+        found = self._verify(tiles, _summarise_links, "node long, parent long, links long")
+        return settle(found, "links")
+
+    def _rooted(self, edges: DataFrame) -> DataFrame:
+        """The nodes, each with the ``root`` that it shares with all that it is connected to."""
+        nodes = self._nodes.drop("paths").join(smallest_connected(edges), "node", "left")
+        return nodes.withColumn("root", F.coalesce("parent", "node"))
+
+    @cached_property
+    def _keepers(self) -> DataFrame:
+        """The ``row_key`` of each class's first row."""
+        cores = self._cores()
+        edges = _edges(self._summaries(self._tiles(cores)))
+        nodes = self._rooted(edges if cores is None else edges.union(cores))
+        keepers = nodes.groupBy("root").agg(F.min("first").alias("keeper"))
+        return settle(keepers.select("keeper.row_key"), "keepers")
+
     @cached_property
     def _classified(self) -> DataFrame:
         """Each ``node``, the ``keeper`` of its class, and the ``n_links`` of each of its rows."""
-        summaries = self._verify(_summarise_links, "node long, parent long, links long")
-        found = settle(summaries, "links")
-        edges = found.where(F.col("node") != F.col("parent")).select("node", "parent")
-        nodes = (
-            self._nodes.drop("paths")
-            .join(smallest_connected(edges), "node", "left")
-            .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-            .withColumn("root", F.coalesce("parent", "node"))
-        )
+        found = self._summaries(self._tiles())
+        links = found.groupBy("node").agg(F.sum("links").alias("links"))
+        nodes = self._rooted(_edges(found)).join(links, "node", "left")
         keepers = nodes.groupBy("root").agg(F.min("first").alias("keeper"))
         n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
         classified = splittable_join(nodes, keepers, "root", "inner")
@@ -226,6 +281,10 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
     return splittable_join(members, totals.where(F.col("size") > 1), "bucket", "inner")
 
 
+def _edges(summaries: DataFrame) -> DataFrame:
+    return summaries.where(F.col("node") != F.col("parent")).select("node", "parent")
+
+
 def _row_key() -> Column:
     return F.xxhash64("doc_id", whole_text("text"))
 
