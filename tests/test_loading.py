@@ -1,5 +1,7 @@
 """The rules of the load. All lines here, the deliberately corrupted ones too, are made up."""
 
+import gzip
+import re
 from datetime import date
 from itertools import product
 
@@ -7,6 +9,7 @@ import pytest
 
 from tests.support import assert_same_rows, by_key, table, tuples, write_tables
 from wardcast.clinical.integrity import with_rejection_reason
+from wardcast.operators import joins
 from wardcast.plans.audits import foreign_key_orphans
 from wardcast.plans.loading import (
     QUARANTINE,
@@ -15,6 +18,7 @@ from wardcast.plans.loading import (
     load_conditions_export,
     load_csv_files,
     load_patients_export,
+    load_tables,
 )
 from wardcast.session import settings
 from wardcast.sources.csv_files import read_csv_files
@@ -199,3 +203,33 @@ def test_the_earlier_file_wins_and_the_totals_say_what_was_loaded(spark, csv_dir
     totals = load_csv_files(spark, str(csv_dir))
     assert totals.count() == 49
     assert tuples(totals.where("column_name = 'county'")) == [("patients", "county", 2, 50, 1, 6)]
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_a_packed_file_is_read_unless_it_is_there_unpacked_too(spark, csv_dir, multi_line):
+    text = f"{LAYOUTS['conditions'].header}\r\n,,,,1,Cold\r\n"
+    (csv_dir / "conditions 1+%.csv.gz").write_bytes(gzip.compress(text.encode("utf-8-sig")))
+    (csv_dir / "conditions 2.csv.gz").write_bytes(gzip.compress(text.encode()))
+    (csv_dir / "conditions 2.csv").write_text(text)
+    (csv_dir / "conditions 3.csv").touch()
+    lines = read_csv_files(Warehouse(spark, str(csv_dir)).home, multi_line=multi_line)
+    assert by_key(lines, "line_id", "file_name", "line_text") == {
+        0: ("conditions 1+%.csv.gz", ",,,,1,Cold"),
+        1: ("conditions 2.csv", ",,,,1,Cold"),
+    }
+
+
+def test_numbering_the_lines_shuffles_none_of_them(spark, csv_dir, as_at_scale, capsys):
+    write_csv(csv_dir / "patients.csv", patient("a"))
+    read_csv_files(Warehouse(spark, str(csv_dir)).home).explain()
+    assert not re.search(r"\bExchange", capsys.readouterr().out)
+
+
+def test_sound_lines_load_even_if_they_share_a_bit_with_refused_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BITMAP_WORDS", 1)
+    names = [f"p{number:03d}" for number in range(200)]
+    stored = Warehouse(spark, str(tmp_path))
+    load_tables(export(spark, *map(patient, names + names[:20])), stored, ["patients"])
+    assert sorted(by_key(stored.read("patients"), "patient_id", "county")) == names
+    refused = by_key(stored.read(QUARANTINE), "line_id", "reason")
+    assert refused == dict.fromkeys(range(200, 220), "duplicate_key")

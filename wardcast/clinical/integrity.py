@@ -53,11 +53,25 @@ def refusals(lines: DataFrame, tables: Sequence[str] = CLINICAL_TABLES) -> DataF
     frequent = FrequentKeys.find(linked, *keys)
     encounters = frequent.join(
         first_encounters, patients, "patient_id", "left", spread_by=["encounter_line"]
-    ).select("encounter_id", "encounter_line", (~patient_unknown).alias("encounter_loads"))
-    linked = frequent.join(linked, patients, "patient_id", "left", spread_by=["line_id"])
+    ).select(
+        "encounter_id",
+        "encounter_line",
+        F.col("patient_id").alias("encounter_patient"),
+        (~patient_unknown).alias("encounter_loads"),
+    )
     linked = frequent.join(linked, encounters, "encounter_id", "left", spread_by=["line_id"])
 
     is_patient, is_encounter = table == "patients", table == "encounters"
+    # An encounter that loads vouches for its patient, which spares most lines the second join.
+    is_sound = (
+        F.col("well_formed")
+        & F.col("encounter_loads")
+        & (F.col("patient_id") == F.col("encounter_patient"))
+        & (~is_encounter | (line_id == F.col("encounter_line")))
+    )
+    linked = linked.where(~is_sound.eqNullSafe(True)).drop("encounter_patient")
+    linked = frequent.join(linked, patients, "patient_id", "left", spread_by=["line_id"])
+
     encounter_unknown = F.isnotnull("encounter_id") & ~F.col("encounter_loads").eqNullSafe(True)
     reason = (
         F.when(~F.col("well_formed"), "malformed")

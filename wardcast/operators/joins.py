@@ -16,6 +16,8 @@ from wardcast.operators.samples import sampled_once
 # Any key beyond the most frequent so many holds under 0.4% of the rows, and is joined unsalted.
 MAX_SALTED_KEYS = 256
 _SAMPLES_OF_A_FREQUENT_KEY = 32
+# Ids are marked in a bitmap of at most so many 64-bit words, and wrap around at its end.
+MAX_BITMAP_WORDS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -89,6 +91,20 @@ def join_with_repeats(rows: DataFrame, lookups: Mapping[str, DataFrame], how: st
     return shuffled.unionByName(staying) if frequent.hashes else shuffled
 
 
+def split_by_candidates(rows: DataFrame, ids: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose whole-number ``key`` may be among ``ids``, and those whose key is surely not.
+
+    The rows are not shuffled: they meet a broadcast bitmap of bounded size. Only the candidates
+    need an exact join afterwards, and they are few as long as the ids leave most bits unset.
+    """
+    word = F.pmod(F.shiftright(key, 6), F.lit(MAX_BITMAP_WORDS)).alias("_word")
+    bit = F.expr(f"shiftleft(1L, int(`{key}` & 63))")
+    bitmap = ids.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return marked.where(is_set).select(*rows.columns), marked.where(~is_set).select(*rows.columns)
+
+
 def splittable_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
     """Join with an aggregate that Spark will normally find small enough to broadcast.
 

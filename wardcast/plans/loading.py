@@ -15,6 +15,7 @@ from wardcast.clinical.integrity import (
     with_orphan_flag,
     with_rejection_reason,
 )
+from wardcast.operators.joins import split_by_candidates
 from wardcast.session import run_together
 from wardcast.sources.csv_files import read_csv_files, read_export
 from wardcast.sources.export_lines import records, typed_rows
@@ -132,12 +133,14 @@ def import_csv_files(
 def load_tables(lines: DataFrame, output: Warehouse, tables: Sequence[str]) -> None:
     """Replace ``tables``, which must include their parents, and their part of the quarantine.
 
-    All keys are checked first, so the tables can then be typed and written side by side.
+    All keys are checked first, so the tables can then be typed and written side by side. Only the
+    lines that may have been refused are joined with the refusals.
     """
-    refused, listed = materialize(refusals(lines, tables), "refusals"), records(lines, tables)
-    accepted = listed.join(refused, LINE_KEY, "anti")
+    refused = materialize(refusals(lines, tables), "refusals")
+    doubtful, sound = split_by_candidates(records(lines, tables), refused, "line_id")
+    accepted = sound.unionByName(doubtful.join(refused, LINE_KEY, "anti"))
     contents = {table: typed_rows(accepted, table) for table in tables}
-    contents[QUARANTINE] = _refused(listed.join(refused, LINE_KEY))
+    contents[QUARANTINE] = _refused(doubtful.join(refused, LINE_KEY))
     if set(tables) != set(CLINICAL_TABLES) and output.table(QUARANTINE).exists():
         of_others = output.read(QUARANTINE).where(~F.col("target_table").isin(*tables))
         contents[QUARANTINE] = contents[QUARANTINE].unionByName(of_others)

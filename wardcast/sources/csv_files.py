@@ -2,25 +2,31 @@
 
 import csv
 import re
+from collections import defaultdict
 from collections.abc import Mapping
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from wardcast.session import run_together
 from wardcast.sources.export_lines import LAYOUTS, Layout
 from wardcast.sources.folders import Location
 from wardcast.sources.schemas import EXPORT_LINES
 from wardcast.sources.scratch import materialize
 from wardcast.sources.warehouse import Warehouse, list_files, state_of_files
 
+_ANY_CSV = "*.{csv,csv.gz}"
 _UNREADABLE = "_unreadable"
 _DIALECT = {"escape": '"', "columnNameOfCorruptRecord": _UNREADABLE}
 _WHOLE_FILES = {"header": True, "multiLine": True, "enforceSchema": False, **_DIALECT}
 _GLOB_SIGN = re.compile(r"[*?\[\]{}\\]")
 # The part of a file that one task reads.
 _SPLIT = ["file_name", "file_block_start"]
+# Some lines pack far better than others, so files are cut by lines to keep later tasks even.
+_PACKED_LINES = {"compression": "zstd", "maxRecordsPerFile": 100_000}
 
 
 def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +41,7 @@ def export_fingerprint(source: Warehouse) -> str:
     """A digest that changes with what :func:`read_export` reads."""
     if source.has("export_lines"):
         return source.fingerprint("export_lines")
-    return state_of_files(list_files(source.home / "*.csv")).first().fingerprint
+    return state_of_files(list_files(source.home / _ANY_CSV)).first().fingerprint
 
 
 def read_csv_files(
@@ -46,40 +52,40 @@ def read_csv_files(
     Records are numbered by file name, then by their place in the file. Fields are picked by their
     header; ``renamed`` maps a file's name for one to the export's. A file that lacks a needed field
     is an error. A record with too few or too many fields is passed on whole as a single field, so
-    that the load quarantines it.
+    that the load quarantines it. A file may be packed as ``.csv.gz``; beside its unpacked copy it
+    is ignored.
 
     Quoted fields may hold line breaks, so each file is read by one task. Without ``multi_line``
-    large files are split among tasks, and every line that leaves a quote open is quarantined.
+    large plain files are split among tasks, and every line that leaves a quote open is quarantined.
     """
     groups = [
         _lines(folder, LAYOUTS[table], header, files, renamed or {}, multi_line)
         for table, header, files in _files_by_header(folder)
     ]
-    lines = materialize(reduce(DataFrame.unionByName, groups), "csv-records")
-    # There is one row for each split, so a single window can hold them all.
+    lines = materialize(reduce(DataFrame.unionByName, groups), "csv-records", **_PACKED_LINES)
+    # There is one row for each split, so a single window and a broadcast can hold them all.
     records_before = F.sum("records").over(Window.orderBy(*_SPLIT)) - F.col("records")
     shifts = (
         lines.groupBy(*_SPLIT)
         .agg(F.count("*").alias("records"), F.min("place").alias("first_place"))
         .select(*_SPLIT, (records_before - F.col("first_place")).alias("shift"))
     )
-    numbered = lines.join(shifts, _SPLIT).withColumn("line_id", F.col("place") + F.col("shift"))
+    placed = lines.join(F.broadcast(materialize(shifts, "csv-splits")), _SPLIT)
+    numbered = placed.withColumn("line_id", F.col("place") + F.col("shift"))
     return numbered.select(*EXPORT_LINES.names)
 
 
 def _files_by_header(folder: Location) -> list[tuple[str, list[str], list[str]]]:
     """Each table's different headers, with the names of the files that begin with each."""
-    lines = folder.spark.read.text([(folder / f"{table}*.csv").path for table in LAYOUTS])
-    table = F.regexp_extract("file_name", "|".join(LAYOUTS), 0)
-    groups = (
-        lines.where("_metadata.file_block_start = 0 and value <> ''")
-        .select(_file_name("_metadata"), "value", F.monotonically_increasing_id().alias("place"))
-        .groupBy("file_name")
-        .agg(F.min_by("value", "place").alias("header"))
-        .groupBy(table, "header")
-        .agg(F.collect_list("file_name"))
-    )
-    return [(table, next(csv.reader([header])), files) for table, header, files in groups.collect()]
+    listed = folder.spark.read.text([(folder / f"{table}{_ANY_CSV}").path for table in LAYOUTS])
+    found = {unquote(uri.rpartition("/")[2]) for uri in listed.inputFiles()}
+    names = sorted(found - {f"{name}.gz" for name in found})
+    headers = run_together(folder.spark, [(folder / name).first_line for name in names])
+    groups = defaultdict(list)
+    for name, header in zip(names, headers):
+        if header is not None:
+            groups[re.match("|".join(LAYOUTS), name)[0], header].append(name)
+    return [(table, next(csv.reader([header])), files) for (table, header), files in groups.items()]
 
 
 def _lines(

@@ -60,6 +60,19 @@ class Location:
         finally:
             stream.close()
 
+    def first_line(self) -> str | None:
+        """The first line that is not empty, of a UTF-8 file that may be packed as ``.gz``."""
+        (file_system, path), java = self._open(), self.spark._jvm.java
+        stream = file_system.open(path)
+        try:
+            if self.path.endswith(".gz"):
+                stream = java.util.zip.GZIPInputStream(stream)
+            reader = java.io.BufferedReader(java.io.InputStreamReader(stream, "UTF-8"))
+            lines = (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
+            return next(filter(None, lines), None)
+        finally:
+            stream.close()
+
     def read_json(self) -> Any:
         return json.loads(self.read())
 

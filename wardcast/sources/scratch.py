@@ -50,16 +50,17 @@ def materialize(
     purpose: str,
     partition_by: str | None = None,
     reader: SparkSession | None = None,
+    **options: str | int,
 ) -> DataFrame:
     """Compute ``rows`` once into a scratch table, for results that are read several times.
 
     Unlike a cache, the table survives the loss of executors; later readers also get column
     pruning and a true size for planning their joins. ``reader`` is the session to read it in, if
-    not that of the rows.
+    not that of the rows. The ``options`` go to the Parquet writer.
     """
     spark = reader or rows.sparkSession
     path = scratch_folder(spark, purpose).path
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.options(**options).parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
