@@ -84,3 +84,14 @@ def test_views_and_predictions_follow_a_delivery_that_is_made_twice(spark, folde
         assert tuples(receipt) == [("late", 2, 1, 0, 0, 0, 2)]
     assert session.table("readmission_base").count() == 3
     assert store.table("readmission_predictions").unused() == []
+
+
+def test_the_matrix_view_is_not_computed_again_after_a_delivery(spark, folder, tmp_path):
+    session = spark.newSession()
+    source, store = Warehouse(session, folder), Warehouse(session, str(tmp_path / "store"))
+    take_delivery(store, "first", {name: source.read(name) for name in LATE_ROWS})
+
+    files = session.table("ml_feature_matrix").inputFiles()
+    assert files and all("/ml_feature_matrix/" in file for file in files)
+    for name in features.FEATURE_VIEWS:
+        assert_same_rows(session.table(name), defined_result(name, folder))

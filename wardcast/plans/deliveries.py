@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.clinical.cohort import LABEL
-from wardcast.plans.features import MATRIX_VIEW, register_views
+from wardcast.plans.features import MATRIX_VIEW, register_views, store_matrix
 from wardcast.plans.scoring import score_and_store_predictions
 from wardcast.session import small_table
 from wardcast.sources.scratch import short_lived_scratch
@@ -24,13 +24,16 @@ def take_delivery(store: Warehouse, label: str, tables: Mapping[str, DataFrame])
     The first delivery must have all five clinical tables, and trains the model if none is saved.
     The session's feature views show the new rows at once, and all discharges are scored again. The
     latest delivery can be repeated under its ``label`` without doubling any row.
+
+    The matrix is built once per delivery and stored, for training, scoring and the view to share.
     """
     spark, home = store.spark, store.home.path
     for name, rows in tables.items():
         store.table(name).append(rows, batch_id=label)
-    register_views(spark, home)
     with short_lived_scratch(spark):
-        stored = score_and_store_predictions(spark, home, home).count()
+        matrix = store_matrix(store)
+        register_views(spark, home)
+        stored = score_and_store_predictions(spark, home, home, matrix).count()
     store.table("readmission_predictions").free_replaced()
 
     totals = spark.table(MATRIX_VIEW).agg(

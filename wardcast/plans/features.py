@@ -126,9 +126,22 @@ def current_matrix(
 
 def dated_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current matrix with each row's ``discharge_date``, cheap to read more than once."""
-    patients, encounters = read_tables(spark, data_dir, "patients", "encounters")
     if Warehouse(spark, data_dir).is_up_to_date(MATRIX_VIEW):
-        return matrix.with_discharge_date(read_table(spark, data_dir, MATRIX_VIEW), encounters)
+        return matrix.with_discharge_date(*read_tables(spark, data_dir, MATRIX_VIEW, "encounters"))
+    return _build_dated_matrix(spark, data_dir)
+
+
+def store_matrix(store: Warehouse) -> DataFrame:
+    """Build and store the matrix of the folder's own tables. Returns it as :func:`dated_matrix`."""
+    origins, revision = store.origins(*CLINICAL_TABLES), store.table("encounters").revision()
+    dated = _build_dated_matrix(store.spark, store.home.path)
+    rows = dated.select(*matrix.MATRIX_COLUMNS)
+    store.table(MATRIX_VIEW).replace(rows, origins=origins, encounters_revision=revision)
+    return dated
+
+
+def _build_dated_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    patients, encounters = read_tables(spark, data_dir, "patients", "encounters")
     care = care_summaries(spark, data_dir)
     dated = matrix.feature_matrix(patients, encounters, care, matrix.DATED_COLUMNS)
     return materialize(dated, "matrix")

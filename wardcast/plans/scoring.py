@@ -16,14 +16,19 @@ from wardcast.sources.warehouse import Warehouse
 
 @job
 def score_and_store_predictions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    matrix: DataFrame | None = None,
 ) -> DataFrame:
     """Score every matrix row with the saved trees and replace the stored predictions.
 
-    The new table becomes current only if it has one row per matrix row.
+    The new table becomes current only if it has one row per matrix row. A caller that has the
+    folder's dated ``matrix`` at hand can pass it.
     """
     model = deployed_model(spark, data_dir, output_dir)
-    matrix = dated_matrix(spark, data_dir)
+    if matrix is None:
+        matrix = dated_matrix(spark, data_dir)
     scored = predictions(model, matrix)
     stamped = scored.withColumns(
         {"prediction_id": F.monotonically_increasing_id() + 1, "scored_at": F.current_timestamp()}
