@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -141,6 +143,11 @@ def test_the_first_trees_of_a_long_fit_are_a_short_fit(rows, training_set, boost
     assert_same_rows(staged.select("encounter_id", "log_odds"), expected)
 
 
+def test_reading_off_shorter_fits_shuffles_nothing(rows, boosted, as_at_scale, capsys):
+    trees.staged_log_odds(boosted, rows, [2, FEW_TREES.rounds]).explain()
+    assert not re.search(r"\bExchange", capsys.readouterr().out)
+
+
 def stays_that_return_if_costly(count: int, first_day: int = 0) -> dict[str, list[dict]]:
     """Every other patient has a costly stay, and comes back for a stay that is still open."""
     names = [f"p{first_day}-{number}" for number in range(count)]
