@@ -6,15 +6,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.functions.times import utc_date
+from wardcast.operators.joins import FrequentKeys
 
-# Periods meet discharge days within stretches of so many days, and not across a patient's life.
-_STRETCH_DAYS = 128
+# Events meet discharge days within stretches of so many days, and not across a patient's life.
+_STRETCH_DAYS = 512
+_STRETCH = ["patient_id", "stretch"]
 
 
 def daily_events(
     conditions: DataFrame, medications: DataFrame, observations: DataFrame
 ) -> DataFrame:
-    """The ``count`` of records per patient, ``source`` table, code and numbered UTC ``day``."""
+    """The ``count`` of records per patient, ``source`` table, code and numbered UTC ``day``.
+
+    A day may have several rows, whose counts add up. Most records are alone on their day, so only
+    those of patients with too many for one task are worth a shuffle to count them here.
+    """
     dated = {
         "conditions": conditions.withColumn("day", F.col("start_date")),
         "medications": medications.withColumn("day", F.col("start_date")),
@@ -24,7 +30,12 @@ def daily_events(
         rows.selectExpr("patient_id", f"'{source}' as source", "code", "unix_date(day) as day")
         for source, rows in dated.items()
     ]
-    return reduce(DataFrame.union, events).dropna().groupBy(*events[0].columns).count()
+    records = reduce(DataFrame.union, events)
+    frequent = FrequentKeys.find(records, "patient_id")
+    is_frequent = frequent.includes("patient_id")
+    single = records.where(~is_frequent).dropna().selectExpr("*", "1L as count")
+    counted = records.where(is_frequent).dropna().groupBy(*records.columns).count()
+    return single.union(counted) if frequent.hashes else single
 
 
 def code_history(discharges: DataFrame, events: DataFrame, days: int) -> DataFrame:
@@ -33,8 +44,26 @@ def code_history(discharges: DataFrame, events: DataFrame, days: int) -> DataFra
     A discharge is never paired with its events. Each code's count is worked out once for each
     period in which it is constant, and a discharge day only picks the period that it falls in. The
     calendar bounds every window and every stretch, however many records a patient has.
+
+    The events are shuffled once, to the stretches in which they count. Those that are too early or
+    too late for all discharges of a stretch are dropped there before anything is sorted.
     """
-    day, series = F.col("day"), ["patient_id", "source", "code"]
+    day, series = F.col("day"), [*_STRETCH, "source", "code"]
+    dated = discharges.select(
+        "encounter_id", "patient_id", F.unix_date(utc_date("stop_time")).alias("day")
+    )
+    stretches = dated.groupBy("patient_id", _stretch(day).alias("stretch")).agg(
+        F.collect_set("day").alias("days")
+    )
+    spans = stretches.selectExpr(*_STRETCH, "array_min(days) as first", "array_max(days) as last")
+    reached = F.explode(F.sequence(_stretch(day + 1), _stretch(day + days)))
+    counted = (
+        events.withColumn("stretch", reached)
+        .join(spans.hint("shuffle_hash"), _STRETCH)
+        .where(day.between(F.col("first") - days, F.col("last") - 1))
+        .groupBy(*series, "day")
+        .agg(F.sum("count").alias("count"))
+    )
 
     def change(days_later: int, step: Column, entering: Column) -> Column:
         since = (day + days_later).alias("since")
@@ -43,7 +72,7 @@ def code_history(discharges: DataFrame, events: DataFrame, days: int) -> DataFra
     changes = change(1, F.col("count"), day), change(days + 1, -F.col("count"), F.lit(None))
     in_order = Window.partitionBy(*series).orderBy("since")
     periods = (
-        events.select(*series, F.inline(F.array(*changes)))
+        counted.select(*series, F.inline(F.array(*changes)))
         .select(
             *series,
             "since",
@@ -52,18 +81,16 @@ def code_history(discharges: DataFrame, events: DataFrame, days: int) -> DataFra
             F.max("day").over(in_order).alias("last_day"),
         )
         .where((F.col("event_count") > 0) & (F.col("since") <= F.col("until")))
-        .withColumn("stretch", F.explode(F.sequence(_stretch("since"), _stretch("until"))))
     )
-    dated = discharges.withColumn("day", F.unix_date(utc_date("stop_time")))
-    discharge_days = dated.select("patient_id", "day", _stretch("day").alias("stretch")).distinct()
+    discharge_days = stretches.select(*_STRETCH, F.explode("days").alias("day"))
     return (
-        periods.join(discharge_days, ["patient_id", "stretch"])
+        periods.join(discharge_days.hint("shuffle_hash"), _STRETCH)
         .where(day.between(F.col("since"), F.col("until")))
-        .join(dated.select("encounter_id", "patient_id", "day"), ["patient_id", "day"])
+        .join(dated.hint("shuffle_hash"), ["patient_id", "day"])
         .withColumn("days_since_last", day - F.col("last_day"))
         .select("encounter_id", "source", "code", "event_count", "days_since_last")
     )
 
 
-def _stretch(day: str) -> Column:
-    return F.floor(F.col(day) / _STRETCH_DAYS)
+def _stretch(day: Column) -> Column:
+    return F.floor(day / _STRETCH_DAYS)
