@@ -6,6 +6,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -22,6 +23,7 @@ from tests.support import (
     tuples,
     write_tables,
 )
+from wardcast.clinical import matrix
 from wardcast.clinical.cohort import LABEL
 from wardcast.ml.registry import ModelRegistry
 from wardcast.plans.preparation import folded_matrix
@@ -88,6 +90,15 @@ def test_every_high_risk_gets_its_strongest_factors(spark, sample_dir, output_di
     assert factors["log_odds_added"].min() > 0 and factors["factor_rank"].max() == 3
 
 
+def test_training_and_explaining_share_one_matrix(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(matrix, "feature_matrix", build := Mock(wraps=matrix.feature_matrix))
+    stays = [stay("finished", "a", 0, 1), stay("open", "a", 2, None)]
+    folder = write_tables(tmp_path, patients=[{"patient_id": "a"}], encounters=stays)
+    assert explain_risk_scores(spark, folder, folder).isEmpty()
+    assert (tmp_path / "models" / "metrics.json").exists()
+    assert build.call_count == 1
+
+
 def test_streamed_discharges_score_once_and_as_in_the_batch(
     spark, sample_dir, output_dir, predictions, tmp_path
 ):

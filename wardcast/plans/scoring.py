@@ -7,10 +7,12 @@ from wardcast.catalog import job
 from wardcast.clinical.risk import HIGH_RISK
 from wardcast.ml.models import BOOSTED_TREES, RiskModel
 from wardcast.ml.registry import ModelRegistry, predictions
+from wardcast.ml.splits import with_bucket, with_fold
 from wardcast.ml.trees import risk_factors
 from wardcast.plans.features import current_matrix, dated_matrix
-from wardcast.plans.training import train_readmission_models
+from wardcast.plans.training import train_and_save, train_readmission_models
 from wardcast.sources.schemas import READMISSION_PREDICTIONS
+from wardcast.sources.scratch import materialize
 from wardcast.sources.warehouse import Warehouse
 
 
@@ -46,9 +48,16 @@ def explain_risk_scores(
     threshold: float = HIGH_RISK,
     factors: int = 3,
 ) -> DataFrame:
-    """For each high-risk discharge, the three features that pushed its score up most."""
-    model = deployed_model(spark, data_dir, output_dir)
-    return risk_factors(model, current_matrix(spark, data_dir), threshold, factors)
+    """For each high-risk discharge, the three features that pushed its score up most.
+
+    If no models are saved yet, they are trained on the same copy of the matrix that is explained.
+    """
+    registry = ModelRegistry.open(Warehouse(spark, data_dir), output_dir)
+    matrix = current_matrix(spark, data_dir)
+    if not registry.exists():
+        matrix = materialize(with_bucket(matrix), "matrix")
+        train_and_save(with_fold(matrix), registry)
+    return risk_factors(registry.load(BOOSTED_TREES), matrix, threshold, factors)
 
 
 def deployed_model(spark: SparkSession, data_dir: str, output_dir: str | None) -> RiskModel:
