@@ -11,7 +11,7 @@ from wardcast.functions.times import utc_date
 from wardcast.ml.features import CATEGORICAL_FEATURES, FIRST_DAY_NUMBERS
 from wardcast.ml.models import BOOSTED_TREES, Boosting, TrainingSet
 from wardcast.ml.registry import ModelRegistry
-from wardcast.ml.splits import in_fold, with_fold
+from wardcast.ml.splits import in_fold, with_bucket, with_fold
 from wardcast.ml.validation import holdout_metrics
 from wardcast.sources.scratch import materialize
 from wardcast.sources.warehouse import Warehouse
@@ -28,14 +28,15 @@ def score_before_discharge(
 
     The model and its ``metrics.json`` are saved in ``first_day_models``, apart from the others.
     """
-    stays = materialize(first_day_features(Warehouse(spark, data_dir)), "first-day")
+    features = first_day_features(Warehouse(spark, data_dir))
+    stays = materialize(with_bucket(features), "first-day")
     finished = with_fold(stays.where(F.isnotnull(LABEL)))
     training = TrainingSet.prepare(in_fold(finished, "train"), FIRST_DAY_NUMBERS)
     models, test = {BOOSTED_TREES: training.fit_boosted_trees(boosting)}, in_fold(finished, "test")
     registry = ModelRegistry(Warehouse.for_output(spark, output_dir).home, "first_day_models")
     registry.replace(models, holdout_metrics(models, test, test.count()))
 
-    still_open = stays.where(F.isnull(LABEL)).withColumn("fold", F.lit("open"))
+    still_open = stays.where(F.isnull(LABEL)).select(*features.columns, F.lit("open").alias("fold"))
     shown = ("age", "prior_visits", "active_conditions", "avg_systolic_bp", "max_bmi")
     scored = models[BOOSTED_TREES].score(finished.unionByName(still_open))
     return scored.select("encounter_id", "patient_id", "fold", LABEL, *shown, "risk_score")
